@@ -2,7 +2,7 @@
 
 Each package keeps them in its `sql` folder, in DuckDB's dialect, over the tables of a data folder.
 They favour the obvious over the efficient. A statement may build on others, which it names in a
-line `-- uses: first, second`.
+line such as `-- uses: first, second AS other_name`; later ones see the earlier ones.
 """
 
 import re
@@ -17,8 +17,8 @@ def statement(name: str) -> str:
     if len(paths) != 1:
         raise LookupError(f"found {len(paths)} statements named {name}")
     text = paths[0].read_text(encoding="utf-8")
-    used = [each.strip() for line in _USES.findall(text) for each in line.split(",")]
+    used = [each.split() for line in _USES.findall(text) for each in line.split(",")]
     if not used:
         return text
-    definitions = ",\n".join(f"{each} AS (\n{statement(each)})" for each in used)
+    definitions = ",\n".join(f"{words[-1]} AS (\n{statement(words[0])})" for words in used)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"
