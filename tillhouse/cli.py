@@ -1,0 +1,326 @@
+"""The command line: one command per job, for a scheduler or a person to call."""
+
+import argparse
+import importlib
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.plans import analytics, flows, fraud, gold, incremental, ingest, lake, landing
+from tillhouse.plans.migration import migrate_orders
+from tillhouse.quality.checks import DataQualityError
+from tillhouse.reports import adhoc, dashboard
+from tillhouse.session import build_session
+from tillhouse.sources import api, kafka
+from tillhouse.sources.buffer import FILES_PER_PASS, BufferFolder
+from tillhouse.sources.datasets import read_table, stream_table
+from tillhouse.storage import catalog, files
+from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.partitioning import PERIODS, Layout
+from tillhouse.streaming import carts, clicks, orders, runner, sales
+from tillhouse.streaming import fraud as fraud_streams
+
+logger = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+Result = DataFrame | dict[str, DataFrame] | runner.StreamJob | None
+Handler = Callable[[Lakehouse, Arguments], Result]
+
+
+def _location(path: str) -> str:
+    return path.rstrip("/") if urlsplit(path).scheme else os.path.abspath(path)
+
+
+_OPTIONS = {
+    "--data": {"type": _location, "required": True, "help": "folder of NAME.parquet tables"},
+    "--dumps": {"type": _location, "required": True, "help": "folder with one dump per resource"},
+    "--fetched-at": {"type": datetime.fromisoformat, "required": True, "help": "the load's time"},
+    "--buffer": {"type": _location, "help": "default: ROOT/lake/raw/stream_buffer"},
+    "--captured": {"action": "store_true", "help": "the buffer files hold captured lines"},
+    "--files-per-pass": {"type": int, "default": FILES_PER_PASS},
+    "--archive": {"type": _location, "help": "have Spark move consumed buffer files here"},
+    "--servers": {"required": True, "help": "Kafka bootstrap servers"},
+    "--topic": {"default": kafka.ORDER_TOPIC},
+    "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--retention": {"help": "close windows this much older than the newest, such as '7 days'"},
+    "--rebuild": {"action": "store_true", "help": "drop the alerts that no longer hold"},
+    "--strict": {"action": "store_true", "help": "exit with an error if a check fails"},
+    "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
+    "--output": {"type": _location, "help": "write the result to this new Parquet folder"},
+    "statement": {"help": "a query, with :NAME markers for its parameters"},
+    "name": {"help": "a function of a data folder, such as reports.dashboard.daily_trend"},
+}
+_BUFFER = ("--buffer", "--captured", "--files-per-pass")
+_WINDOWED = ("--data", "--every", "--retention")
+
+_COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = handler, options
+        return handler
+
+    return register
+
+
+def _buffer(house: Lakehouse, args: Arguments) -> BufferFolder:
+    path = args.buffer or house.buffer_path
+    return BufferFolder(path, args.captured, args.files_per_pass, getattr(args, "archive", None))
+
+
+def _order_stream(house: Lakehouse, args: Arguments) -> DataFrame:
+    return stream_table(house.spark, args.data, "order_events")
+
+
+def _click_stream(house: Lakehouse, args: Arguments) -> DataFrame:
+    return stream_table(house.spark, args.data, "click_events")
+
+
+@_command("import-orders", "--data")
+def _import_orders(house: Lakehouse, args: Arguments) -> None:
+    """Start the order table from an existing raw_orders table."""
+    landing.import_orders(house, read_table(house.spark, args.data, "raw_orders"))
+
+
+@_command("import-lake", "--data")
+def _import_lake(house: Lakehouse, args: Arguments) -> None:
+    """Start the raw lake from an existing lake_orders table."""
+    lake.import_lake(house, read_table(house.spark, args.data, "lake_orders"))
+
+
+@_command("ingest", "--data")
+def _ingest(house: Lakehouse, args: Arguments) -> Result:
+    """Load tables of API records: customers, products and exchange rates."""
+    return ingest.ingest(house, ingest.read_api_records(house.spark, args.data))
+
+
+@_command("ingest-dumps", "--dumps", "--fetched-at")
+def _ingest_dumps(house: Lakehouse, args: Arguments) -> Result:
+    """Load one JSONL dump of the API."""
+    records = {
+        each.name: api.read_dump(
+            house.spark, f"{args.dumps}/{each.name}", each.schema, args.fetched_at
+        )
+        for each in ingest.RESOURCES
+    }
+    return ingest.ingest(house, records)
+
+
+@_command("backfill", "--data")
+def _backfill(house: Lakehouse, args: Arguments) -> None:
+    """Land a backlog of historical orders."""
+    landing.backfill(house, read_table(house.spark, args.data, "order_events"))
+
+
+@_command("land-buffer", *_BUFFER, "--archive", "--every")
+def _land_buffer(house: Lakehouse, args: Arguments) -> Result:
+    """Land the orders of the buffer files."""
+    return orders.buffer_landing(house, _buffer(house, args))
+
+
+@_command("land-clicks", *_BUFFER, "--every")
+def _land_clicks(house: Lakehouse, args: Arguments) -> Result:
+    """Land the clicks of the buffer files."""
+    return clicks.click_landing(house, _buffer(house, args))
+
+
+@_command("land-topic", "--data", "--every")
+def _land_topic(house: Lakehouse, args: Arguments) -> Result:
+    """Land the orders of a captured topic."""
+    return orders.topic_landing(house, stream_table(house.spark, args.data, "order_topic"))
+
+
+@_command("land-kafka", "--servers", "--topic", "--every")
+def _land_kafka(house: Lakehouse, args: Arguments) -> Result:
+    """Land the orders of a Kafka topic."""
+    return orders.topic_landing(house, kafka.stream_topic(house.spark, args.servers, args.topic))
+
+
+@_command("migrate-lake")
+def _migrate_lake(house: Lakehouse, args: Arguments) -> Result:
+    """Add the category to lake files that predate it."""
+    migrated = migrate_orders(house.spark, landing.order_lake(house).path)
+    return migrated.agg(F.count_if("was_migrated").alias("migrated_rows"))
+
+
+@_command("silver")
+def _silver(house: Lakehouse, args: Arguments) -> None:
+    """Compact the raw lake into the silver table."""
+    lake.rebuild_silver(house, landing.order_lake(house).require())
+
+
+@_command("gold")
+def _gold(house: Lakehouse, args: Arguments) -> Result:
+    """Rebuild the gold tables from the warehouse."""
+    return gold.rebuild_gold(house, landing.stored_orders(house))
+
+
+@_command("gold-from-lake")
+def _gold_from_lake(house: Lakehouse, args: Arguments) -> None:
+    """Rebuild the gold folders from the raw lake."""
+    gold.rebuild_gold_from_lake(house)
+
+
+@_command("daily-sales", "--data")
+def _daily_sales(house: Lakehouse, args: Arguments) -> None:
+    """Apply captured topic messages to the orders and to daily sales."""
+    incremental.apply_messages(house, read_table(house.spark, args.data, "order_topic"))
+
+
+@_command("marts")
+def _marts(house: Lakehouse, args: Arguments) -> Result:
+    """Build and test the analytics schema."""
+    return analytics.rebuild_analytics(house, analytics.stored_sources(house))
+
+
+@_command("check", "--strict")
+def _check(house: Lakehouse, args: Arguments) -> Result:
+    """Run all declared data checks."""
+    return analytics.check_quality(house, analytics.stored_sources(house), args.strict)
+
+
+@_command("fraud", "--rebuild")
+def _fraud(house: Lakehouse, args: Arguments) -> None:
+    """Apply the fraud rules to all orders."""
+    fraud.run_detection(house, landing.stored_orders(house), rebuild=args.rebuild)
+
+
+@_command("consume", *_BUFFER, "--archive")
+def _consume(house: Lakehouse, args: Arguments) -> None:
+    """Land the buffer's orders, then detect fraud."""
+    flows.land_and_detect(house, _buffer(house, args))
+
+
+@_command("run-all", "--data", *_BUFFER, "--archive")
+def _run_all(house: Lakehouse, args: Arguments) -> Result:
+    """Run ingest, backfill, land-buffer, gold, marts and fraud."""
+    records = ingest.read_api_records(house.spark, args.data)
+    backlog = read_table(house.spark, args.data, "order_events")
+    return flows.run_all(house, records, backlog, _buffer(house, args))
+
+
+@_command("stream-alerts", "--data", "--every")
+def _stream_alerts(house: Lakehouse, args: Arguments) -> Result:
+    """Raise high-value alerts as orders arrive."""
+    return fraud_streams.high_value_alerting(house, _order_stream(house, args))
+
+
+@_command("stream-bursts", *_WINDOWED)
+def _stream_bursts(house: Lakehouse, args: Arguments) -> Result:
+    """Detect bursts of orders."""
+    return fraud_streams.burst_detection(house, _order_stream(house, args), args.retention)
+
+
+@_command("stream-borders", *_WINDOWED)
+def _stream_borders(house: Lakehouse, args: Arguments) -> Result:
+    """Flag orders from several countries within an hour."""
+    return fraud_streams.cross_border_detection(house, _order_stream(house, args), args.retention)
+
+
+@_command("stream-dedup", "--data", "--every")
+def _stream_dedup(house: Lakehouse, args: Arguments) -> Result:
+    """Pass each order on exactly once."""
+    return orders.deduplication(house, _order_stream(house, args))
+
+
+@_command("stream-enrich", "--data", "--every")
+def _stream_enrich(house: Lakehouse, args: Arguments) -> Result:
+    """Add the buyer's stored profile to each order."""
+    customers = ingest.customer_table(house)
+    return orders.enrichment(house, _order_stream(house, args), customers.read)
+
+
+@_command("stream-sales", "--data", "--every")
+def _stream_sales(house: Lakehouse, args: Arguments) -> Result:
+    """Keep hourly sales."""
+    return sales.sales_tracking(house, _order_stream(house, args))
+
+
+@_command("stream-clicks", *_WINDOWED)
+def _stream_clicks(house: Lakehouse, args: Arguments) -> Result:
+    """Keep hourly click counts."""
+    return clicks.click_counting(house, _click_stream(house, args), args.retention)
+
+
+@_command("stream-sessions", "--data", "--every")
+def _stream_sessions(house: Lakehouse, args: Arguments) -> Result:
+    """Keep a summary of every session."""
+    return clicks.session_tracking(house, _click_stream(house, args))
+
+
+@_command("stream-carts", "--data", "--every")
+def _stream_carts(house: Lakehouse, args: Arguments) -> Result:
+    """Keep the outcome of every cart addition."""
+    return carts.conversion_tracking(house, _click_stream(house, args), _order_stream(house, args))
+
+
+@_command("dashboard")
+def _dashboard(house: Lakehouse, args: Arguments) -> Result:
+    """Show the dashboard's figures."""
+    return dashboard.panels(house)
+
+
+@_command("sql", "statement", "--param", "--output")
+def _sql(house: Lakehouse, args: Arguments) -> Result:
+    """Run a read-only statement on the warehouse."""
+    catalog.register_tables(house)
+    analytics.create_views(house)
+    parameters = dict(each.split("=", 1) for each in args.param)
+    return adhoc.query_all(house.spark, args.statement, parameters)
+
+
+@_command("query", "name", "--data", "--output")
+def _query(house: Lakehouse, args: Arguments) -> Result:
+    """Run any query or job on a data folder, leaving the lakehouse alone."""
+    module, _, function = f"tillhouse.{args.name}".rpartition(".")
+    return getattr(importlib.import_module(module), function)(house.spark, args.data)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
+    parser.add_argument("--root", type=_location, default="lakehouse", help="the lakehouse folder")
+    parser.add_argument("--period", choices=PERIODS, default=Layout.period, help="of dated folders")
+    parser.add_argument("--buckets", type=int, default=Layout.buckets, help="of hashed tables")
+    parser.add_argument("--master", help="default: the one given to spark-submit")
+    parser.add_argument("--rows", type=int, default=50, help="most rows to print of a result")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler, output=None)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _deliver(result: Result, args: Arguments) -> None:
+    if isinstance(result, runner.StreamJob):
+        runner.start(result, args.every).awaitTermination()
+    elif isinstance(result, dict):
+        for title, rows in result.items():
+            print(title)
+            _deliver(rows, args)
+    elif args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(args.rows, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command. The status is 1 if an input is missing or a strict check fails."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    spark = spark or build_session(master=args.master)
+    house = Lakehouse(spark, args.root, Layout(args.period, args.buckets))
+    try:
+        _deliver(args.handler(house, args), args)
+    except (files.MissingTableError, DataQualityError) as error:
+        logger.error("%s", error)
+        return 1
+    return 0

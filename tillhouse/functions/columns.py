@@ -18,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def first_match(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first rule that holds. A rule that is null does not hold."""
     labels = [F.when(holds, label) for label, holds in rules.items()]

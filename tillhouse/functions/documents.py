@@ -12,28 +12,51 @@ from tillhouse.functions.columns import ColumnOrName, as_column, first_match
 from tillhouse.functions.times import parse_iso
 
 _END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
-    """Add `document`: the column `text` as the struct or map type `shape`.
+    """Add `document`: the column `text` as `shape`, a struct or map type that may hold variants.
 
     It is null unless the text is one valid JSON object. Fields that do not fit their type are
     null. Of a key given twice the last counts, for which the session's variant parser is told
     to accept repeated keys.
     """
+    parsed = rows.withColumn("parsed", _parse_marked(text))
+    return _with_parsed(parsed, _whole_document(F.col("parsed"), shape))
+
+
+def with_record(rows: DataFrame, text: str, shape: str) -> DataFrame:
+    """As `with_document`, for a struct of known fields, and more than twice as fast.
+
+    `from_json` is quick, but cannot tell broken text from a mistyped field. It reads the clean
+    records, which are nearly all, and leaves the others to the strict parser.
+    """
+    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"is_whole":true}'))
+    wrapper = f"records array<{shape}>, is_whole boolean, _corrupt_record string"
+    is_clean = "parsed.is_whole AND parsed._corrupt_record IS NULL AND size(parsed.records) = 1"
+    document = F.when(F.expr(is_clean), F.get("parsed.records", 0)).otherwise(
+        _whole_document(_parse_marked(text), shape)
+    )
+    return _with_parsed(rows.withColumn("parsed", F.from_json(wrapped, wrapper, _STRICT)), document)
+
+
+def _parse_marked(text: str) -> Column:
+    """Spark stops reading after the first value, so the text is parsed with a mark behind it."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def _whole_document(marked: Column, shape: str) -> Column:
+    """The value before the mark, unless something came between, such as a second record."""
+    is_whole = F.try_variant_get(marked, "$[1]", "string") == _END_MARK
+    return F.when(is_whole, F.try_variant_get(marked, "$[0]", shape))
+
+
+def _with_parsed(rows: DataFrame, document: Column) -> DataFrame:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark stops reading after the first value. A mark behind the text shows that nothing else
-    # followed it, such as a second record on the same line.
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("marked", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, F.try_variant_get("marked", "$[0]", shape))
     # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
-    return (
-        rows.withColumn("marked", marked)
-        .withColumn("document", F.explode(F.array(document)))
-        .drop("marked")
-    )
+    return rows.withColumn("document", F.explode(F.array(document))).drop("parsed")
 
 
 def read_as(text: ColumnOrName, data_type: str) -> Column:

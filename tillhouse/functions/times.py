@@ -17,6 +17,7 @@ DAY = timedelta(days=1)
 _OFFSET = r"(Z|[+-]\d\d:\d\d)"
 _ISO_TEXT = rf"\A\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?{_OFFSET}?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_LONG_AGO = "TIMESTAMP_NTZ '-1000-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
@@ -53,7 +54,7 @@ def epoch_micros(moment: ColumnOrName) -> Column:
 
 def period_number(moment: ColumnOrName, length: timedelta) -> Column:
     """Number the periods of the given length in time order."""
-    return F.call_function("div", as_column(moment) - F.expr(_EPOCH), F.lit(length))
+    return F.call_function("div", as_column(moment) - F.expr(_LONG_AGO), F.lit(length))
 
 
 def to_instant(moment: ColumnOrName) -> Column:

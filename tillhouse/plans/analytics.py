@@ -31,6 +31,14 @@ class Model:
     depends_on: tuple[str, ...]
     control_column: str
 
+    def is_ready(self, assets: Mapping[str, DataFrame]) -> bool:
+        """Whether `assets` has all of the model's inputs."""
+        return all(name in assets for name in self.depends_on)
+
+    def rows(self, assets: Mapping[str, DataFrame]) -> DataFrame:
+        """The model computed from its inputs in `assets`."""
+        return self.compute(*(assets[name] for name in self.depends_on))
+
 
 MODELS = {
     "stg_orders": Model(VIEW, staging.stage_orders, ("raw_orders",), "total_amount_usd"),
@@ -84,9 +92,8 @@ def build_models(
     assets = dict(sources)
 
     def build(name: str) -> DataFrame:
-        model = MODELS[name]
-        rows = model.compute(*(assets[needed] for needed in model.depends_on))
-        if model.materialization == TABLE:
+        rows = MODELS[name].rows(assets)
+        if MODELS[name].materialization == TABLE:
             return replace_table(rows, lakehouse.table_path(ANALYTICS, name))
         rows.createOrReplaceTempView(name)
         return rows
@@ -96,7 +103,7 @@ def build_models(
         raise files.MissingTableError(f"missing table: {', '.join(missing)}")
     lakehouse.create_schema(ANALYTICS)
     while waiting:
-        ready = [name for name in waiting if assets.keys() >= set(MODELS[name].depends_on)]
+        ready = [name for name in waiting if MODELS[name].is_ready(assets)]
         built = concurrently(lakehouse.spark, *(partial(build, name) for name in ready))
         assets.update(zip(ready, built))
         waiting = [name for name in waiting if name not in assets]
@@ -123,21 +130,31 @@ def rebuild_analytics(lakehouse: Lakehouse, sources: Mapping[str, DataFrame]) ->
     return report.fillna(0, ["test_failures"])
 
 
-def check_quality(lakehouse: Lakehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Build the assets that have checks, run all checks, and report each. Failures only warn."""
+def check_quality(
+    lakehouse: Lakehouse, sources: Mapping[str, DataFrame], fail_on_error: bool = False
+) -> DataFrame:
+    """Build the assets that have checks, run all checks, and report each."""
     assets = build_models(lakehouse, sources, _checked_assets())
-    return run_checks(assets, ALL_CHECKS, lakehouse.table_path(ANALYTICS, "quality_results"))
+    results_path = lakehouse.table_path(ANALYTICS, "quality_results")
+    return run_checks(assets, ALL_CHECKS, results_path, fail_on_error)
+
+
+def create_views(lakehouse: Lakehouse) -> None:
+    """Give a new session the staging views of the tables that are stored, and write nothing."""
+    sources = stored_sources(lakehouse)
+    for name, model in MODELS.items():
+        if model.materialization == VIEW and model.is_ready(sources):
+            model.rows(sources).createOrReplaceTempView(name)
 
 
 def stored_sources(lakehouse: Lakehouse) -> dict[str, DataFrame]:
-    """The warehouse tables that the models start from. Raises `MissingTableError` without them."""
+    """Those of the warehouse tables that the models start from which exist."""
     tables = {
         "raw_orders": order_table(lakehouse),
         "customers": ingest.customer_table(lakehouse),
         "products": ingest.product_table(lakehouse),
     }
-    files.require(lakehouse.spark, *(table.path for table in tables.values()))
-    return {name: table.read() for name, table in tables.items()}
+    return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
 def folder_sources(

@@ -108,8 +108,7 @@ def rebuild_gold_from_lake(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     A lake whose files all predate the category gets its category sales by country instead.
     """
     lake = order_lake(lakehouse)
-    files.require(lakehouse.spark, lake.path)
-    orders = lake.read().withColumn("created_at", times.parse_iso("created_at"))
+    orders = lake.require().withColumn("created_at", times.parse_iso("created_at"))
     buyers = rfm.segment_buyers(orders, rfm.LAKE_SEGMENTS, "total_amount")
     daily = daily_sales(orders).withColumnRenamed("fraud_count", "fraud_suspect_count")
     tables = {

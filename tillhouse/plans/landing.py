@@ -14,7 +14,6 @@ from tillhouse.plans.migration import CATEGORY, DEFAULT_CATEGORY
 from tillhouse.session import concurrently
 from tillhouse.sources.datasets import read_tables
 from tillhouse.sources.schemas import AMOUNTS, DELIVERY, LAKE_ORDER, ORDER, ORDER_EVENT
-from tillhouse.storage import files
 from tillhouse.storage.lakehouse import MAIN, Lakehouse
 from tillhouse.storage.partitioning import by_calendar
 from tillhouse.storage.table import Precedence, Table
@@ -78,9 +77,7 @@ def order_lake(lakehouse: Lakehouse) -> Table:
 
 def stored_orders(lakehouse: Lakehouse) -> DataFrame:
     """The warehouse's orders. Raises `MissingTableError` if none were ever landed."""
-    table = order_table(lakehouse)
-    files.require(lakehouse.spark, table.path)
-    return table.read().selectExpr(*ORDER)
+    return order_table(lakehouse).require().selectExpr(*ORDER)
 
 
 def import_orders(lakehouse: Lakehouse, orders: DataFrame) -> None:

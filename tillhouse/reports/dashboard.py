@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money, times
 from tillhouse.operators.ranking import top
 from tillhouse.plans import fraud, gold, ingest
+from tillhouse.plans.landing import order_lake, order_table
 from tillhouse.plans.migration import CATEGORY, with_default_category
 from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.storage import files
+from tillhouse.storage.catalog import lake_files
+from tillhouse.storage.lakehouse import MAIN, Lakehouse
 
 TOP_COUNTRIES = 8
 FEED_LENGTH = 10
 
+_PREVIEWED = ("customer_id", "first_name", "last_name", "country", "tier", "loyalty_points")
+
 
 def headline_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row with orders, revenue, average order value, suspects and customers; zeros if empty."""
@@ -46,6 +52,11 @@ def segment_sizes(buyers: DataFrame) -> DataFrame:
     return buyers.groupBy("customer_segment").agg(F.count("*").alias("customers"))
 
 
+def category_revenues(categories: DataFrame) -> DataFrame:
+    """The revenues of the gold category table, strongest first."""
+    return categories.select("category", "total_revenue").orderBy(F.desc("total_revenue"))
+
+
 def newest_alerts(alerts: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     """The alerts detected last; within one run, those of the newest orders."""
     order = F.desc("detected_at"), F.desc("created_at"), F.asc("alert_id")
@@ -68,9 +79,6 @@ def newest_orders(orders: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     return top(shown, count, F.desc("created_at"), F.asc("order_id"))
 
 
-_PREVIEWED = ("customer_id", "first_name", "last_name", "country", "tier", "loyalty_points")
-
-
 def first_customers(customers: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     """A stable preview of the merged customers: those whose id sorts first."""
     return customers.select(*_PREVIEWED).orderBy("customer_id").limit(count)
@@ -112,6 +120,33 @@ def drill_down(orders: DataFrame) -> DataFrame:
     return cube.select("rolled_up", *cube.columns[:-1])
 
 
+def panels(lakehouse: Lakehouse) -> dict[str, DataFrame]:
+    """All panels by title, from the stored tables. Those that wait for a batch are left out."""
+    spark = lakehouse.spark
+    orders = order_table(lakehouse).read()
+    customers = ingest.customer_table(lakehouse).read()
+    shown = {
+        "Headline figures": headline_figures(orders, customers),
+        "Revenue by day": revenue_by_day(orders),
+        "Strongest countries": strongest_countries(orders),
+        "Newest alerts": newest_alerts(fraud.alert_table(lakehouse).read()),
+        "Newest orders": newest_orders(orders),
+        "Customers": first_customers(customers),
+        "Catalog": catalog_prices(ingest.product_table(lakehouse).read()),
+    }
+    from_gold = {
+        "Buyers by segment": (gold.CUSTOMER_RFM, segment_sizes),
+        "Revenue by category": (gold.CATEGORY_SALES, category_revenues),
+    }
+    for title, (table, panel) in from_gold.items():
+        path = lakehouse.table_path(MAIN, table.name)
+        if files.exists(spark, path):
+            shown[title] = panel(spark.read.parquet(path))
+    if order_lake(lakehouse).exists():
+        shown["Lake files"] = lake_files(lakehouse)
+    return shown
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of a data folder."""
     return headline_figures(*read_tables(spark, data_dir, "raw_orders", "api_customers"))

@@ -7,12 +7,13 @@ original did. A file must be complete when it appears in the folder.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
-from tillhouse.operators.lookup import lookup
+from tillhouse.sources.lines import BLOCK_COLUMNS, number_lines
 from tillhouse.sources.schemas import BUFFER_LINE, ddl
+from tillhouse.storage import files
 
 FILES_PER_PASS = 10
 
@@ -31,6 +32,7 @@ class BufferFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files as a stream, oldest first. Pass each micro-batch through `lines_of`."""
+        files.require(spark, self.path)
         reader = spark.readStream.options(
             maxFilesPerTrigger=self.files_per_pass,
             recursiveFileLookup=True,
@@ -47,33 +49,15 @@ class BufferFolder:
             times.from_instant("_metadata.file_modification_time").alias("arrived_at"),
             "_metadata.file_name",
             F.col("value").alias("raw_line"),
-            "_metadata.file_path",
-            "_metadata.file_block_start",
+            *BLOCK_COLUMNS,
         )
 
     def lines_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One pass as buffer lines with their `file_path`."""
-        return batch if self.captured else _numbered(batch, first=batch_id * _LINES_PER_PASS)
+        return batch if self.captured else number_lines(batch, first=batch_id * _LINES_PER_PASS)
 
 
 def restore_buffer(lines: DataFrame, path: str) -> BufferFolder:
     """Write a table of captured lines back to a new folder of JSONL files, for replay."""
     lines.select(*BUFFER_LINE).write.options(**_TIME_FORMAT).json(path)
     return BufferFolder(path, captured=True)
-
-
-def _numbered(lines: DataFrame, first: int) -> DataFrame:
-    """Number lines by file path and position, however Spark has split the files into blocks.
-
-    Rows of a block have consecutive ids, so only one count per block has to be put in order.
-    """
-    block = ["file_path", "file_block_start"]
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-    lines_before = F.sum("lines").over(Window.orderBy(*block)) - F.col("lines")
-    shifts = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_row_id"))
-        .select(*block, (lines_before + first - F.col("first_row_id")).alias("shift"))
-    )
-    numbered = lookup(lines, shifts, *block).withColumn("seq", F.col("row_id") + F.col("shift"))
-    return numbered.select(*BUFFER_LINE, "file_path")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
-from tillhouse.functions.documents import read_as, with_document
+from tillhouse.functions.documents import read_as, with_record
 from tillhouse.sources.schemas import CLICK, DELIVERY, ORDER, Schema, struct_of
 
 ORDER_TYPE = "order"
@@ -25,7 +25,7 @@ _CLICK_PAYLOAD = {WIRE_NAMES.get(name, name): "string" for name in CLICK}
 
 def decode_topic(messages: DataFrame) -> DataFrame:
     """Add `payload` and `reason` to messages of the order topic."""
-    decoded = with_document(messages, "message", struct_of(_ORDER_PAYLOAD))
+    decoded = with_record(messages, "message", struct_of(_ORDER_PAYLOAD))
     reason = first_match(
         {"malformed": F.isnull("payload"), "no_key": F.isnull("payload.order_id")}
     )
@@ -36,7 +36,7 @@ def decode_buffer(lines: DataFrame) -> DataFrame:
     """Add `record_type`, `payload` and `reason` to buffer lines, skipping blank ones."""
     payload = struct_of({**_ORDER_PAYLOAD, **_CLICK_PAYLOAD})
     written = lines.where(F.col("raw_line").rlike(r"[^ \t]"))
-    decoded = with_document(written, "raw_line", struct_of({"type": "string", "payload": payload}))
+    decoded = with_record(written, "raw_line", struct_of({"type": "string", "payload": payload}))
     record_type = F.col("document.type")
     key = F.when(record_type == ORDER_TYPE, F.col("document.payload.order_id")).otherwise(
         F.col("document.payload.event_id")

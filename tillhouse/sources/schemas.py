@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import text_literal
+
 # Column names with their Spark SQL types, in order.
 Schema = Mapping[str, str]
 
@@ -32,8 +34,7 @@ def read_schema(schema: Schema, defaults: Mapping[str, str]) -> StructType:
     """
     struct = StructType.fromDDL(ddl(schema))
     for name, value in defaults.items():
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        struct[name].metadata = {"EXISTS_DEFAULT": f"'{escaped}'"}
+        struct[name].metadata = {"EXISTS_DEFAULT": text_literal(value)}
     return struct
 
 

@@ -16,6 +16,7 @@ from tillhouse.session import cached
 from tillhouse.sources.schemas import Schema, empty_frame, read_schema
 from tillhouse.storage import files
 from tillhouse.storage.partitioning import Partitioning
+from tillhouse.storage.scratch import checkpoint
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -52,6 +53,17 @@ class Change:
     result: DataFrame
 
 
+Listener = Callable[[Change], None]
+
+
+def _has_rows(batch: DataFrame) -> bool:
+    """Counting fills the cache, so Spark knows the batch's true size when it plans the joins.
+
+    A small batch is then broadcast, and the table that it is matched against is not shuffled.
+    """
+    return batch.count() > 0
+
+
 @dataclass(frozen=True)
 class Table:
     """A partitioned Parquet table with a declared schema and a key, in which null equals null.
@@ -82,6 +94,11 @@ class Table:
         """All rows. A missing table is empty."""
         return self.scan().drop(*self.partitioning.columns)
 
+    def require(self) -> DataFrame:
+        """All rows. Raises `MissingTableError` if the table was never written to."""
+        files.require(self.spark, self.path)
+        return self.read()
+
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders, without listing the others."""
         return self._read(self.schema, [f"{self.path}/{folder}" for folder in folders])
@@ -109,41 +126,41 @@ class Table:
             self._append(rows)
             return
         with cached(rows.selectExpr(*self.schema)) as batch:
-            self._append(self._match(batch, self._stored_versions(batch), "left_anti"))
+            if _has_rows(batch):
+                self._append(self._match(batch, self._stored_versions(batch), "left_anti"))
 
-    def upsert(self, rows: DataFrame, before_write: Callable[[Change], None] | None = None) -> None:
+    def upsert(self, rows: DataFrame, before_write: Listener | None = None) -> None:
         """Add or replace rows by key and precedence. `rows` must hold no key twice.
 
         A table derived from this one is brought up to date in `before_write`: once the old
         versions are overwritten, a retry could no longer tell which groups they had left.
         """
-        source = self.partitioning.source
-        notify = before_write or (lambda change: None)
-        if not self._has_folders():
-            notify(Change(rows.select(source), rows))
+        if not self._has_folders() and not before_write:
             self._append(rows)
             return
-        with (
-            cached(rows.selectExpr(*self.schema)) as batch,
-            cached(self._stored_versions(batch)) as stored,
-        ):
-            incoming = self._match(batch, stored, "left_anti", F.expr(self.precedence.keeps_old))
-            outgoing = self._match(stored, incoming, "left_semi")
-            positions = incoming.select(source, F.lit(False).alias("goes")).union(
-                outgoing.select(source, F.lit(True))
-            )
-            loses_rows = dict(
-                positions.groupBy(self.partitioning.folder()).agg(F.max("goes")).collect()
-            )
-            if not loses_rows:
-                return
-            folders = sorted(loses_rows)
-            result = self._match(self.read_folders(folders), incoming, "left_anti").union(incoming)
-            notify(Change(positions.select(source), result))
-            if any(loses_rows.values()):
-                self.replace_folders(result, folders)
-            else:
-                self._append(incoming)
+        with cached(rows.selectExpr(*self.schema)) as batch:
+            if _has_rows(batch):
+                self._merge(batch, before_write or (lambda change: None))
+
+    def _merge(self, batch: DataFrame, before_write: Listener) -> None:
+        """Rewrite the folders concerned, or merely append if no stored row has to go."""
+        source = self.partitioning.source
+        stored = checkpoint(self._stored_versions(batch))
+        incoming = self._match(batch, stored, "left_anti", F.expr(self.precedence.keeps_old))
+        outgoing = self._match(stored, incoming, "left_semi")
+        positions = incoming.select(source, F.lit(False).alias("goes")).union(
+            outgoing.select(source, F.lit(True))
+        )
+        loses_rows = dict(positions.groupBy(self.partitioning.folder()).agg(F.max("goes")).collect())
+        if not loses_rows:
+            return
+        folders = sorted(loses_rows)
+        result = self._match(self.read_folders(folders), incoming, "left_anti").union(incoming)
+        before_write(Change(positions.select(source), result))
+        if any(loses_rows.values()):
+            self.replace_folders(result, folders)
+        else:
+            self._append(incoming)
 
     def _stored_versions(self, batch: DataFrame) -> DataFrame:
         """Key, position and version of stored rows with a key of the batch: a frame of its size."""

@@ -1,5 +1,7 @@
 """Streams that store orders: from the buffer, from the topic, without repeats, and enriched."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,18 +126,23 @@ def enriched_order_table(lakehouse: Lakehouse) -> Table:
     )
 
 
-def enrichment(lakehouse: Lakehouse, deliveries: DataFrame, customers: DataFrame) -> StreamJob:
-    """Add the buyer's profile from the merged `customers` to each order; mark unknown buyers."""
+def enrichment(
+    lakehouse: Lakehouse, deliveries: DataFrame, read_customers: Callable[[], DataFrame]
+) -> StreamJob:
+    """Add the buyer's profile to each order, and mark unknown buyers.
+
+    The merged customers are read anew for every batch, so the stream follows the API loads.
+    """
     sink = enriched_order_table(lakehouse)
-    profiles = customers.select(
-        "customer_id",
-        F.lit(True).alias("is_known"),
-        "tier",
-        "loyalty_points",
-        F.col("country").alias("customer_country"),
-    )
 
     def enrich(batch: DataFrame, _: int) -> None:
+        profiles = read_customers().select(
+            "customer_id",
+            F.lit(True).alias("is_known"),
+            "tier",
+            "loyalty_points",
+            F.col("country").alias("customer_country"),
+        )
         sink.insert_new(lookup(batch, profiles, "customer_id").fillna({"is_known": False}))
 
     orders = deliveries.where("order_id IS NOT NULL").select(
@@ -182,5 +189,5 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "api_customers")
     customers = current_customers(records, "tier", "loyalty_points", "country")
     lakehouse = Lakehouse.scratch(spark, data_dir)
-    drain(enrichment(lakehouse, stream_table(spark, data_dir, "order_events"), customers))
+    drain(enrichment(lakehouse, stream_table(spark, data_dir, "order_events"), lambda: customers))
     return enriched_order_table(lakehouse).read().select(*ENRICHED_ORDER)
