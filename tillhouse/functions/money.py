@@ -4,8 +4,8 @@ An amount stands for its shortest decimal form, so 1.005 rounds to 1.01, and hal
 from zero. Exact sums do not depend on row order or partitioning, which lets totals of different
 tables be compared to the cent.
 
-Helpers that return a double fall back on floating point for amounts too large for a decimal.
-Such a double has no cents to lose, and one absurd message must not stop the nightly batch.
+Amounts too large for a decimal are handled in floating point. Such a double has no cents to lose,
+and one absurd message must not stop the nightly batch.
 """
 
 from pyspark.sql import Column
@@ -19,6 +19,8 @@ _OPERAND = "decimal(32,16)"
 _PRICE = "decimal(31,18)"
 _FACTOR = "decimal(29,18)"
 
+_HUGE = "1e15"
+
 
 def exact(amount: ColumnOrName) -> Column:
     """The amount as a decimal, or null from 10^16 on."""
@@ -30,6 +32,11 @@ def to_cents(amount: ColumnOrName) -> Column:
     return F.round(amount, 2).cast("double")
 
 
+def in_cents(column: str) -> Column:
+    """As `to_cents` for a double column, and much faster where it holds whole cents already."""
+    return F.expr(f"if({_is_whole(column)}, {column} + 0D, round({column}, 2))")
+
+
 def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """`left` minus `right`, rounded to cents."""
     rough = as_column(left) - as_column(right)
@@ -54,14 +61,28 @@ def margin_percent(price: ColumnOrName, cost: ColumnOrName) -> Column:
     return F.coalesce(F.when((base > 0) & (F.abs(rough) < 1e14), precise), F.round(rough, 1))
 
 
-def exact_sum(column: str) -> Column:
-    """Aggregate: the unrounded decimal sum of a double column, for sums that are added up later."""
-    return F.expr(_sum_sql(column, "cast"))
+def partial_sums(column: str, prefix: str) -> list[Column]:
+    """Aggregates for a sum that is added up further: `prefix`_exact and `prefix`_huge, never null.
+
+    The first is an unrounded decimal. The second is a double with the amounts that fit no decimal.
+    """
+    return [
+        F.expr(f"coalesce({_exact_sum(column)}, 0) AS {prefix}_exact"),
+        F.expr(f"coalesce({_huge_sum(column)}, 0) AS {prefix}_huge"),
+    ]
+
+
+def settle(prefix: str, count: str = "1") -> Column:
+    """The amount that two `partial_sums` stand for over `count`, in cents; null if that is 0."""
+    return F.expr(_settled(f"{prefix}_exact", f"{prefix}_huge", count))
 
 
 def total(column: str) -> Column:
     """Aggregate: the sum of a double column, rounded to cents; null without values."""
-    return _rounded_aggregate(column, _sum_sql(column, "try_cast"), f"sum({column})")
+    return F.expr(
+        f"""if({_fraction_sum(column)} IS NULL AND {_huge_sum(column)} IS NULL,
+            {_cent_sum(column)} / 100, {_settled(_exact_sum(column), _huge_sum(column), "1")})"""
+    )
 
 
 def total_or_zero(column: str) -> Column:
@@ -71,21 +92,35 @@ def total_or_zero(column: str) -> Column:
 
 def mean(column: str) -> Column:
     """Aggregate: the mean of a double column, rounded to cents; null without values."""
-    precise = f"try_divide({_sum_sql(column, 'try_cast')}, count({column}))"
-    return _rounded_aggregate(column, precise, f"avg({column})")
+    return F.expr(_settled(_exact_sum(column), _huge_sum(column), f"count({column})"))
+
 
+def _is_whole(column: str) -> str:
+    return f"(abs({column}) < 1e7 AND rint({column} * 100) / 100 = {column})"
 
-def _sum_sql(column: str, cast: str) -> str:
+
+def _exact_sum(column: str) -> str:
     """Add whole-cent amounts, which are nearly all, as integers and only the rest as decimals.
 
     That is about three times as fast as making a decimal of every row.
     """
-    cents = f"rint({column} * 100)"
-    is_whole = f"(abs({column}) < 1e7 AND {cents} / 100 = {column})"
-    whole = f"sum(CASE WHEN {is_whole} THEN bigint({cents}) WHEN {column} IS NOT NULL THEN 0 END)"
-    rest = f"try_sum(CASE WHEN NOT {is_whole} THEN {cast}({column} AS decimal(38,16)) END)"
-    return f"({whole} * 0.01 + coalesce({rest}, 0))"
+    return f"({_cent_sum(column)} * 0.01 + coalesce({_fraction_sum(column)}, 0))"
+
+
+def _cent_sum(column: str) -> str:
+    cents = f"bigint(rint({column} * 100))"
+    return f"sum(CASE WHEN {_is_whole(column)} THEN {cents} WHEN {column} IS NOT NULL THEN 0 END)"
+
+
+def _fraction_sum(column: str) -> str:
+    is_rest = f"NOT {_is_whole(column)} AND abs({column}) < {_HUGE}"
+    return f"sum(CASE WHEN {is_rest} THEN CAST({column} AS decimal(38,16)) END)"
+
+
+def _huge_sum(column: str) -> str:
+    return f"sum(CASE WHEN abs({column}) >= {_HUGE} THEN {column} END)"
 
 
-def _rounded_aggregate(column: str, precise: str, rough: str) -> Column:
-    return F.expr(f"if(max(abs({column})) < 1e16, double(round({precise}, 2)), round({rough}, 2))")
+def _settled(exact_sum: str, huge_sum: str, count: str) -> str:
+    rough = f"round(try_divide({huge_sum} + {exact_sum}, {count}), 2)"
+    return f"if({huge_sum} != 0, {rough}, double(round(try_divide({exact_sum}, {count}), 2)))"

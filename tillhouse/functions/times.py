@@ -79,14 +79,15 @@ def week_of(moment: ColumnOrName) -> Column:
 
 def hour_start(moment: ColumnOrName) -> Column:
     """The time cut to the hour."""
-    return _cut(moment, HOUR)
+    return cut(moment, HOUR)
 
 
 def whole_seconds(moment: ColumnOrName) -> Column:
     """The time cut to the second."""
-    return _cut(moment, timedelta(seconds=1))
+    return cut(moment, timedelta(seconds=1))
 
 
-def _cut(moment: ColumnOrName, unit: timedelta) -> Column:
+def cut(moment: ColumnOrName, unit: timedelta) -> Column:
+    """The time cut to a multiple of `unit`."""
     excess = F.pmod(epoch_micros(moment), F.lit(micros(unit)))
     return as_column(moment) - F.expr(_MICROSECOND) * excess

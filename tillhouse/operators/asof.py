@@ -10,8 +10,9 @@ from tillhouse.functions import times
 from tillhouse.operators.filters import having_values
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import with_earlier
+from tillhouse.operators.slices import Slices
 
-_UNTIMED_SLICES = 4096
+_PARTS_PER_CROWD = 4096
 
 
 def as_of_join(
@@ -30,27 +31,35 @@ def as_of_join(
     or none `within` the given distance. Events of equal time are compared by their remaining
     columns in order: looking back the greatest wins, looking forward the least.
 
-    Rows and events are merged into one timeline per key and read once, hour by hour. No row is
-    paired with more than its match, and a busy key is spread over as many tasks as it has hours.
+    Rows and events are merged into one timeline per key, which is shuffled and sorted once. No row
+    is paired with more than its match, and the timeline of a hot key is split over many tasks.
+    Both inputs are read several times, so checkpoint those that are costly to compute.
     """
     nearest, direction = (F.min, -1) if forward else (F.max, 1)
     details = [name for name in events.columns if name not in (*keys, event_time)]
-    candidates = (
-        having_values(events, *keys, event_time)
-        .groupBy(*keys, F.col(event_time).alias("moment"))
-        .agg(nearest(F.struct(event_time, *details)).alias("match"))
-    )
-    probes = rows.withColumns({"moment": F.col(row_time), "is_probe": F.lit(True)})
-    # Rows without a time match nothing, but they too must not gather in one task.
-    slice_number = F.coalesce(
-        times.period_number("moment", times.HOUR) * direction,
-        F.pmod(F.xxhash64(*rows.columns), F.lit(_UNTIMED_SLICES)),
-    )
-    timeline = probes.unionByName(candidates, allowMissingColumns=True)
-    order = [F.desc("moment") if forward else F.asc("moment"), F.asc_nulls_first("is_probe")]
-    matched = with_earlier(
-        timeline.withColumn("slice", slice_number), keys, order, match=(nearest, "match")
+    candidates = having_values(events, *keys, event_time).select(
+        *keys,
+        (times.epoch_micros(event_time) * direction).alias("position"),
+        F.struct(event_time, *details).alias("match"),
     )
+    # A row without a time may stand anywhere, as its match is discarded below.
+    row_position = F.coalesce(times.epoch_micros(row_time) * direction, F.lit(0))
+    probes = rows.withColumns({"position": row_position, "is_probe": F.lit(True)})
+
+    def timeline(found: DataFrame) -> DataFrame:
+        return probes.unionByName(found, allowMissingColumns=True)
+
+    def winners(crowds: DataFrame) -> DataFrame:
+        return crowds.groupBy(*keys, "position").agg(nearest("match").alias("match"))
+
+    slices = Slices.plan(timeline(candidates), keys, F.col("position"))
+    candidates = slices.reduce_crowds(candidates, winners)
+    # Within a crowd the event comes first, and the rows may follow it in any order.
+    part = F.when(F.col("is_probe"), F.pmod(F.xxhash64(*rows.columns), F.lit(_PARTS_PER_CROWD)))
+    sliced = slices.assign(timeline(candidates), spread=part.otherwise(0) / _PARTS_PER_CROWD)
+    order = ["position", F.asc_nulls_first("is_probe")]
+    matched = with_earlier(sliced, keys, order, match=(nearest, "match"))
+
     distance = F.abs(F.col(row_time) - F.col("match")[event_time])
     in_reach = distance.isNotNull() if within is None else distance <= F.lit(within)
     return matched.where("is_probe").select(

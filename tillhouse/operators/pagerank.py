@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sizes import is_small
 from tillhouse.session import cached
 from tillhouse.storage.scratch import checkpoint
 
@@ -23,7 +24,8 @@ def pagerank(
     Jumps are uniform, so scores are proportional to the solution of x = 1 + damping * inflow(x).
     If one step of that equation changes no node by more than e, every node is within the share e
     of its solution. Left alone, the total of x would converge slowest of all, so it is set to its
-    known value at every check. Links stay distributed; each step is a join and an aggregation.
+    known value at every check. Each step is a join and an aggregation. While the nodes are few
+    enough to broadcast, the links are filed by target once and no step shuffles anything.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = lookup(links, totals, "source").select(
@@ -37,13 +39,15 @@ def pagerank(
     loops = nodes.join(totals.withColumnRenamed("source", "node"), "node", "left").select(
         "node", F.col("node").alias("target"), F.lit(0.0).alias("share"), leak.alias("leak")
     )
-    with cached(checkpoint(shares.unionByName(loops, allowMissingColumns=True))) as edges:
-        visits = edges.where("leak IS NOT NULL").select(
-            "node", F.lit(1 / (1 - damping)).alias("visits")
-        )
+    edges = checkpoint(shares.unionByName(loops, allowMissingColumns=True))
+    visits = checkpoint(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
+    are_few = is_small(visits)
+    if are_few:
+        edges = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, "target")
+    with cached(edges):
         while True:
             for _ in range(_STEPS_PER_CHECK):
-                visits = _step(edges, visits)
+                visits = _step(edges, F.broadcast(visits) if are_few else visits)
             visits = checkpoint(visits)
             change, total, correction = visits.agg(
                 F.max(F.abs(F.col("visits") - F.col("before"))),

@@ -1,14 +1,13 @@
 """Running aggregates that do not sort a whole key in one task.
 
-A window partitioned by customer hands a shared account's entire history to one task. Here each
-key's history is cut into slices that are processed independently.
+A window partitioned by customer hands a shared account's entire history to one task. Here such a
+history comes cut into slices, which are processed independently.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
@@ -17,65 +16,59 @@ from tillhouse.functions.columns import ColumnOrName, as_column
 # An aggregate that can be applied to its own results (sum, min or max), and its argument.
 Measure = tuple[Callable[[str], Column], ColumnOrName]
 
-_SLICES_PER_CORE = 8
 _SPANS_PER_SLICE = 8
 
 
-def slice_by_time(rows: DataFrame, column: str) -> DataFrame:
-    """Add the `slice` that `with_earlier` needs: one per hour of a time column."""
-    return rows.withColumn("slice", times.period_number(column, times.HOUR))
+def with_earlier(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
+) -> DataFrame:
+    """Add each measure, aggregated over all rows of the same keys that come earlier in `order`.
 
+    `sliced` has a column `slice`, as from `Slices.assign`: it never decreases along `order`, or is
+    null for all rows of a key. A first row's measures are null.
+    """
+    rows = _with_carried_totals(sliced, keys, measures)
+    return _own_rows(rows.withColumns(_over_earlier_rows(measures, _slice_window(keys, order))))
 
-def slice_by_quantile(rows: DataFrame, column: str) -> DataFrame:
-    """Add the `slice` that `with_earlier` needs: equally full ranges of a numeric column.
 
-    This suits sequence numbers, whose size and gaps are unknown. It scans the column once.
-    """
-    count = _SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    shares = [step / count for step in range(1, count)]
-    bounds = rows.approxQuantile(column, shares, relativeError=0.25 / count) or [0.0]
-    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
-    return Bucketizer(splits=splits, inputCol=column, outputCol="slice").transform(rows)
+def with_previous(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add `previous`: a struct of `order` and `columns` of the row before, null for the first."""
+    rows = _with_carried_totals(sliced, keys, {"previous": (F.max, F.struct(*order, *columns))})
+    previous = F.lag("previous").over(_slice_window(keys, order))
+    return _own_rows(rows.withColumn("previous", previous))
 
 
-def with_earlier(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Measure
+def _with_carried_totals(
+    sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add each measure, aggregated over all rows of the same keys that come earlier in `order`.
+    """Start each slice with an extra row that holds the totals of the slices before it.
 
-    `sliced` has a column `slice` that never decreases along `order`. Every slice is first reduced
-    to one row of totals, and only those rows meet per key. Each slice then starts from an extra
-    row that carries in the totals of the slices before it. A first row's measures are null.
+    Every slice is first reduced to one row, and only those rows meet per key.
     """
     rows = sliced.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
-    folds = {name: fold(name) for name, (fold, _) in measures.items()}
-
-    def over_earlier_rows(partition: Sequence[str], ordering: Sequence[ColumnOrName]) -> dict:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        frame = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold.over(frame) for name, fold in folds.items()}
-
     carried = (
-        rows.groupBy(*keys, "slice")
-        .agg(*(fold.alias(name) for name, fold in folds.items()))
-        .withColumns(over_earlier_rows(keys, ["slice"]))
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in measures))
+        rows.where("slice IS NOT NULL")
+        .groupBy(*keys, "slice")
+        .agg(*(fold(name).alias(name) for name, (fold, _) in measures.items()))
+        .withColumns(_over_earlier_rows(measures, Window.partitionBy(*keys).orderBy("slice")))
         .withColumn("is_carried", F.lit(True))
     )
-    return (
-        rows.withColumn("is_carried", F.lit(False))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns(over_earlier_rows([*keys, "slice"], [F.desc("is_carried"), *order]))
-        .where("NOT is_carried")
-        .drop("slice", "is_carried")
-    )
+    return rows.withColumn("is_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
 
 
-def with_previous(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add `previous`: a struct of `order` and `columns` of the row before, null for the first."""
-    return with_earlier(sliced, keys, order, previous=(F.max, F.struct(*order, *columns)))
+def _slice_window(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    return Window.partitionBy(*keys, "slice").orderBy(F.desc("is_carried"), *order)
+
+
+def _over_earlier_rows(measures: Mapping[str, Measure], window: WindowSpec) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: fold(name).over(frame) for name, (fold, _) in measures.items()}
+
+
+def _own_rows(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_carried").drop("slice", "is_carried")
 
 
 def trailing_sums(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.running import slice_by_quantile, with_earlier, with_previous
+from tillhouse.operators.running import with_earlier, with_previous
+from tillhouse.operators.slices import Slices
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.storage.lakehouse import ANALYTICS, Lakehouse
 from tillhouse.storage.scratch import checkpoint
@@ -30,7 +31,8 @@ def order_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """
     tracked = TRACKED_ORDER_COLUMNS
     keyed = deliveries.where("order_id IS NOT NULL").select("seq", "order_id", *tracked)
-    chained = with_previous(slice_by_quantile(keyed, "seq"), ["order_id"], ["seq"], tracked)
+    sliced = Slices.plan(keyed, ["order_id"], F.col("seq")).assign(keyed)
+    chained = with_previous(sliced, ["order_id"], ["seq"], tracked)
     versions = lookup(
         chained, stored.select("order_id", F.struct(*tracked).alias("stored")), "order_id"
     ).withColumn("old", F.coalesce(F.col("previous").dropFields("seq"), "stored"))
@@ -56,14 +58,10 @@ def customer_versions(records: DataFrame) -> DataFrame:
     tracked = TRACKED_CUSTOMER_COLUMNS
     key = ["customer_id"]
     keyed = records.where("customer_id IS NOT NULL").select(*key, "seq", "loaded_at", *tracked)
-    sliced = slice_by_quantile(keyed, "seq").withColumn("own_slice", F.col("slice"))
+    slices = Slices.plan(keyed, key, F.col("seq"))
     is_resent = F.col("previous").dropFields("seq").eqNullSafe(F.struct(*tracked))
-    starts = checkpoint(
-        with_previous(sliced, key, ["seq"], tracked)
-        .where(~is_resent)
-        .drop("previous")
-        .withColumnRenamed("own_slice", "slice")
-    )
+    chained = with_previous(slices.assign(keyed), key, ["seq"], tracked)
+    starts = slices.assign(checkpoint(chained.where(~is_resent).drop("previous")))
     numbered = with_earlier(starts, key, ["seq"], before=(F.sum, F.lit(1))).fillna({"before": 0})
 
     # Each start opens its own version and closes the one before it.

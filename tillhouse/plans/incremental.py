@@ -28,6 +28,7 @@ def daily_sales_summary(lakehouse: Lakehouse) -> Summary:
         DAILY_SALES,
         key=("order_date", "country"),
         partitioning=by_period("order_date", "day"),
+        has_small_folders=True,
     )
     return Summary(order_table(lakehouse), table, gold.daily_sales)
 

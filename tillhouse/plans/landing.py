@@ -38,12 +38,11 @@ BUFFER = "buffer"
 # `seq` orders the deliveries of one feed only. Between feeds, history never overwrites what came
 # live, and of two live feeds the later arrival wins. Any delivery replaces an imported row.
 _NEWEST_DELIVERY = Precedence(
-    ("feed", *DELIVERY),
     f"""CASE
         WHEN old.feed = new.feed THEN old.seq > new.seq
         WHEN old.feed IS NULL OR old.feed = '{BACKLOG}' THEN false
         ELSE new.feed = '{BACKLOG}' OR old.arrived_at > new.arrived_at
-    END""",
+    END"""
 )
 
 

@@ -69,7 +69,7 @@ def price_orders(deliveries: DataFrame) -> DataFrame:
         F.array_size("line_items").alias("item_count"),
         F.aggregate("line_items", F.lit(0.0), add_line).alias("subtotal"),
         F.coalesce("discount", F.lit(0.0)).alias("discount"),
-        money.to_cents("total_amount").alias("stated_total"),
+        money.in_cents("total_amount").alias("stated_total"),
         F.coalesce("is_fraud_suspect", F.lit(False)).alias("is_suspect"),
     ).where("item_count > 0")
 

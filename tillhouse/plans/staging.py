@@ -10,7 +10,7 @@ from tillhouse.sources.schemas import AMOUNTS, ORDER
 
 def stage_orders(orders: DataFrame) -> DataFrame:
     """Orders with each amount in whole cents, one spelling per payment method, and a date."""
-    cleaned = {name: money.to_cents(name) for name in AMOUNTS}
+    cleaned = {name: money.in_cents(name) for name in AMOUNTS}
     cleaned["payment_method"] = F.lower("payment_method")
     cleaned["order_date"] = times.date_of("created_at")
     return (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.functions.documents import json_type, with_document
-from tillhouse.operators.running import slice_by_quantile, with_earlier
+from tillhouse.operators.running import with_earlier
+from tillhouse.operators.slices import Slices
 from tillhouse.sources import messages
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.schemas import BUFFER_LINE
@@ -42,7 +43,8 @@ def arrival_lags(deliveries: DataFrame) -> DataFrame:
 
     `out_of_order` counts those that a stream with a watermark of one hour would have ignored.
     """
-    sliced = slice_by_quantile(deliveries.select("seq", "arrived_at", "created_at"), "seq")
+    timed = deliveries.select("seq", "arrived_at", "created_at")
+    sliced = Slices.plan(timed, [], F.col("seq")).assign(timed)
     marked = with_earlier(sliced, [], ["seq"], newest_so_far=(F.max, "created_at"))
     lag = F.col("arrived_at") - F.col("created_at")
     setback = F.col("newest_so_far") - F.col("created_at")

@@ -8,7 +8,8 @@ from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.filters import having_values
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pagerank import pagerank
-from tillhouse.operators.running import slice_by_time, with_previous
+from tillhouse.operators.running import with_previous
+from tillhouse.operators.slices import Slices
 from tillhouse.plans.order_lines import current_orders
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.schemas import ADD_TO_CART, PRODUCT_VIEW
@@ -83,8 +84,8 @@ def funnel(clicks: DataFrame, deliveries: DataFrame) -> DataFrame:
         .agg(F.min("event_time").alias("carted_at"))
     )
     outcomes = as_of_join(
-        carts.drop("session_id"),
-        current_orders(deliveries, "customer_id", "created_at").drop("order_id"),
+        checkpoint(carts),
+        checkpoint(current_orders(deliveries, "customer_id", "created_at").drop("order_id")),
         ["customer_id"],
         "carted_at",
         "created_at",
@@ -108,7 +109,7 @@ def funnel(clicks: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def last_clicks(deliveries: DataFrame, clicks: DataFrame) -> DataFrame:
     """Every current order with its buyer's last click before it, if that was recent enough."""
-    orders = current_orders(deliveries, "customer_id", "created_at")
+    orders = checkpoint(current_orders(deliveries, "customer_id", "created_at"))
     events = clicks.select(
         "customer_id", "event_time", "event_id", "session_id", "event_type", "device"
     )
@@ -130,7 +131,11 @@ def browse_ranks(clicks: DataFrame) -> DataFrame:
     """Rank the viewed products by a random walk along the steps that sessions took between them."""
     columns = ("session_id", "product_id", "event_time")
     viewed = having_values(clicks, *columns).where(F.col("event_type") == PRODUCT_VIEW)
-    views = slice_by_time(distinct_clicks(viewed, *columns), "event_time")
+    slices = Slices.plan(viewed, ["session_id"], times.epoch_micros("event_time"))
+    # A repeat follows its original and makes no step, so only masses of repeats have to go.
+    views = slices.assign(
+        slices.reduce_crowds(viewed.select("event_id", *columns), DataFrame.distinct)
+    )
     chained = with_previous(views, ["session_id"], ["event_time", "event_id"], ["product_id"])
     # A view that follows no other product has no source, but still makes its product a node.
     source = F.nullif("previous.product_id", "product_id").alias("source")

@@ -103,21 +103,25 @@ def drill_down(orders: DataFrame) -> DataFrame:
             F.col(CATEGORY).alias("category"),
         )
         .agg(
-            F.count("*").alias("orders"),
+            F.count("*").alias("total_orders"),
             F.count("total_amount").alias("amounts"),
-            money.exact_sum("total_amount").alias("revenue"),
-            F.count_if("is_fraud_suspect").alias("suspects"),
+            *money.partial_sums("total_amount", "revenue"),
+            F.count_if("is_fraud_suspect").alias("fraud_count"),
         )
     )
-    dimensions = groups.columns[:3]
+    dimensions, measures = groups.columns[:3], groups.columns[3:]
     cube = groups.cube(*dimensions).agg(
-        F.sum("orders").alias("total_orders"),
-        money.to_cents(F.sum("revenue")).alias("revenue"),
-        money.to_cents(F.try_divide(F.sum("revenue"), F.sum("amounts"))).alias("avg_order_value"),
-        F.sum("suspects").alias("fraud_count"),
         F.grouping_id().cast("int").alias("rolled_up"),
+        *(F.sum(name).alias(name) for name in measures),
+    )
+    return cube.select(
+        "rolled_up",
+        *dimensions,
+        "total_orders",
+        money.settle("revenue", count="least(amounts, 1)").alias("revenue"),
+        money.settle("revenue", count="amounts").alias("avg_order_value"),
+        "fraud_count",
     )
-    return cube.select("rolled_up", *cube.columns[:-1])
 
 
 def panels(lakehouse: Lakehouse) -> dict[str, DataFrame]:

@@ -1,13 +1,14 @@
 """Signs of fraud that need a customer's history or neighbours: bursts, spikes and rings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.filters import having_values
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.running import slice_by_time, trailing_sums, with_earlier
+from tillhouse.operators.running import trailing_sums, with_earlier
+from tillhouse.operators.slices import Slices
 from tillhouse.plans.fraud import BURST_ORDERS
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.schemas import MISSING_TEXT
@@ -25,15 +26,11 @@ def trailing_hour(orders: DataFrame) -> DataFrame:
     moments = (
         having_values(orders, *_MOMENT)
         .groupBy(*_MOMENT)
-        .agg(
-            F.count("*").alias("window_orders"),
-            F.coalesce(money.exact_sum("total_amount"), F.lit(0)).alias("window_amount"),
-        )
+        .agg(F.count("*").alias("window_orders"), *money.partial_sums("total_amount", "amount"))
     )
-    sums = trailing_sums(
-        moments, ["customer_id"], "created_at", times.HOUR, ["window_orders", "window_amount"]
-    )
-    return sums.withColumn("window_amount", money.to_cents("window_amount"))
+    measures = moments.columns[len(_MOMENT) :]
+    sums = trailing_sums(moments, ["customer_id"], "created_at", times.HOUR, measures)
+    return sums.select(*_MOMENT, "window_orders", money.settle("amount").alias("window_amount"))
 
 
 def orders_in_bursts(orders: DataFrame, min_orders: int = BURST_ORDERS) -> DataFrame:
@@ -47,35 +44,34 @@ def spending_spikes(orders: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
     """The orders of at least `factor` times the mean of their customer's earlier orders."""
     paid = (
         having_values(orders, *_MOMENT)
-        .select("order_id", *_MOMENT, money.to_cents("total_amount").alias("total_amount_usd"))
+        .select("order_id", *_MOMENT, money.in_cents("total_amount").alias("total_amount_usd"))
         .where("total_amount_usd > 0")
     )
     moments = paid.groupBy(*_MOMENT).agg(
-        F.count("*").alias("orders"),
-        money.exact_sum("total_amount_usd").cast("decimal(28,2)").alias("spend"),
+        F.count("*").alias("earlier_orders"),
+        *money.partial_sums("total_amount_usd", "spend"),
         F.max("total_amount_usd").alias("largest"),
     )
-    histories = with_earlier(
-        slice_by_time(moments, "created_at"),
-        ["customer_id"],
-        ["created_at"],
-        earlier_orders=(F.sum, "orders"),
-        earlier_spend=(F.sum, "spend"),
-    )
-
-    def is_spike(amount: str):
-        scaled = F.col(amount).cast("decimal(24,2)") * F.col("earlier_orders")
-        return (F.col("earlier_orders") >= MIN_HISTORY) & (scaled >= F.col("earlier_spend") * factor)
-
-    earlier_mean = F.col("earlier_spend").cast("decimal(26,2)") / F.col("earlier_orders")
+    slices = Slices.plan(paid, ["customer_id"], times.epoch_micros("created_at"))
+    sums = {name: (F.sum, name) for name in ("earlier_orders", "spend_exact", "spend_huge")}
+    histories = with_earlier(slices.assign(moments), ["customer_id"], ["created_at"], **sums)
     return (
-        lookup(paid, histories.where(is_spike("largest")), *_MOMENT, how="inner")
-        .where(is_spike("total_amount_usd"))
-        .withColumn("earlier_mean", money.to_cents(earlier_mean))
+        lookup(paid, histories.where(_is_spike("largest", factor)), *_MOMENT, how="inner")
+        .where(_is_spike("total_amount_usd", factor))
+        .withColumn("earlier_mean", money.settle("spend", count="earlier_orders"))
         .select("order_id", "customer_id", "total_amount_usd", "earlier_orders", "earlier_mean")
     )
 
 
+def _is_spike(amount: str, factor: int) -> Column:
+    """Both sides are multiplied by the history's size, so that no mean has to be rounded."""
+    size, spend, huge = F.col("earlier_orders"), F.col("spend_exact"), F.col("spend_huge")
+    in_cents = "decimal(24,2)"
+    exactly = F.col(amount).try_cast(in_cents) * size >= spend.cast(in_cents) * factor
+    roughly = F.col(amount) * size >= (huge + spend) * factor
+    return (size >= MIN_HISTORY) & F.coalesce(F.when(huge == 0, exactly), roughly)
+
+
 def address_rings(orders: DataFrame) -> DataFrame:
     """The customers who are linked by chains of shared IP addresses, with their ring's totals."""
     named = orders.where(~F.col("customer_id").isin(*MISSING_TEXT))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 PERIODS = ("day", "week", "month")
 
-_GIB = 1 << 30
+_PERIOD_FROM_BYTES = {"day": 16 << 30, "week": 256 << 20, "month": 0}
+_BYTES_PER_BUCKET = 4 << 30
 
 
 @dataclass(frozen=True)
@@ -66,8 +67,8 @@ class Layout:
     @classmethod
     def for_volume(cls, size_in_bytes: int) -> "Layout":
         """A layout whose folders are neither tiny nor huge for this much input."""
-        gibibytes = size_in_bytes // _GIB
-        return cls("day" if gibibytes >= 16 else "month", min(max(gibibytes // 4, 8), 4096))
+        period = next(name for name, least in _PERIOD_FROM_BYTES.items() if size_in_bytes >= least)
+        return cls(period, min(max(size_in_bytes // _BYTES_PER_BUCKET, 8), 4096))
 
     def dated(self, column: str) -> Partitioning:
         """Folders by the period of a time column."""

@@ -27,7 +27,11 @@ class Summary:
 
     def apply(self, rows: DataFrame) -> None:
         """Upsert `rows` into the facts and bring the summary up to date."""
-        self.facts.upsert(rows, before_write=self._refresh)
+        if self.facts.has_folders():
+            self.facts.upsert(rows, before_write=self._refresh)
+        else:
+            self.facts.upsert(rows)
+            self.rebuild()
 
     def _refresh(self, change: Change) -> None:
         partitioning = self.table.partitioning

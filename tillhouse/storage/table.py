@@ -9,9 +9,10 @@ at a time.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators import sizes
 from tillhouse.session import cached
 from tillhouse.sources.schemas import Schema, empty_frame, read_schema
 from tillhouse.storage import files
@@ -27,18 +28,18 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Precedence:
-    """When a stored row outranks an incoming one: SQL over `columns` of `old` and `new`.
+    """When a stored row outranks an incoming one: a condition on `old` and `new`, in SQL.
 
-    It must be false for equal versions, so that a retry can finish a write that was cut short.
+    Where a row can change folders it must be false for equal versions, so that a retry can finish
+    a move that was cut short.
     """
 
-    columns: Sequence[str]
     keeps_old: str
 
 
-LAST_WRITE = Precedence((), "false")
-GREATEST_SEQ = Precedence(("seq",), "old.seq > new.seq")
-LEAST_SEQ = Precedence(("seq",), "old.seq < new.seq")
+LAST_WRITE = Precedence("false")
+GREATEST_SEQ = Precedence("old.seq > new.seq")
+LEAST_SEQ = Precedence("old.seq < new.seq")
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,6 @@ class Change:
 Listener = Callable[[Change], None]
 
 
-def _has_rows(batch: DataFrame) -> bool:
-    """Counting fills the cache, so Spark knows the batch's true size when it plans the joins.
-
-    A small batch is then broadcast, and the table that it is matched against is not shuffled.
-    """
-    return batch.count() > 0
-
-
 @dataclass(frozen=True)
 class Table:
     """A partitioned Parquet table with a declared schema and a key, in which null equals null.
@@ -71,6 +64,7 @@ class Table:
     If the key includes the column that the table is partitioned by, a row cannot change folders,
     and writes read only the folders of the incoming rows. Otherwise they also scan the key column
     of the whole table. `defaults` are the values of text columns in files that predate them.
+    `has_small_folders` is for aggregates with a few rows in each of many folders.
     """
 
     spark: SparkSession
@@ -80,11 +74,25 @@ class Table:
     partitioning: Partitioning
     precedence: Precedence = LAST_WRITE
     defaults: Mapping[str, str] = field(default_factory=dict)
+    has_small_folders: bool = False
+
+    @property
+    def name(self) -> str:
+        """The name of the table's folder."""
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
         """Whether the table was ever written to, even with no rows."""
         return files.exists(self.spark, self.path)
 
+    def has_folders(self) -> bool:
+        """Whether anything is stored. Raises if it is under another layout, which hides keys."""
+        names = files.children(self.spark, self.path, limit=1)
+        expected = next(iter(self.partitioning.columns))
+        if names and not names[0].startswith(f"{expected}="):
+            raise ValueError(f"{self.path} holds {names[0]}, but the layout asks for {expected}")
+        return bool(names)
+
     def scan(self) -> DataFrame:
         """All rows with their folder columns, on which filters prune. A missing table is empty."""
         schema = {**self.schema, **dict.fromkeys(self.partitioning.columns, "string")}
@@ -105,29 +113,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that are not read from it."""
-        self._writer(rows, "overwrite", "static").parquet(self.path)
+        self._write(self._gathered(rows), "overwrite")
 
     def replace_folders(self, rows: DataFrame, folders: Sequence[str]) -> None:
         """Make `rows` the whole content of `folders`, and leave all other folders alone."""
-        old_files = {
-            folder: f"{self.path}/{folder}/{name}"
-            for folder in folders
-            for name in files.children(self.spark, f"{self.path}/{folder}", limit=1)
-        }
-        self._writer(rows, "overwrite", "dynamic").parquet(self.path)
-        for folder, old_file in old_files.items():
-            # Spark passes over a folder that gets no rows, which would keep its former ones.
-            if files.exists(self.spark, old_file):
-                replace_table(empty_frame(self.spark, self.schema), f"{self.path}/{folder}")
+        self._overwrite_folders(self._gathered(rows), folders)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must hold no key twice."""
-        if not self._has_folders():
+        if not self.has_folders():
             self._append(rows)
             return
         with cached(rows.selectExpr(*self.schema)) as batch:
-            if _has_rows(batch):
-                self._append(self._match(batch, self._stored_versions(batch), "left_anti"))
+            if folders := self.partitioning.folders_of(batch):
+                self._append(self._join(batch, self._clashes(batch, folders), "left_anti"))
 
     def upsert(self, rows: DataFrame, before_write: Listener | None = None) -> None:
         """Add or replace rows by key and precedence. `rows` must hold no key twice.
@@ -135,58 +134,65 @@ class Table:
         A table derived from this one is brought up to date in `before_write`: once the old
         versions are overwritten, a retry could no longer tell which groups they had left.
         """
-        if not self._has_folders() and not before_write:
+        if not (self.has_folders() or before_write):
             self._append(rows)
             return
         with cached(rows.selectExpr(*self.schema)) as batch:
-            if _has_rows(batch):
-                self._merge(batch, before_write or (lambda change: None))
+            if folders := self.partitioning.folders_of(batch):
+                self._merge(batch, folders, before_write)
+
+    def _merge(self, batch: DataFrame, folders: list[str], before_write: Listener | None) -> None:
+        """Rewrite the folders concerned, or merely append if no stored row has to go.
 
-    def _merge(self, batch: DataFrame, before_write: Listener) -> None:
-        """Rewrite the folders concerned, or merely append if no stored row has to go."""
+        While the replaced keys can be broadcast, the rows that stay go from their old files to
+        their new ones without a shuffle.
+        """
         source = self.partitioning.source
-        stored = checkpoint(self._stored_versions(batch))
-        incoming = self._match(batch, stored, "left_anti", F.expr(self.precedence.keeps_old))
-        outgoing = self._match(stored, incoming, "left_semi")
-        positions = incoming.select(source, F.lit(False).alias("goes")).union(
-            outgoing.select(source, F.lit(True))
+        clashes = checkpoint(self._clashes(batch, folders))
+        tallies = (
+            clashes.groupBy(self.partitioning.folder().alias("folder"), "keeps_old")
+            .agg(sizes.total_bytes(*self.key).alias("key_bytes"))
+            .collect()
         )
-        loses_rows = dict(positions.groupBy(self.partitioning.folder()).agg(F.max("goes")).collect())
-        if not loses_rows:
+        losses = {tally.folder: tally.key_bytes for tally in tallies if not tally.keeps_old}
+        if any(tally.keeps_old for tally in tallies):
+            batch = self._join(batch, clashes.where("keeps_old"), "left_anti")
+            folders = self.partitioning.folders_of(batch)
+        folders = sorted({*folders, *losses})
+        if not folders:
             return
-        folders = sorted(loses_rows)
-        result = self._match(self.read_folders(folders), incoming, "left_anti").union(incoming)
-        before_write(Change(positions.select(source), result))
-        if any(loses_rows.values()):
-            self.replace_folders(result, folders)
+
+        replaced = clashes.where("NOT keeps_old")
+        is_few = sizes.fits_broadcast(self.spark, sum(losses.values()))
+        kept = self._join(
+            self.read_folders(folders), F.broadcast(replaced) if is_few else replaced, "left_anti"
+        )
+        if before_write:
+            positions = batch.select(source).union(replaced.select(source))
+            before_write(Change(positions, kept.union(batch)))
+        if not losses:
+            self._append(batch)
+        elif is_few:
+            self._overwrite_folders(self._filed(kept).union(self._gathered(batch)), folders)
         else:
-            self._append(incoming)
+            self.replace_folders(kept.union(batch), folders)
+
+    def _clashes(self, batch: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """Key and position of the stored rows with a key of the batch, and whether they stay.
 
-    def _stored_versions(self, batch: DataFrame) -> DataFrame:
-        """Key, position and version of stored rows with a key of the batch: a frame of its size."""
+        Listing its `folders` has filled the batch's cache, so Spark knows its true size. A small
+        batch is broadcast, and the table that it is matched against is not shuffled.
+        """
         source = self.partitioning.source
-        if source in self.key:
-            stored = self.read_folders(self.partitioning.folders_of(batch))
-        else:
-            stored = self.read()
-        narrow = stored.selectExpr(*dict.fromkeys([*self.key, source, *self.precedence.columns]))
-        return self._match(narrow, batch, "left_semi")
-
-    def _match(
-        self, left: DataFrame, right: DataFrame, how: str, condition: Column | None = None
-    ) -> DataFrame:
-        """Join on the key. `condition` may name the left side `new` and the right side `old`."""
-        same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
-        on = same_key if condition is None else same_key & condition
-        return left.alias("new").join(right.alias("old"), on, how)
+        stored = self.read_folders(folders) if source in self.key else self.read()
+        return self._join(batch, stored, "inner").selectExpr(
+            *(f"old.{name} AS {name}" for name in dict.fromkeys([*self.key, source])),
+            f"({self.precedence.keeps_old}) IS TRUE AS keeps_old",
+        )
 
-    def _has_folders(self) -> bool:
-        """Whether anything is stored. Under another layout, stored keys would go unnoticed."""
-        names = files.children(self.spark, self.path, limit=1)
-        expected = next(iter(self.partitioning.columns))
-        if names and not names[0].startswith(f"{expected}="):
-            raise ValueError(f"{self.path} holds {names[0]}, but the layout asks for {expected}")
-        return bool(names)
+    def _join(self, new: DataFrame, old: DataFrame, how: str) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
+        return new.alias("new").join(old.alias("old"), same_key, how)
 
     def _read(self, schema: Schema, paths: Sequence[str]) -> DataFrame:
         present = [path for path in paths if files.exists(self.spark, path)]
@@ -197,12 +203,32 @@ class Table:
             stored = stored.withMetadata(name, {"default": self.defaults[name]})
         return stored
 
-    def _append(self, rows: DataFrame) -> None:
-        self._writer(rows, "append", "static").parquet(self.path)
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return self.partitioning.with_columns(rows.selectExpr(*self.schema))
 
-    def _writer(self, rows: DataFrame, mode: str, overwrite_mode: str) -> DataFrameWriter:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives small folders one file each and splits large ones over many tasks."""
-        names = list(self.partitioning.columns)
-        filed = self.partitioning.with_columns(rows.selectExpr(*self.schema))
-        writer = filed.hint("rebalance", *names).write.partitionBy(*names).mode(mode)
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        names = self.partitioning.columns
+        if self.has_small_folders:
+            # Rebalancing goes by bytes, and would leave one task to create all the files.
+            return self._filed(rows).repartition(self.spark.sparkContext.defaultParallelism, *names)
+        return self._filed(rows).hint("rebalance", *names)
+
+    def _append(self, rows: DataFrame) -> None:
+        self._write(self._gathered(rows), "append")
+
+    def _overwrite_folders(self, filed: DataFrame, folders: Sequence[str]) -> None:
+        old_files = {
+            folder: f"{self.path}/{folder}/{name}"
+            for folder in folders
+            for name in files.children(self.spark, f"{self.path}/{folder}", limit=1)
+        }
+        self._write(filed, "overwrite", scope="dynamic")
+        for folder, old_file in old_files.items():
+            # Spark passes over a folder that gets no rows, which would keep its former ones.
+            if files.exists(self.spark, old_file):
+                replace_table(empty_frame(self.spark, self.schema), f"{self.path}/{folder}")
+
+    def _write(self, filed: DataFrame, mode: str, scope: str = "static") -> None:
+        writer = filed.write.partitionBy(*self.partitioning.columns).mode(mode)
+        writer.option("partitionOverwriteMode", scope).parquet(self.path)

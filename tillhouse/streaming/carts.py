@@ -2,8 +2,8 @@
 
 Spark's stream-stream join can report an abandoned cart only by ignoring rows behind a watermark,
 and it pairs every addition with every order of the same customer and product. Instead, both
-streams feed one table of activity, and each batch decides again the few additions that it can
-affect. An addition counts as abandoned until its order turns up, however late.
+streams feed one ledger, and each batch decides again the few additions that it can affect. An
+addition counts as abandoned until its order turns up, however late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.filters import having_values
-from tillhouse.operators.lookup import lookup
-from tillhouse.session import cached, concurrently
 from tillhouse.sources.datasets import stream_table
 from tillhouse.sources.schemas import ADD_TO_CART
 from tillhouse.storage.lakehouse import LIVE, Lakehouse
-from tillhouse.storage.scratch import checkpoint
-from tillhouse.storage.table import Table
-from tillhouse.streaming.runner import StreamJob, drain, for_each_batch
+from tillhouse.storage.table import Precedence, Table
+from tillhouse.streaming.ledger import recomputing
+from tillhouse.streaming.runner import StreamJob, drain
 
-CONVERSION_WINDOW = times.HOUR
-
-# An addition has an `event_id`; a purchase has a `seq` and an `order_id`.
-ACTIVITY = {
-    "customer_id": "string",
-    "product_id": "string",
-    "happened_at": "timestamp_ntz",
-    "event_id": "string",
-    "seq": "bigint",
-    "order_id": "string",
-}
+CONVERSION_HOURS = 1
 
 OUTCOME = {
     "event_id": "string",
@@ -45,31 +33,27 @@ OUTCOME = {
 
 _CART = ["customer_id", "product_id"]
 
-
-def activity_table(lakehouse: Lakehouse) -> Table:
-    """Every cart addition, and every product of every delivered order."""
-    return Table(
-        lakehouse.spark,
-        lakehouse.table_path(LIVE, "cart_activity"),
-        ACTIVITY,
-        key=("event_id", "seq", "product_id", "happened_at"),
-        partitioning=lakehouse.layout.dated("happened_at"),
-    )
+# More facts can only give an addition an order, or an earlier one.
+_EARLIEST_ORDER = Precedence(
+    """new.is_abandoned OR old.ordered_at < new.ordered_at
+    OR (old.ordered_at = new.ordered_at AND old.seq <= new.seq)"""
+)
 
 
 def outcome_table(lakehouse: Lakehouse) -> Table:
-    """What has become of every cart addition so far."""
+    """What has become of every cart addition so far, with the `seq` of the matching delivery."""
     return Table(
         lakehouse.spark,
         lakehouse.table_path(LIVE, "cart_outcomes"),
-        OUTCOME,
+        {**OUTCOME, "seq": "bigint"},
         key=("event_id", "added_at"),
         partitioning=lakehouse.layout.dated("added_at"),
+        precedence=_EARLIEST_ORDER,
     )
 
 
 def cart_activity(clicks: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Additions and purchases on one timeline. Every version of an order is a purchase."""
+    """Additions, which have an `event_id`, and purchases. Every version of an order counts."""
     additions = clicks.where(F.col("event_type") == ADD_TO_CART).select(
         *_CART, F.col("event_time").alias("happened_at"), "event_id"
     )
@@ -84,57 +68,33 @@ def cart_activity(clicks: DataFrame, deliveries: DataFrame) -> DataFrame:
     return having_values(activity, *_CART, "happened_at")
 
 
-def decide_additions(additions: DataFrame, activity: DataFrame) -> DataFrame:
-    """Match each addition to the first purchase in `activity` that follows it in time."""
+def decide_additions(activity: DataFrame) -> DataFrame:
+    """Match each addition to the first purchase of its customer and product that follows it."""
     purchases = activity.where("order_id IS NOT NULL").select(
         *_CART, F.col("happened_at").alias("ordered_at"), "seq", "order_id"
     )
-    added = additions.select("event_id", *_CART, F.col("happened_at").alias("added_at"))
+    added = activity.where("event_id IS NOT NULL").select(
+        "event_id", *_CART, F.col("happened_at").alias("added_at")
+    )
+    within = times.HOUR * CONVERSION_HOURS
     matched = as_of_join(
-        added, purchases, _CART, "added_at", "ordered_at", forward=True, within=CONVERSION_WINDOW
+        added, purchases, _CART, "added_at", "ordered_at", forward=True, within=within
     )
-    is_abandoned = F.isnull("match").alias("is_abandoned")
-    return matched.select(*added.columns, "match.order_id", "match.ordered_at", is_abandoned)
+    return matched.select(*added.columns, "match.*", F.isnull("match").alias("is_abandoned"))
 
 
 def conversion_tracking(
     lakehouse: Lakehouse, clicks: DataFrame, deliveries: DataFrame
 ) -> StreamJob:
     """Keep the outcome of every cart addition, from the click stream and the order stream."""
-    history, outcomes = activity_table(lakehouse), outcome_table(lakehouse)
-
-    def decide_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as news:
-            additions, activity = _affected_by(news, history)
-            concurrently(
-                lakehouse.spark,
-                lambda: outcomes.upsert(decide_additions(additions, activity)),
-                lambda: history.insert_new(news),
-            )
-
-    activity = cart_activity(clicks, deliveries)
-    return for_each_batch(lakehouse, "cart_outcomes", activity, decide_batch)
-
-
-def _affected_by(news: DataFrame, history: Table) -> tuple[DataFrame, DataFrame]:
-    """The additions whose outcome `news` can change, and all activity needed to decide them.
-
-    Time is cut into slots of one conversion window. Something new concerns the additions of its
-    own slot and the one before, and those can be bought up to the slot after it.
-    """
-    if not history.exists():
-        return news.where("event_id IS NOT NULL"), news
-    slot = times.period_number("happened_at", CONVERSION_WINDOW).alias("slot")
-    around = news.select(*_CART, "happened_at", F.explode(F.lit([-1, 0, 1])).alias("step"))
-    around = around.withColumn(
-        "happened_at", F.col("happened_at") + F.lit(CONVERSION_WINDOW) * F.col("step")
-    )
-    slots = around.groupBy(*_CART, slot).agg((F.min("step") < 1).alias("is_concerned"))
-    known = history.read_folders(history.partitioning.folders_of(around)).unionByName(news)
-    nearby = checkpoint(
-        lookup(known.select("*", slot), slots, *_CART, "slot", how="inner").distinct()
+    return recomputing(
+        lakehouse,
+        cart_activity(clicks, deliveries),
+        decide_additions,
+        outcome_table(lakehouse),
+        scope=_CART,
+        reach_hours=CONVERSION_HOURS,
     )
-    return nearby.where("is_concerned AND event_id IS NOT NULL"), nearby
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +103,4 @@ def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = stream_table(spark, data_dir, "order_events")
     lakehouse = Lakehouse.scratch(spark, data_dir)
     drain(conversion_tracking(lakehouse, clicks, deliveries))
-    return outcome_table(lakehouse).read()
+    return outcome_table(lakehouse).read().select(*OUTCOME)

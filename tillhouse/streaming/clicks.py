@@ -19,7 +19,7 @@ from tillhouse.storage.lakehouse import LIVE, Lakehouse
 from tillhouse.storage.partitioning import by_calendar
 from tillhouse.storage.table import LEAST_SEQ, Table
 from tillhouse.streaming.runner import StreamJob, drain, for_each_batch, upserting
-from tillhouse.streaming.windows import distinct_per_window, window_start
+from tillhouse.streaming.windows import HourlyWindows, greatest
 
 SESSION = {
     "session_id": "string",
@@ -72,6 +72,7 @@ def hourly_click_table(lakehouse: Lakehouse) -> Table:
         {"hour_start": "timestamp_ntz", "event_type": "string", "events": "bigint"},
         key=("hour_start", "event_type"),
         partitioning=lakehouse.layout.dated("hour_start"),
+        precedence=greatest("events"),
     )
 
 
@@ -79,14 +80,11 @@ def click_counting(
     lakehouse: Lakehouse, clicks: DataFrame, retention: str | None = None
 ) -> StreamJob:
     """Count events per hour and type. Events without a time belong to no hour."""
-    timed = having_values(clicks, "event_time").select("event_id", "event_type", "event_time")
-    counts = (
-        distinct_per_window(timed, "event_time", ["event_id"], "1 hour", retention=retention)
-        .groupBy("window", "event_type")
-        .agg(F.count("*").alias("events"))
-        .withColumn("hour_start", window_start())
+    events = having_values(clicks, "event_time").select(
+        "event_id", "event_type", F.col("event_time").alias("happened_at")
     )
-    return upserting(lakehouse, "hourly_clicks", counts, hourly_click_table(lakehouse))
+    hours = HourlyWindows("event_type", lambda groups: groups.agg(F.count("*").alias("events")))
+    return hours.job(lakehouse, events, hourly_click_table(lakehouse), retention)
 
 
 def session_table(lakehouse: Lakehouse) -> Table:
@@ -100,18 +98,30 @@ def session_table(lakehouse: Lakehouse) -> Table:
     )
 
 
-def session_tracking(lakehouse: Lakehouse, clicks: DataFrame) -> StreamJob:
-    """Keep a summary of every session. Its state is one small row, however long it lasts."""
+def session_tracking(
+    lakehouse: Lakehouse, clicks: DataFrame, retention: str | None = None
+) -> StreamJob:
+    """Keep a summary of every session.
+
+    A session may last for months, so it is not recomputed but kept as one small row in RocksDB,
+    beside the ids of the events seen. With a `retention`, such as "7 days", ids that much older
+    than the newest are forgotten, and events that come even later are ignored.
+    """
+    events = having_values(clicks, "session_id", "event_time").drop(
+        "product_id", "category", "device", "country"
+    )
+    if retention:
+        timed = events.withColumn("instant", times.to_instant("event_time"))
+        events = timed.withWatermark("instant", retention).dropDuplicates(["event_id", "instant"])
+    else:
+        events = events.dropDuplicates(["event_id"])
     event_type = F.col("event_type")
     entry = F.min_by(
         F.struct("customer_id", F.col("page_url").alias("entry_url")),
         F.struct("event_time", "event_id"),
     )
     sessions = (
-        having_values(clicks, "session_id", "event_time")
-        .drop("product_id", "category", "device", "country")
-        .dropDuplicates(["event_id"])
-        .groupBy("session_id")
+        events.groupBy("session_id")
         .agg(
             entry.alias("entry"),
             F.min("event_time").alias("started_at"),

@@ -4,7 +4,9 @@ The windowed rules look at what was sent, not at what it was corrected to: a cor
 its own values and withdraws nothing, and a replay adds nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
@@ -14,11 +16,12 @@ from tillhouse.plans.fraud import ALERT, BURST_ORDERS, high_value_alerts
 from tillhouse.sources.datasets import stream_table
 from tillhouse.storage.lakehouse import LIVE, Lakehouse
 from tillhouse.storage.table import GREATEST_SEQ, Table
-from tillhouse.streaming.runner import StreamJob, drain, for_each_batch, upserting
-from tillhouse.streaming.windows import distinct_per_window, window_end, window_start
+from tillhouse.streaming.runner import StreamJob, drain, for_each_batch
+from tillhouse.streaming.windows import HourlyWindows, greatest
 
 # An order that takes longer than this to arrive is too late to act on.
 MAX_DELAY = times.HOUR
+BURST_SLIDE = timedelta(minutes=10)
 
 
 def live_alert_table(lakehouse: Lakehouse) -> Table:
@@ -58,6 +61,7 @@ def burst_table(lakehouse: Lakehouse) -> Table:
         },
         key=("customer_id", "window_start"),
         partitioning=lakehouse.layout.dated("window_start"),
+        precedence=greatest("orders"),
     )
 
 
@@ -65,16 +69,13 @@ def burst_detection(
     lakehouse: Lakehouse, deliveries: DataFrame, retention: str | None = None
 ) -> StreamJob:
     """Count each customer's distinct orders in hours that start every ten minutes."""
-    identity = ["customer_id", "order_id"]
-    orders = _timely(deliveries).select(*identity, "created_at")
-    bursts = (
-        distinct_per_window(orders, "created_at", identity, "1 hour", "10 minutes", retention)
-        .groupBy("customer_id", "window")
-        .agg(F.count("*").alias("orders"))
-        .where(F.col("orders") >= BURST_ORDERS)
-        .withColumns({"window_start": window_start(), "window_end": window_end()})
-    )
-    return upserting(lakehouse, "order_bursts", bursts, burst_table(lakehouse))
+
+    def bursts(groups: GroupedData) -> DataFrame:
+        return groups.agg(F.count("*").alias("orders")).where(F.col("orders") >= BURST_ORDERS)
+
+    orders = _timely(deliveries).select("customer_id", "order_id", "happened_at")
+    windows = HourlyWindows("customer_id", bursts, start="window_start", slide=BURST_SLIDE)
+    return windows.job(lakehouse, orders, burst_table(lakehouse), retention)
 
 
 def cross_border_table(lakehouse: Lakehouse) -> Table:
@@ -91,6 +92,7 @@ def cross_border_table(lakehouse: Lakehouse) -> Table:
         },
         key=("customer_id", "hour_start"),
         partitioning=lakehouse.layout.dated("hour_start"),
+        precedence=greatest("orders", "country_count"),
     )
 
 
@@ -100,34 +102,32 @@ def cross_border_detection(
     """Flag the hours in which a customer ordered from two or more countries.
 
     Streams have no distinct aggregates. Each delivery is split into a sighting of its country and
-    one of its order, and each kind loses its repeats on its own. A busy account's state is thus a
+    one of its order, and each kind loses its repeats on its own. A busy account's hour is thus a
     count and a few country codes, never a list of its orders.
     """
-    located = _timely(deliveries).withColumn("country", F.upper(F.trim("country")))
-    sightings = located.where("country != ''").unpivot(
-        ["customer_id", "created_at"], ["country", "order_id"], "kind", "value"
-    )
-    identity = ["customer_id", "kind", "value"]
-    is_country = F.col("kind") == "country"
-    flags = (
-        distinct_per_window(sightings, "created_at", identity, "1 hour", retention=retention)
-        .groupBy("customer_id", "window")
-        .agg(
+
+    def hops(groups: GroupedData) -> DataFrame:
+        is_country = F.col("kind") == "country"
+        countries = F.sort_array(F.collect_list(F.when(is_country, F.col("value"))))
+        return groups.agg(
             F.count_if(is_country).alias("country_count"),
-            F.collect_set(F.when(is_country, F.col("value"))).alias("countries"),
+            F.array_join(countries, ",").alias("countries"),
             F.count_if(~is_country).alias("orders"),
-        )
-        .where("country_count >= 2")
-        .withColumn("countries", F.array_join(F.sort_array("countries"), ","))
-        .withColumn("hour_start", window_start())
+        ).where("country_count >= 2")
+
+    located = _timely(deliveries).withColumn("country", F.upper(F.trim("country")))
+    sightings = located.where("country != ''").unpivot(
+        ["customer_id", "happened_at"], ["country", "order_id"], "kind", "value"
     )
-    return upserting(lakehouse, "cross_border_flags", flags, cross_border_table(lakehouse))
+    hours = HourlyWindows("customer_id", hops)
+    return hours.job(lakehouse, sightings, cross_border_table(lakehouse), retention)
 
 
 def _timely(deliveries: DataFrame) -> DataFrame:
     """Lateness is judged by each row's own two times, so batch boundaries cannot change it."""
     known = having_values(deliveries, "order_id", "customer_id", "created_at")
-    return known.where(F.col("arrived_at") - F.col("created_at") <= F.lit(MAX_DELAY))
+    timely = known.where(F.col("arrived_at") - F.col("created_at") <= F.lit(MAX_DELAY))
+    return timely.withColumnRenamed("created_at", "happened_at")
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

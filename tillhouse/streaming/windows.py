@@ -1,39 +1,73 @@
-"""Event-time windows for streams whose times are `timestamp_ntz`."""
+"""Counts of distinct sightings in event-time windows of one hour."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
+from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.table import Precedence, Table
+from tillhouse.streaming.ledger import recomputing
+from tillhouse.streaming.runner import StreamJob, upserting
 
 
-def distinct_per_window(
-    stream: DataFrame,
-    time: str,
-    identity: Sequence[str],
-    length: str,
-    slide: str | None = None,
-    retention: str | None = None,
-) -> DataFrame:
-    """Put each row into its windows, as column `window`, and keep one per window and `identity`.
+def greatest(*counts: str) -> Precedence:
+    """For counts that can only grow: a stored row stays unless one of them has."""
+    return Precedence(" AND ".join(f"old.{name} >= new.{name}" for name in counts))
 
-    Without `retention` a row counts however late it comes, and the state grows with the stream.
-    With one, such as "7 days", windows that much older than the newest time are closed: their
-    state is freed and rows that still come for them are ignored.
+
+@dataclass(frozen=True)
+class HourlyWindows:
+    """Windows that start every `slide`, and what to `count` in them for each value of `group`.
+
+    `count` gets the distinct sightings by group and window. The rows that it returns are given the
+    window's bounds as the columns `start` and `window_end`.
     """
-    timed = stream.withColumn("instant", times.to_instant(time))
-    if retention:
-        timed = timed.withWatermark("instant", retention)
-    windowed = timed.withColumn("window", F.window("instant", length, slide)).drop("instant")
-    return windowed.dropDuplicates(["window", *identity])
 
+    group: str
+    count: Callable[[GroupedData], DataFrame]
+    start: str = "hour_start"
+    slide: timedelta = times.HOUR
+
+    def job(
+        self, lakehouse: Lakehouse, sightings: DataFrame, table: Table, retention: str | None = None
+    ) -> StreamJob:
+        """Keep `table` up to date from a stream with `happened_at`, open windows included.
+
+        Sightings that agree in all other columns count once per window, however late they come.
+        With a `retention`, such as "7 days", Spark's state store does the counting instead, which
+        answers faster. A watermark then closes windows that are that much older than the newest
+        time, and rows that still come for them are ignored.
+        """
+        slotted = sightings.withColumn("happened_at", times.cut("happened_at", self.slide))
+        if retention:
+            counts = self._counted(_with_instant(slotted).withWatermark("instant", retention))
+            return upserting(lakehouse, f"{table.name}_watermarked", counts, table)
+        return recomputing(
+            lakehouse,
+            slotted,
+            lambda known: self._counted(_with_instant(known)),
+            table,
+            scope=[self.group],
+            reach_hours=1 if self.slide < times.HOUR else 0,
+        )
 
-def window_start() -> Column:
-    """The first time in a row's `window`."""
-    return times.from_instant("window.start")
+    def _counted(self, sightings: DataFrame) -> DataFrame:
+        window = F.window("instant", "1 hour", f"{self.slide.seconds} seconds")
+        windowed = sightings.withColumn("window", window).drop("instant", "happened_at")
+        # Stored sightings are distinct per slide, which is enough unless windows overlap.
+        if sightings.isStreaming or self.slide < times.HOUR:
+            windowed = windowed.dropDuplicates()
+        return self.count(windowed.groupBy(self.group, "window")).withColumns(
+            {
+                self.start: times.from_instant("window.start"),
+                "window_end": times.from_instant("window.end"),
+            }
+        )
 
 
-def window_end() -> Column:
-    """The first time after a row's `window`."""
-    return times.from_instant("window.end")
+def _with_instant(sightings: DataFrame) -> DataFrame:
+    return sightings.withColumn("instant", times.to_instant("happened_at"))
