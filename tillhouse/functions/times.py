@@ -14,8 +14,7 @@ from tillhouse.functions.columns import ColumnOrName, as_column
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_OFFSET = r"(Z|[+-]\d\d:\d\d)"
-_ISO_TEXT = rf"\A\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?{_OFFSET}?\z"
+_ISO_TEXT = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LONG_AGO = "TIMESTAMP_NTZ '-1000-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
@@ -36,9 +35,8 @@ def time_literal(moment: datetime) -> Column:
 def parse_iso(text: ColumnOrName) -> Column:
     """ISO date and time text as a UTC time; no offset means UTC, and other text gives null."""
     text = as_column(text)
-    zoned = F.when(F.substring(text, -6, 6).rlike(_OFFSET), text).otherwise(
-        F.concat(text, F.lit("Z"))
-    )
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_ISO_TEXT), from_instant(zoned.try_cast("timestamp_ltz")))
 
 

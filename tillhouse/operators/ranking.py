@@ -16,7 +16,8 @@ def top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
 def top_per_group(rows: DataFrame, group: str, count: int, *order: Column) -> DataFrame:
     """The first `count` rows of each group in `order`, with `rank_number`.
 
-    Spark applies the limit in every task before the shuffle, so a large group stays cheap.
+    Spark plans this as a partial `WindowGroupLimit`: every task keeps only its own first rows of a
+    group before the shuffle, so no task receives a large group whole.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank_number", rank).where(F.col("rank_number") <= count)

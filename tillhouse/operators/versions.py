@@ -1,37 +1,43 @@
 """Pick one version of each record.
 
-Both operators are aggregations, so every task reduces its own rows before the shuffle and a key
-with millions of versions sends one row per task. They carry every column they are given: select
-the needed ones first.
+Every task picks among its own rows before the shuffle, so a key with millions of versions sends
+one row per task.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import ColumnOrName
+from tillhouse.operators.filters import having_values
+from tillhouse.operators.ranking import top_per_group
 
-def latest(rows: DataFrame, key: str, *measures: Column, order: str = "seq") -> DataFrame:
-    """The whole row with the greatest `order` per non-null key, plus aggregates of all its rows."""
-    return _pick(F.max_by, rows, key, order, measures)
 
+def latest(rows: DataFrame, key: str) -> DataFrame:
+    """The whole row with the greatest `seq` per non-null key."""
+    return _first(rows, key, F.desc("seq"))
 
-def earliest(rows: DataFrame, key: str, *measures: Column, order: str = "seq") -> DataFrame:
-    """The whole row with the least `order` per non-null key, plus aggregates of all its rows."""
-    return _pick(F.min_by, rows, key, order, measures)
 
+def earliest(rows: DataFrame, key: str) -> DataFrame:
+    """The whole row with the least `seq` per non-null key."""
+    return _first(rows, key, F.asc("seq"))
 
-def _pick(
-    choose: Callable[[Column, str], Column],
-    rows: DataFrame,
-    key: str,
-    order: str,
-    measures: tuple[Column, ...],
+
+def latest_with(
+    rows: DataFrame, keys: Sequence[str], order: ColumnOrName = "seq", **measures: Column
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name != key))
-    picked = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(choose(others, order).alias("version"), *measures)
+    """The row with the greatest `order` per value of `keys`, with aggregates over all its rows.
+
+    Spark cannot prune the columns of this row, so select the needed ones first.
+    """
+    carried = F.struct(*(name for name in rows.columns if name not in (*keys, *measures)))
+    picked = rows.groupBy(*keys).agg(
+        F.max_by(carried, order).alias("version"),
+        *(measure.alias(name) for name, measure in measures.items()),
     )
-    return picked.select(key, "version.*", *picked.columns[2:])
+    return picked.select(*keys, "version.*", *measures)
+
+
+def _first(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    return top_per_group(having_values(rows, key), key, 1, order).drop("rank_number")

@@ -13,7 +13,6 @@ from tillhouse.plans.landing import order_table
 from tillhouse.quality.checks import Expectation, run_checks
 from tillhouse.session import concurrently
 from tillhouse.sources.datasets import read_tables
-from tillhouse.sources.schemas import CUSTOMER_PROFILE
 from tillhouse.storage import files
 from tillhouse.storage.lakehouse import ANALYTICS, Lakehouse
 from tillhouse.storage.table import replace_table
@@ -163,7 +162,7 @@ def folder_sources(
     """The sources that `targets` need, as ingesting a data folder would leave them."""
     origins = {
         "raw_orders": ("raw_orders", lambda orders: orders),
-        "customers": ("api_customers", _staged_customer_columns),
+        "customers": ("api_customers", ingest.current_customers),
         "products": ("api_products", ingest.current_catalog),
     }
     needed = {name: origins[name] for name in lineage(targets) if name in origins}
@@ -171,10 +170,6 @@ def folder_sources(
     return {name: derive(rows) for (name, (_, derive)), rows in zip(needed.items(), tables)}
 
 
-def _staged_customer_columns(records: DataFrame) -> DataFrame:
-    return ingest.current_customers(records, *CUSTOMER_PROFILE, "registered_at")
-
-
 def _checked_assets() -> list[str]:
     return [expectation.asset for expectation in ALL_CHECKS]
 

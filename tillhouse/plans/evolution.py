@@ -107,16 +107,14 @@ def widen(customers: DataFrame, leaves: DataFrame, added: Mapping[str, str]) ->
 
 def evolve_customers(lakehouse: Lakehouse, records: DataFrame) -> DataFrame:
     """Write the merged customers with all added columns as `customers_wide`, and list those."""
-    leaves = leaf_values(records)
+    leaves, customers = leaf_values(records), current_customers(records)
     columns = replace_table(
-        infer_columns(leaves, current_customers(records, "seq")),
-        lakehouse.table_path(RAW, "customer_added_columns"),
+        infer_columns(leaves, customers), lakehouse.table_path(RAW, "customer_added_columns")
     )
     added = dict(columns.select("column_name", "data_type").take(MAX_ADDED_COLUMNS + 1))
     if len(added) > MAX_ADDED_COLUMNS:
         raise ValueError(f"the customer API sends more than {MAX_ADDED_COLUMNS} added fields")
-    wide = widen(current_customers(records), leaves, added)
-    replace_table(wide, lakehouse.table_path(RAW, "customers_wide"))
+    replace_table(widen(customers, leaves, added), lakehouse.table_path(RAW, "customers_wide"))
     return columns
 
 

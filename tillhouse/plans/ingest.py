@@ -64,22 +64,18 @@ def rate_table(lakehouse: Lakehouse) -> Table:
     )
 
 
-def current_customers(records: DataFrame, *columns: str) -> DataFrame:
-    """Each customer's newest API record, flattened; all stored columns unless some are named."""
-    flat = records.withColumns(
-        {
-            **{f"preferences__{name}": F.col("preferences")[name] for name in schemas.PREFERENCES},
-            "registered_at": parse_iso("registered_at"),
-        }
-    )
-    wanted = dict.fromkeys(["customer_id", *(columns or STORED_CUSTOMER)])
-    return latest(flat.selectExpr(*{**wanted, "seq": None}), "customer_id").selectExpr(*wanted)
+def current_customers(records: DataFrame) -> DataFrame:
+    """Each customer's newest API record, flattened and typed."""
+    fields = {f"preferences__{name}": F.col("preferences")[name] for name in schemas.PREFERENCES}
+    newest = latest(records.withColumns(fields), "customer_id")
+    typed = newest.withColumn("registered_at", parse_iso("registered_at"))
+    return typed.selectExpr(*STORED_CUSTOMER)
 
 
 def current_catalog(records: DataFrame) -> DataFrame:
     """The products of the newest load. Each load is a full catalog, so older ones fill no gaps."""
     newest_load = records.where(F.col("load_id") == records.agg(F.max("load_id")).scalar())
-    return latest(newest_load.drop("loaded_at"), "product_id").select(*STORED_PRODUCT)
+    return latest(newest_load, "product_id").select(*STORED_PRODUCT)
 
 
 def distinct_quotes(quotes: DataFrame) -> DataFrame:

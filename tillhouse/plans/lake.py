@@ -1,17 +1,18 @@
-"""Look after the raw lake: take its census and compact it into the silver layer."""
+"""Work from the raw lake: take its census, compact it into silver, and repair the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
-from tillhouse.operators.versions import latest
-from tillhouse.plans.landing import order_lake
+from tillhouse.operators.versions import latest_with
+from tillhouse.plans.landing import feed_precedence, import_orders, order_lake, order_table
 from tillhouse.plans.migration import with_default_category
 from tillhouse.session import concurrently
-from tillhouse.sources.datasets import read_table
+from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.schemas import LAKE_ORDER, MISSING_TEXT, ORDER
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.partitioning import by_period
+from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
 
 SILVER_ORDER = {
@@ -59,13 +60,26 @@ def silver_table(lakehouse: Lakehouse) -> Table:
 
 
 def compact_orders(lake_orders: DataFrame) -> DataFrame:
-    """The last version of each order, typed, with the number and first arrival of all versions."""
-    newest = latest(
-        lake_orders,
-        "order_id",
-        F.count("*").alias("versions"),
-        F.min("arrived_at").alias("first_arrived_at"),
+    """The last version of each order, typed, with the number and first arrival of all versions.
+
+    Rows without a usable id are left out. Where the lake names the `feed` of its rows, `seq` is
+    compared within each feed only.
+    """
+    keys = [name for name in ("order_id", "feed") if name in lake_orders.columns]
+    newest = latest_with(
+        lake_orders.where(~_is_keyless()),
+        keys,
+        versions=F.count("*"),
+        first_arrived_at=F.min("arrived_at"),
     )
+    if "feed" in keys:
+        newest = latest_with(
+            newest,
+            ["order_id"],
+            feed_precedence(),
+            versions=F.sum("versions"),
+            first_arrived_at=F.min("first_arrived_at"),
+        )
     return (
         with_default_category(newest)
         .withColumn("created_at", times.parse_iso("created_at"))
@@ -75,17 +89,31 @@ def compact_orders(lake_orders: DataFrame) -> DataFrame:
 
 def rebuild_silver(lakehouse: Lakehouse, lake_orders: DataFrame) -> DataFrame:
     """Replace the silver table and return it. Rows without a usable id are quarantined."""
-    is_keyless = F.coalesce(F.col("order_id").isin(*MISSING_TEXT), F.lit(True))
-    keyless = lake_orders.where(is_keyless).withColumn("reason", F.lit("no_key"))
+    keyless = lake_orders.where(_is_keyless()).withColumn("reason", F.lit("no_key"))
     silver = silver_table(lakehouse)
     concurrently(
         lakehouse.spark,
         lambda: lakehouse.quarantine("lake_orders", LAKE_ORDER).insert_new(keyless),
-        lambda: silver.replace(compact_orders(lake_orders.where(~is_keyless))),
+        lambda: silver.replace(compact_orders(lake_orders)),
     )
     return silver.read()
 
 
+def repair_warehouse(lakehouse: Lakehouse, lake_orders: DataFrame) -> DataFrame:
+    """Give the order table the orders that only the lake has, and return those.
+
+    Stored orders stay as they are, since they may have been edited on purpose.
+    """
+    table = order_table(lakehouse)
+    lost = checkpoint(compact_orders(lake_orders).join(table.read(), "order_id", "left_anti"))
+    import_orders(lakehouse, lost)
+    return lost.select(*ORDER)
+
+
+def _is_keyless() -> Column:
+    return F.isnull("order_id") | F.col("order_id").isin(*MISSING_TEXT)
+
+
 def lake_partition_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """File a data folder's lake rows in a new lakehouse and take the census of the files."""
     lake_orders = read_table(spark, data_dir, "lake_orders")
@@ -96,3 +124,11 @@ def build_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table built from a data folder's lake rows."""
     lake_orders = read_table(spark, data_dir, "lake_orders")
     return rebuild_silver(Lakehouse.scratch(spark, data_dir), lake_orders)
+
+
+def restore_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of a data folder's orders from its lake rows, and list the restored orders."""
+    orders, lake_orders = read_tables(spark, data_dir, "raw_orders", "lake_orders")
+    lakehouse = Lakehouse.scratch(spark, data_dir)
+    import_orders(lakehouse, orders)
+    return repair_warehouse(lakehouse, lake_orders)

@@ -4,7 +4,7 @@ The backfill, the topic and the buffer all end here. The lake keeps every delive
 table only the current version. Both writes are keyed, so repeating a landing changes nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
@@ -46,6 +46,11 @@ _NEWEST_DELIVERY = Precedence(
 )
 
 
+def feed_precedence() -> Column:
+    """Sorts the last deliveries of an order's feeds as the order table does: the greatest wins."""
+    return F.struct(F.isnotnull("feed"), F.col("feed") != BACKLOG, "arrived_at", "feed")
+
+
 def order_table(lakehouse: Lakehouse) -> Table:
     """The current version of every order, with the delivery that it came from.
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.columns import first_match
-from tillhouse.operators.versions import latest
+from tillhouse.operators.filters import having_values
+from tillhouse.operators.versions import latest_with
 from tillhouse.plans.staging import stage_orders
 from tillhouse.quality.checks import repeated_values
 from tillhouse.sources.datasets import read_table, read_tables
@@ -97,11 +98,10 @@ def broken_conventions(orders: DataFrame) -> DataFrame:
 def disagreements(lake_orders: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that only the lake or only the warehouse has, or on which the two differ."""
     compared = F.struct(*RECONCILED_COLUMNS)
-    lake = latest(
-        lake_orders.select("order_id", "seq", compared.alias("lake")),
-        "order_id",
-        F.count("*").alias("lake_rows"),
+    versions = having_values(lake_orders, "order_id").select(
+        "order_id", "seq", compared.alias("lake")
     )
+    lake = latest_with(versions, ["order_id"], lake_rows=F.count("*"))
     warehouse = orders.select("order_id", compared.alias("warehouse"))
     finding = first_match(
         {"lake_only": F.isnull("warehouse"), "warehouse_only": F.isnull("lake")},

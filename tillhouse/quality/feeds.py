@@ -1,22 +1,24 @@
-"""Audits of what the feeds deliver: unusable lines, drifting fields and late arrivals."""
+"""Audits of what the feeds deliver: unusable lines, drifting fields, lost and late orders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
+from tillhouse.functions.columns import first_match
 from tillhouse.functions.documents import json_type, with_document
 from tillhouse.operators.running import with_earlier
 from tillhouse.operators.slices import Slices
+from tillhouse.operators.versions import latest_with
 from tillhouse.sources import messages
-from tillhouse.sources.datasets import read_table
+from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.schemas import BUFFER_LINE
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.table import Table
 
 
-def quarantine_lines(lakehouse: Lakehouse, decoded: DataFrame, name: str = "buffer_lines") -> Table:
-    """Add the rejected ones of decoded buffer lines to a quarantine table, each only once."""
-    quarantine = lakehouse.quarantine(name, BUFFER_LINE)
+def quarantine_lines(lakehouse: Lakehouse, decoded: DataFrame) -> Table:
+    """Add the rejected ones of decoded buffer lines to their quarantine table, each only once."""
+    quarantine = lakehouse.quarantine("buffer_lines", BUFFER_LINE)
     quarantine.insert_new(messages.rejected(decoded))
     return quarantine
 
@@ -58,6 +60,35 @@ def arrival_lags(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def feed_gaps(topic: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders that only the topic or only the buffer brought, or whose last totals differ.
+
+    The shop sends every order both ways, so each finding is a message that was lost or damaged.
+    """
+
+    def last_totals(decoded: DataFrame, feed: str) -> DataFrame:
+        amount = F.col("total_amount").alias(f"{feed}_amount")
+        totals = messages.accepted_orders(decoded).select("order_id", "seq", amount)
+        return latest_with(totals, ["order_id"], **{f"{feed}_deliveries": F.count("*")}).drop("seq")
+
+    envelopes = messages.decode_buffer(lines).where(F.col("record_type") == messages.ORDER_TYPE)
+    both = last_totals(messages.decode_topic(topic), "topic").join(
+        last_totals(envelopes, "buffer"), "order_id", "full"
+    )
+    finding = first_match(
+        {
+            "topic_only": F.isnull("buffer_deliveries"),
+            "buffer_only": F.isnull("topic_deliveries"),
+            "differs": F.expr("NOT topic_amount <=> buffer_amount"),
+        }
+    )
+    return (
+        both.select("order_id", finding.alias("finding"), *both.columns[1:])
+        .where("finding IS NOT NULL")
+        .fillna(0, ["topic_deliveries", "buffer_deliveries"])
+    )
+
+
 def quarantine_buffer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable lines of a data folder's buffer, and list them with the reason."""
     decoded = messages.decode_buffer(read_table(spark, data_dir, "stream_buffer"))
@@ -73,3 +104,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late a data folder's orders arrived, to choose a stream's `retention`."""
     return arrival_lags(read_table(spark, data_dir, "order_events"))
+
+
+def reconcile_order_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on which a data folder's topic and buffer disagree."""
+    return feed_gaps(*read_tables(spark, data_dir, "order_topic", "stream_buffer"))

@@ -66,7 +66,7 @@ def adhoc_warehouse_query(
     records = ingest.read_api_records(spark, data_dir)
     tables = {
         "raw_orders": read_table(spark, data_dir, "raw_orders"),
-        "customers": ingest.current_customers(records["customers"], *ingest.CUSTOMER),
+        "customers": ingest.current_customers(records["customers"]),
         "products": ingest.current_catalog(records["products"]),
         "exchange_rates": ingest.distinct_quotes(records["exchange_rates"]),
     }

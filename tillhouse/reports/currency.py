@@ -85,7 +85,7 @@ def orders_in_buyer_currency(
 def preferred_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default and stated currency of a data folder's customers."""
     records = read_table(spark, data_dir, "api_customers")
-    return currency_preferences(current_customers(records, "country", _STATED))
+    return currency_preferences(current_customers(records))
 
 
 def fx_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +99,4 @@ def fx_orders_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, records, quotes = read_tables(
         spark, data_dir, "raw_orders", "api_customers", "api_exchange_rates"
     )
-    customers = current_customers(records, _STATED)
-    return orders_in_buyer_currency(orders, customers, distinct_quotes(quotes))
+    return orders_in_buyer_currency(orders, current_customers(records), distinct_quotes(quotes))

@@ -137,4 +137,4 @@ def customer_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     records, orders, clicks = read_tables(
         spark, data_dir, "api_customers", "raw_orders", "click_events"
     )
-    return activity_profiles(current_customers(records, "tier"), orders, clicks)
+    return activity_profiles(current_customers(records), orders, clicks)

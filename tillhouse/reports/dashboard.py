@@ -16,8 +16,6 @@ from tillhouse.storage.lakehouse import MAIN, Lakehouse
 TOP_COUNTRIES = 8
 FEED_LENGTH = 10
 
-_PREVIEWED = ("customer_id", "first_name", "last_name", "country", "tier", "loyalty_points")
-
 
 def headline_figures(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row with orders, revenue, average order value, suspects and customers; zeros if empty."""
@@ -81,7 +79,8 @@ def newest_orders(orders: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
 
 def first_customers(customers: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     """A stable preview of the merged customers: those whose id sorts first."""
-    return customers.select(*_PREVIEWED).orderBy("customer_id").limit(count)
+    shown = ("customer_id", "first_name", "last_name", "country", "tier", "loyalty_points")
+    return customers.select(*shown).orderBy("customer_id").limit(count)
 
 
 def catalog_prices(products: DataFrame) -> DataFrame:
@@ -171,6 +170,11 @@ def rfm_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_sizes(gold.customer_segments(read_table(spark, data_dir, "raw_orders")))
 
 
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's revenue per category, strongest first."""
+    return category_revenues(gold.category_sales(read_table(spark, data_dir, "raw_orders")))
+
+
 def latest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest alerts that a data folder's orders raise."""
     return newest_alerts(fraud.raise_alerts(read_table(spark, data_dir, "raw_orders")))
@@ -183,8 +187,7 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten of a data folder's merged customers."""
-    records = read_table(spark, data_dir, "api_customers")
-    return first_customers(ingest.current_customers(records, *_PREVIEWED))
+    return first_customers(ingest.current_customers(read_table(spark, data_dir, "api_customers")))
 
 
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Signs of fraud that need a customer's history or neighbours: bursts, spikes and rings."""
+"""Signs of fraud beyond the two alert rules, and a test of the amount rule itself."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tillhouse.storage.scratch import checkpoint
 
 MIN_HISTORY = 3
 SPIKE_FACTOR = 5
+CANDIDATE_THRESHOLDS_USD = range(250, 5001, 250)
 
 # Orders of one customer and time share their history, so they are summed up before any window.
 _MOMENT = ("customer_id", "created_at")
@@ -91,6 +94,33 @@ def address_rings(orders: DataFrame) -> DataFrame:
     return lookup(members.select("customer_id", "component"), rings, "component").drop("component")
 
 
+def threshold_outcomes(
+    orders: DataFrame, thresholds: Sequence[int] = CANDIDATE_THRESHOLDS_USD
+) -> DataFrame:
+    """What the high-value rule would raise at each threshold, judged by the sender's flag.
+
+    `precision` is the share of those alerts that were flagged, and `recall` the share of all
+    flagged orders that they catch. One scan serves all thresholds.
+    """
+
+    def outcome(threshold: int) -> str:
+        return f"""struct(
+            {threshold:d} AS threshold_usd,
+            count_if(total_amount >= {threshold:d}) AS alerts,
+            count_if(total_amount >= {threshold:d} AND is_fraud_suspect) AS caught_suspects)"""
+
+    tallies = orders.selectExpr(
+        f"array({', '.join(map(outcome, thresholds))}) AS outcomes",
+        "count_if(is_fraud_suspect) AS suspects",
+    )
+    return tallies.select(F.inline("outcomes"), "suspects").withColumns(
+        {
+            "precision": F.try_divide("caught_suspects", "alerts"),
+            "recall": F.try_divide("caught_suspects", "suspects"),
+        }
+    )
+
+
 def velocity_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's orders that are at least their customer's third within an hour."""
     return orders_in_bursts(read_table(spark, data_dir, "raw_orders"))
@@ -104,3 +134,8 @@ def unusual_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's customers who share IP addresses, grouped into rings."""
     return address_rings(read_table(spark, data_dir, "raw_orders"))
+
+
+def fraud_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well other thresholds for the high-value rule would have done on a data folder."""
+    return threshold_outcomes(read_table(spark, data_dir, "raw_orders"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
+from tillhouse.sources.datasets import FILES_OF_ANY_AGE
 from tillhouse.sources.lines import BLOCK_COLUMNS, number_lines
 from tillhouse.sources.schemas import BUFFER_LINE, ddl
 from tillhouse.storage import files
@@ -37,8 +38,7 @@ class BufferFolder:
             maxFilesPerTrigger=self.files_per_pass,
             recursiveFileLookup=True,
             pathGlobFilter="*.{jsonl,json}",
-            # By default Spark passes over files that are a week older than the newest it saw.
-            maxFileAge="36500d",
+            **FILES_OF_ANY_AGE,
         )
         if self.archive_dir:
             reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive_dir)
@@ -58,6 +58,10 @@ class BufferFolder:
 
 
 def restore_buffer(lines: DataFrame, path: str) -> BufferFolder:
-    """Write a table of captured lines back to a new folder of JSONL files, for replay."""
+    """Write a table of captured lines back to a new folder of JSONL files, for replay.
+
+    Each task writes one file, so on a large cluster a pass takes a file for every core.
+    """
     lines.select(*BUFFER_LINE).write.options(**_TIME_FORMAT).json(path)
-    return BufferFolder(path, captured=True)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return BufferFolder(path, captured=True, files_per_pass=max(FILES_PER_PASS, cores))

@@ -23,6 +23,9 @@ TABLES = {
 # Bounds the work that a stopped stream has to repeat, and what one key can bring to a batch.
 BYTES_PER_BATCH = 64 << 30
 
+# By default a file stream passes over files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, under its declared schema."""
@@ -45,7 +48,7 @@ def stream_table(
     Without `bytes_per_batch`, a batch takes all files that are waiting.
     """
     files.require(spark, _path(data_dir, name))
-    reader = spark.readStream.schema(schemas.ddl(TABLES[name]))
+    reader = spark.readStream.schema(schemas.ddl(TABLES[name])).options(**FILES_OF_ANY_AGE)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.

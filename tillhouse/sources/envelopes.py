@@ -48,9 +48,16 @@ def write_buffer(orders: DataFrame, clicks: DataFrame, path: str) -> None:
 def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a data folder's orders and clicks as buffer files, and list the lines."""
     deliveries, events = read_tables(spark, data_dir, "order_events", "click_events")
-    orders, clicks = order_envelopes(deliveries), click_envelopes(events)
-    write_buffer(orders, clicks, scratch_path(spark, "envelopes"))
-    return as_lines(orders).union(as_lines(clicks))
+    orders, path = order_envelopes(deliveries), scratch_path(spark, "envelopes")
+    write_buffer(orders, click_envelopes(events), path)
+    return as_lines(orders).union(_written_clicks(spark, path))
+
+
+def _written_clicks(spark: SparkSession, path: str) -> DataFrame:
+    """A click's line holds its id, and reading it back spares a second shuffle of all clicks."""
+    event_id = F.get_json_object("value", "$.payload.event_id")
+    lines = spark.read.text(f"{path}/events")
+    return lines.select(F.lit(EVENT_TYPE), event_id, F.lit(EVENT_TOPIC), "value")
 
 
 def _wrap(rows: DataFrame, record_type: str, topic: str, record_id: Column, key: str) -> DataFrame:

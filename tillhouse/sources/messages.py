@@ -1,17 +1,24 @@
-"""Decode the JSON that the shop sends: bare orders on the topic, envelopes in the buffer.
+"""Decode the JSON that the shop sends: bare records on the topics, envelopes in the buffer.
 
 An envelope is `{"type": "order" or "event", "payload": {...}}`. Decoding drops nothing but blank
 lines. Every other record comes back with a `payload` of text fields and with the `reason` why it
 cannot be landed, which is null for a good one.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import first_match
 from tillhouse.functions.documents import read_as, with_record
+from tillhouse.session import cached
 from tillhouse.sources.schemas import CLICK, DELIVERY, ORDER, Schema, struct_of
 
+logger = logging.getLogger(__name__)
+
 ORDER_TYPE = "order"
 EVENT_TYPE = "event"
 
@@ -21,14 +28,17 @@ WIRE_NAMES = {"line_items": "items", "event_time": "timestamp"}
 # Landing needs no more of an order's lines than their categories.
 _ORDER_PAYLOAD = {**dict.fromkeys(ORDER, "string"), "items": "array<struct<category string>>"}
 _CLICK_PAYLOAD = {WIRE_NAMES.get(name, name): "string" for name in CLICK}
+_PAYLOAD_AND_KEY = {
+    ORDER_TYPE: (_ORDER_PAYLOAD, "order_id"),
+    EVENT_TYPE: (_CLICK_PAYLOAD, "event_id"),
+}
 
 
-def decode_topic(messages: DataFrame) -> DataFrame:
-    """Add `payload` and `reason` to messages of the order topic."""
-    decoded = with_record(messages, "message", struct_of(_ORDER_PAYLOAD))
-    reason = first_match(
-        {"malformed": F.isnull("payload"), "no_key": F.isnull("payload.order_id")}
-    )
+def decode_topic(messages: DataFrame, record_type: str = ORDER_TYPE) -> DataFrame:
+    """Add `payload` and `reason` to the messages of the order topic or the event topic."""
+    payload, key = _PAYLOAD_AND_KEY[record_type]
+    decoded = with_record(messages, "message", struct_of(payload))
+    reason = first_match({"malformed": F.isnull("payload"), "no_key": F.isnull(f"payload.{key}")})
     return decoded.withColumnRenamed("document", "payload").withColumn("reason", reason)
 
 
@@ -54,6 +64,18 @@ def decode_buffer(lines: DataFrame) -> DataFrame:
     ).drop("document")
 
 
+@contextmanager
+def decoded_once(decoded: DataFrame, feed: str) -> Iterator[DataFrame]:
+    """Keep a decoded batch for several writes, and log how many of its records are unusable.
+
+    Counting fills the cache first. Writes that start side by side would each parse the batch.
+    """
+    with cached(decoded):
+        records, unusable = decoded.agg(F.count("*"), F.count("reason")).first()
+        logger.info("%s: %d records read, %d of them unusable", feed, records, unusable)
+        yield decoded
+
+
 def rejected(decoded: DataFrame) -> DataFrame:
     """The records that cannot be landed."""
     return decoded.where("reason IS NOT NULL")
@@ -70,7 +92,7 @@ def accepted_clicks(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NULL").select(*DELIVERY, *_typed(CLICK))
 
 
-def _typed(schema: Schema) -> list:
+def _typed(schema: Schema) -> list[Column]:
     return [
         read_as(f"payload.{WIRE_NAMES.get(name, name)}", data_type).alias(name)
         for name, data_type in schema.items()

@@ -19,6 +19,8 @@ from tillhouse.storage import files
 from tillhouse.storage.partitioning import Partitioning
 from tillhouse.storage.scratch import checkpoint
 
+SMALL_FILE_BYTES = 16 << 20
+
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table that is always rebuilt as a whole, and return what was written."""
@@ -141,6 +143,19 @@ class Table:
             if folders := self.partitioning.folders_of(batch):
                 self._merge(batch, folders, before_write)
 
+    def compact(self) -> list[str]:
+        """Rewrite the folders in which micro-batches have left several small files; list them."""
+        small_files = (
+            self.scan()
+            .where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+            .select(self.partitioning.folder().alias("folder"), "_metadata.file_name")
+        )
+        crowded = small_files.distinct().groupBy("folder").count().where("count > 1")
+        folders = sorted(folder for folder, _ in crowded.collect())
+        if folders:
+            self.replace_folders(self.read_folders(folders), folders)
+        return folders
+
     def _merge(self, batch: DataFrame, folders: list[str], before_write: Listener | None) -> None:
         """Rewrite the folders concerned, or merely append if no stored row has to go.
 

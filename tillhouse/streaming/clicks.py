@@ -1,4 +1,4 @@
-"""Streams of clicks: landing from the buffer, hourly counts and live sessions.
+"""Streams of clicks: landing from the buffer or the topic, hourly counts and live sessions.
 
 Clicks are delivered more than once and up to days late. Each event counts once, whenever it comes.
 """
@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.operators.filters import having_values
 from tillhouse.operators.versions import earliest
-from tillhouse.quality.feeds import quarantine_lines
-from tillhouse.session import cached, concurrently
+from tillhouse.session import concurrently
 from tillhouse.sources import messages
 from tillhouse.sources.buffer import BufferFolder
 from tillhouse.sources.datasets import stream_table
-from tillhouse.sources.schemas import ADD_TO_CART, CLICK, DELIVERY, PRODUCT_VIEW
+from tillhouse.sources.schemas import (
+    ADD_TO_CART,
+    BUFFER_LINE,
+    CLICK,
+    DELIVERY,
+    PRODUCT_VIEW,
+    TOPIC_MESSAGE,
+)
 from tillhouse.storage.lakehouse import LIVE, Lakehouse
 from tillhouse.storage.partitioning import by_calendar
 from tillhouse.storage.table import LEAST_SEQ, Table
@@ -49,21 +55,38 @@ def click_lake(lakehouse: Lakehouse) -> Table:
 def click_landing(lakehouse: Lakehouse, source: DataFrame | BufferFolder) -> StreamJob:
     """Land the clicks of a buffer folder or a stream of its lines; quarantine unusable ones."""
     is_folder = isinstance(source, BufferFolder)
+    quarantine = lakehouse.quarantine("click_lines", BUFFER_LINE)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode_buffer(source.lines_of(batch, batch_id) if is_folder else batch)
-        with cached(decoded.where(F.col("record_type") == messages.EVENT_TYPE)) as events:
-            first_deliveries = earliest(messages.accepted_clicks(events), "event_id")
-            concurrently(
-                lakehouse.spark,
-                lambda: quarantine_lines(lakehouse, events, "click_lines"),
-                lambda: click_lake(lakehouse).upsert(first_deliveries),
-            )
+        events = decoded.where(F.col("record_type") == messages.EVENT_TYPE)
+        _land_clicks(lakehouse, events, quarantine)
 
     lines = source.stream(lakehouse.spark) if is_folder else source
     return for_each_batch(lakehouse, "clicks", lines, land_batch)
 
 
+def topic_click_landing(lakehouse: Lakehouse, source: DataFrame) -> StreamJob:
+    """Land a stream of the event topic's messages, and quarantine unusable ones."""
+    quarantine = lakehouse.quarantine("click_messages", TOPIC_MESSAGE)
+    return for_each_batch(
+        lakehouse,
+        "topic_clicks",
+        messages.decode_topic(source, messages.EVENT_TYPE),
+        lambda batch, _: _land_clicks(lakehouse, batch, quarantine),
+    )
+
+
+def _land_clicks(lakehouse: Lakehouse, batch: DataFrame, quarantine: Table) -> None:
+    with messages.decoded_once(batch, quarantine.name) as decoded:
+        first_deliveries = earliest(messages.accepted_clicks(decoded), "event_id")
+        concurrently(
+            lakehouse.spark,
+            lambda: quarantine.insert_new(messages.rejected(decoded)),
+            lambda: click_lake(lakehouse).upsert(first_deliveries),
+        )
+
+
 def hourly_click_table(lakehouse: Lakehouse) -> Table:
     """The number of events per hour and type."""
     return Table(

@@ -10,7 +10,7 @@ from tillhouse.operators.versions import earliest
 from tillhouse.plans import landing
 from tillhouse.plans.ingest import current_customers
 from tillhouse.quality.feeds import quarantine_lines
-from tillhouse.session import cached, concurrently
+from tillhouse.session import concurrently
 from tillhouse.sources import messages
 from tillhouse.sources.buffer import BufferFolder, restore_buffer
 from tillhouse.sources.datasets import read_table, read_tables, stream_table
@@ -57,7 +57,8 @@ def buffer_landing(lakehouse: Lakehouse, buffer: BufferFolder) -> StreamJob:
     """
 
     def land_pass(batch: DataFrame, batch_id: int) -> None:
-        with cached(messages.decode_buffer(buffer.lines_of(batch, batch_id))) as decoded:
+        lines = buffer.lines_of(batch, batch_id)
+        with messages.decoded_once(messages.decode_buffer(lines), landing.BUFFER) as decoded:
             orders = decoded.where(F.col("record_type") == messages.ORDER_TYPE)
             deliveries = messages.accepted_orders(orders)
             concurrently(
@@ -78,7 +79,7 @@ def topic_landing(lakehouse: Lakehouse, source: DataFrame) -> StreamJob:
     quarantine = lakehouse.quarantine("topic_messages", TOPIC_MESSAGE)
 
     def land_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch) as decoded:
+        with messages.decoded_once(batch, landing.TOPIC) as decoded:
             deliveries = messages.accepted_orders(decoded)
             concurrently(
                 lakehouse.spark,
@@ -186,8 +187,7 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's order stream with its customers' profiles."""
-    records = read_table(spark, data_dir, "api_customers")
-    customers = current_customers(records, "tier", "loyalty_points", "country")
+    customers = current_customers(read_table(spark, data_dir, "api_customers"))
     lakehouse = Lakehouse.scratch(spark, data_dir)
     drain(enrichment(lakehouse, stream_table(spark, data_dir, "order_events"), lambda: customers))
     return enriched_order_table(lakehouse).read().select(*ENRICHED_ORDER)
