@@ -5,10 +5,12 @@ valid JSON object; within it, each field is read as text and converted on its ow
 mistyped field costs nothing else.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column, first_match
+from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.functions.times import parse_iso
 
 _END_MARK = "end of document"
@@ -74,15 +76,14 @@ def read_as(text: ColumnOrName, data_type: str) -> Column:
 
 def json_type(value: ColumnOrName, whole_numbers_as: str = "number") -> Column:
     """The JSON type of a variant: null, string, boolean, array, object or number."""
-    kind = F.schema_of_variant(value)
-    return first_match(
-        {
-            "null": F.coalesce(kind, F.lit("VOID")) == "VOID",
-            "string": kind == "STRING",
-            "boolean": kind == "BOOLEAN",
-            "array": kind.startswith("ARRAY"),
-            "object": kind.startswith("OBJECT"),
-            whole_numbers_as: kind == "BIGINT",
-        },
-        otherwise="number",
-    )
+    names = {
+        "VOID": "null",
+        "STRING": "string",
+        "BOOLEAN": "boolean",
+        "ARRAY": "array",
+        "OBJECT": "object",
+        "BIGINT": whole_numbers_as,
+    }
+    by_kind = F.create_map(*map(F.lit, chain(*names.items())))
+    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    return F.coalesce(by_kind[kind], F.lit("number"))

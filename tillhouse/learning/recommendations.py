@@ -74,7 +74,7 @@ def _companions(baskets: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _best_seller_votes(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Offer a buyer of n products the n + `count` best sellers: at least `count` are new to them."""
+    """Offer a buyer of n products the n + `count` best sellers, of which `count` must be new."""
     # Most products have the same few buyers. Their order is open, so a hash spreads them out.
     place = F.struct(-F.col("buyers"), F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SLICES)))
     chart = with_earlier(

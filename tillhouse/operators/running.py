@@ -55,7 +55,8 @@ def _with_carried_totals(
         .withColumns(_over_earlier_rows(measures, Window.partitionBy(*keys).orderBy("slice")))
         .withColumn("is_carried", F.lit(True))
     )
-    return rows.withColumn("is_carried", F.lit(False)).unionByName(carried, allowMissingColumns=True)
+    own = rows.withColumn("is_carried", F.lit(False))
+    return own.unionByName(carried, allowMissingColumns=True)
 
 
 def _slice_window(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:

@@ -21,7 +21,8 @@ def total_bytes(*columns: str) -> Column:
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether the session allows a broadcast of this size."""
-    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(_LIMIT_SETTING).lower()).groups()
+    limit = spark.conf.get(_LIMIT_SETTING).lower()
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", limit).groups()
     return size_in_bytes <= int(number) * 1024 ** _UNITS.index(unit)
 
 

@@ -17,6 +17,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.buffer import BufferFolder, restore_buffer
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.storage.lakehouse import ANALYTICS, MAIN, RAW, Lakehouse
+from tillhouse.streaming.clicks import click_lake
 from tillhouse.streaming.orders import buffer_landing
 from tillhouse.streaming.runner import drain
 
@@ -58,6 +59,13 @@ def run_all(
     return control_totals(lakehouse)
 
 
+def compact_landed_tables(lakehouse: Lakehouse) -> None:
+    """Merge the small files in the tables that landing adds to with every micro-batch."""
+    for locate in (landing.order_lake, landing.order_table, click_lake):
+        table = locate(lakehouse)
+        logger.info("%s: %d folders compacted", table.path, len(table.compact()))
+
+
 def control_totals(lakehouse: Lakehouse) -> DataFrame:
     """The row count of every table that a full run writes, and the sum of its money column."""
     money_columns = {

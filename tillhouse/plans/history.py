@@ -23,19 +23,20 @@ TRACKED_ORDER_COLUMNS = (
 )
 TRACKED_CUSTOMER_COLUMNS = ("tier", "country", "email")
 
+_LEAST_SEQ = -(2**63)
+
 
 def order_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """Say for each delivery whether it inserts, updates or only replays its order.
 
-    A delivery is compared with the one before it, the first with the `stored` order if any.
+    A delivery is compared with the one before it. The `stored` order, if any, leads its timeline.
     """
     tracked = TRACKED_ORDER_COLUMNS
     keyed = deliveries.where("order_id IS NOT NULL").select("seq", "order_id", *tracked)
-    sliced = Slices.plan(keyed, ["order_id"], F.col("seq")).assign(keyed)
-    chained = with_previous(sliced, ["order_id"], ["seq"], tracked)
-    versions = lookup(
-        chained, stored.select("order_id", F.struct(*tracked).alias("stored")), "order_id"
-    ).withColumn("old", F.coalesce(F.col("previous").dropFields("seq"), "stored"))
+    timeline = keyed.unionByName(stored.select("order_id", *tracked), allowMissingColumns=True)
+    slices = Slices.plan(keyed, ["order_id"], F.coalesce("seq", F.lit(_LEAST_SEQ)))
+    chained = with_previous(slices.assign(timeline), ["order_id"], ["seq"], tracked)
+    versions = chained.where("seq IS NOT NULL").withColumnRenamed("previous", "old")
 
     differing = (
         F.when(F.expr(f"old IS NOT NULL AND NOT old.{name} <=> {name}"), name) for name in tracked

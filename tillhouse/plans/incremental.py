@@ -33,13 +33,14 @@ def daily_sales_summary(lakehouse: Lakehouse) -> Summary:
     return Summary(order_table(lakehouse), table, gold.daily_sales)
 
 
-def apply_messages(lakehouse: Lakehouse, messages: DataFrame) -> DataFrame:
+def apply_messages(lakehouse: Lakehouse, messages: DataFrame, rebuild: bool = False) -> DataFrame:
     """Apply topic messages to the order table and to daily sales, and return the daily sales.
 
-    The first call builds the daily table from the stored orders before it applies anything.
+    The first call builds the daily table from the stored orders before it applies anything. Ask
+    for that again with `rebuild` after another job has changed the order table.
     """
     summary = daily_sales_summary(lakehouse)
-    if not summary.table.exists():
+    if rebuild or not summary.table.exists():
         summary.rebuild()
     orders = flatten_orders(accepted_orders(decode_topic(messages)), TOPIC)
     summary.apply(latest(orders, "order_id"))

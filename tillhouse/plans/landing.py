@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
-from tillhouse.functions.columns import first_match
 from tillhouse.operators.versions import latest
 from tillhouse.plans.migration import CATEGORY, DEFAULT_CATEGORY
 from tillhouse.session import concurrently
@@ -137,9 +136,8 @@ def backfill_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     import_orders(lakehouse, orders)
     backfill(lakehouse, backlog)
 
-    before = orders.select("order_id", F.lit(True).alias("was_stored"))
-    action = first_match(
-        {"kept": F.isnull("feed"), "replaced": F.col("was_stored")}, otherwise="inserted"
-    )
     after = order_table(lakehouse).read()
-    return after.join(before, "order_id", "left").select(*ORDER, action.alias("action"))
+    kept = after.where("feed IS NULL").withColumn("action", F.lit("kept"))
+    if_stored = orders.select("order_id", F.lit("replaced").alias("action"))
+    landed = after.where("feed IS NOT NULL").join(if_stored, "order_id", "left")
+    return kept.unionByName(landed.fillna({"action": "inserted"})).select(*ORDER, "action")

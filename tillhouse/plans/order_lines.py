@@ -73,12 +73,13 @@ def price_orders(deliveries: DataFrame) -> DataFrame:
         F.coalesce("is_fraud_suspect", F.lit(False)).alias("is_suspect"),
     ).where("item_count > 0")
 
+    tax = money.product("subtotal", F.lit(TAX_RATE))
     shipping = F.when(F.col("subtotal") > FREE_SHIPPING_ABOVE, 0.0).otherwise(SHIPPING_FEE)
     charged = money.to_cents(F.col("subtotal") + F.col("tax") + F.col("shipping"))
     priced_total = F.greatest(money.difference(charged, "discount"), F.lit(MINIMUM_TOTAL))
     agrees = F.col("stated_total").eqNullSafe(F.col("priced_total"))
     return (
-        orders.withColumns({"tax": money.product("subtotal", F.lit(TAX_RATE)), "shipping": shipping})
+        orders.withColumns({"tax": tax, "shipping": shipping})
         .withColumn("priced_total", priced_total)
         .select(
             "order_id",

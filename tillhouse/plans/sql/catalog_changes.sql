@@ -13,7 +13,8 @@ earlier AS (
     FROM listed JOIN loads ON listed.load_id = prior_id
 )
 SELECT load_id, product_id,
-       if(earlier.seq IS NULL, 'added', if(later.seq IS NULL, 'removed', 'repriced')) AS change_type,
+       if(earlier.seq IS NULL, 'added', if(later.seq IS NULL, 'removed', 'repriced'))
+           AS change_type,
        earlier.cost_price AS old_cost, later.cost_price AS new_cost,
        earlier.retail_price AS old_retail, later.retail_price AS new_retail
 FROM earlier FULL JOIN later USING (load_id, product_id)

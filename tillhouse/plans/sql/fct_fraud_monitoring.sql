@@ -1,7 +1,8 @@
 -- uses: stg_orders
 WITH rated AS (
-    SELECT *, if(total_amount_usd >= 2000, if(total_amount_usd >= 4000, 'CRITICAL', 'HIGH'), 'MEDIUM')
-                  AS risk_severity
+    SELECT *,
+           if(total_amount_usd >= 2000, if(total_amount_usd >= 4000, 'CRITICAL', 'HIGH'), 'MEDIUM')
+               AS risk_severity
     FROM stg_orders
 )
 SELECT order_id, customer_id, total_amount_usd, payment_method, country, city, ip_address, device,

@@ -1,7 +1,7 @@
 WITH versions AS (
     SELECT seq, order_id,
-           struct_pack(country, created_at, customer_id, is_fraud_suspect, order_status, total_amount)
-               AS this
+           struct_pack(country, created_at, customer_id, is_fraud_suspect, order_status,
+                       total_amount) AS this
     FROM (SELECT * FROM order_events UNION ALL BY NAME SELECT * FROM raw_orders)
     WHERE order_id IS NOT NULL
 ),

@@ -7,8 +7,8 @@ WITH summed AS (
 ),
 priced AS (
     SELECT *, round(goods * 0.1, 2) AS levy, if(goods > 100, 0, 9.99) AS postage,
-           round(greatest(goods - ifnull(discount::VARCHAR::DECIMAL(28, 10), 0) + levy + postage, 5), 2)::DOUBLE
-               AS priced_total,
+           ifnull(discount::VARCHAR::DECIMAL(28, 10), 0) AS rebate,
+           round(greatest(goods - rebate + levy + postage, 5), 2)::DOUBLE AS priced_total,
            round(total_amount::VARCHAR::DECIMAL(28, 10), 2)::DOUBLE AS stated_total
     FROM summed JOIN current_orders USING (order_id)
 )

@@ -6,8 +6,10 @@ SELECT table_name, row_count, revenue FROM build_gold_layer
 UNION ALL
 SELECT model, row_count, control_total FROM build_marts WHERE materialization = 'table'
 UNION ALL
-SELECT 'raw_orders', count(*), round(ifnull(sum(total_amount::VARCHAR::DECIMAL(28, 10)), 0), 2)::DOUBLE
+SELECT 'raw_orders', count(*),
+       round(ifnull(sum(total_amount::VARCHAR::DECIMAL(28, 10)), 0), 2)::DOUBLE
 FROM raw_orders
 UNION ALL
-SELECT 'fraud_alerts', count(*), round(ifnull(sum(total_amount::VARCHAR::DECIMAL(28, 10)), 0), 2)::DOUBLE
+SELECT 'fraud_alerts', count(*),
+       round(ifnull(sum(total_amount::VARCHAR::DECIMAL(28, 10)), 0), 2)::DOUBLE
 FROM raised_alerts

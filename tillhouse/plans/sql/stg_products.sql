@@ -8,6 +8,7 @@ SELECT product_id, name AS product_name, category, COLUMNS('_price$'),
        stock_quantity, supplier
 FROM (
     SELECT *, (retail_price::VARCHAR::DECIMAL(28, 10) * 1000000)::HUGEINT AS retail,
-           (retail - (cost_price::VARCHAR::DECIMAL(28, 10) * 1000000)::HUGEINT)::DECIMAL(28, 0) AS margin
+           (retail - (cost_price::VARCHAR::DECIMAL(28, 10) * 1000000)::HUGEINT)::DECIMAL(28, 0)
+               AS margin
     FROM products_replace
 )

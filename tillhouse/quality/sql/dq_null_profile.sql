@@ -2,7 +2,8 @@
 WITH as_text AS (
     SELECT 'raw_orders' AS table_name, true AS counts, COLUMNS(*)::VARCHAR FROM raw_orders
     UNION ALL BY NAME
-    SELECT 'lake_orders' AS table_name, true AS counts, COLUMNS(* EXCLUDE (seq, arrived_at))::VARCHAR
+    SELECT 'lake_orders' AS table_name, true AS counts,
+           COLUMNS(* EXCLUDE (seq, arrived_at))::VARCHAR
     FROM lake_orders
     UNION ALL BY NAME
     SELECT unnest(['raw_orders', 'lake_orders']) AS table_name

@@ -1,5 +1,7 @@
 """What the clickstream says: totals, stale links, funnels, attribution and browsing paths."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,19 @@ def distinct_clicks(clicks: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def totals_by_type(clicks: DataFrame) -> DataFrame:
-    """Events, sessions, customers and time spent per event type."""
-    events = distinct_clicks(clicks, "event_type", "session_id", "customer_id", "duration_seconds")
-    return events.groupBy("event_type").agg(
-        F.count("*").alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("customer_id").alias("customers"),
+    """Events, sessions, customers and time spent per event type.
+
+    Events, sessions and customers lose their repeats side by side, in one shuffle. A session's
+    clicks lie close together in the files, so most of its repeats are gone before that.
+    """
+    kinds = (["event_id", "duration_seconds"], ["session_id"], ["customer_id"])
+    distinct = clicks.groupingSets(
+        [["event_type", *kind] for kind in kinds], "event_type", *chain(*kinds)
+    ).count()
+    return distinct.groupBy("event_type").agg(
+        F.count("event_id").alias("events"),
+        F.count("session_id").alias("sessions"),
+        F.count("customer_id").alias("customers"),
         F.sum("duration_seconds").alias("total_seconds"),
         F.avg("duration_seconds").alias("avg_seconds"),
     )

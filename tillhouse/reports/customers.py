@@ -8,7 +8,6 @@ from tillhouse.operators.asof import as_of_join
 from tillhouse.operators.filters import having_values
 from tillhouse.plans import rfm
 from tillhouse.plans.ingest import current_customers
-from tillhouse.reports.browsing import distinct_clicks
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.sources.schemas import PRODUCT_VIEW
 
@@ -94,24 +93,25 @@ def activity_profiles(customers: DataFrame, orders: DataFrame, clicks: DataFrame
 
 
 def _browsing_profiles(clicks: DataFrame) -> DataFrame:
-    """Grouping sets count sessions and categories together, so the clicks are read only once."""
-    viewed = F.when(F.col("event_type") == PRODUCT_VIEW, F.col("category")).alias("viewed")
-    known = having_values(clicks, "customer_id")
-    events = distinct_clicks(known, "customer_id", "session_id", "event_time", viewed)
-    groups = events.groupingSets(
-        [["customer_id", "session_id"], ["customer_id", "viewed"]],
-        "customer_id",
-        "session_id",
-        "viewed",
-    ).agg(
-        (F.grouping("viewed") == 1).alias("is_session"),
-        F.count("*").alias("events"),
-        F.max("event_time").alias("last_click_at"),
+    """Events and sessions lose their repeats side by side, so the clicks are shuffled once."""
+    viewed = F.when(F.col("event_type") == PRODUCT_VIEW, F.col("category"))
+    event, session = ["customer_id", "viewed", "event_id"], ["customer_id", "session_id"]
+    categories = (
+        having_values(clicks, "customer_id")
+        .withColumn("viewed", viewed)
+        .groupingSets([event, session], *event, "session_id")
+        .agg(F.max("event_time").alias("last_click_at"))
+        .groupBy("customer_id", "viewed")
+        .agg(
+            F.count("event_id").alias("events"),
+            F.count("session_id").alias("sessions"),
+            F.max("last_click_at").alias("last_click_at"),
+        )
     )
     popularity = F.when(F.isnotnull("viewed"), F.struct(-F.col("events"), "viewed"))
-    return groups.groupBy("customer_id").agg(
-        F.sum(F.when(F.col("is_session"), F.col("events"))).alias("events"),
-        F.count("session_id").alias("sessions"),
+    return categories.groupBy("customer_id").agg(
+        F.sum("events").alias("events"),
+        F.sum("sessions").alias("sessions"),
         F.max("last_click_at").alias("last_click_at"),
         F.min(popularity)["viewed"].alias("top_category"),
     )

@@ -7,7 +7,8 @@ WITH wanted AS (
 rated AS (
     SELECT DISTINCT ON (order_id) w.*, if(w.target_currency = 'USD', 1, r.rate) AS rate
     FROM wanted AS w
-    LEFT JOIN usable_rates AS r ON r.target_currency = w.target_currency AND updated_at <= created_at
+    LEFT JOIN usable_rates AS r
+        ON r.target_currency = w.target_currency AND updated_at <= created_at
     ORDER BY updated_at DESC, load_id DESC, r.rate DESC
 )
 SELECT order_id, target_currency, rate,

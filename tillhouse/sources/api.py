@@ -26,7 +26,8 @@ def read_dump(spark: SparkSession, path: str, schema: Schema, fetched_at: dateti
     lines = number_lines(
         spark.read.text(path).select("value", *BLOCK_COLUMNS), first=load_id * _RECORDS_PER_LOAD
     )
-    records = with_document(lines.where(F.col("value").rlike(r"\S")), "value", "map<string,variant>")
+    written = lines.where(F.col("value").rlike(r"\S"))
+    records = with_document(written, "value", "map<string, variant>")
     unknown = F.map_filter("document", lambda name, _: ~name.isin(*schema))
     derived = {
         "seq": F.col("seq"),

@@ -121,14 +121,20 @@ class Table:
         """Make `rows` the whole content of `folders`, and leave all other folders alone."""
         self._overwrite_folders(self._gathered(rows), folders)
 
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of the cached `rows` whose key is not stored yet."""
+        if not self.has_folders():
+            return rows
+        clashes = self._clashes(rows, self.partitioning.folders_of(rows))
+        return self._join(rows, clashes, "left_anti")
+
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must hold no key twice."""
         if not self.has_folders():
             self._append(rows)
             return
         with cached(rows.selectExpr(*self.schema)) as batch:
-            if folders := self.partitioning.folders_of(batch):
-                self._append(self._join(batch, self._clashes(batch, folders), "left_anti"))
+            self._append(self.unseen(batch))
 
     def upsert(self, rows: DataFrame, before_write: Listener | None = None) -> None:
         """Add or replace rows by key and precedence. `rows` must hold no key twice.
@@ -145,6 +151,8 @@ class Table:
 
     def compact(self) -> list[str]:
         """Rewrite the folders in which micro-batches have left several small files; list them."""
+        if not self.has_folders():
+            return []
         small_files = (
             self.scan()
             .where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)

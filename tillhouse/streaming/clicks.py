@@ -3,7 +3,7 @@
 Clicks are delivered more than once and up to days late. Each event counts once, whenever it comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
@@ -24,19 +24,19 @@ from tillhouse.sources.schemas import (
 from tillhouse.storage.lakehouse import LIVE, Lakehouse
 from tillhouse.storage.partitioning import by_calendar
 from tillhouse.storage.table import LEAST_SEQ, Table
+from tillhouse.streaming.ledger import accumulating
 from tillhouse.streaming.runner import StreamJob, drain, for_each_batch, upserting
 from tillhouse.streaming.windows import HourlyWindows, greatest
 
+_SESSION_SUMS = ("events", "views", "cart_adds", "active_seconds")
+
 SESSION = {
     "session_id": "string",
     "customer_id": "string",
     "entry_url": "string",
     "started_at": "timestamp_ntz",
     "ended_at": "timestamp_ntz",
-    "events": "bigint",
-    "views": "bigint",
-    "cart_adds": "bigint",
-    "active_seconds": "bigint",
+    **dict.fromkeys(_SESSION_SUMS, "bigint"),
 }
 
 
@@ -115,48 +115,60 @@ def session_table(lakehouse: Lakehouse) -> Table:
     return Table(
         lakehouse.spark,
         lakehouse.table_path(LIVE, "sessions"),
-        SESSION,
+        {**SESSION, "entry_event_id": "string"},
         key=("session_id",),
         partitioning=lakehouse.layout.dated("started_at"),
     )
 
 
+def one_click_sessions(clicks: DataFrame) -> DataFrame:
+    """Each click with a session and a time, summed up as if it were all of that session."""
+
+    def once_if(event_type: str) -> Column:
+        return F.col("event_type").eqNullSafe(event_type).cast("bigint")
+
+    return having_values(clicks, "session_id", "event_time").select(
+        "session_id",
+        "customer_id",
+        F.col("event_id").alias("entry_event_id"),
+        F.col("page_url").alias("entry_url"),
+        F.col("event_time").alias("started_at"),
+        F.col("event_time").alias("ended_at"),
+        F.lit(1).cast("bigint").alias("events"),
+        once_if(PRODUCT_VIEW).alias("views"),
+        once_if(ADD_TO_CART).alias("cart_adds"),
+        F.greatest("duration_seconds", F.lit(0)).cast("bigint").alias("active_seconds"),
+    )
+
+
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """Combine the summaries of each session's parts. The earliest gives customer and entry page."""
+    entry = F.min(F.struct("started_at", "entry_event_id", "customer_id", "entry_url"))
+    merged = parts.groupBy("session_id").agg(
+        entry.alias("entry"),
+        F.max("ended_at").alias("ended_at"),
+        *(F.sum(name).alias(name) for name in _SESSION_SUMS),
+    )
+    return merged.select("session_id", "entry.*", "ended_at", *_SESSION_SUMS)
+
+
 def session_tracking(
     lakehouse: Lakehouse, clicks: DataFrame, retention: str | None = None
 ) -> StreamJob:
-    """Keep a summary of every session.
+    """Keep a summary of every session, however long it lasts.
 
-    A session may last for months, so it is not recomputed but kept as one small row in RocksDB,
-    beside the ids of the events seen. With a `retention`, such as "7 days", ids that much older
-    than the newest are forgotten, and events that come even later are ignored.
+    With a `retention`, such as "7 days", Spark's state store holds the sessions and the ids of
+    their events. Ids that much older than the newest are forgotten, and later events ignored.
     """
-    events = having_values(clicks, "session_id", "event_time").drop(
-        "product_id", "category", "device", "country"
-    )
-    if retention:
-        timed = events.withColumn("instant", times.to_instant("event_time"))
-        events = timed.withWatermark("instant", retention).dropDuplicates(["event_id", "instant"])
-    else:
-        events = events.dropDuplicates(["event_id"])
-    event_type = F.col("event_type")
-    entry = F.min_by(
-        F.struct("customer_id", F.col("page_url").alias("entry_url")),
-        F.struct("event_time", "event_id"),
-    )
-    sessions = (
-        events.groupBy("session_id")
-        .agg(
-            entry.alias("entry"),
-            F.min("event_time").alias("started_at"),
-            F.max("event_time").alias("ended_at"),
-            F.count("*").alias("events"),
-            F.count_if(event_type == PRODUCT_VIEW).alias("views"),
-            F.count_if(event_type == ADD_TO_CART).alias("cart_adds"),
-            F.sum(F.greatest("duration_seconds", F.lit(0))).alias("active_seconds"),
-        )
-        .select("*", "entry.*")
+    parts, table = one_click_sessions(clicks), session_table(lakehouse)
+    if not retention:
+        return accumulating(lakehouse, parts, merge_sessions, table, "entry_event_id", "started_at")
+    distinct = (
+        parts.withColumn("instant", times.to_instant("started_at"))
+        .withWatermark("instant", retention)
+        .dropDuplicates(["entry_event_id", "instant"])
     )
-    return upserting(lakehouse, "sessions", sessions.select(*SESSION), session_table(lakehouse))
+    return upserting(lakehouse, f"{table.name}_watermarked", merge_sessions(distinct), table)
 
 
 def land_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,4 +190,4 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of a data folder's clickstream."""
     lakehouse = Lakehouse.scratch(spark, data_dir)
     drain(session_tracking(lakehouse, stream_table(spark, data_dir, "click_events")))
-    return session_table(lakehouse).read()
+    return session_table(lakehouse).read().select(*SESSION)

@@ -2,7 +2,7 @@
 
 Without a watermark, Spark's state would hold every row ever seen, and a lost executor would have
 to load its share again. Here the distinct facts go to a ledger, a Parquet table filed by their
-time. A batch reads back only the hours around its own facts and computes those again.
+time, of which a batch reads back only the part around its own facts.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.sizes import broadcast_if_small
+from tillhouse.session import cached, concurrently
+from tillhouse.storage import files
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
@@ -33,13 +35,7 @@ def recomputing(
     `reach_hours` apart. At the edge of what is read back, a result can lack some of its facts, so
     the precedence of `results` must keep the row that was computed from more.
     """
-    ledger = Table(
-        lakehouse.spark,
-        lakehouse.lake_path("ledger", results.name),
-        dict(facts.dtypes),
-        key=facts.columns,
-        partitioning=lakehouse.layout.dated("happened_at"),
-    )
+    ledger = _ledger(lakehouse, results.name, facts, "happened_at")
 
     def process(batch: DataFrame, _: int) -> None:
         is_first = not ledger.has_folders()
@@ -50,6 +46,49 @@ def recomputing(
     return for_each_batch(lakehouse, results.name, facts, process)
 
 
+def accumulating(
+    lakehouse: Lakehouse,
+    facts: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    results: Table,
+    fact_id: str,
+    fact_time: str,
+) -> StreamJob:
+    """Merge each distinct fact once into `results` that span too much time to compute again.
+
+    A fact has the columns of a result, and `merge` reduces such rows to one per key. Merging cannot
+    be repeated, so a batch saves its merged rows before it changes anything; a retry reuses them.
+    """
+    spark, key = lakehouse.spark, list(results.key)
+    ledger = _ledger(lakehouse, results.name, facts.select(fact_id, fact_time), fact_time)
+    changes_path = f"{lakehouse.checkpoint_path(results.name)}/changes"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        saved_mark = f"{changes_path}/_batch_{batch_id}"
+        with cached(batch.distinct()) as distinct:
+            if not files.exists(spark, saved_mark):
+                touched = results.read().join(distinct.select(key).distinct(), key, "left_semi")
+                merged = merge(ledger.unseen(distinct).unionByName(touched))
+                merged.write.mode("overwrite").parquet(changes_path)
+                files.create_folder(spark, saved_mark)
+            changes = spark.read.schema(facts.schema).parquet(changes_path)
+            concurrently(
+                spark, lambda: ledger.insert_new(distinct), lambda: results.upsert(changes)
+            )
+
+    return for_each_batch(lakehouse, results.name, facts, process)
+
+
+def _ledger(lakehouse: Lakehouse, name: str, facts: DataFrame, time: str) -> Table:
+    return Table(
+        lakehouse.spark,
+        lakehouse.lake_path("ledger", name),
+        dict(facts.dtypes),
+        key=facts.columns,
+        partitioning=lakehouse.layout.dated(time),
+    )
+
+
 def _around(batch: DataFrame, ledger: Table, scope: Sequence[str], reach_hours: int) -> DataFrame:
     """The stored facts within reach of a fact of the batch. Other folders are not even listed."""
     hour = times.hour_start("happened_at")

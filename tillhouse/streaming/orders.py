@@ -74,20 +74,23 @@ def buffer_landing(lakehouse: Lakehouse, buffer: BufferFolder) -> StreamJob:
     return for_each_batch(lakehouse, "buffer_orders", buffer.stream(lakehouse.spark), land_pass)
 
 
-def topic_landing(lakehouse: Lakehouse, source: DataFrame) -> StreamJob:
-    """Land a stream of topic messages, such as `kafka.stream_topic`, and quarantine bad ones."""
-    quarantine = lakehouse.quarantine("topic_messages", TOPIC_MESSAGE)
+def topic_landing(lakehouse: Lakehouse, source: DataFrame, feed: str = landing.TOPIC) -> StreamJob:
+    """Land a stream of topic messages, such as `kafka.stream_topic`, and quarantine bad ones.
+
+    Sources that number their messages independently each need a `feed` name of their own.
+    """
+    quarantine = lakehouse.quarantine(f"{feed}_messages", TOPIC_MESSAGE)
 
     def land_batch(batch: DataFrame, _: int) -> None:
-        with messages.decoded_once(batch, landing.TOPIC) as decoded:
+        with messages.decoded_once(batch, feed) as decoded:
             deliveries = messages.accepted_orders(decoded)
             concurrently(
                 lakehouse.spark,
                 lambda: quarantine.insert_new(messages.rejected(decoded)),
-                lambda: landing.land_orders(lakehouse, deliveries, landing.TOPIC),
+                lambda: landing.land_orders(lakehouse, deliveries, feed),
             )
 
-    return for_each_batch(lakehouse, "topic_orders", messages.decode_topic(source), land_batch)
+    return for_each_batch(lakehouse, f"{feed}_orders", messages.decode_topic(source), land_batch)
 
 
 def first_delivery_table(lakehouse: Lakehouse) -> Table:

@@ -5,32 +5,15 @@ after its writes. A batch that was cut short is therefore run again, which every
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.session import configured
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.table import Table
 
-# State that has to recognise a repeat however late it comes outgrows the heap. RocksDB keeps it
-# on disk and uploads only each batch's changes.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """A stream with its sink and checkpoint, which lacks only a trigger."""
-
-    spark: SparkSession
-    writer: DataStreamWriter
+# A stream with its sink and checkpoint, which lacks only a trigger.
+StreamJob = DataStreamWriter
 
 
 def for_each_batch(
@@ -42,21 +25,31 @@ def for_each_batch(
 ) -> StreamJob:
     """A job that hands each micro-batch and its number to `write`, which must be repeatable."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
-    return StreamJob(
-        lakehouse.spark, writer.option("checkpointLocation", lakehouse.checkpoint_path(name))
-    )
+    return writer.option("checkpointLocation", lakehouse.checkpoint_path(name))
 
 
 def upserting(lakehouse: Lakehouse, name: str, groups: DataFrame, table: Table) -> StreamJob:
-    """A job that keeps `table` equal to a streaming aggregate, open groups included."""
-    return for_each_batch(lakehouse, name, groups, lambda rows, _: table.upsert(rows), "update")
+    """A job that keeps `table` equal to a streaming aggregate, open groups included.
+
+    A merge reads its rows several times, so the changed groups are written down first. The state
+    is then updated once per batch, and the merge can use adaptive execution, which Spark turns off
+    inside a stream with state.
+    """
+    changes_path = f"{lakehouse.checkpoint_path(name)}/changes"
+
+    def write(changed: DataFrame, _: int) -> None:
+        if table.has_folders():
+            changed.write.mode("overwrite").parquet(changes_path)
+            changed = lakehouse.spark.read.schema(changed.schema).parquet(changes_path)
+        table.upsert(changed)
+
+    return for_each_batch(lakehouse, name, groups, write, "update")
 
 
 def start(job: StreamJob, interval: str | None = None) -> StreamingQuery:
     """Start a job: a batch every `interval`, or without one until the source is drained."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with configured(job.spark, STATE_SETTINGS):
-        return job.writer.trigger(**trigger).start()
+    return job.trigger(**trigger).start()
 
 
 def drain(job: StreamJob) -> None:

@@ -13,8 +13,8 @@ SELECT payload ->> 'event_id' AS event_id,
        if(
            regexp_full_match(payload ->> 'timestamp',
                '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?'),
-           try_cast(regexp_replace(payload ->> 'timestamp', '(:\d\d:[\d.]+)$', '\1Z') AS TIMESTAMPTZ)
-               AT TIME ZONE 'UTC',
+           try_cast(regexp_replace(payload ->> 'timestamp', '(:\d\d:[\d.]+)$', '\1Z')
+               AS TIMESTAMPTZ) AT TIME ZONE 'UTC',
            NULL) AS event_time,
        arrived_at::DATE AS arrival_date
 FROM buffer_records
