@@ -212,6 +212,7 @@ def edge_tables(seed=7):
         {**shop.order(), "order_id": f"ord-{number}", "customer_id": f"CUST-{100 + number % 70}"}
         for number in range(100)
     ]
+    keyless = {"seq": 2**41, "load_id": 5, "loaded_at": at()}
     return {
         "raw_orders": stored + rare_buyers,
         "lake_orders": shop.delivered(200, lambda: {**shop.order(), "created_at": shop.time_text()})
@@ -224,7 +225,7 @@ def edge_tables(seed=7):
             300, lambda: {"file_name": shop.one_of("a.jsonl", "b c"), "raw_line": shop.envelope()}
         ),
         "click_events": clicks + clicks[:40] + clicks[:1] * 50,
-        "api_customers": shop.loaded(200, shop.customer),
+        "api_customers": [*shop.loaded(200, shop.customer), keyless],
         "api_products": shop.loaded(200, shop.product),
         "api_exchange_rates": quotes + quotes[:20],
     }

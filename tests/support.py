@@ -1,14 +1,19 @@
 """Build small inputs, and compare results with their SQL statements."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillhouse.sources.datasets import TABLES
+from tillhouse.sources.schemas import ddl
 from tillhouse.statements import statement
 
 START = datetime(2026, 3, 7)
@@ -28,7 +33,7 @@ def arrow_table(schema, rows):
 
 
 def frame(spark, schema, rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def write_tables(folder, **rows_by_table):
@@ -39,6 +44,13 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+def deliver(folder, name, rows):
+    """Add one more file to a table of a data folder, as a feed would."""
+    table = Path(folder) / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(TABLES[name], rows), table / f"{len(data_files(table))}.parquet")
+
+
 def write_lines(path, *lines):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
@@ -57,6 +69,35 @@ def data_files(folder):
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def configured(spark, settings):
+    """Apply session settings inside the block only."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at(path, after_writing=False):
+    """Expect the block to fail as the job does when it is stopped at its write to `path`."""
+    write = DataFrameWriter.parquet
+
+    def stopping(writer, target):
+        if after_writing or target != path:
+            write(writer, target)
+        if target == path:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(DataFrameWriter, "parquet", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def run_sql(data_dir, sql):
     """The column names and rows of a statement over a data folder."""
     with duckdb.connect() as connection:
@@ -71,7 +112,7 @@ def assert_matches_statement(rows, data_dir, name):
     columns, expected = run_sql(data_dir, statement(name))
     assert rows.columns == columns
     found, wanted = bag(rows), Counter(expected)
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), data_dir
 
 
 def final_plan(rows):

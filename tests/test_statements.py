@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its statement returns in a second engine."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_statement, tuples
@@ -19,6 +21,7 @@ from tillhouse.plans import (
 )
 from tillhouse.quality import audits, feeds
 from tillhouse.reports import adhoc, browsing, currency, customers, dashboard, products, risk
+from tillhouse.session import concurrently
 from tillhouse.statements import statement
 from tillhouse.streaming import carts, sales
 from tillhouse.streaming import clicks as click_streams
@@ -34,6 +37,7 @@ QUERIES = (
     evolution.customers_schema_evolution,
     landing.backfill_order_history,
     lake.build_silver_orders,
+    lake.restore_lost_orders,
     gold.build_gold_from_lake,
     gold.build_gold_layer,
     gold.gold_daily_sales,
@@ -77,7 +81,7 @@ QUERIES = (
     feeds.quarantine_buffer_lines,
     feeds.payload_schema_drift,
     feeds.arrival_lag_report,
-    adhoc.adhoc_warehouse_query,
+    feeds.reconcile_order_feeds,
     browsing.clickstream_by_type,
     browsing.page_url_audit,
     browsing.session_funnel,
@@ -93,6 +97,7 @@ QUERIES = (
     dashboard.daily_trend,
     dashboard.top_countries,
     dashboard.rfm_distribution,
+    dashboard.category_revenue,
     dashboard.latest_orders,
     dashboard.customer_preview,
     dashboard.catalog_listing,
@@ -104,6 +109,7 @@ QUERIES = (
     risk.velocity_trailing_hour,
     risk.unusual_order_amounts,
     risk.fraud_rings,
+    risk.fraud_threshold_backtest,
 )
 
 # These stamp their rows with the run's time, which the statement leaves out.
@@ -115,31 +121,49 @@ STAMPED = {
 }
 
 
-@pytest.fixture(params=["shop", "edge", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def in_every_folder(spark, shop_dir, edge_dir, empty_dir):
+    """Run a check on ordinary, odd and empty tables, side by side."""
+    folders = (shop_dir, edge_dir, empty_dir)
+    return lambda check: concurrently(spark, *(partial(check, folder) for folder in folders))
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, data_dir, query):
-    assert_matches_statement(query(spark, data_dir), data_dir, query.__name__)
+def test_query_equals_its_statement(spark, in_every_folder, query):
+    def check(data_dir):
+        assert_matches_statement(query(spark, data_dir), data_dir, query.__name__)
+
+    in_every_folder(check)
 
 
 @pytest.mark.parametrize("name", STAMPED)
-def test_stamped_query_equals_its_statement_and_has_one_run_time(spark, data_dir, name):
+def test_stamped_query_equals_its_statement_and_has_one_run_time(spark, in_every_folder, name):
     query, column = STAMPED[name]
     started = utc_now()
-    rows = query(spark, data_dir)
-    assert_matches_statement(rows.drop(column), data_dir, name)
-    stamps = set(tuples(rows, column))
-    assert len(stamps) <= 1
-    assert all(started <= stamp <= utc_now() for (stamp,) in stamps)
+
+    def check(data_dir):
+        rows = query(spark, data_dir)
+        assert_matches_statement(rows.drop(column), data_dir, name)
+        stamps = set(tuples(rows, column))
+        assert len(stamps) <= 1
+        assert all(started <= stamp <= utc_now() for (stamp,) in stamps)
+
+    in_every_folder(check)
+
+
+def test_census_equals_its_statement_and_finds_files_in_every_folder(spark, in_every_folder):
+    def check(data_dir):
+        census = lake.lake_partition_census(spark, data_dir)
+        assert_matches_statement(census.drop("file_count"), data_dir, "lake_days")
+        assert census.where("file_count < 1").isEmpty()
+
+    in_every_folder(check)
 
 
-def test_census_equals_its_statement_and_finds_files_in_every_folder(spark, data_dir):
-    census = lake.lake_partition_census(spark, data_dir)
-    assert_matches_statement(census.drop("file_count"), data_dir, "lake_days")
-    assert census.where("file_count < 1").isEmpty()
+def test_default_adhoc_query_equals_its_statement(spark, shop_dir, edge_dir, empty_dir):
+    for data_dir in (shop_dir, edge_dir, empty_dir):
+        rows = adhoc.adhoc_warehouse_query(spark, data_dir)
+        assert_matches_statement(rows, data_dir, "adhoc_warehouse_query")
 
 
 def test_unknown_statement_is_an_error():
