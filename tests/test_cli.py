@@ -15,8 +15,6 @@ from tests.support import (
 )
 from tillhouse.cli.main import main
 from tillhouse.plans import flows, fraud, ingest, landing
-from tillhouse.sources.buffer import restore_buffer
-from tillhouse.sources.datasets import read_table
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.partitioning import Layout
 
@@ -35,7 +33,7 @@ def run(spark, lakehouse):
 def test_the_whole_platform_is_restarted_after_a_stop_and_then_read(
     spark, lakehouse, run, edge_dir, tmp_path, caplog, capsys
 ):
-    restore_buffer(read_table(spark, edge_dir, "stream_buffer"), lakehouse.buffer_path)
+    run("restore-buffer", "--data", edge_dir, "--to", lakehouse.buffer_path)
     run("import-orders", "--data", edge_dir)
     with stopped_at(lakehouse.lake_path("gold", "gold_daily_sales")):
         run("run-all", "--data", edge_dir, "--captured")

@@ -5,6 +5,7 @@ All messages here, the broken ones included, are made up for the tests.
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, configured, frame, tuples, write_lines
@@ -17,6 +18,8 @@ from tillhouse.sources.schemas import BUFFER_LINE, TOPIC_MESSAGE
 # The session's zone has no 02:30 on this day.
 IN_THE_GAP = at(days=1, hours=2, minutes=30)
 
+BAD_VALUES = ("NaN", "01", "[1,]", "tru", '"\\x"', '"\t"')
+
 
 def converted(spark, texts, data_type):
     rows = frame(spark, {"text": "string"}, [{"text": text} for text in texts])
@@ -55,7 +58,8 @@ def test_cutting_times_ignores_the_session_zone(spark):
     ]
 
 
-def test_every_line_but_a_blank_one_gets_a_verdict(spark):
+@pytest.mark.parametrize("wanted_type", [None, messages.ORDER_TYPE, messages.EVENT_TYPE])
+def test_every_line_but_a_blank_one_gets_a_verdict(spark, wanted_type):
     good = '{"type": "order", "payload": {"order_id": "A"}}'
     expected = {
         good: None,
@@ -64,6 +68,7 @@ def test_every_line_but_a_blank_one_gets_a_verdict(spark):
         '{"type": "event", "type": "order", "payload": {"order_id": "A", "items": "?"}}': None,
         **dict.fromkeys((good[:-1], good * 2, f"{good},{good}", f"{good}]"), "malformed"),
         **dict.fromkeys((f"[{good}]", good.replace('"', "'"), "null", "7", "hello"), "malformed"),
+        **{good.replace('"A"', f'"A", "new": {bad}'): "malformed" for bad in BAD_VALUES},
         **dict.fromkeys(("{}", good.replace('"order"', '"ORDER"')), "unknown_type"),
         '{"type": "order"}': "no_payload",
         '{"type": "order", "payload": [{"order_id": "A"}]}': "no_payload",
@@ -72,7 +77,8 @@ def test_every_line_but_a_blank_one_gets_a_verdict(spark):
         '{"type": "event", "payload": {"order_id": "A"}}': "no_key",
     }
     lines = frame(spark, BUFFER_LINE, [{"raw_line": line} for line in (*expected, "", " \t")])
-    assert dict(tuples(messages.decode_buffer(lines), "raw_line", "reason")) == expected
+    decoded = messages.decode_buffer(lines.withColumn("sent", F.col("raw_line")), wanted_type)
+    assert dict(tuples(decoded, "sent", "reason")) == expected
 
 
 def test_a_mistyped_field_costs_no_other(spark):

@@ -4,7 +4,7 @@ import json
 from datetime import datetime, timezone
 
 from tests.edge_cases import edge_tables
-from tests.support import bag, tuples
+from tests.support import bag, tuples, write_tables
 from tillhouse.plans import landing
 from tillhouse.sources import envelopes, messages
 from tillhouse.sources.buffer import BufferFolder
@@ -47,6 +47,13 @@ def test_every_delivery_and_distinct_click_survives_the_round_trip(spark, edge_d
     }
 
 
+def test_ids_that_need_escapes_are_listed_unchanged(spark, tmp_path):
+    ids = {"", "null", 'a"b', "back\\slash", "two\nlines", "東京"}
+    clicks = [{"event_id": name, "page_url": '"event_id":"decoy"'} for name in ids]
+    lines = envelopes.encode_envelopes(spark, write_tables(tmp_path, click_events=clicks))
+    assert {name for (name,) in tuples(lines, "record_id")} == ids
+
+
 def test_empty_tables_give_no_envelopes(spark, empty_dir):
     assert envelopes.encode_envelopes(spark, empty_dir).isEmpty()
 

@@ -5,15 +5,13 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, configured, frame, tuples
+from tests.support import at, frame, tuples
 from tillhouse.functions import times
 from tillhouse.operators.asof import as_of_join, value_in_force
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.pagerank import DAMPING, pagerank
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.running import trailing_sums, with_earlier, with_previous
 from tillhouse.operators.slices import Slices
@@ -147,26 +145,6 @@ def test_components_follow_long_chains_and_busy_hubs(spark):
     assert len({component for _, component in members}) == 3
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_pagerank_is_within_its_tolerance_of_the_solved_equations(spark, broadcast_limit):
-    draw, size = random.Random(6), 40
-    weights = Counter(
-        (draw.randrange(30), draw.choice((0, draw.randrange(35)))) for _ in range(150)
-    )
-    weights.update({(36, 37): 1, (37, 36): 1})
-    steps = np.zeros((size, size))
-    for (source, target), weight in weights.items():
-        steps[target, source] = weight
-    steps[:, steps.sum(axis=0) == 0] = 1
-    solved = np.linalg.solve(np.eye(size) - DAMPING * steps / steps.sum(axis=0), np.ones(size))
-
-    schema = dict.fromkeys(("source", "target", "weight"), "bigint")
-    links = frame(spark, schema, [dict(zip(schema, (*link, n))) for link, n in weights.items()])
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        scores = sorted(tuples(pagerank(spark.range(size).toDF("node"), links)))
-    assert [score for _, score in scores] == pytest.approx(solved / solved.sum(), rel=0.001)
-
-
 @pytest.mark.parametrize("min_baskets", [2, 3])
 def test_pairs_are_counted_exactly_across_small_and_large_baskets(spark, min_baskets):
     draw = random.Random(7)

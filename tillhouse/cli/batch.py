@@ -18,7 +18,7 @@ from tillhouse.plans import (
     order_lines,
 )
 from tillhouse.reports import estimates
-from tillhouse.sources import api, envelopes, kafka
+from tillhouse.sources import api, buffer, envelopes, kafka
 from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -147,6 +147,12 @@ def _publish_kafka(house: Lakehouse, args: Arguments) -> None:
         kafka.publish(envelopes.as_records(each), args.servers)
 
 
+@commands.add("restore-buffer", "--data", "--to")
+def _restore_buffer(house: Lakehouse, args: Arguments) -> None:
+    """Write captured buffer lines back to files, which land again with --captured."""
+    buffer.restore_buffer(read_table(house.spark, args.data, "stream_buffer"), args.to)
+
+
 @commands.add("import-orders", "--data")
 def _import_orders(house: Lakehouse, args: Arguments) -> None:
     """Start the order table from an existing raw_orders table."""

@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import checkpoint
+
 # Categories are hashed, so the model's size is fixed and unseen values need no special care.
 CATEGORY_SLOTS = 512
 
@@ -25,11 +27,14 @@ def with_probability(
 ) -> DataFrame:
     """Add to `rows` the `probability` that the boolean `label` is true, as learned on `training`.
 
-    `numbers` must not be null. If `training` lacks either outcome there is nothing to learn, and
-    every row gets its share of true labels, 0 if it is empty.
+    `numbers` must not be null. For learning they are rounded to tenths, and equal rows become one
+    with a weight, so the passes over them do not grow with the data. If `training` lacks either
+    outcome there is nothing to learn, and every row gets its share of true labels, 0 if empty.
     """
-    training = training.withColumn("label", F.col(label).cast("double"))
-    share = training.agg(F.avg("label")).first()[0] or 0.0
+    tenths = ((F.rint(F.col(name).cast("double") * 10) / 10).alias(name) for name in numbers)
+    outcome = F.col(label).cast("double").alias("label")
+    examples = checkpoint(training.groupBy(outcome, *tenths, *categories).count())
+    share = examples.selectExpr("sum(label * count) / sum(count)").first()[0] or 0.0
     if share in (0.0, 1.0):
         return rows.withColumn("probability", F.lit(share))
 
@@ -41,6 +46,8 @@ def with_probability(
             parts.append("hashed")
         return VectorAssembler(inputCols=parts, outputCol="features").transform(frame)
 
-    learner = LogisticRegression(regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    scored = learner.fit(with_features(training)).transform(with_features(rows))
+    learner = LogisticRegression(
+        weightCol="count", regParam=_REGULARIZATION, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+    )
+    scored = learner.fit(with_features(examples)).transform(with_features(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

@@ -20,6 +20,7 @@ CLUSTERS = 5
 _SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 60
 _TOLERANCE = 0.005
+_GRID_STEP = 0.1
 
 Centre = Sequence[float]
 
@@ -61,10 +62,18 @@ def _standard_point(buyers: DataFrame) -> Column:
 
 
 def _best_centres(points: DataFrame, clusters: int) -> list[Centre]:
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    """K-means on the weighted cells of a fine grid, of which there are few however many buyers."""
+    axes = [F.col("point")[axis] for axis in range(3)]
+    cells = checkpoint(
+        points.groupBy(F.array(*(F.floor(axis / _GRID_STEP) for axis in axes)).alias("cell")).agg(
+            F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("buyers")
+        )
+    ).withColumn("features", array_to_vector(F.col("point")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed).fit(vectors)
+        return KMeans(
+            k=clusters, weightCol="buyers", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed
+        ).fit(cells)
 
     models = concurrently(points.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -41,7 +41,7 @@ def predict_repeat_purchases(orders: DataFrame, horizon: int = HORIZON_DAYS) ->
     order_days = checkpoint(
         with_age(orders).groupBy("customer_id", "age_days").agg(F.count("*").alias("orders"))
     )
-    training = checkpoint(buyers_at_cutoff(order_days, 2 * horizon, horizon))
+    training = buyers_at_cutoff(order_days, 2 * horizon, horizon)
     buyers = buyers_at_cutoff(order_days, horizon, horizon)
     return with_probability(buyers, training, "ordered_again", _FEATURES).select(
         "customer_id",

@@ -24,6 +24,7 @@ PATH_SEPARATOR = "__"
 MAX_ADDED_COLUMNS = 10_000
 
 _OBJECT = "map<string, variant>"
+_KINDS_HELD = {"boolean": ["boolean"], "bigint": ["integer"], "double": ["integer", "number"]}
 
 
 def leaf_values(records: DataFrame) -> DataFrame:
@@ -59,26 +60,16 @@ def leaf_values(records: DataFrame) -> DataFrame:
 def infer_columns(leaves: DataFrame, customers: DataFrame) -> DataFrame:
     """Each added column with the narrowest type that holds its values, and how much it is used."""
     current = customers.select("seq", F.lit(True).alias("is_current"))
-    kinds = F.col("kinds")
-    data_type = first_match(
-        {
-            "boolean": F.forall(kinds, lambda kind: kind == "boolean"),
-            "bigint": F.forall(kinds, lambda kind: kind == "integer"),
-            "double": F.forall(kinds, lambda kind: kind.isin("integer", "number")),
-        },
-        otherwise="string",
-    )
+    fits = {name: F.bool_and(F.col("kind").isin(kinds)) for name, kinds in _KINDS_HELD.items()}
     return (
         leaves.join(current, "seq", "left")
         .groupBy("column_name")
         .agg(
-            F.collect_set("kind").alias("kinds"),
+            first_match(fits, otherwise="string").alias("data_type"),
             F.min("load_id").alias("first_load_id"),
             F.count_distinct("seq").alias("records"),
             F.count_distinct(F.when(F.col("is_current"), F.col("seq"))).alias("current_customers"),
         )
-        .withColumn("kinds", data_type)
-        .withColumnRenamed("kinds", "data_type")
     )
 
 

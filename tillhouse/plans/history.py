@@ -90,6 +90,7 @@ def rebuild_customer_history(lakehouse: Lakehouse, records: DataFrame) -> DataFr
 
 def price_changes(records: DataFrame) -> DataFrame:
     """The products that each catalog load added, removed or repriced against the load before."""
+    # This window sees one row per load, however large the catalog is.
     in_order = Window.orderBy("load_id")
     loads = (
         records.select("load_id")

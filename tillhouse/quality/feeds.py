@@ -71,10 +71,9 @@ def feed_gaps(topic: DataFrame, lines: DataFrame) -> DataFrame:
         totals = messages.accepted_orders(decoded).select("order_id", "seq", amount)
         return latest_with(totals, ["order_id"], **{f"{feed}_deliveries": F.count("*")}).drop("seq")
 
-    envelopes = messages.decode_buffer(lines).where(F.col("record_type") == messages.ORDER_TYPE)
-    both = last_totals(messages.decode_topic(topic), "topic").join(
-        last_totals(envelopes, "buffer"), "order_id", "full"
-    )
+    from_topic = last_totals(messages.decode_topic(topic), "topic")
+    from_buffer = last_totals(messages.decode_buffer(lines, messages.ORDER_TYPE), "buffer")
+    both = from_topic.join(from_buffer, "order_id", "full")
     finding = first_match(
         {
             "topic_only": F.isnull("buffer_deliveries"),

@@ -60,8 +60,9 @@ class BufferFolder:
 def restore_buffer(lines: DataFrame, path: str) -> BufferFolder:
     """Write a table of captured lines back to a new folder of JSONL files, for replay.
 
-    Each task writes one file, so on a large cluster a pass takes a file for every core.
+    Each task writes one file, so on a large cluster a pass takes a file for every core. Consumed
+    files are archived beside the folder.
     """
     lines.select(*BUFFER_LINE).write.options(**_TIME_FORMAT).json(path)
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return BufferFolder(path, captured=True, files_per_pass=max(FILES_PER_PASS, cores))
+    per_pass = max(FILES_PER_PASS, lines.sparkSession.sparkContext.defaultParallelism)
+    return BufferFolder(path, captured=True, files_per_pass=per_pass, archive_dir=f"{path}_archive")

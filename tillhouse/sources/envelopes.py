@@ -55,7 +55,9 @@ def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_clicks(spark: SparkSession, path: str) -> DataFrame:
     """A click's line holds its id, and reading it back spares a second shuffle of all clicks."""
-    event_id = F.get_json_object("value", "$.payload.event_id")
+    # Only an id with escapes in it needs the JSON parser.
+    plain_id = F.nullif(F.regexp_extract("value", r'"event_id":"([^"\\]+)"', 1), F.lit(""))
+    event_id = F.coalesce(plain_id, F.get_json_object("value", "$.payload.event_id"))
     lines = spark.read.text(f"{path}/events")
     return lines.select(F.lit(EVENT_TYPE), event_id, F.lit(EVENT_TOPIC), "value")
 

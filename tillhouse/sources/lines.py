@@ -13,7 +13,8 @@ def number_lines(lines: DataFrame, first: int) -> DataFrame:
     """Add `seq`, counting up from `first` by file path and position, however files were split.
 
     The lines must come straight from their scan. Those of one block then have consecutive row ids,
-    so only one count per block has to be put in order.
+    so only one count per block has to be put in order. That is all that the window holds of which
+    Spark warns.
     """
     block = ["file_path", "file_block_start"]
     lines = lines.withColumn("row_id", F.monotonically_increasing_id())

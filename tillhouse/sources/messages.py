@@ -1,12 +1,12 @@
 """Decode the JSON that the shop sends: bare records on the topics, envelopes in the buffer.
 
 An envelope is `{"type": "order" or "event", "payload": {...}}`. Decoding drops nothing but blank
-lines. Every other record comes back with a `payload` of text fields and with the `reason` why it
-cannot be landed, which is null for a good one.
+lines. A good record comes back with a `payload` of text fields in place of its text. Any other
+keeps its text, and gets the `reason` why it cannot be landed.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -25,43 +25,42 @@ EVENT_TYPE = "event"
 # Columns that go by another name in a message.
 WIRE_NAMES = {"line_items": "items", "event_time": "timestamp"}
 
-# Landing needs no more of an order's lines than their categories.
-_ORDER_PAYLOAD = {**dict.fromkeys(ORDER, "string"), "items": "array<struct<category string>>"}
-_CLICK_PAYLOAD = {WIRE_NAMES.get(name, name): "string" for name in CLICK}
-_PAYLOAD_AND_KEY = {
-    ORDER_TYPE: (_ORDER_PAYLOAD, "order_id"),
-    EVENT_TYPE: (_CLICK_PAYLOAD, "event_id"),
+_KEYS = {ORDER_TYPE: "order_id", EVENT_TYPE: "event_id"}
+_PAYLOADS = {
+    # Landing needs no more of an order's lines than their categories.
+    ORDER_TYPE: {**dict.fromkeys(ORDER, "string"), "items": "array<struct<category string>>"},
+    EVENT_TYPE: {WIRE_NAMES.get(name, name): "string" for name in CLICK},
 }
 
 
 def decode_topic(messages: DataFrame, record_type: str = ORDER_TYPE) -> DataFrame:
     """Add `payload` and `reason` to the messages of the order topic or the event topic."""
-    payload, key = _PAYLOAD_AND_KEY[record_type]
-    decoded = with_record(messages, "message", struct_of(payload))
-    reason = first_match({"malformed": F.isnull("payload"), "no_key": F.isnull(f"payload.{key}")})
-    return decoded.withColumnRenamed("document", "payload").withColumn("reason", reason)
-
-
-def decode_buffer(lines: DataFrame) -> DataFrame:
-    """Add `record_type`, `payload` and `reason` to buffer lines, skipping blank ones."""
-    payload = struct_of({**_ORDER_PAYLOAD, **_CLICK_PAYLOAD})
-    written = lines.where(F.col("raw_line").rlike(r"[^ \t]"))
-    decoded = with_record(written, "raw_line", struct_of({"type": "string", "payload": payload}))
-    record_type = F.col("document.type")
-    key = F.when(record_type == ORDER_TYPE, F.col("document.payload.order_id")).otherwise(
-        F.col("document.payload.event_id")
-    )
-    reason = first_match(
-        {
-            "malformed": F.isnull("document"),
-            "unknown_type": record_type.isNull() | ~record_type.isin(ORDER_TYPE, EVENT_TYPE),
-            "no_payload": F.isnull("document.payload"),
-            "no_key": key.isNull(),
-        }
-    )
-    return decoded.withColumns(
-        {"record_type": record_type, "payload": F.col("document.payload"), "reason": reason}
-    ).drop("document")
+    decoded = with_record(messages, "message", struct_of(_PAYLOADS[record_type]))
+    key = F.col("document")[_KEYS[record_type]]
+    faults = {"malformed": F.isnull("document"), "no_key": key.isNull()}
+    return _judged(decoded, "message", faults).withColumnRenamed("document", "payload")
+
+
+def decode_buffer(lines: DataFrame, wanted_type: str | None = None) -> DataFrame:
+    """Add `record_type` and `reason` to buffer lines, and `payload` to those of the wanted type."""
+    fields = {**dict.fromkeys(_KEYS.values(), "string"), **_PAYLOADS.get(wanted_type, {})}
+    envelope = struct_of({"type": "string", "payload": struct_of(fields)})
+    decoded = with_record(lines.where(F.col("raw_line").rlike(r"[^ \t]")), "raw_line", envelope)
+    record_type, payload = F.col("document.type"), F.col("document.payload")
+    key = F.coalesce(*(F.when(record_type == kind, payload[name]) for kind, name in _KEYS.items()))
+    faults = {
+        "malformed": F.isnull("document"),
+        "unknown_type": record_type.isNull() | ~record_type.isin(*_KEYS),
+        "no_payload": payload.isNull(),
+        "no_key": key.isNull(),
+    }
+    opened = {"record_type": record_type, "payload": F.when(record_type == wanted_type, payload)}
+    return _judged(decoded, "raw_line", faults).withColumns(opened).drop("document")
+
+
+def _judged(decoded: DataFrame, text: str, faults: Mapping[str, Column]) -> DataFrame:
+    judged = decoded.withColumn("reason", first_match(faults))
+    return judged.withColumn(text, F.when(F.isnotnull("reason"), F.col(text)))
 
 
 @contextmanager
@@ -84,12 +83,16 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def accepted_orders(decoded: DataFrame) -> DataFrame:
     """Good order records as typed deliveries. Missing and unreadable fields are null."""
     lines = F.col("payload.items").alias("line_items")
-    return decoded.where("reason IS NULL").select(*DELIVERY, *_typed(ORDER), lines)
+    return _accepted(decoded).select(*DELIVERY, *_typed(ORDER), lines)
 
 
 def accepted_clicks(decoded: DataFrame) -> DataFrame:
     """Good click records as typed deliveries. Missing and unreadable fields are null."""
-    return decoded.where("reason IS NULL").select(*DELIVERY, *_typed(CLICK))
+    return _accepted(decoded).select(*DELIVERY, *_typed(CLICK))
+
+
+def _accepted(decoded: DataFrame) -> DataFrame:
+    return decoded.where("reason IS NULL AND payload IS NOT NULL")
 
 
 def _typed(schema: Schema) -> list[Column]:

@@ -58,7 +58,8 @@ def click_landing(lakehouse: Lakehouse, source: DataFrame | BufferFolder) -> Str
     quarantine = lakehouse.quarantine("click_lines", BUFFER_LINE)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decode_buffer(source.lines_of(batch, batch_id) if is_folder else batch)
+        numbered = source.lines_of(batch, batch_id) if is_folder else batch
+        decoded = messages.decode_buffer(numbered, messages.EVENT_TYPE)
         events = decoded.where(F.col("record_type") == messages.EVENT_TYPE)
         _land_clicks(lakehouse, events, quarantine)
 

@@ -57,10 +57,9 @@ def buffer_landing(lakehouse: Lakehouse, buffer: BufferFolder) -> StreamJob:
     """
 
     def land_pass(batch: DataFrame, batch_id: int) -> None:
-        lines = buffer.lines_of(batch, batch_id)
-        with messages.decoded_once(messages.decode_buffer(lines), landing.BUFFER) as decoded:
-            orders = decoded.where(F.col("record_type") == messages.ORDER_TYPE)
-            deliveries = messages.accepted_orders(orders)
+        lines = messages.decode_buffer(buffer.lines_of(batch, batch_id), messages.ORDER_TYPE)
+        with messages.decoded_once(lines, landing.BUFFER) as decoded:
+            deliveries = messages.accepted_orders(decoded)
             concurrently(
                 lakehouse.spark,
                 lambda: quarantine_lines(lakehouse, decoded),
