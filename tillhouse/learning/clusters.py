@@ -18,8 +18,8 @@ CLUSTERS = 5
 
 # K-means finds a local optimum only, and may spend a centre on one outlier. The best run is kept.
 _SEEDS = (1, 2, 3)
-_MAX_ITERATIONS = 60
-_TOLERANCE = 0.005
+# The default solver fails where it finds fewer distinct points than centres.
+_SOLVER = {"solver": "row", "maxIter": 60, "tol": 0.005}
 _GRID_STEP = 0.1
 
 Centre = Sequence[float]
@@ -71,9 +71,7 @@ def _best_centres(points: DataFrame, clusters: int) -> list[Centre]:
     ).withColumn("features", array_to_vector(F.col("point")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(
-            k=clusters, weightCol="buyers", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=seed
-        ).fit(cells)
+        return KMeans(k=clusters, weightCol="buyers", seed=seed, **_SOLVER).fit(cells)
 
     models = concurrently(points.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
