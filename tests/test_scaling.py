@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import configured, final_plan, tuples
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.sizes import is_small
 from tillhouse.operators.slices import Slices
 from tillhouse.operators.versions import latest
@@ -60,6 +61,16 @@ def test_a_broadcast_depends_on_the_measured_size(spark, skewed, limit, fits):
         assert is_small(skewed) is fits
 
 
+def test_a_sieve_of_ten_million_keys_keeps_every_match_and_few_other_rows(spark):
+    rows, keys = spark.range(-100_000, 100_000), spark.range(10_000_000)
+    (matches, doubts), (missed, cleared) = (
+        part.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+        for part in sift(rows, keys, ["id"])
+    )
+    assert (matches, missed, doubts + cleared) == (100_000, 0, 100_000)
+    assert doubts < 100_000 / 15
+
+
 def test_the_amount_rule_reaches_the_files(spark, shop_dir):
     plan = final_plan(fraud.fraud_alert_summary(spark, shop_dir))
     assert "GreaterThanOrEqual(total_amount,2000.0)" in plan

@@ -52,11 +52,11 @@ def test_upserts_in_any_order_leave_the_newest_version_of_each_key(table, rows,
     assert content(table) == sorted(newest.values(), key=repr)
 
 
-def test_an_upsert_rewrites_only_the_folders_concerned(table, rows):
+def test_an_upsert_rewrites_only_the_folders_that_lose_a_row(table, rows):
     table.upsert(rows(("a", 1, MONDAY), ("b", 2, TUESDAY)))
     tuesday = {name for name in data_files(table.path) if f"{TUESDAY:%F}" in name}
-    table.upsert(rows(("a", 3, FRIDAY), ("b", 0, FRIDAY)))
-    assert content(table) == [("a", 3, FRIDAY), ("b", 2, TUESDAY)]
+    table.upsert(rows(("a", 3, FRIDAY), ("b", 0, FRIDAY), ("c", 4, TUESDAY)))
+    assert content(table) == [("a", 3, FRIDAY), ("b", 2, TUESDAY), ("c", 4, TUESDAY)]
     assert tuesday and tuesday <= data_files(table.path)
 
 
@@ -68,6 +68,14 @@ def test_a_move_that_was_cut_short_is_finished_by_the_retry(table, rows):
     assert content(table) == [("a", 2, FRIDAY)]
 
 
+def test_an_older_version_after_a_cut_move_leaves_the_newest(table, rows):
+    table.upsert(rows(("a", 1, MONDAY), ("b", 2, FRIDAY)))
+    with stopped_at(table.path, after_writing=True):
+        table.upsert(rows(("a", 9, FRIDAY)))
+    table.upsert(rows(("a", 5, MONDAY), ("b", 6, FRIDAY)))
+    assert content(table) == [("a", 9, FRIDAY), ("b", 6, FRIDAY)]
+
+
 def test_a_failed_task_leaves_the_stored_rows_in_place(table, rows):
     table.upsert(rows(("a", 1, MONDAY), ("b", 2, MONDAY)))
     failing = table.read().withColumn("seq", F.expr("1 div (seq - 2)"))

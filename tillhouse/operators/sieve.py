@@ -1,0 +1,29 @@
+"""Spare most rows of a large table the shuffle of a join whose other side cannot be broadcast.
+
+A Bloom filter of that side's keys can be: it never has more than 2^20 rows of two numbers. Spark
+adds such a filter by itself only for sides that are small anyway.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_WORDS = 1 << 20
+_BITS_PER_KEY = 3
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose keys may occur in `others`, and those whose keys cannot.
+
+    Null equals null. Ten million keys leave about one unmatched row in fifteen in doubt.
+    """
+    digest = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({digest}, 32), {_WORDS})"
+    mask = " | ".join(
+        f"shiftleft(1L, int(shiftright({digest}, {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY)
+    )
+    sieve = others.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({mask}) AS bits"))
+    passes = F.expr(f"{word} = sieve.word AND ({mask}) & ~sieve.bits = 0")
+    bounded = F.broadcast(sieve.alias("sieve"))
+    return rows.join(bounded, passes, "left_semi"), rows.join(bounded, passes, "left_anti")

@@ -1,18 +1,19 @@
 """Plain Parquet folders with keyed, repeatable writes.
 
 Parquet has no MERGE, so an upsert is two joins and Spark's dynamic partition overwrite: find the
-stored versions of the incoming keys, then rewrite the folders concerned and no others. Old files
-stay in place until the job commits, so tasks can be retried at any time. A table takes one writer
-at a time.
+stored versions of the incoming keys, rewrite the folders that lose one, and append to the others.
+Old files stay in place until the job commits, so tasks can be retried at any time. A table takes
+one writer at a time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import sizes
+from tillhouse.operators.sieve import sift
 from tillhouse.session import cached
 from tillhouse.sources.schemas import Schema, empty_frame, read_schema
 from tillhouse.storage import files
@@ -58,6 +59,9 @@ class Change:
 
 Listener = Callable[[Change], None]
 
+# The folders that some rows fall into, each with the size of those rows' keys.
+KeyBytes = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -109,7 +113,7 @@ class Table:
         files.require(self.spark, self.path)
         return self.read()
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some folders, without listing the others."""
         return self._read(self.schema, [f"{self.path}/{folder}" for folder in folders])
 
@@ -125,8 +129,7 @@ class Table:
         """Those of the cached `rows` whose key is not stored yet."""
         if not self.has_folders():
             return rows
-        clashes = self._clashes(rows, self.partitioning.folders_of(rows))
-        return self._join(rows, clashes, "left_anti")
+        return _join(rows, self._clashes(rows, self._key_bytes(rows)), self.key, "left_anti")
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must hold no key twice."""
@@ -146,8 +149,8 @@ class Table:
             self._append(rows)
             return
         with cached(rows.selectExpr(*self.schema)) as batch:
-            if folders := self.partitioning.folders_of(batch):
-                self._merge(batch, folders, before_write)
+            if gains := self._key_bytes(batch):
+                self._merge(batch, gains, before_write)
 
     def compact(self) -> list[str]:
         """Rewrite the folders in which micro-batches have left several small files; list them."""
@@ -164,58 +167,61 @@ class Table:
             self.replace_folders(self.read_folders(folders), folders)
         return folders
 
-    def _merge(self, batch: DataFrame, folders: list[str], before_write: Listener | None) -> None:
-        """Rewrite the folders concerned, or merely append if no stored row has to go.
-
-        While the replaced keys can be broadcast, the rows that stay go from their old files to
-        their new ones without a shuffle.
-        """
-        source = self.partitioning.source
-        clashes = checkpoint(self._clashes(batch, folders))
-        tallies = (
-            clashes.groupBy(self.partitioning.folder().alias("folder"), "keeps_old")
-            .agg(sizes.total_bytes(*self.key).alias("key_bytes"))
-            .collect()
-        )
-        losses = {tally.folder: tally.key_bytes for tally in tallies if not tally.keeps_old}
-        if any(tally.keeps_old for tally in tallies):
-            batch = self._join(batch, clashes.where("keeps_old"), "left_anti")
-            folders = self.partitioning.folders_of(batch)
-        folders = sorted({*folders, *losses})
-        if not folders:
-            return
-
-        replaced = clashes.where("NOT keeps_old")
-        is_few = sizes.fits_broadcast(self.spark, sum(losses.values()))
-        kept = self._join(
-            self.read_folders(folders), F.broadcast(replaced) if is_few else replaced, "left_anti"
-        )
-        if before_write:
+    def _merge(self, batch: DataFrame, gains: KeyBytes, before_write: Listener | None) -> None:
+        """New versions are added before old ones go, so a stop in between loses no key."""
+        clashes = checkpoint(self._clashes(batch, gains))
+        replaced, staying = clashes.where("NOT keeps_old"), clashes.where("keeps_old")
+        losses = self._key_bytes(replaced)
+        if not staying.isEmpty():
+            batch = _join(batch, staying, self.key, "left_anti")
+            gains = self._key_bytes(batch)
+
+        if before_write and (gains or losses):
+            source = self.partitioning.source
+            in_place, shuffled = self._kept({*gains, *losses}, replaced, losses)
             positions = batch.select(source).union(replaced.select(source))
-            before_write(Change(positions, kept.union(batch)))
-        if not losses:
-            self._append(batch)
-        elif is_few:
-            self._overwrite_folders(self._filed(kept).union(self._gathered(batch)), folders)
-        else:
-            self.replace_folders(kept.union(batch), folders)
+            before_write(Change(positions, in_place.union(shuffled).union(batch)))
 
-    def _clashes(self, batch: DataFrame, folders: Sequence[str]) -> DataFrame:
+        is_rewritten = self.partitioning.folder().isin(list(losses))
+        if gains.keys() - losses.keys():
+            self._append(batch.where(~is_rewritten))
+        if losses:
+            in_place, shuffled = self._kept(losses, replaced, losses)
+            gathered = self._gathered(shuffled.union(batch.where(is_rewritten)))
+            self._overwrite_folders(self._filed(in_place).union(gathered), losses)
+
+    def _clashes(self, batch: DataFrame, gains: KeyBytes) -> DataFrame:
         """Key and position of the stored rows with a key of the batch, and whether they stay.
 
-        Listing its `folders` has filled the batch's cache, so Spark knows its true size. A small
-        batch is broadcast, and the table that it is matched against is not shuffled.
+        The stored keys are never shuffled as a whole: a batch is broadcast, or else it sifts them.
         """
-        source = self.partitioning.source
-        stored = self.read_folders(folders) if source in self.key else self.read()
-        return self._join(batch, stored, "inner").selectExpr(
-            *(f"old.{name} AS {name}" for name in dict.fromkeys([*self.key, source])),
+        stored = self.read_folders(gains) if self.partitioning.source in self.key else self.read()
+        if sizes.fits_broadcast(self.spark, sum(gains.values())):
+            batch = F.broadcast(batch)
+        else:
+            stored, _ = sift(stored, batch, self.key)
+        return _join(batch, stored, self.key, "inner").selectExpr(
+            *(f"old.{name} AS {name}" for name in self._key_and_position),
             f"({self.precedence.keeps_old}) IS TRUE AS keeps_old",
         )
 
-    def _join(self, new: DataFrame, old: DataFrame, how: str) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in self.key))
-        return new.alias("new").join(old.alias("old"), same_key, how)
+    def _kept(
+        self, folders: Iterable[str], replaced: DataFrame, losses: KeyBytes
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of `folders` that stay: those straight from their files, and the few others."""
+        stored, columns = self.read_folders(folders), self._key_and_position
+        if sizes.fits_broadcast(self.spark, sum(losses.values())):
+            return _join(stored, F.broadcast(replaced), columns, "left_anti"), stored.limit(0)
+        doubtful, untouched = sift(stored, replaced, self.key)
+        return untouched, _join(doubtful, replaced, columns, "left_anti")
+
+    def _key_bytes(self, rows: DataFrame) -> KeyBytes:
+        by_folder = rows.groupBy(self.partitioning.folder()).agg(sizes.total_bytes(*self.key))
+        return dict(by_folder.collect())
+
+    @property
+    def _key_and_position(self) -> list[str]:
+        return list(dict.fromkeys([*self.key, self.partitioning.source]))
 
     def _read(self, schema: Schema, paths: Sequence[str]) -> DataFrame:
         present = [path for path in paths if files.exists(self.spark, path)]
@@ -240,7 +246,7 @@ class Table:
     def _append(self, rows: DataFrame) -> None:
         self._write(self._gathered(rows), "append")
 
-    def _overwrite_folders(self, filed: DataFrame, folders: Sequence[str]) -> None:
+    def _overwrite_folders(self, filed: DataFrame, folders: Iterable[str]) -> None:
         old_files = {
             folder: f"{self.path}/{folder}/{name}"
             for folder in folders
@@ -255,3 +261,8 @@ class Table:
     def _write(self, filed: DataFrame, mode: str, scope: str = "static") -> None:
         writer = filed.write.partitionBy(*self.partitioning.columns).mode(mode)
         writer.option("partitionOverwriteMode", scope).parquet(self.path)
+
+
+def _join(new: DataFrame, old: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in columns))
+    return new.alias("new").join(old.alias("old"), same, how)
