@@ -14,7 +14,8 @@ from tests.support import (
     write_lines,
 )
 from tillhouse.cli.main import main
-from tillhouse.plans import flows, fraud, ingest, landing
+from tillhouse.plans import flows, fraud, ingest, lake, landing
+from tillhouse.sources.schemas import ORDER
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.partitioning import Layout
 
@@ -91,9 +92,32 @@ def test_a_later_dump_updates_customers_and_replaces_the_catalog(lakehouse, run,
     assert ingest.rate_table(lakehouse).read().count() == 2
 
 
-def test_a_stream_command_stops_once_its_source_is_drained(spark, lakehouse, run, edge_dir):
-    assert run("stream-alerts", "--data", edge_dir) == 0
-    assert data_files(lakehouse.root) and not spark.streams.active
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("order-lines", "analytics/fct_order_lines"),
+        ("customer-history", "analytics/customer_history"),
+        ("widen-customers", "ecommerce_raw/customers_wide"),
+        ("daily-sales", "live/daily_sales"),
+        ("land-topic", "main/raw_orders"),
+        ("stream-alerts", "live/high_value_alerts"),
+        ("stream-enrich", "live/enriched_orders"),
+        ("stream-sessions", "live/sessions"),
+    ],
+)
+def test_a_command_fills_its_table_and_ends(spark, lakehouse, run, edge_dir, command, table):
+    assert run(command, "--data", edge_dir) == 0
+    assert data_files(f"{lakehouse.root}/warehouse/{table}") and not spark.streams.active
+
+
+def test_an_imported_lake_gives_silver_gold_and_an_order_table(lakehouse, run, edge_dir):
+    assert run("import-lake", "--data", edge_dir) == 0
+    for command in ("migrate-lake", "silver", "gold-from-lake", "repair"):
+        assert run(command) == 0
+    silver = lake.silver_table(lakehouse).read()
+    assert_matches_statement(silver, edge_dir, "build_silver_orders")
+    assert bag(landing.stored_orders(lakehouse)) == bag(silver, *ORDER)
+    assert data_files(lakehouse.lake_path("gold", "fct_customer_rfm"))
 
 
 def test_any_query_can_be_run_by_name(spark, run, edge_dir, tmp_path):

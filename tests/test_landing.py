@@ -12,6 +12,7 @@ import pytest
 
 from tests.support import at, bag, data_files, deliver, frame, stopped_at, tuples, write_lines
 from tillhouse.plans import lake, landing
+from tillhouse.quality.audits import disagreements
 from tillhouse.sources.buffer import BufferFolder
 from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.schemas import BUFFER_LINE, ORDER, ORDER_EVENT, TOPIC_MESSAGE
@@ -85,7 +86,9 @@ def test_positions_are_compared_within_a_feed_only(spark, lakehouse):
     land(landing.BUFFER, ("A", 0, at(days=1), 2), ("B", 9, at(days=-1), 2))
     land(landing.BACKLOG, ("A", 99, at(days=9), 3), ("C", 98, at(), 3))
 
-    silver = lake.rebuild_silver(lakehouse, landing.order_lake(lakehouse).read())
+    lake_orders = landing.order_lake(lakehouse).read()
+    assert disagreements(lake_orders, landing.stored_orders(lakehouse)).isEmpty()
+    silver = lake.rebuild_silver(lakehouse, lake_orders)
     assert amounts(lakehouse) == {"A": 2, "B": 1, "C": 3}
     assert sorted(tuples(silver, "order_id", "total_amount", "versions", "first_arrived_at")) == [
         ("A", 2, 3, at()),

@@ -59,27 +59,26 @@ def silver_table(lakehouse: Lakehouse) -> Table:
     )
 
 
-def compact_orders(lake_orders: DataFrame) -> DataFrame:
-    """The last version of each order, typed, with the number and first arrival of all versions.
+def last_deliveries(lake_orders: DataFrame) -> DataFrame:
+    """Each order's last lake row, with the number and first arrival of all its `versions`.
 
-    Rows without a usable id are left out. Where the lake names the `feed` of its rows, `seq` is
-    compared within each feed only.
+    Where the lake names the `feed` of its rows, `seq` is compared within each feed only.
     """
-    keys = [name for name in ("order_id", "feed") if name in lake_orders.columns]
-    newest = latest_with(
-        lake_orders.where(~_is_keyless()),
-        keys,
-        versions=F.count("*"),
-        first_arrived_at=F.min("arrived_at"),
+    counts = {"versions": F.count("*"), "first_arrived_at": F.min("arrived_at")}
+    if "feed" not in lake_orders.columns:
+        return latest_with(lake_orders, ["order_id"], **counts)
+    return latest_with(
+        latest_with(lake_orders, ["order_id", "feed"], **counts),
+        ["order_id"],
+        feed_precedence(),
+        versions=F.sum("versions"),
+        first_arrived_at=F.min("first_arrived_at"),
     )
-    if "feed" in keys:
-        newest = latest_with(
-            newest,
-            ["order_id"],
-            feed_precedence(),
-            versions=F.sum("versions"),
-            first_arrived_at=F.min("first_arrived_at"),
-        )
+
+
+def compact_orders(lake_orders: DataFrame) -> DataFrame:
+    """The last version of each order that has a usable id, typed."""
+    newest = last_deliveries(lake_orders.where(~_is_keyless()))
     return (
         with_default_category(newest)
         .withColumn("created_at", times.parse_iso("created_at"))

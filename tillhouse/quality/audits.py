@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.columns import first_match
 from tillhouse.operators.filters import having_values
-from tillhouse.operators.versions import latest_with
+from tillhouse.plans.lake import last_deliveries
 from tillhouse.plans.staging import stage_orders
 from tillhouse.quality.checks import repeated_values
 from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.sources.schemas import ORDER
+from tillhouse.sources.schemas import DELIVERY, ORDER
 
 # The sender's conventions for ids, statuses and reasons.
 ORDER_ID_FORMAT = r"\AORD-[0-9A-F]{10}\z"
@@ -98,10 +98,9 @@ def broken_conventions(orders: DataFrame) -> DataFrame:
 def disagreements(lake_orders: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that only the lake or only the warehouse has, or on which the two differ."""
     compared = F.struct(*RECONCILED_COLUMNS)
-    versions = having_values(lake_orders, "order_id").select(
-        "order_id", "seq", compared.alias("lake")
-    )
-    lake = latest_with(versions, ["order_id"], lake_rows=F.count("*"))
+    origin = [name for name in (*DELIVERY, "feed") if name in lake_orders.columns]
+    keyed = having_values(lake_orders, "order_id")
+    lake = last_deliveries(keyed.select("order_id", *origin, compared.alias("lake")))
     warehouse = orders.select("order_id", compared.alias("warehouse"))
     finding = first_match(
         {"lake_only": F.isnull("warehouse"), "warehouse_only": F.isnull("lake")},
@@ -115,7 +114,7 @@ def disagreements(lake_orders: DataFrame, orders: DataFrame) -> DataFrame:
             finding.alias("finding"),
             F.col("lake.total_amount").alias("lake_amount"),
             F.col("warehouse.total_amount").alias("warehouse_amount"),
-            F.coalesce("lake_rows", F.lit(0)).alias("lake_rows"),
+            F.coalesce("versions", F.lit(0)).alias("lake_rows"),
         )
     )
 

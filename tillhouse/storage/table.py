@@ -33,8 +33,8 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 class Precedence:
     """When a stored row outranks an incoming one: a condition on `old` and `new`, in SQL.
 
-    Where a row can change folders it must be false for equal versions, so that a retry can finish
-    a move that was cut short.
+    Where a summary is kept of the table it must be false for equal versions, so that a retry
+    brings that summary up to date again.
     """
 
     keeps_old: str
