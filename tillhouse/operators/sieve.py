@@ -16,7 +16,8 @@ _BITS_PER_KEY = 3
 def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split `rows` into those whose keys may occur in `others`, and those whose keys cannot.
 
-    Null equals null. Ten million keys leave about one unmatched row in fifteen in doubt.
+    Null equals null. Ten million keys leave about one unmatched row in fifteen in doubt, and a
+    hundred million nearly all.
     """
     digest = f"xxhash64({', '.join(keys)})"
     word = f"pmod(shiftright({digest}, 32), {_WORDS})"

@@ -193,7 +193,7 @@ class Table:
     def _clashes(self, batch: DataFrame, gains: KeyBytes) -> DataFrame:
         """Key and position of the stored rows with a key of the batch, and whether they stay.
 
-        The stored keys are never shuffled as a whole: a batch is broadcast, or else it sifts them.
+        A small batch is broadcast. A larger one sifts the stored keys before they are shuffled.
         """
         stored = self.read_folders(gains) if self.partitioning.source in self.key else self.read()
         if sizes.fits_broadcast(self.spark, sum(gains.values())):
