@@ -1,5 +1,5 @@
 -- uses: stg_customers, exact_orders
-SELECT c.* EXCLUDE (first_name, last_name, registered_at),
+SELECT c.customer_id, c.full_name, c.email, c.country, c.tier, c.loyalty_points,
        count(o.order_id) AS lifetime_orders,
        round(ifnull(sum(paid), 0), 2)::DOUBLE AS lifetime_spend_usd,
        ifnull(sign(sum(paid)) * ((floor(abs(sum(paid)) * 200)::HUGEINT + count(paid))

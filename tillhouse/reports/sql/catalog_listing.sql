@@ -1,2 +1,2 @@
 -- uses: products_replace
-SELECT * EXCLUDE (supplier, load_id) FROM products_replace
+SELECT product_id, name, category, cost_price, retail_price, stock_quantity FROM products_replace
