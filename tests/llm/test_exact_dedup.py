@@ -28,7 +28,7 @@ def test_contents_decide_even_where_digests_collide(spark, digest):
 
 
 def test_one_whole_row_of_each_text_stays(spark):
-    rows = [(1, "a"), (2, "A"), (2, "A"), (None, "a"), (2, "b"), (None, "c"), (None, "c"), (4, None)]
+    rows = [(1, "a"), (2, "A"), (2, "A"), (None, "a"), (2, "b"), (4, None), *[(None, "c")] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns

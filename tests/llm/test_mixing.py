@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import documents, read_rows, with_clashing_columns
-from tests.support import bag, tuples
+from tests.support import tuples
 from tillhouse.llm.mixing import Recipe, mix_sources, plan_mix
 from tillhouse.llm.queries import source_mix
 
@@ -30,7 +30,8 @@ def assert_meets_targets(plan):
     names = sorted(sizes, key=lambda source: (source is None, source))
     targets = water_filled(sizes, {source: 1 + at % 3 for at, source in enumerate(names)})
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken == row.copies * row.size and row.copies <= 3
     assert all(abs(taken[source] - targets[source]) <= longest[source] for source in sizes)
     return targets

@@ -1,8 +1,8 @@
 """Fill windows from a histogram of lengths, by minimum bin slack.
 
 After Gupta and Ho (1999), with the longest piece as each window's seed as in Fleszar and Hindi
-(2002). A choice of lengths is repeated for as long as they are in stock, which uses up at least half
-of one of them. So the plan depends on the capacity, and hardly grows with the number of pieces.
+(2002). A choice of lengths is repeated while they are in stock, which uses up at least half of
+one of them. So the plan depends on the capacity, and hardly grows with the number of pieces.
 """
 
 from collections import Counter

@@ -1,8 +1,8 @@
 """Identify languages by multinomial naive Bayes over hashed character n-grams.
 
 Tasks count the n-grams of their labelled texts, and Spark sums those counts into one matrix of a
-fixed size. Its logarithms are broadcast, and a batch of texts is scored as a sparse product with it.
-Whole texts count, however long; they are only worked through in blocks.
+fixed size. Its logarithms are broadcast, and a batch of texts is scored as a sparse product with
+it. Whole texts count, however long; they are only worked through in blocks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -107,8 +107,8 @@ def _guess(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
             has_letter[owners[starts]] = True
             for language, weights in enumerate(matrix.value):
-                by_position = weights.take(buckets).sum(axis=0)
-                totals[owners[starts], language] += np.add.reduceat(by_position, starts, dtype=float)
+                evidence = weights.take(buckets).sum(axis=0)
+                totals[owners[starts], language] += np.add.reduceat(evidence, starts, dtype=float)
         # Each character is seen in n-grams of every length, which overstates the evidence.
         totals = totals / _LONGEST_NGRAM + log_priors
         best = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)

@@ -120,7 +120,10 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language and its probability, by a model that saw no held-out document."""
+    """Each document's language and its probability, by a model that saw no held-out document.
+
+    A document without an id is not learned from either, and its `held_out` is null.
+    """
     docs = read_documents(spark, data_dir)
     return language.identify_languages(docs, language_model(docs)).select(
         "doc_id", _is_held_out().alias("held_out"), "lang_pred", "score"

@@ -179,7 +179,7 @@ def _segment(number: int) -> Column:
 
 
 def _ball(bits: int, radius: int) -> Column:
-    """Every mask with at most `radius` of the lowest `bits` bits set; none for a negative radius."""
+    """Every mask with at most `radius` of the lowest `bits` bits set; none if it is negative."""
     masks = [
         sum(1 << bit for bit in flipped)
         for count in range(radius + 1)

@@ -32,7 +32,9 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
-def per_text(function: Callable[[bytes], object], result: pa.DataType, text: Column | str) -> Column:
+def per_text(
+    function: Callable[[bytes], object], result: pa.DataType, text: Column | str
+) -> Column:
     """`function` of each text's bytes, computed on the executors in Arrow batches."""
 
     def apply(batch: pa.Array) -> pa.Array:
