@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.bin_slack import Run, plan_runs
 from tillhouse.llm.frames import numbered
@@ -21,6 +23,9 @@ from tillhouse.llm.texts import utf8
 from tillhouse.llm.tokenizing import ID_BYTES, encoder, id_bytes
 
 _TEXTS_AT_ONCE = 512
+_PIECE = pa.schema(
+    {"start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
+)
 
 
 def pack_documents(
@@ -43,14 +48,10 @@ def pack_documents(
     window that well. Repeated rows and null ids are packed like all others. The result depends on
     the rows and the seed, not on their partitioning. Other columns are not read.
     """
-    tokenised = tokenize(docs, tokenizer_path, end_id, id_col, text_col)
-    whole = tokenised.select(
-        "*", F.lit(0).cast("long").alias("start"), _tokens_in("ids").alias("doc_tokens")
-    )
+    pieces = _tokenised_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col)
     lot = F.xxhash64(F.lit(seed), "id", "start", "ids")
-    pieces = _cut_at_window_ends(whole, F.lit(0), capacity).drop("position").withColumn("lot", lot)
-    placed = _placed(numbered(pieces, "pieces"), capacity, max_slack)
-    return _cut_at_window_ends(placed, F.col("position"), capacity).select(
+    placed = _placed(numbered(pieces.withColumn("lot", lot), "pieces"), capacity, max_slack)
+    return _cut_at_window_ends(placed, capacity).select(
         F.col("id").alias(id_col),
         *("start", "length", "ids", "doc_tokens"),
         F.expr(f"position div {capacity}").alias("sequence_id"),
@@ -75,35 +76,39 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     )
 
 
-def tokenize(
-    docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str
+def _tokenised_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_col: str, text_col: str
 ) -> DataFrame:
-    """Each document's `id` and `ids`. The tokenizer's file need not be on the executors."""
+    """Each document's full windows and remainder. The executors need not have the tokenizer."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("ids"))
-    return texts.mapInArrow(partial(_encode_batches, shared, id_bytes([end_id])), texts.schema)
+    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col))
+    schema = StructType([texts.schema["id"], *from_arrow_schema(_PIECE)])
+    return texts.mapInArrow(partial(_cut_batches, shared, id_bytes([end_id]), capacity), schema)
 
 
-def _encode_batches(
-    definition: Broadcast, ending: bytes, batches: Iterator[pa.RecordBatch]
+def _cut_batches(
+    definition: Broadcast, ending: bytes, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encode = None
     for batch in batches:
         encode = encode or encoder(definition.value)
-        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-            doc_ids, texts = batch.slice(start, _TEXTS_AT_ONCE).columns
-            ids = pa.array([encode(text) + ending for text in texts.to_pylist()], texts.type)
-            yield pa.record_batch([doc_ids, ids], schema=batch.schema)
-
-
-def _tokens_in(ids: str) -> Column:
-    return F.expr(f"octet_length({ids}) div {ID_BYTES}")
-
-
-def _cut_at_window_ends(pieces: DataFrame, position: Column, capacity: int) -> DataFrame:
-    """Split pieces that start at `position` wherever they cross a multiple of `capacity`."""
-    end = position + _tokens_in("ids")
+        for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            doc_ids, texts = batch.slice(first, _TEXTS_AT_ONCE).columns
+            pieces = []
+            for owner, text in enumerate(texts.to_pylist()):
+                ids = encode(text) + ending
+                tokens = len(ids) // ID_BYTES
+                for start in range(0, tokens, capacity):
+                    piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                    pieces.append((owner, start, len(piece) // ID_BYTES, piece, tokens))
+            owners, *columns = map(list, zip(*pieces))
+            yield pa.record_batch(columns, schema=_PIECE).add_column(0, "id", doc_ids.take(owners))
+
+
+def _cut_at_window_ends(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Split the few pieces whose `position` makes them cross into the next sequence."""
+    position, end = F.col("position"), F.col("position") + F.col("length")
 
     def part(window_start: Column) -> Column:
         first = F.greatest(window_start, position)
