@@ -110,13 +110,15 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `grown_shard` is null: under this law, one more shard means a new shuffle.
     """
-    manifest = read_documents(spark, data_dir).select(
+    return assign_shards(read_documents(spark, data_dir), SHARDS).select(
         "doc_id",
         (F.octet_length(utf8("text")).cast("long") + 16).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return assign_shards(manifest, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
