@@ -1,11 +1,13 @@
 """Each model beats its obvious rival on held-out data, and sees nothing that is held out."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +184,32 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, large_dir):
 
 def test_buyers_of_nearly_everything_get_what_is_left(spark, edge_dir):
     assert checked_recommendations(spark, edge_dir, purchases(edge_dir)[0])
+
+
+def test_reading_votes_strongest_first_gives_the_scores_of_counting_them_all(spark):
+    draw = random.Random(3)
+    weights = [1 / rank for rank in range(1, 301)]
+    rows = [
+        (draw.randrange(150), list(dict.fromkeys(draw.choices(range(300), weights, k=size))))
+        for size in [draw.randint(1, 9) for _ in range(500)] + [400]
+    ]
+    owned, near, in_baskets = defaultdict(Counter), defaultdict(Counter), Counter()
+    for customer, items in rows:
+        owned[customer].update(items)
+        in_baskets.update(items)
+        for place, product in enumerate(items):
+            near[product].update(items[max(place - 5, 0) : place + 6])
+    buyers = Counter(product for products in owned.values() for product in products)
+
+    def score(customer, other):
+        votes = (n * near[p][other] / (in_baskets[p] + 10) for p, n in owned[customer].items())
+        return sum(votes) + 0.3 * buyers[other] / len(owned)
+
+    baskets = spark.createDataFrame(pa.table(list(zip(*rows)), ["customer_id", "items"]))
+    found = defaultdict(list)
+    for customer, _, product, given in sorted(tuples(recommendations.recommend(baskets))):
+        assert given == pytest.approx(score(customer, product))
+        found[customer].append(given)
+    for customer, products in owned.items():
+        scores = [score(customer, other) for other in buyers.keys() - products]
+        assert found[customer] == pytest.approx(sorted(scores, reverse=True)[:5])

@@ -27,13 +27,11 @@ def with_probability(
 ) -> DataFrame:
     """Add to `rows` the `probability` that the boolean `label` is true, as learned on `training`.
 
-    `numbers` must not be null. For learning they are rounded to tenths, and equal rows become one
-    with a weight, so the passes over them do not grow with the data. If `training` lacks either
+    `numbers` must not be null. Equal rows become one with a weight. If `training` lacks either
     outcome there is nothing to learn, and every row gets its share of true labels, 0 if empty.
     """
-    tenths = ((F.rint(F.col(name).cast("double") * 10) / 10).alias(name) for name in numbers)
     outcome = F.col(label).cast("double").alias("label")
-    examples = checkpoint(training.groupBy(outcome, *tenths, *categories).count())
+    examples = checkpoint(training.groupBy(outcome, *numbers, *categories).count())
     share = examples.selectExpr("sum(label * count) / sum(count)").first()[0] or 0.0
     if share in (0.0, 1.0):
         return rows.withColumn("probability", F.lit(share))

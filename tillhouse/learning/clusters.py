@@ -20,7 +20,6 @@ CLUSTERS = 5
 _SEEDS = (1, 2, 3)
 # The default solver fails where it finds fewer distinct points than centres.
 _SOLVER = {"solver": "row", "maxIter": 60, "tol": 0.005}
-_GRID_STEP = 0.1
 
 Centre = Sequence[float]
 
@@ -62,16 +61,12 @@ def _standard_point(buyers: DataFrame) -> Column:
 
 
 def _best_centres(points: DataFrame, clusters: int) -> list[Centre]:
-    """K-means on the weighted cells of a fine grid, of which there are few however many buyers."""
-    axes = [F.col("point")[axis] for axis in range(3)]
-    cells = checkpoint(
-        points.groupBy(F.array(*(F.floor(axis / _GRID_STEP) for axis in axes)).alias("cell")).agg(
-            F.array(*map(F.avg, axes)).alias("point"), F.count("*").alias("buyers")
-        )
-    ).withColumn("features", array_to_vector(F.col("point")))
+    """K-means on every buyer's own point. Buyers at the same point are one row with a weight."""
+    weighted = checkpoint(points.groupBy("point").agg(F.count("*").alias("buyers")))
+    examples = weighted.withColumn("features", array_to_vector(F.col("point")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="buyers", seed=seed, **_SOLVER).fit(cells)
+        return KMeans(k=clusters, weightCol="buyers", seed=seed, **_SOLVER).fit(examples)
 
     models = concurrently(points.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)

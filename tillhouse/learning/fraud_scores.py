@@ -15,9 +15,8 @@ from tillhouse.storage.scratch import checkpoint
 
 HELD_OUT_DAYS = 28
 
-_NUMBERS = ("log_amount", "is_high_value", "is_inflated", "is_new_country")
+_NUMBERS = ("log_amount", "log_orders_in_hour", "is_high_value", "is_inflated", "is_new_country")
 _CATEGORIES = ("payment_method", "country", "device", "time_of_day", "orders_in_hour")
-_MOST_ORDERS_TOLD_APART = 5
 
 
 def order_features(orders: DataFrame) -> DataFrame:
@@ -43,12 +42,13 @@ def order_features(orders: DataFrame) -> DataFrame:
     )
     amount = F.col("total_amount")
     priced = F.greatest(F.expr("subtotal - discount + tax + shipping"), F.lit(MINIMUM_TOTAL))
-    orders_in_hour = F.least(F.coalesce("window_orders", F.lit(1)), F.lit(_MOST_ORDERS_TOLD_APART))
+    orders_in_hour = F.coalesce("window_orders", F.lit(1))
     features = in_context.select(
         "order_id",
         "created_at",
         "is_fraud_suspect",
         F.log1p(F.greatest(amount, F.lit(0.0))).alias("log_amount"),
+        F.log(orders_in_hour).alias("log_orders_in_hour"),
         (amount >= HIGH_VALUE_USD).alias("is_high_value"),
         (amount > priced + 1).alias("is_inflated"),
         "is_new_country",

@@ -1,14 +1,19 @@
 """Recommend products that a buyer does not have yet, from what others bought together.
 
-Every product that a buyer has taken votes for its companions, the products most often in a basket
-with it. Best sellers get a smaller vote from everyone, which also fills up short lists.
+Every product that a buyer has taken votes for all its companions, the products listed near it in
+any basket. Best sellers get a smaller vote from everyone, which also fills up short lists.
+
+A best seller has the whole catalog for companions, so votes are read strongest first, and only
+until the unread ones cannot change a buyer's list (Fagin, Lotem and Naor, "Optimal aggregation
+algorithms for middleware", 2001). The lists are those that counting every vote would give.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.running import with_earlier
 from tillhouse.plans.order_lines import current_baskets
@@ -19,16 +24,22 @@ from tillhouse.storage.scratch import checkpoint
 RECOMMENDATIONS = 5
 HELD_OUT_DAYS = 14
 
-# The model: how many companions a product has, how many baskets make one, how many imagined
-# baskets damp the votes of rare products, and how much being a best seller counts.
-_COMPANIONS = 10
-_MIN_SHARED_BASKETS = 2
-_PRIOR_BASKETS = 10
-_POPULARITY_WEIGHT = 0.3
+# The model: how many lines on either side are a product's context, how many imagined baskets damp
+# the votes of rare products, and how much being a best seller counts.
+CONTEXT_LINES = 5
+PRIOR_BASKETS = 10
+POPULARITY_WEIGHT = 0.3
+
+# Votes are whole multiples of this, so that their sums do not depend on the order of adding.
+_UNIT = 2.0**-36
+_DEEPER_BY = 32
 
 _TIE_SLICES = 64
 _PLACES_PER_BLOCK = 4096
 
+_OFFER = ["customer_id", "product_id"]
+_LINK = ["product_id", "companion"]
+
 
 def recommend(baskets: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each buyer of `baskets`, the `count` best products that they lack, or all if fewer."""
@@ -42,45 +53,92 @@ def recommend(baskets: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
             F.count("*").alias("buyers"), F.sum("times").alias("in_baskets")
         )
     )
-    companions = _companions(baskets, products)
-    votes = lookup(owned, companions, "product_id", how="inner").select(
-        "customer_id",
-        F.col("companion").alias("product_id"),
-        (F.col("times") * F.col("strength")).alias("score"),
-    )
-    candidates = (
-        votes.union(_best_seller_votes(owned, products, count))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+    companions = checkpoint(_companions(baskets, products))
+    chart = checkpoint(_chart(products, owned.select("customer_id").distinct().count()))
+
+    settled, undecided, depth = [], owned, _DEEPER_BY
+    while not settled or not undecided.isEmpty():
+        leaders = checkpoint(_leaders(undecided, companions, chart, count, depth))
+        settled.append(leaders.where("is_settled"))
+        undecided = owned.join(leaders.where("NOT is_settled"), "customer_id", "left_semi")
+        depth *= _DEEPER_BY
+    scored = _with_all_votes(reduce(DataFrame.union, settled), owned, companions)
+    return _best(scored, count).select(
+        "customer_id", "rank_number", "product_id", (F.col("score") * _UNIT).alias("score")
     )
-    best = top_per_group(candidates, "customer_id", count, F.desc("score"), F.asc("product_id"))
-    return best.select("customer_id", "rank_number", "product_id", "score")
 
 
 def _companions(baskets: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's companions; `strength` is the damped share of its baskets that hold them."""
-    pairs = frequent_pairs(baskets.select("basket", "items"), _MIN_SHARED_BASKETS)
-    directions = (
-        F.struct(F.col(one).alias("product_id"), F.col(other).alias("companion"))
-        for one, other in (("item_a", "item_b"), ("item_b", "item_a"))
+    """Each product's companions by `depth`; `strength` is their damped share of its baskets."""
+    first = F.greatest(F.col("pos") - CONTEXT_LINES, F.lit(0))
+    context = F.slice("items", first + 1, F.col("pos") + CONTEXT_LINES + 1 - first)
+    shared = (
+        baskets.select("items", F.posexplode("items").alias("pos", "product_id"))
+        .select("product_id", F.explode(context).alias("companion"))
+        .where("companion != product_id")
+        .groupBy("product_id", "companion")
+        .count()
     )
-    directed = pairs.select(F.inline(F.array(*directions)), "baskets")
-    best = top_per_group(directed, "product_id", _COMPANIONS, F.desc("baskets"), F.asc("companion"))
-    strength = F.col("baskets") / (F.col("in_baskets") + _PRIOR_BASKETS)
-    return best.join(products, "product_id").select(
-        "product_id", "companion", strength.alias("strength")
+    strength = F.col("count") / (F.col("in_baskets") + PRIOR_BASKETS) / _UNIT
+    depth = F.expr("row_number() OVER (PARTITION BY product_id ORDER BY count DESC, companion)")
+    return shared.join(products, "product_id").select(
+        "product_id", "companion", strength.cast("bigint").alias("strength"), depth.alias("depth")
     )
 
 
-def _best_seller_votes(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Offer a buyer of n products the n + `count` best sellers, of which `count` must be new."""
+def _chart(products: DataFrame, buyers: int) -> DataFrame:
+    """Each product's `place` among the best sellers, from 0, and its vote for `popularity`."""
     # Most products have the same few buyers. Their order is open, so a hash spreads them out.
     place = F.struct(-F.col("buyers"), F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SLICES)))
     chart = with_earlier(
         products.withColumn("slice", place), [], ["product_id"], place=(F.sum, F.lit(1))
     ).fillna({"place": 0})
+    popularity = F.col("buyers") / max(buyers, 1) * POPULARITY_WEIGHT / _UNIT
+    return chart.select("product_id", "place", popularity.cast("bigint").alias("popularity"))
+
+
+def _leaders(
+    owned: DataFrame, companions: DataFrame, chart: DataFrame, count: int, depth: int
+) -> DataFrame:
+    """Each buyer's best products by the votes down to `depth`, and whether that `is_settled`.
+
+    No unread vote of a product is stronger than its first unread one. A candidate can gain that
+    much from each of the buyer's products that has not voted for it yet, and no more.
+    """
+    first_unread = companions.where(F.col("depth") == depth + 1).select("product_id", "strength")
+    voters = lookup(owned, first_unread, "product_id").select(
+        *owned.columns, (F.col("times") * F.zeroifnull("strength")).alias("unread")
+    )
+    read = companions.where(F.col("depth") <= depth)
+    votes = lookup(voters, read, "product_id", how="inner").selectExpr(
+        "customer_id", "companion AS product_id", "times * strength AS votes", "unread AS spent"
+    )
+    tallies = (
+        votes.unionByName(_best_sellers(owned, chart, count + 1), allowMissingColumns=True)
+        .groupBy(*_OFFER)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("votes", "spent")))
+        .join(owned, _OFFER, "left_anti")
+    )
+    candidates = lookup(tallies, chart, "product_id")
+    candidates = checkpoint(candidates.withColumn("score", F.expr("votes + popularity")))
+
+    best = _best(candidates, count)
+    rivals = candidates.join(best, _OFFER, "left_anti")
+    bounds = [
+        best.selectExpr("customer_id", "score AS leader"),
+        rivals.selectExpr("customer_id", "score - spent AS rival"),
+        voters.select("customer_id", "unread"),
+    ]
+    verdicts = (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), bounds)
+        .groupBy("customer_id")
+        .agg(F.expr("(max(rival) + sum(unread) > min(leader)) IS NOT TRUE").alias("is_settled"))
+    )
+    return best.select(*_OFFER, "popularity").join(verdicts, "customer_id")
+
 
+def _best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
+    """Offer a buyer of n products the n + `count` best sellers, of which `count` must be new."""
     buyers = owned.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last_place"))
     block_starts = F.sequence(F.lit(0), "last_place", F.lit(_PLACES_PER_BLOCK))
     block_end = F.least(F.col("block_start") + _PLACES_PER_BLOCK - 1, "last_place")
@@ -89,12 +147,22 @@ def _best_seller_votes(owned: DataFrame, products: DataFrame, count: int) -> Dat
         .repartition("customer_id", "block_start")
         .select("customer_id", F.explode(F.sequence("block_start", block_end)).alias("place"))
     )
-    share = F.col("buyers") / buyers.agg(F.count("*")).scalar()
-    return lookup(offers, chart, "place", how="inner").select(
-        "customer_id", "product_id", (share * _POPULARITY_WEIGHT).alias("score")
+    return lookup(offers, chart, "place", how="inner").select(*_OFFER)
+
+
+def _with_all_votes(chosen: DataFrame, owned: DataFrame, companions: DataFrame) -> DataFrame:
+    """The full `score` of the few chosen products, by asking each of the buyer's products."""
+    asked = chosen.withColumnRenamed("product_id", "companion")
+    answers = lookup(lookup(owned, asked, "customer_id", how="inner"), companions, *_LINK)
+    return answers.groupBy("customer_id", F.col("companion").alias("product_id")).agg(
+        F.expr("max(popularity) + coalesce(sum(times * strength), 0)").alias("score")
     )
 
 
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    return top_per_group(scored, "customer_id", count, F.desc("score"), F.asc("product_id"))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations for a data folder's buyers, with its last two weeks held out to test them."""
     deliveries = read_table(spark, data_dir, "order_events")
