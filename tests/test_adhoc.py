@@ -41,3 +41,18 @@ def test_a_missing_table_gives_no_rows_but_a_missing_column_is_an_error(spark):
 def test_statements_that_write_are_refused(spark, sql):
     with pytest.raises(ParseException):
         query_all(spark, sql)
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT TRANSFORM(id) USING 'cat' FROM range(1)",
+        "SELECT (SELECT reflect('java.lang.System', 'nanoTime') FROM range(1))",
+        "SELECT try_reflect('java.lang.System', 'nanoTime')",
+        "SELECT IDENTIFIER('java_' || 'method')('java.lang.System', 'nanoTime')",
+    ],
+)
+def test_statements_that_run_other_code_are_refused(spark, sql):
+    with pytest.raises(PermissionError):
+        query_all(spark, sql)
+    assert query_first(spark, "SELECT :text", {"text": sql}) == (sql,)

@@ -1,6 +1,7 @@
 """Run a caller's read-only SQL on the warehouse."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -14,6 +15,11 @@ logger = logging.getLogger(__name__)
 
 Parameters = Mapping[str, Any] | Sequence[Any] | None
 
+# The parts of a plan that run a program or a Java method of the caller's choice.
+_FOREIGN_CODE = re.compile(
+    r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"'
+)
+
 # The statement that runs if the caller gives none, with the values for its parameters.
 SPEND_BY_TIER = """
     SELECT coalesce(customers.tier, :unknown_tier) AS tier,
@@ -38,17 +44,21 @@ SPEND_BY_TIER_PARAMETERS = {"unknown_tier": "Unknown", "large_amount": 500}
 def query_all(spark: SparkSession, statement: str, parameters: Parameters = None) -> DataFrame:
     """The rows of a query, with values bound to its `:name` or `?` markers.
 
-    The statement runs as a subquery, where Spark's parser accepts nothing that writes. A missing
-    table gives no rows and no columns; every other error is raised.
+    The statement runs as a subquery, where Spark's parser accepts nothing that writes. Script
+    transforms and reflection could write all the same, and raise `PermissionError`. A missing table
+    gives no rows and no columns; every other error is raised.
     """
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
     try:
-        return spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=values)
+        rows = spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=values)
     except AnalysisException as error:
         if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
             raise
         logger.warning("missing table %s", error.getMessageParameters()["relationName"])
         return spark.range(0).drop("id")
+    if found := _FOREIGN_CODE.search(rows._jdf.queryExecution().analyzed().toJSON()):
+        raise PermissionError(f"a read-only statement may not use {found[1]}")
+    return rows
 
 
 def query_first(spark: SparkSession, statement: str, parameters: Parameters = None) -> Row | None:
