@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, tuples
+from tests.support import at, configured, frame, tuples
 from tillhouse.functions import times
 from tillhouse.operators.asof import as_of_join, value_in_force
 from tillhouse.operators.components import connected_components
@@ -109,7 +109,8 @@ def test_as_of_join_finds_the_nearest_event(spark, forward, within):
     )
 
 
-def test_a_value_stays_in_force_until_the_next_change(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_value_stays_in_force_until_the_next_change(spark, broadcast_limit):
     changes = [
         {"key": "a", "time": at(hours=1), "value": 1},
         {"key": "a", "time": at(hours=5), "value": 2},
@@ -128,7 +129,8 @@ def test_a_value_stays_in_force_until_the_next_change(spark):
     }
     rows = frame(spark, EVENT, [{"key": key, "time": time} for key, time in expected]).drop("value")
     history = frame(spark, EVENT, changes).withColumnRenamed("time", "since")
-    found = tuples(value_in_force(rows, history, "key", "time", "since", "value"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = tuples(value_in_force(rows, history, "key", "time", "since", "value"))
     assert {(key, time): value for _, key, time, value in found} == expected
 
 

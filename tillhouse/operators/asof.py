@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.operators.filters import having_values
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import with_earlier
+from tillhouse.operators.sizes import is_small
 from tillhouse.operators.slices import Slices
+from tillhouse.storage.scratch import checkpoint
 
 _PARTS_PER_CROWD = 4096
 
@@ -72,22 +73,17 @@ def value_in_force(
 ) -> DataFrame:
     """Add the `value` that held for each row's key at its time, null before the first change.
 
-    This is an as-of join for a short history such as exchange rates, with one change per key and
-    time. The history becomes a calendar with a row per key and day, which turns the search into
-    an equi-join. While that calendar is small enough to broadcast, `rows` are not shuffled at all.
+    This is an as-of join for a history such as exchange rates, with one change per key and time.
+    Each change becomes the interval in which it holds. If those are measured to be small enough,
+    they are broadcast and `rows` are not shuffled at all; a longer history goes to `as_of_join`.
     """
-    first_day = times.date_of(change_time)
-    last_day = changes.agg(F.max(first_day)).scalar()
-    next_change = F.lead(first_day).over(Window.partitionBy(key).orderBy(change_time))
-    calendar = (
-        changes.withColumn("until", next_change)
-        .withColumn("days", F.sequence(first_day, F.coalesce("until", last_day)))
-        .withColumn("day", F.explode("days"))
-        .groupBy(key, "day")
-        .agg(F.collect_list(F.struct(change_time, value)).alias("of_day"))
-    )
-    begun = F.filter("of_day", lambda change: change[change_time] <= F.col(row_time))
-    dated = rows.withColumn("day", F.least(times.date_of(row_time), last_day))
-    return lookup(dated, calendar, key, "day").select(
-        *rows.columns, F.array_max(begun)[value].alias(value)
-    )
+    changes = checkpoint(changes.select(key, change_time, value))
+    if not is_small(changes):
+        matched = as_of_join(rows, changes, [key], row_time, change_time)
+        return matched.select(*rows.columns, f"match.{value}")
+    until = F.lead(change_time).over(Window.partitionBy(key).orderBy(change_time))
+    intervals = changes.select(F.struct("*", until.alias("until")).alias("held"))
+    holds = f"""held.{key} = {key} AND held.{change_time} <= {row_time}
+        AND (held.until IS NULL OR {row_time} < held.until)"""
+    in_force = rows.join(F.broadcast(intervals), F.expr(holds), "left")
+    return in_force.select(*rows.columns, f"held.{value}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.storage.scratch import checkpoint
 
 SMALL_BASKET = 32
@@ -18,29 +19,37 @@ _PAIR = ["item_a", "item_b"]
 def frequent_pairs(baskets: DataFrame, min_baskets: int, small: int = SMALL_BASKET) -> DataFrame:
     """All pairs `item_a` < `item_b` that share at least `min_baskets`, with their `baskets`.
 
-    The input has a unique `basket` and its distinct, non-null `items`. Small baskets list their
-    few pairs. Among large ones, a pair can only be frequent if both its items recur in enough of
-    them, so only those items are paired. Any other pair matters only if a small basket has it
-    too, and is then looked up. One huge order thus costs no more than its length.
+    The input has a unique `basket` and its distinct, non-null `items`. Small baskets list their few
+    pairs. Each item sits out of the listing in its `min_baskets` - 1 largest large baskets. A
+    frequent pair is still listed by the smallest basket that holds it, and is then looked up in
+    those that were sat out. A huge order thus costs its length, unless others are just as huge.
     """
     is_small = F.size("items") <= small
-    small_pairs = _count_pairs(baskets.where(is_small))
-    contents = baskets.where(~is_small).select(
+    listed = _count_pairs(baskets.where(is_small))
+    large = checkpoint(_large_contents(baskets.where(~is_small), min_baskets, small))
+    if not large.isEmpty():
+        listed = checkpoint(_summed(listed.union(_listed_pairs(large))))
+        listed = _summed(listed.union(_sat_out_pairs(listed, large)))
+    return listed.where(F.col("baskets") >= min_baskets)
+
+
+def _large_contents(baskets: DataFrame, min_baskets: int, small: int) -> DataFrame:
+    """A row per basket and item, which says whether the item `sits_out` there."""
+    contents = baskets.select(
         "basket",
         F.ceil(F.size("items") / small).alias("blocks"),
         F.explode("items").alias("item"),
     )
-    recurrence = contents.groupBy("item").agg((F.count("*") >= min_baskets).alias("recurs"))
-    large = checkpoint(lookup(contents, recurrence, "item"))
-    counts = small_pairs
-    if not large.isEmpty():
-        counts = (
-            small_pairs.union(_recurring_pairs(large))
-            .union(_also_in_large(small_pairs, large))
-            .groupBy(*_PAIR)
-            .agg(F.sum("baskets").alias("baskets"))
-        )
-    return counts.where(F.col("baskets") >= min_baskets)
+    largest = top_per_group(contents, "item", min_baskets - 1, F.desc("blocks"), F.desc("basket"))
+    return (
+        contents.join(largest.drop("blocks"), ["basket", "item"], "left")
+        .withColumn("sits_out", F.isnotnull("rank_number"))
+        .drop("rank_number")
+    )
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
 def _count_pairs(baskets: DataFrame) -> DataFrame:
@@ -53,23 +62,23 @@ def _count_pairs(baskets: DataFrame) -> DataFrame:
     )
 
 
-def _recurring_pairs(large: DataFrame) -> DataFrame:
-    """A row per large basket and pair of recurring items. Each block of a basket is a join key."""
-    recurring = large.where("recurs")
+def _listed_pairs(large: DataFrame) -> DataFrame:
+    """A row per large basket and pair of items that take part. Each block is a join key."""
+    taking_part = large.where("NOT sits_out")
     own_block = F.pmod(F.xxhash64("item"), "blocks").alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    left = recurring.select("basket", own_block, F.col("item").alias("item_a"))
-    right = recurring.select("basket", every_block, F.col("item").alias("item_b"))
+    left = taking_part.select("basket", own_block, F.col("item").alias("item_a"))
+    right = taking_part.select("basket", every_block, F.col("item").alias("item_b"))
     pairs = left.join(right, ["basket", "block"]).where("item_a < item_b")
     return pairs.select(*_PAIR, F.lit(1))
 
 
-def _also_in_large(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """A row per large basket that holds one of `pairs` with an item that does not recur.
+def _sat_out_pairs(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """A row per large basket that holds one of `pairs` with an item that sits out there.
 
-    Such an item is in very few large baskets, and each is asked for the other item.
+    An item sits out of very few baskets, and each is asked for the other item.
     """
-    rare = large.where("NOT recurs").select("item", "basket")
+    rare = large.where("sits_out").select("item", "basket")
     other_item = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(
         F.col("item_a")
     )
