@@ -228,6 +228,9 @@ def edge_tables(seed=7):
         "api_customers": [*shop.loaded(200, shop.customer), keyless],
         "api_products": shop.loaded(200, shop.product),
         "api_exchange_rates": quotes + quotes[:20],
+        "event_topic": shop.delivered(
+            200, lambda: {"message": shop.maybe(shop.damaged(shop.click_payload()))}
+        ),
     }
 
 

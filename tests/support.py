@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,11 +11,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tillhouse.sources.datasets import TABLES
 from tillhouse.sources.schemas import ddl
 from tillhouse.statements import statement
+from tillhouse.storage import files
+from tillhouse.storage.commits import Commit
 
 START = datetime(2026, 3, 7)
 
@@ -84,16 +86,33 @@ def configured(spark, settings):
 
 @contextmanager
 def stopped_at(path, after_writing=False):
-    """Expect the block to fail as the job does when it is stopped at its write to `path`."""
-    write = DataFrameWriter.parquet
-
-    def stopping(writer, target):
-        if after_writing or target != path:
-            write(writer, target)
-        if target == path:
+    """Expect the block to fail as the job does when it is stopped at its commit to `path`."""
+    publish = Commit.publish
+
+    def stopping(commit):
+        is_meant = commit.path == path and any("/rows" in source for source, _ in commit.coming)
+        if after_writing or not is_meant:
+            publish(commit)
+        if is_meant:
             raise InterruptedError("stopped by the test")
 
-    with patch.object(DataFrameWriter, "parquet", stopping):
+    with patch.object(Commit, "publish", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+@contextmanager
+def stopped_while_switching(after_moves):
+    """Expect the block to fail in the middle of a commit, when so many data files have moved."""
+    move, moved = files.move, count()
+
+    def stopping(spark, moves):
+        for source, target in moves:
+            if source.endswith((".parquet", ".jsonl")) and next(moved) >= after_moves:
+                raise InterruptedError("stopped by the test")
+            move(spark, [(source, target)])
+
+    with patch.object(files, "move", stopping):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 

@@ -1,18 +1,43 @@
 """What the batch jobs store, what they leave alone, and how they fail."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bag, data_files, frame, tuples
-from tillhouse.plans import analytics, fraud, gold, incremental, lake, landing, marts, staging
-from tillhouse.plans.migration import CATEGORY, migrate_orders
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    frame,
+    stopped_at,
+    stopped_while_switching,
+    tuples,
+    write_tables,
+)
+from tillhouse.plans import (
+    analytics,
+    fraud,
+    gold,
+    incremental,
+    ingest,
+    lake,
+    landing,
+    marts,
+    staging,
+)
+from tillhouse.plans.migration import migrate_orders
+from tillhouse.quality.freshness import stale_days
 from tillhouse.reports import dashboard
-from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.sources.schemas import LAKE_ORDER, ORDER, TOPIC_MESSAGE
+from tillhouse.sources.datasets import read_table, read_tables, table_path
+from tillhouse.sources.schemas import CATEGORY, LAKE_ORDER, ORDER, ORDER_EVENT, TOPIC_MESSAGE
+from tillhouse.storage.catalog import register_tables
 from tillhouse.storage.files import MissingTableError
+from tillhouse.storage.inventory import take_stock
 from tillhouse.storage.lakehouse import ANALYTICS
+from tillhouse.streaming.buffer import land_buffer_orders
 
 
 @pytest.fixture
@@ -26,9 +51,9 @@ def test_a_job_names_its_missing_table(spark, tmp_path, job):
         job(spark, str(tmp_path))
 
 
-def test_marts_with_a_missing_source_write_nothing(lakehouse, orders):
+def test_marts_with_a_missing_source_write_nothing(lakehouse, edge_dir):
     with pytest.raises(MissingTableError, match="customers, products"):
-        analytics.rebuild_analytics(lakehouse, {"raw_orders": orders()})
+        analytics.rebuild_analytics(lakehouse, {"raw_orders": table_path(edge_dir, "raw_orders")})
     assert not Path(lakehouse.root).exists()
 
 
@@ -41,14 +66,22 @@ def test_models_come_after_what_they_depend_on():
 def test_a_second_build_replaces_the_marts_and_failed_tests_only_warn(
     spark, lakehouse, edge_dir, caplog
 ):
-    sources = analytics.folder_sources(spark, edge_dir)
-    first = bag(analytics.rebuild_analytics(lakehouse, sources))
-    assert bag(analytics.rebuild_analytics(lakehouse, sources)) == first
+    landing.import_orders(lakehouse, read_table(spark, edge_dir, "raw_orders"))
+    ingest.ingest(lakehouse, ingest.read_api_records(spark, edge_dir))
+    first = bag(analytics.rebuild_analytics(lakehouse))
+    assert bag(analytics.rebuild_analytics(lakehouse)) == first
     assert "stg_orders.total_amount_usd fails positive" in caplog.text
-    for name, materialization, row_count, *_ in first:
-        path = lakehouse.table_path(ANALYTICS, name)
-        built = spark.table(name) if materialization == "view" else spark.read.parquet(path)
-        assert built.count() == row_count
+    assert spark.newSession().table("analytics.stg_orders").count() == 400
+
+    # A later application starts with an empty catalog.
+    spark.sql(f"DROP SCHEMA {ANALYTICS} CASCADE")
+    later = replace(lakehouse, spark=spark.newSession())
+    stored = set(Path(lakehouse.root).rglob("*"))
+    register_tables(later)
+    for name, _, row_count, *_ in first:
+        assert later.spark.table(f"analytics.{name}").count() == row_count
+    assert set(tuples(stale_days(later), "is_stale")) == {(False,)}
+    assert set(Path(lakehouse.root).rglob("*")) == stored
 
 
 def test_gold_replaces_tables_and_exports_and_adds_a_missing_category(spark, lakehouse, orders):
@@ -160,3 +193,58 @@ def test_migration_rewrites_old_folders_once_and_no_others(spark, old_lake):
     assert first == [("null", None, "02", False), ("old", "General", "01", True)]
     assert second == [("null", None, "02", False), ("old", "General", "01", False)]
     assert (data_files(new_folder), data_files(old_lake)) == (new_files, migrated_files)
+
+
+def test_a_stopped_migration_of_a_flat_lake_loses_nothing_and_is_finished(spark, tmp_path):
+    path = str(tmp_path / "flat lake")
+    frame(spark, LAKE_ORDER, [{"order_id": "new", CATEGORY: "Tea"}]).write.parquet(path)
+    new_files = data_files(path)
+    frame(spark, LAKE_ORDER, [{"order_id": "old"}]).drop(CATEGORY).write.parquet(path, "append")
+    for stop in (stopped_at(path), stopped_while_switching(after_moves=1)):
+        with stop:
+            migrate_orders(spark, path)
+        assert set(tuples(spark.read.parquet(path), "order_id")) == {("old",), ("new",)}
+    migrated = sorted(tuples(migrate_orders(spark, path), "order_id", CATEGORY))
+    assert migrated == [("new", "Tea"), ("old", "General")] and new_files < data_files(path)
+
+
+def test_tables_that_lack_the_category_are_seen_to_lack_it(spark, tmp_path):
+    old = {"order_id": "A", "country": "FR", "total_amount": 2.0, "seq": 1, "arrived_at": at()}
+    data_dir = write_tables(tmp_path, raw_orders=[old], lake_orders=[old])
+    for path in (table_path(data_dir, name) for name in ("raw_orders", "lake_orders")):
+        pq.write_table(pq.read_table(path).drop_columns(CATEGORY), path)
+    assert tuples(land_buffer_orders(spark, data_dir), CATEGORY) == [("General",)]
+    sales = gold.build_gold_from_lake(spark, data_dir).where("gold_table = 'fct_category_sales'")
+    assert tuples(sales, "group_key", "revenue") == [("FR", 2.0)]
+    assert analytics.build_marts(spark, data_dir).count() == len(analytics.MODELS)
+
+
+def test_daily_sales_follow_what_other_jobs_have_landed(spark, lakehouse, orders):
+    nothing = frame(spark, TOPIC_MESSAGE, [])
+    landing.import_orders(lakehouse, orders({"order_id": "A", "created_at": at()}))
+    incremental.apply_messages(lakehouse, nothing)
+    moved = {"order_id": "A", "seq": 1, "arrived_at": at(), "created_at": at(days=3)}
+    landing.land_orders(lakehouse, frame(spark, ORDER_EVENT, [moved]), landing.TOPIC)
+    sales = incremental.apply_messages(lakehouse, nothing)
+    assert tuples(sales, "order_date", "total_orders") == [(at(days=3).date(), 1)]
+
+
+def test_the_stock_of_a_lake_is_what_lies_on_disk(spark, lakehouse, edge_dir):
+    def stock():
+        rows = take_stock(spark, lakehouse.lake_root, gold.LAKE_TABLES).collect()
+        return {f"{row.layer}/{row.table_name}": row[2:] for row in rows}
+
+    assert set(stock().values()) == {(0, 0, 0, 0), (0, 0, None, 0)}
+    lake.import_lake(lakehouse, read_table(spark, edge_dir, "lake_orders"))
+    for _ in range(2):
+        gold.rebuild_gold_from_lake(lakehouse)
+    found, everything = stock(), len(data_files(lakehouse.lake_root))
+    for table in gold.LAKE_TABLES:
+        paths = list(Path(lakehouse.lake_root, table).rglob("*.parquet"))
+        size = sum(path.stat().st_size for path in paths)
+        rows = sum(pq.read_metadata(path).num_rows for path in paths)
+        assert found[table] == (len(paths), size, rows, everything)
+    assert found["other/other"][0] >= 3 and sum(row[0] for row in found.values()) == everything
+
+    built = gold.lake_files(spark, edge_dir).where("file_count > 0 AND total_bytes > 0")
+    assert built.count() == 6

@@ -46,9 +46,9 @@ def test_the_whole_platform_is_restarted_after_a_stop_and_then_read(
     assert "s elapsed" in caplog.text and "of high severity" in caplog.text
     assert run("check", "--strict") == 1
 
-    scattered = data_files(lakehouse.root)
+    scattered = data_files(landing.order_table(lakehouse).path)
     assert run("compact") == 0
-    assert len(data_files(lakehouse.root)) < len(scattered)
+    assert len(data_files(landing.order_table(lakehouse).path)) < len(scattered)
 
     sql = """SELECT (SELECT sum(total_orders) FROM analytics.fct_daily_sales) = count(*) AS agree,
                     :note AS note
@@ -56,6 +56,7 @@ def test_the_whole_platform_is_restarted_after_a_stop_and_then_read(
     run("sql", sql, "--param", "note=a=b", "--output", tmp_path / "answer")
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(True, "a=b")]
 
+    assert run("freshness") == run("lake-files") == run("land-buffer", "--captured") == 0
     capsys.readouterr()
     run("dashboard")
     shown = capsys.readouterr().out
@@ -101,12 +102,14 @@ def test_a_later_dump_updates_customers_and_replaces_the_catalog(lakehouse, run,
         ("daily-sales", "live/daily_sales"),
         ("land-topic", "main/raw_orders"),
         ("stream-alerts", "live/high_value_alerts"),
+        ("stream-alerts --source order_topic", "live/high_value_alerts"),
+        ("watch-topic", "main/fraud_alerts"),
         ("stream-enrich", "live/enriched_orders"),
         ("stream-sessions", "live/sessions"),
     ],
 )
 def test_a_command_fills_its_table_and_ends(spark, lakehouse, run, edge_dir, command, table):
-    assert run(command, "--data", edge_dir) == 0
+    assert run(*command.split(), "--data", edge_dir) == 0
     assert data_files(f"{lakehouse.root}/warehouse/{table}") and not spark.streams.active
 
 

@@ -20,6 +20,9 @@ IN_THE_GAP = at(days=1, hours=2, minutes=30)
 
 BAD_VALUES = ("NaN", "01", "[1,]", "tru", '"\\x"', '"\t"')
 
+# Attempts to close whatever a parser has put around the text.
+FORGED_ENDINGS = ('],"x":[1', ',"end of document"] junk', '],"is_whole":true}', ',{}],"x":[1', "}")
+
 
 def converted(spark, texts, data_type):
     rows = frame(spark, {"text": "string"}, [{"text": text} for text in texts])
@@ -58,8 +61,8 @@ def test_cutting_times_ignores_the_session_zone(spark):
     ]
 
 
-@pytest.mark.parametrize("wanted_type", [None, messages.ORDER_TYPE, messages.EVENT_TYPE])
-def test_every_line_but_a_blank_one_gets_a_verdict(spark, wanted_type):
+@pytest.mark.parametrize("wanted_types", [(), (messages.ORDER_TYPE,), messages.RECORD_TYPES])
+def test_every_line_but_a_blank_one_gets_a_verdict(spark, wanted_types):
     good = '{"type": "order", "payload": {"order_id": "A"}}'
     expected = {
         good: None,
@@ -68,6 +71,7 @@ def test_every_line_but_a_blank_one_gets_a_verdict(spark, wanted_type):
         '{"type": "event", "type": "order", "payload": {"order_id": "A", "items": "?"}}': None,
         **dict.fromkeys((good[:-1], good * 2, f"{good},{good}", f"{good}]"), "malformed"),
         **dict.fromkeys((f"[{good}]", good.replace('"', "'"), "null", "7", "hello"), "malformed"),
+        **{good + ending: "malformed" for ending in FORGED_ENDINGS},
         **{good.replace('"A"', f'"A", "new": {bad}'): "malformed" for bad in BAD_VALUES},
         **dict.fromkeys(("{}", good.replace('"order"', '"ORDER"')), "unknown_type"),
         '{"type": "order"}': "no_payload",
@@ -77,10 +81,17 @@ def test_every_line_but_a_blank_one_gets_a_verdict(spark, wanted_type):
         '{"type": "event", "payload": {"order_id": "A"}}': "no_key",
     }
     lines = frame(spark, BUFFER_LINE, [{"raw_line": line} for line in (*expected, "", " \t")])
-    decoded = messages.decode_buffer(lines.withColumn("sent", F.col("raw_line")), wanted_type)
+    decoded = messages.decode_buffer(lines.withColumn("sent", F.col("raw_line")), *wanted_types)
     assert dict(tuples(decoded, "sent", "reason")) == expected
 
 
+@pytest.mark.parametrize("record_type", messages.RECORD_TYPES)
+def test_no_message_can_forge_its_own_end(spark, record_type):
+    sent = [{"message": '{"order_id": "A", "event_id": "E"}' + end} for end in FORGED_ENDINGS]
+    decoded = messages.decode_topic(frame(spark, TOPIC_MESSAGE, sent), record_type)
+    assert set(tuples(decoded, "reason")) == {("malformed",)}
+
+
 def test_a_mistyped_field_costs_no_other(spark):
     message = '{"items": "none", "tax": [1], "order_id": "A", "total_amount": "12.5"}'
     decoded = messages.decode_topic(frame(spark, TOPIC_MESSAGE, [{"message": message}]))

@@ -92,3 +92,28 @@ def test_added_fields_become_typed_columns_of_the_newest_records(spark, lakehous
         ("home__tags", "string"): ('["x",1]', None, None),
         ("score", "double"): (2.5, 7.0, None),
     }
+
+
+@pytest.mark.parametrize("resource", ingest.RESOURCES, ids=lambda resource: resource.name)
+def test_a_broken_dump_line_is_quarantined_with_its_text(spark, lakehouse, tmp_path, resource):
+    write_lines(tmp_path / "dump" / "page.jsonl", '{"cut off')
+    dump = read_dump(spark, str(tmp_path / "dump"), resource.schema, at())
+    assert resource.load(lakehouse, dump).isEmpty()
+    quarantined = resource.broken_lines(lakehouse).read()
+    assert tuples(quarantined, "raw_line", "reason") == [('{"cut off', "malformed")]
+
+
+def test_long_integers_and_fields_beyond_the_typed_ones_keep_their_values(spark, lakehouse):
+    sent = [{"code": 10**19 + 1, "rare": True}, {"code": 1, "rarer": "x"}]
+    records = [
+        {"seq": seq, "load_id": 1, "customer_id": f"{seq}", "extra_json": json.dumps(extra)}
+        for seq, extra in enumerate(sent)
+    ]
+    report = evolution.evolve_customers(lakehouse, frame(spark, schemas.API_CUSTOMER, records), 1)
+    types = dict(tuples(report, "column_name", "data_type"))
+    assert types == {"code": "bigint", "rare": "boolean", "rarer": "string"}
+    wide = spark.read.parquet(lakehouse.table_path(RAW, "customers_wide")).orderBy("customer_id")
+    assert tuples(wide, "code", evolution.OTHER_FIELDS) == [
+        (10**19 + 1, {"rare": "true"}),
+        (1, {"rarer": "x"}),
+    ]

@@ -6,11 +6,21 @@ The messages here, the broken ones included, are made up for the tests.
 import json
 import os
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, bag, data_files, deliver, frame, stopped_at, tuples, write_lines
+from tests.support import (
+    at,
+    bag,
+    deliver,
+    frame,
+    stopped_at,
+    stopped_while_switching,
+    tuples,
+    write_lines,
+)
 from tillhouse.plans import lake, landing
 from tillhouse.quality.audits import disagreements
 from tillhouse.sources.buffer import BufferFolder
@@ -18,7 +28,7 @@ from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.schemas import BUFFER_LINE, ORDER, ORDER_EVENT, TOPIC_MESSAGE
 from tillhouse.storage.files import MissingTableError
 from tillhouse.streaming import clicks
-from tillhouse.streaming.orders import buffer_landing, retired_files
+from tillhouse.streaming.buffer import buffer_watching, consume_buffer, line_accounts
 from tillhouse.streaming.runner import drain, start
 
 
@@ -97,11 +107,13 @@ def test_positions_are_compared_within_a_feed_only(spark, lakehouse):
     ]
 
 
-def test_buffer_files_are_retired_only_after_both_writes(lakehouse, buffer):
+def test_buffer_files_leave_only_after_all_writes_and_land_once(spark, lakehouse, buffer):
     with stopped_at(landing.order_table(lakehouse).path):
-        drain(buffer_landing(lakehouse, buffer))
-    assert not retired_files(lakehouse).exists()
-    drain(buffer_landing(lakehouse, buffer))
+        consume_buffer(lakehouse, buffer)
+    assert len(buffer.waiting(spark)) == 3
+    with stopped_while_switching(after_moves=1):
+        consume_buffer(lakehouse, replace(buffer, files_per_pass=1))
+    consume_buffer(lakehouse, buffer)
 
     assert amounts(lakehouse) == {"A": 4, "B": 3}
     in_lake = landing.order_lake(lakehouse).scan().orderBy("seq")
@@ -116,44 +128,57 @@ def test_buffer_files_are_retired_only_after_both_writes(lakehouse, buffer):
         ("1.jsonl", "malformed"),
         ("2.jsonl", "no_key"),
     ]
-    assert retired_files(lakehouse).read().count() == 3
+    assert sorted(tuples(line_accounts(lakehouse, buffer))) == [
+        ("0.jsonl", 3, 1, 0, 1, 1, 0, False),
+        ("1.jsonl", 3, 0, 1, 2, 0, 0, False),
+        ("2.jsonl", 3, 0, 1, 1, 0, 1, False),
+    ]
+    assert not os.listdir(buffer.path) and len(list(Path(buffer.archive).rglob("*.jsonl"))) == 3
+
+    written = set(Path(lakehouse.root).rglob("*"))
+    consume_buffer(lakehouse, buffer)
+    assert set(Path(lakehouse.root).rglob("*")) == written
 
-    written = data_files(lakehouse.root)
-    drain(buffer_landing(lakehouse, buffer))
-    assert data_files(lakehouse.root) == written
 
+@pytest.mark.parametrize("files_per_pass", [1, 3])
+def test_names_decide_between_plain_files_whatever_their_age(lakehouse, files_per_pass):
+    write_lines(f"{lakehouse.buffer_path}/0 empty.jsonl")
+    for amount, name in enumerate(["a [1].jsonl", "b=2/100%.jsonl"], start=1):
+        write_lines(f"{lakehouse.buffer_path}/{name}", envelope(order_id="A", total_amount=amount))
+        os.utime(f"{lakehouse.buffer_path}/{name}", (2e9 - amount,) * 2)
+    consume_buffer(lakehouse, BufferFolder(lakehouse.buffer_path, files_per_pass=files_per_pass))
+    assert tuples(landing.order_table(lakehouse).read(), "seq", "total_amount") == [(1, 2)]
 
-def test_a_running_consumer_archives_the_files_of_earlier_passes(lakehouse, buffer, tmp_path):
-    archiving = BufferFolder(buffer.path, files_per_pass=2, archive_dir=str(tmp_path / "archive"))
-    query = start(buffer_landing(lakehouse, archiving), interval="100 milliseconds")
+
+def test_a_watching_consumer_empties_the_buffer(spark, lakehouse, buffer):
+    query = start(buffer_watching(lakehouse, replace(buffer, files_per_pass=3)), interval="1 hour")
     try:
-        query.processAllAvailable()
-        deadline = time.monotonic() + 30
-        while len(os.listdir(buffer.path)) > 1 and time.monotonic() < deadline:
+        deadline = time.monotonic() + 120
+        while query.isActive and not query.lastProgress and time.monotonic() < deadline:
             time.sleep(0.1)
     finally:
         query.stop()
-    archived = {path.name for path in Path(archiving.archive_dir).rglob("*.jsonl")}
-    assert archived >= {"0.jsonl", "1.jsonl"}
-    assert amounts(lakehouse) == {"A": 4, "B": 3}
+    assert (buffer.waiting(spark), amounts(lakehouse)) == ([], {"A": 4, "B": 3})
 
 
 def test_a_missing_buffer_is_reported(lakehouse):
     with pytest.raises(MissingTableError, match="stream_buffer"):
-        buffer_landing(lakehouse, BufferFolder(lakehouse.buffer_path))
+        consume_buffer(lakehouse, BufferFolder(lakehouse.buffer_path))
 
 
-def test_a_click_lands_once_whichever_feeds_bring_it(spark, lakehouse, buffer, tmp_path):
+def test_a_stored_click_stays_whatever_position_another_feed_gives_it(
+    spark, lakehouse, buffer, tmp_path
+):
     texts = ['{"event_id": "E"}', '{"event_id": "F", "duration_seconds": "7.9"}', "{}", None]
-    sent = [{"seq": 9 + n, "arrived_at": at(), "message": text} for n, text in enumerate(texts)]
-    deliver(tmp_path, "order_topic", sent)
-    drain(clicks.click_landing(lakehouse, buffer))
-    drain(clicks.topic_click_landing(lakehouse, stream_table(spark, str(tmp_path), "order_topic")))
+    sent = [{"seq": n, "arrived_at": at(), "message": text} for n, text in enumerate(texts)]
+    deliver(tmp_path, "event_topic", sent)
+    consume_buffer(lakehouse, replace(buffer, files_per_pass=3))
+    drain(clicks.topic_click_landing(lakehouse, stream_table(spark, str(tmp_path), "event_topic")))
 
     landed = clicks.click_lake(lakehouse).scan()
-    assert sorted(tuples(landed, "event_id", "duration_seconds", "day")) == [
-        ("E", None, "09"),
-        ("F", 7, "07"),
+    assert sorted(tuples(landed, "event_id", "duration_seconds", "day", "feed")) == [
+        ("E", None, "09", "buffer"),
+        ("F", 7, "07", "topic"),
     ]
-    rejected = lakehouse.quarantine("click_messages", TOPIC_MESSAGE).read()
+    rejected = lakehouse.quarantine("topic_click_messages", TOPIC_MESSAGE).read()
     assert sorted(tuples(rejected, "reason")) == [("malformed",), ("no_key",)]

@@ -4,6 +4,7 @@ import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.edge_cases import AMOUNTS
 from tests.support import frame, tuples
@@ -34,7 +35,7 @@ def test_row_arithmetic_rounds_halves_away_from_zero(spark, amounts):
         money.in_cents("a"),
         money.difference("a", "b"),
         money.product("a", "b"),
-        money.margin_percent("a", "b"),
+        F.expr(money.margin_percent_sql("a", "b")),
     )
     assert found == [
         (
@@ -66,6 +67,8 @@ def test_sums_and_means_are_exact_however_the_rows_are_split(spark, amounts, par
         ([None, 0.01, 0.02], 0.03, 0.02),
         ([-0.01, -0.02], -0.03, -0.02),
         ([0.004, 0.001], 0.01, 0.0),
+        ([1e22, 1000000000000000.1, -1e22, -1e15], 0.1, 0.03),
+        ([2e21, 1e21], 3e21, 1.5e21),
         ([1e300, 5.0], 1e300, 5e299),
         ([1e300, -1e300, 1.005], 1.01, 0.34),
     ],

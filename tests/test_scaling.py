@@ -2,13 +2,15 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import configured, final_plan, tuples
+from tillhouse.operators import pairs
+from tillhouse.operators.asof import value_in_force
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sieve import sift
 from tillhouse.operators.sizes import is_small
 from tillhouse.operators.slices import Slices
 from tillhouse.operators.versions import latest
@@ -61,14 +63,29 @@ def test_a_broadcast_depends_on_the_measured_size(spark, skewed, limit, fits):
         assert is_small(skewed) is fits
 
 
-def test_a_sieve_of_ten_million_keys_keeps_every_match_and_few_other_rows(spark):
-    rows, keys = spark.range(-100_000, 100_000), spark.range(10_000_000)
-    (matches, doubts), (missed, cleared) = (
-        part.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
-        for part in sift(rows, keys, ["id"])
+def test_two_huge_baskets_of_recurring_items_list_no_pairs(spark):
+    huge = spark.range(2).selectExpr("id AS basket", "sequence(0L, 2999L) AS items")
+    modest = spark.range(2, 77).selectExpr("id", "sequence((id - 2) * 40, (id - 2) * 40 + 39)")
+    sizes = []
+
+    def measured(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    with patch.object(pairs, "checkpoint", measured):
+        assert pairs.frequent_pairs(huge.union(modest), 3).count() == 75 * 780
+    assert sizes == [9000, 75 * 780]
+
+
+def test_a_rate_of_the_far_future_adds_one_interval_and_no_rows(spark):
+    rates = spark.sql(
+        """VALUES ('EUR', TIMESTAMP_NTZ '2026-01-01', 1), ('EUR', TIMESTAMP_NTZ '9999-12-31', 2)
+           AS rates (currency, since, rate)"""
     )
-    assert (matches, missed, doubts + cleared) == (100_000, 0, 100_000)
-    assert doubts < 100_000 / 15
+    orders = spark.sql("SELECT 'EUR' AS currency, TIMESTAMP_NTZ '5000-01-01' AS placed")
+    rated = value_in_force(orders, rates, "currency", "placed", "since", "rate")
+    assert tuples(rated, "rate") == [(1,)] and "Generate" not in final_plan(rated)
 
 
 def test_the_amount_rule_reaches_the_files(spark, shop_dir):

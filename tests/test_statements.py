@@ -19,11 +19,20 @@ from tillhouse.plans import (
     landing,
     order_lines,
 )
-from tillhouse.quality import audits, feeds
-from tillhouse.reports import adhoc, browsing, currency, customers, dashboard, products, risk
+from tillhouse.quality import audits, feeds, freshness
+from tillhouse.reports import (
+    adhoc,
+    browsing,
+    currency,
+    customers,
+    dashboard,
+    products,
+    restatements,
+    risk,
+)
 from tillhouse.session import concurrently
 from tillhouse.statements import statement
-from tillhouse.streaming import carts, sales
+from tillhouse.streaming import buffer, carts, sales
 from tillhouse.streaming import clicks as click_streams
 from tillhouse.streaming import fraud as fraud_streams
 from tillhouse.streaming import orders as order_streams
@@ -60,7 +69,11 @@ QUERIES = (
     history.catalog_changes,
     flows.consume_and_alert,
     flows.run_end_to_end,
-    order_streams.land_buffer_orders,
+    buffer.land_buffer_orders,
+    buffer.drain_buffer,
+    click_streams.land_topic_clicks,
+    freshness.mart_freshness,
+    restatements.sales_restatements,
     order_streams.land_topic_orders,
     order_streams.stream_dedup_orders,
     order_streams.stream_enrich_orders,

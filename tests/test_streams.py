@@ -10,6 +10,7 @@ from tests.support import (
     assert_matches_statement,
     at,
     configured,
+    data_files,
     deliver,
     run_sql,
     stopped_at,
@@ -39,7 +40,6 @@ STREAMS = {
     "stream_high_value_alerts": Stream(ORDERS, fraud.high_value_alerting, fraud.live_alert_table),
     "stream_velocity_windows": Stream(ORDERS, fraud.burst_detection, fraud.burst_table),
     "stream_cross_border": Stream(ORDERS, fraud.cross_border_detection, fraud.cross_border_table),
-    "stream_dedup_orders": Stream(ORDERS, orders.deduplication, orders.first_delivery_table),
     "stream_hourly_sales": Stream(
         ORDERS, sales.sales_tracking, lambda house: sales.hourly_sales_summary(house).table
     ),
@@ -111,6 +111,23 @@ def test_a_long_enough_retention_gives_the_same_result(run_in_parts, edge_dir, n
     assert_final(run_in_parts(STREAMS[name], "100 days"), edge_dir, name)
 
 
+def test_deduplication_in_parts_equals_its_statement(run_in_parts, edge_dir, tmp_path):
+    def job(lakehouse, _):
+        return orders.deduplication(lakehouse, str(tmp_path))
+
+    passed_on = run_in_parts(Stream(ORDERS, job, orders.first_delivery_table))
+    assert_final(passed_on, edge_dir, "stream_dedup_orders")
+
+
+@pytest.mark.parametrize("rows_per_step", [150, 1000])
+def test_deduplication_of_unsorted_files_only_appends(lakehouse, edge_dir, tmp_path, rows_per_step):
+    for part in range(3):
+        deliver(tmp_path, *ORDERS, edge_tables()["order_events"][part::3])
+    drain(orders.deduplication(lakehouse, str(tmp_path), rows_per_step))
+    assert_final(orders.first_delivery_table(lakehouse).read(), edge_dir, "stream_dedup_orders")
+    assert not any("superseded" in name for name in data_files(lakehouse.root))
+
+
 def test_enrichment_in_parts_equals_its_statement(spark, run_in_parts, edge_dir):
     customers = current_customers(read_table(spark, edge_dir, "api_customers"))
     stream = Stream(ORDERS, orders.enrichment, orders.enriched_order_table)

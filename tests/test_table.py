@@ -2,15 +2,27 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, configured, data_files, frame, stopped_at, tuples
+from tests.support import (
+    at,
+    configured,
+    data_files,
+    final_plan,
+    frame,
+    stopped_at,
+    stopped_while_switching,
+    tuples,
+)
+from tillhouse.storage.compaction import compact
 from tillhouse.storage.files import MissingTableError
-from tillhouse.storage.partitioning import Layout, by_hash, by_period
+from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.partitioning import Layout, by_hash
 from tillhouse.storage.summaries import Summary
-from tillhouse.storage.table import GREATEST_SEQ, Table
+from tillhouse.storage.table import GREATEST_SEQ, Table, replace_table
 
 SCHEMA = {"id": "string", "seq": "bigint", "time": "timestamp_ntz"}
 MONDAY, TUESDAY, FRIDAY = at(days=2), at(days=3), at(days=6)
@@ -19,7 +31,7 @@ MONDAY, TUESDAY, FRIDAY = at(days=2), at(days=3), at(days=6)
 @pytest.fixture
 def table(spark, tmp_path):
     path = str(tmp_path / "table")
-    return Table(spark, path, SCHEMA, ("id",), by_period("time", "day"), GREATEST_SEQ)
+    return Table(spark, path, SCHEMA, ("id",), Layout("day", 2).dated("time"), GREATEST_SEQ)
 
 
 @pytest.fixture
@@ -93,12 +105,67 @@ def test_inserts_skip_stored_keys_and_rewrite_nothing(table, rows):
 
 
 def test_compaction_merges_small_files_and_keeps_the_rows(table, rows):
-    assert table.compact() == []
+    assert compact(table) == []
     table.insert_new(rows(("a", 1, MONDAY), ("b", 2, FRIDAY)))
-    table.insert_new(rows(("c", 3, MONDAY)))
+    table.insert_new(rows(("c", 3, MONDAY), ("d", 4, MONDAY), ("e", 5, MONDAY)))
     before = content(table)
-    assert table.compact() == [f"time_day={MONDAY:%F}"]
-    assert (content(table), len(data_files(table.path)), table.compact()) == (before, 2, [])
+    assert compact(table, target_bytes=2000) == []
+    with stopped_while_switching(after_moves=2):
+        compact(table)
+    assert (content(table), len(data_files(table.path)), compact(table)) == (before, 2, [])
+    assert len(table.index.file_names()) <= 2
+    table.insert_new(rows(("c", 3, MONDAY)))
+    assert content(table) == before
+
+
+@pytest.mark.parametrize("write", [Table.upsert, Table.replace])
+@pytest.mark.parametrize("after_moves", [0, 1, 3])
+def test_a_commit_takes_effect_whole_or_not_at_all(table, rows, write, after_moves):
+    old, new = [("a", 1, MONDAY), ("b", 2, TUESDAY)], [("a", 3, FRIDAY), ("b", 4, MONDAY)]
+    table.upsert(rows(old[0]))
+    table.upsert(rows(old[1]))
+    with stopped_at(table.path):
+        write(table, rows(*new))
+    assert content(table) == old
+    with stopped_while_switching(after_moves):
+        write(table, rows(*new))
+    assert {row.id for row in table.spark.read.parquet(table.path).collect()} == {"a", "b"}
+    assert content(table) == new
+    write(table, rows(*new))
+    assert content(table) == new
+
+
+def test_a_failed_rebuild_leaves_the_old_table_readable(spark, tmp_path):
+    path = str(tmp_path / "mart")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace_table(spark.range(3).selectExpr("1 div (id - 2) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert tuples(replace_table(spark.read.parquet(path).where("id = 1"), path)) == [(1,)]
+
+
+def test_a_one_row_batch_opens_no_other_folder_or_bucket(table, rows):
+    table.upsert(rows(("a", 1, MONDAY), *((name, 1, FRIDAY) for name in "bcdefgh")))
+    table.upsert(rows(("a", 2, MONDAY)))
+    bucket = table.spark.sql("""SELECT pmod(hash('["a"]'), 2)""").first()[0]
+    others = [*Path(table.path).glob(f"*{FRIDAY:%F}/*.parquet")]
+    others += Path(table.index.path).rglob(f"*_{1 - bucket:05}.*.parquet")
+    assert len(others) == 2
+    for path in others:
+        # Deliberately corrupted, so that opening one fails the upsert.
+        path.write_text("not Parquet")
+    table.upsert(rows(("a", 3, TUESDAY)))
+    assert tuples(table.find(rows(("a", 0, None)).select("id"))) == [("a", 3, TUESDAY)]
+
+
+def test_a_large_batch_is_shuffled_to_the_stored_keys_and_not_they_to_it(table, rows):
+    table.upsert(rows(("a", 1, MONDAY), ("b", 1, MONDAY)))
+    table.upsert(rows(("a", 2, FRIDAY)))
+    with configured(table.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = table.index.matches(rows(("a", 3, None), ("c", 3, None)), 1 << 40, "old.time")
+        plan = final_plan(matches)
+    assert tuples(matches) == [(FRIDAY,)]
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
 def test_old_files_show_a_new_columns_default_and_stored_nulls_stay(table, rows):
@@ -114,20 +181,19 @@ def test_a_table_refuses_writes_under_another_layout(table, rows):
         replace(table, partitioning=by_hash("id", 4)).upsert(rows(("a", 2, MONDAY)))
 
 
-def test_layouts_get_finer_with_the_volume():
-    assert Layout.for_volume(1 << 20) == Layout("month", 8)
-    assert Layout.for_volume(100 << 40) == Layout("day", 4096)
+def test_there_is_one_default_layout(spark):
+    assert Lakehouse.scratch(spark).layout == Layout("day", 64)
     with pytest.raises(ValueError):
         Layout("year")
 
 
 def test_a_summary_takes_a_moved_fact_back_even_after_a_stop(table, rows):
-    counts = replace(
-        table, path=f"{table.path}_counts", schema={"time": "timestamp_ntz", "count": "bigint"}
-    )
+    schema = {"time": "timestamp_ntz", "count": "bigint"}
+    counts = replace(table, path=f"{table.path}_counts", schema=schema, key=("time",))
     summary = Summary(table, counts, lambda facts: facts.groupBy("time").count())
     summary.apply(rows(("a", 1, MONDAY), ("b", 2, FRIDAY)))
-    with stopped_at(table.path):
-        summary.apply(rows(("a", 3, FRIDAY)))
+    for stop in (table, counts):
+        with stopped_at(stop.path):
+            summary.apply(rows(("a", 3, FRIDAY)))
     summary.apply(rows(("a", 3, FRIDAY)))
     assert content(counts) == [(FRIDAY, 2)]

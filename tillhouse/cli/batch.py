@@ -19,13 +19,13 @@ from tillhouse.plans import (
 )
 from tillhouse.reports import estimates
 from tillhouse.sources import api, buffer, envelopes, kafka
-from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.sources.datasets import read_lake_orders, read_table, read_tables
 from tillhouse.storage.lakehouse import Lakehouse
 
 commands = Commands()
 
 
-@commands.add("run-all", "--data", *BUFFER_OPTIONS, "--archive")
+@commands.add("run-all", "--data", *BUFFER_OPTIONS)
 def _run_all(house: Lakehouse, args: Arguments) -> Result:
     """Run ingest, backfill, land-buffer, gold, marts and fraud."""
     records = ingest.read_api_records(house.spark, args.data)
@@ -33,9 +33,9 @@ def _run_all(house: Lakehouse, args: Arguments) -> Result:
     return flows.run_all(house, records, backlog, buffer_folder(house, args))
 
 
-@commands.add("consume", *BUFFER_OPTIONS, "--archive")
+@commands.add("consume", *BUFFER_OPTIONS)
 def _consume(house: Lakehouse, args: Arguments) -> None:
-    """Land the buffer's orders, then detect fraud."""
+    """Empty the buffer, then detect fraud."""
     flows.land_and_detect(house, buffer_folder(house, args))
 
 
@@ -84,7 +84,7 @@ def _gold_from_lake(house: Lakehouse, _: Arguments) -> None:
 @commands.add("marts")
 def _marts(house: Lakehouse, _: Arguments) -> Result:
     """Build and test the analytics schema."""
-    return analytics.rebuild_analytics(house, analytics.stored_sources(house))
+    return analytics.rebuild_analytics(house)
 
 
 @commands.add("check", "--strict")
@@ -162,7 +162,7 @@ def _import_orders(house: Lakehouse, args: Arguments) -> None:
 @commands.add("import-lake", "--data")
 def _import_lake(house: Lakehouse, args: Arguments) -> None:
     """Start the raw lake from an existing lake_orders table."""
-    lake.import_lake(house, read_table(house.spark, args.data, "lake_orders"))
+    lake.import_lake(house, read_lake_orders(house.spark, args.data))
 
 
 @commands.add("migrate-lake")
@@ -178,7 +178,7 @@ def _repair(house: Lakehouse, _: Arguments) -> Result:
     return lake.repair_warehouse(house, landing.order_lake(house).require())
 
 
-@commands.add("compact")
-def _compact(house: Lakehouse, _: Arguments) -> None:
+@commands.add("compact", "--target-mib")
+def _compact(house: Lakehouse, args: Arguments) -> None:
     """Merge the small files that landing leaves. No landing may run meanwhile."""
-    flows.compact_landed_tables(house)
+    flows.compact_landed_tables(house, args.target_mib << 20)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tillhouse.cli import batch, reads, streams
 from tillhouse.cli.options import Arguments, Result, location
 from tillhouse.quality.checks import DataQualityError
-from tillhouse.session import build_session
+from tillhouse.session import build_session, is_local
 from tillhouse.storage.files import MissingTableError
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.partitioning import PERIODS, Layout
@@ -24,7 +24,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or build_session(master=args.master)
-    house = Lakehouse(spark, args.root, Layout(args.period, args.buckets))
+    if not args.root and not is_local(spark):
+        raise SystemExit("on a cluster, give --root: a folder that all executors share")
+    house = Lakehouse(spark, args.root or location("lakehouse"), Layout(args.period, args.buckets))
     try:
         _deliver(args.handler(house, args), args)
     except (MissingTableError, DataQualityError) as error:
@@ -35,7 +37,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
-    parser.add_argument("--root", type=location, default="lakehouse", help="the lakehouse folder")
+    parser.add_argument("--root", type=location, help="the lakehouse; locally ./lakehouse")
     parser.add_argument("--period", choices=PERIODS, default=Layout.period, help="of dated folders")
     parser.add_argument("--buckets", type=int, default=Layout.buckets, help="of hashed tables")
     parser.add_argument("--master", help="default: the one given to spark-submit")

@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.buffer import FILES_PER_PASS, BufferFolder
+from tillhouse.storage.compaction import TARGET_FILE_BYTES
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.streaming.runner import StreamJob
 
@@ -35,12 +36,19 @@ OPTIONS = {
     "--buffer": {"type": location, "help": "default: ROOT/lake/raw/stream_buffer"},
     "--captured": {"action": "store_true", "help": "the buffer files hold captured lines"},
     "--files-per-pass": {"type": int, "default": FILES_PER_PASS},
-    "--archive": {"type": location, "help": "have Spark move consumed buffer files here"},
+    "--archive": {"type": location, "help": "for consumed buffer files; default: BUFFER_archive"},
     "--servers": {"required": True, "help": "Kafka bootstrap servers"},
+    "--source": {
+        "default": "order_events",
+        "help": "order_events or order_topic in the data folder, or kafka://SERVERS/TOPIC",
+    },
+    "--lake": {"type": location, "help": "default: ROOT/lake"},
+    "--target-mib": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size of a file"},
     "--topic": {"help": "default: the shop's topic for this kind of record"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--retention": {"help": "forget rows this much older than the newest, such as '7 days'"},
     "--rebuild": {"action": "store_true", "help": "start the result afresh from the order table"},
+    "--report": {"action": "store_true", "help": "account for the lines of all consumed files"},
     "--strict": {"action": "store_true", "help": "exit with an error if a check fails"},
     "--param": {"type": assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--output": {"type": location, "help": "write the result to this new Parquet folder"},
@@ -48,7 +56,7 @@ OPTIONS = {
     "statement": {"help": "a query, with :NAME markers for its parameters"},
     "name": {"help": "a function of a data folder, such as reports.dashboard.daily_trend"},
 }
-BUFFER_OPTIONS = ("--buffer", "--captured", "--files-per-pass")
+BUFFER_OPTIONS = ("--buffer", "--captured", "--files-per-pass", "--archive")
 
 
 class Commands:
@@ -70,7 +78,7 @@ class Commands:
         """Give each command its parser."""
         for name, (handler, options) in self._declared.items():
             parser = add_parser(name, help=handler.__doc__, description=handler.__doc__)
-            parser.set_defaults(handler=handler, output=None, archive=None)
+            parser.set_defaults(handler=handler, output=None)
             for option in options:
                 parser.add_argument(option, **OPTIONS[option])
 

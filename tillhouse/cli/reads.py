@@ -3,9 +3,11 @@
 import importlib
 
 from tillhouse.cli.options import Arguments, Commands, Result
-from tillhouse.plans import analytics
+from tillhouse.plans.gold import LAKE_TABLES
+from tillhouse.quality.freshness import stale_days
 from tillhouse.reports import adhoc, dashboard
 from tillhouse.storage import catalog
+from tillhouse.storage.inventory import take_stock
 from tillhouse.storage.lakehouse import Lakehouse
 
 commands = Commands()
@@ -21,10 +23,21 @@ def _dashboard(house: Lakehouse, _: Arguments) -> Result:
 def _sql(house: Lakehouse, args: Arguments) -> Result:
     """Run a read-only statement on the warehouse."""
     catalog.register_tables(house)
-    analytics.create_views(house)
     return adhoc.query_all(house.spark, args.statement, dict(args.param))
 
 
+@commands.add("freshness", "--output")
+def _freshness(house: Lakehouse, _: Arguments) -> Result:
+    """Show on which days the sales mart lags behind the staging view."""
+    return stale_days(house)
+
+
+@commands.add("lake-files", "--lake", "--output")
+def _lake_files(house: Lakehouse, args: Arguments) -> Result:
+    """Count the files, bytes and rows of the lake's tables."""
+    return take_stock(house.spark, args.lake or house.lake_root, LAKE_TABLES)
+
+
 @commands.add("query", "name", "--data", "--output")
 def _query(house: Lakehouse, args: Arguments) -> Result:
     """Run any query or job on a data folder, in a scratch lakehouse."""

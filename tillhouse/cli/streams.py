@@ -2,35 +2,52 @@
 
 from pyspark.sql import DataFrame
 
-from tillhouse.cli.options import BUFFER_OPTIONS, Arguments, Commands, buffer_folder
+from tillhouse.cli.options import BUFFER_OPTIONS, Arguments, Commands, Result, buffer_folder
 from tillhouse.plans.ingest import customer_table
 from tillhouse.sources import kafka
 from tillhouse.sources.datasets import stream_table
+from tillhouse.sources.messages import accepted_orders, decode_topic
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.streaming import carts, clicks, fraud, orders, sales
+from tillhouse.streaming import buffer, carts, clicks, fraud, orders, sales, topic_fraud
 from tillhouse.streaming.runner import StreamJob
 
 commands = Commands()
 
 
 def _order_stream(house: Lakehouse, args: Arguments) -> DataFrame:
-    return stream_table(house.spark, args.data, "order_events")
+    """Typed deliveries from `--source`. A job keeps to the source that it was first run on."""
+    if args.source.startswith("kafka://"):
+        servers, _, topic = args.source.removeprefix("kafka://").partition("/")
+        stream = kafka.stream_topic(house.spark, servers, topic or kafka.ORDER_TOPIC)
+    else:
+        stream = stream_table(house.spark, args.data, args.source)
+    return accepted_orders(decode_topic(stream)) if "message" in stream.columns else stream
 
 
 def _click_stream(house: Lakehouse, args: Arguments) -> DataFrame:
     return stream_table(house.spark, args.data, "click_events")
 
 
-@commands.add("land-buffer", *BUFFER_OPTIONS, "--archive", "--every")
-def _land_buffer(house: Lakehouse, args: Arguments) -> StreamJob:
-    """Land the orders of the buffer files."""
-    return orders.buffer_landing(house, buffer_folder(house, args))
+@commands.add("land-buffer", *BUFFER_OPTIONS, "--every", "--report")
+def _land_buffer(house: Lakehouse, args: Arguments) -> Result:
+    """Empty the buffer: land its orders, clicks and rejects, and archive its files."""
+    folder = buffer_folder(house, args)
+    if args.every:
+        return buffer.buffer_watching(house, folder)
+    buffer.consume_buffer(house, folder)
+    return buffer.line_accounts(house, folder) if args.report else None
 
 
-@commands.add("land-clicks", *BUFFER_OPTIONS, "--every")
+@commands.add("land-clicks", "--data", "--every")
 def _land_clicks(house: Lakehouse, args: Arguments) -> StreamJob:
-    """Land the clicks of the buffer files."""
-    return clicks.click_landing(house, buffer_folder(house, args))
+    """Land the clicks of captured buffer lines."""
+    return clicks.click_landing(house, stream_table(house.spark, args.data, "stream_buffer"))
+
+
+@commands.add("land-topic-clicks", "--data", "--every")
+def _land_topic_clicks(house: Lakehouse, args: Arguments) -> StreamJob:
+    """Land the clicks of a captured topic."""
+    return clicks.topic_click_landing(house, stream_table(house.spark, args.data, "event_topic"))
 
 
 @commands.add("land-topic", "--data", "--every")
@@ -49,23 +66,39 @@ def _land_kafka(house: Lakehouse, args: Arguments) -> StreamJob:
 @commands.add("land-kafka-clicks", "--servers", "--topic", "--every")
 def _land_kafka_clicks(house: Lakehouse, args: Arguments) -> StreamJob:
     """Land the clicks of a Kafka topic."""
-    source = kafka.stream_topic(house.spark, args.servers, args.topic or kafka.EVENT_TOPIC)
-    return clicks.topic_click_landing(house, source)
+    topic = args.topic or kafka.EVENT_TOPIC
+    source = kafka.stream_topic(house.spark, args.servers, topic)
+    return clicks.topic_click_landing(house, source, topic)
+
+
+@commands.add("watch-topic", "--data", "--every")
+def _watch_topic(house: Lakehouse, args: Arguments) -> StreamJob:
+    """As land-topic, and raise both fraud rules after each message."""
+    source = stream_table(house.spark, args.data, "order_topic", bytes_per_batch=None)
+    return topic_fraud.topic_detection(house, source)
+
+
+@commands.add("watch-kafka", "--servers", "--topic", "--every")
+def _watch_kafka(house: Lakehouse, args: Arguments) -> StreamJob:
+    """As land-kafka, and raise both fraud rules after each message."""
+    topic = args.topic or kafka.ORDER_TOPIC
+    source = kafka.stream_topic(house.spark, args.servers, topic)
+    return topic_fraud.topic_detection(house, source, topic)
 
 
-@commands.add("stream-alerts", "--data", "--every")
+@commands.add("stream-alerts", "--data", "--source", "--every")
 def _stream_alerts(house: Lakehouse, args: Arguments) -> StreamJob:
     """Raise high-value alerts as orders arrive."""
     return fraud.high_value_alerting(house, _order_stream(house, args))
 
 
-@commands.add("stream-bursts", "--data", "--every", "--retention")
+@commands.add("stream-bursts", "--data", "--source", "--every", "--retention")
 def _stream_bursts(house: Lakehouse, args: Arguments) -> StreamJob:
     """Detect bursts of orders."""
     return fraud.burst_detection(house, _order_stream(house, args), args.retention)
 
 
-@commands.add("stream-borders", "--data", "--every", "--retention")
+@commands.add("stream-borders", "--data", "--source", "--every", "--retention")
 def _stream_borders(house: Lakehouse, args: Arguments) -> StreamJob:
     """Flag orders from several countries within an hour."""
     return fraud.cross_border_detection(house, _order_stream(house, args), args.retention)
@@ -74,16 +107,16 @@ def _stream_borders(house: Lakehouse, args: Arguments) -> StreamJob:
 @commands.add("stream-dedup", "--data", "--every")
 def _stream_dedup(house: Lakehouse, args: Arguments) -> StreamJob:
     """Pass each order on exactly once."""
-    return orders.deduplication(house, _order_stream(house, args))
+    return orders.deduplication(house, args.data)
 
 
-@commands.add("stream-enrich", "--data", "--every")
+@commands.add("stream-enrich", "--data", "--source", "--every")
 def _stream_enrich(house: Lakehouse, args: Arguments) -> StreamJob:
     """Add the buyer's stored profile to each order."""
     return orders.enrichment(house, _order_stream(house, args), customer_table(house).read)
 
 
-@commands.add("stream-sales", "--data", "--every")
+@commands.add("stream-sales", "--data", "--source", "--every")
 def _stream_sales(house: Lakehouse, args: Arguments) -> StreamJob:
     """Keep hourly sales."""
     return sales.sales_tracking(house, _order_stream(house, args))
@@ -104,4 +137,5 @@ def _stream_sessions(house: Lakehouse, args: Arguments) -> StreamJob:
 @commands.add("stream-carts", "--data", "--every")
 def _stream_carts(house: Lakehouse, args: Arguments) -> StreamJob:
     """Keep the outcome of every cart addition."""
-    return carts.conversion_tracking(house, _click_stream(house, args), _order_stream(house, args))
+    deliveries = stream_table(house.spark, args.data, "order_events")
+    return carts.conversion_tracking(house, _click_stream(house, args), deliveries)

@@ -5,6 +5,7 @@ valid JSON object; within it, each field is read as text and converted on its ow
 mistyped field costs nothing else.
 """
 
+import secrets
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.functions.times import parse_iso
 
-_END_MARK = "end of document"
+# A text is parsed with this mark behind it. No sender can know it, so none can forge the end.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
@@ -35,10 +37,11 @@ def with_record(rows: DataFrame, text: str, shape: str) -> DataFrame:
     `from_json` is quick, but cannot tell broken text from a mistyped field. It reads the clean
     records, which are nearly all, and leaves the others to the strict parser.
     """
-    wrapped = F.concat(F.lit('{"records":['), text, F.lit('],"is_whole":true}'))
-    wrapper = f"records array<{shape}>, is_whole boolean, _corrupt_record string"
-    is_clean = "parsed.is_whole AND parsed._corrupt_record IS NULL AND size(parsed.records) = 1"
-    document = F.when(F.expr(is_clean), F.get("parsed.records", 0)).otherwise(
+    wrapped = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    wrapper = f"{_END_MARK} array<{shape[:-1]}, {_END_MARK} boolean>>, _corrupt_record string"
+    record, ending = (F.get(f"parsed.{_END_MARK}", place) for place in (0, 1))
+    is_clean = ending[_END_MARK] & F.isnull("parsed._corrupt_record")
+    document = F.when(is_clean, record.dropFields(_END_MARK)).otherwise(
         _whole_document(_parse_marked(text), shape)
     )
     return _with_parsed(rows.withColumn("parsed", F.from_json(wrapped, wrapper, _STRICT)), document)
@@ -86,4 +89,6 @@ def json_type(value: ColumnOrName, whole_numbers_as: str = "number") -> Column:
     }
     by_kind = F.create_map(*map(F.lit, chain(*names.items())))
     kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(by_kind[kind], F.lit("number"))
+    # A whole number that is too long for a bigint is parsed as a decimal.
+    is_long = kind.rlike(r"DECIMAL\((19|[23]\d),0\)")
+    return F.coalesce(by_kind[kind], F.when(is_long, whole_numbers_as), F.lit("number"))

@@ -19,7 +19,9 @@ _OPERAND = "decimal(32,16)"
 _PRICE = "decimal(31,18)"
 _FACTOR = "decimal(29,18)"
 
-_HUGE = "1e15"
+# From the first amount on, a double has no fractions of a cent; from the second, sums could outgrow
+# a decimal of cents. Sums below the third still fit beside sixteen decimal places.
+_BIG, _HUGE, _BIG_SUM = "1e15", "1e26", "1e20"
 
 
 def exact(amount: ColumnOrName) -> Column:
@@ -34,13 +36,22 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 def in_cents(column: str) -> Column:
     """As `to_cents` for a double column, and much faster where it holds whole cents already."""
-    return F.expr(f"if({_is_whole(column)}, {column} + 0D, round({column}, 2))")
+    return F.expr(in_cents_sql(column))
 
 
-def difference(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """`left` minus `right`, rounded to cents."""
-    rough = as_column(left) - as_column(right)
-    return F.coalesce(to_cents(exact(left) - exact(right)), rough)
+def in_cents_sql(column: str) -> str:
+    """`in_cents` as SQL."""
+    return f"if({_is_whole(column)}, {column} + 0D, round({column}, 2))"
+
+
+def difference(left: str, right: str) -> Column:
+    """`left` minus `right`, both given in SQL, rounded to cents."""
+    return F.expr(difference_sql(left, right))
+
+
+def difference_sql(left: str, right: str) -> str:
+    """`difference` as SQL."""
+    return f"coalesce(double(round({_exact(left)} - {_exact(right)}, 2)), ({left}) - ({right}))"
 
 
 def product(amount: ColumnOrName, factor: ColumnOrName) -> Column:
@@ -50,15 +61,14 @@ def product(amount: ColumnOrName, factor: ColumnOrName) -> Column:
     return F.coalesce(to_cents(precise), to_cents(amount * factor))
 
 
-def margin_percent(price: ColumnOrName, cost: ColumnOrName) -> Column:
+def margin_percent_sql(price: str, cost: str) -> str:
     """The share of `price` left after `cost`, in percent to one decimal; null at a price of 0."""
-    price, cost = as_column(price), as_column(cost)
-    margin, base = F.abs(exact(price) - exact(cost)), F.abs(exact(price))
-    rough = F.try_divide(price - cost, price) * 100
+    margin, base = f"abs({_exact(price)} - {_exact(cost)})", f"abs({_exact(price)})"
+    rough = f"(try_divide({price} - {cost}, {price}) * 100)"
     # Integer division rounds once; a decimal quotient would be rounded before it is rounded.
-    tenths = F.call_function("div", margin * 2000 + base, base * 2)
-    precise = F.when(rough < 0, -tenths).otherwise(tenths) / 10
-    return F.coalesce(F.when((base > 0) & (F.abs(rough) < 1e14), precise), F.round(rough, 1))
+    tenths = f"(({margin} * 2000 + {base}) div ({base} * 2))"
+    precise = f"if({rough} < 0, -{tenths}, {tenths}) / 10"
+    return f"coalesce(if({base} > 0 AND abs({rough}) < 1e14, {precise}, NULL), round({rough}, 1))"
 
 
 def partial_sums(column: str, prefix: str) -> list[Column]:
@@ -68,7 +78,7 @@ def partial_sums(column: str, prefix: str) -> list[Column]:
     """
     return [
         F.expr(f"coalesce({_exact_sum(column)}, 0) AS {prefix}_exact"),
-        F.expr(f"coalesce({_huge_sum(column)}, 0) AS {prefix}_huge"),
+        F.expr(f"{_huge_sum(column)} AS {prefix}_huge"),
     ]
 
 
@@ -80,7 +90,8 @@ def settle(prefix: str, count: str = "1") -> Column:
 def total(column: str) -> Column:
     """Aggregate: the sum of a double column, rounded to cents; null without values."""
     return F.expr(
-        f"""if({_fraction_sum(column)} IS NULL AND {_huge_sum(column)} IS NULL,
+        f"""if({_fraction_sum(column)} IS NULL AND {_big_sum(column)} IS NULL
+            AND {_huge_sum(column)} = 0,
             {_cent_sum(column)} / 100, {_settled(_exact_sum(column), _huge_sum(column), "1")})"""
     )
 
@@ -95,6 +106,10 @@ def mean(column: str) -> Column:
     return F.expr(_settled(_exact_sum(column), _huge_sum(column), f"count({column})"))
 
 
+def _exact(amount: str) -> str:
+    return f"try_cast({amount} AS {_OPERAND})"
+
+
 def _is_whole(column: str) -> str:
     return f"(abs({column}) < 1e7 AND rint({column} * 100) / 100 = {column})"
 
@@ -104,7 +119,8 @@ def _exact_sum(column: str) -> str:
 
     That is about three times as fast as making a decimal of every row.
     """
-    return f"({_cent_sum(column)} * 0.01 + coalesce({_fraction_sum(column)}, 0))"
+    big = f"if(abs({_big_sum(column)}) < {_BIG_SUM}, {_big_sum(column)}::decimal(22,2), 0)"
+    return f"({_cent_sum(column)} * 0.01 + {big} + coalesce({_fraction_sum(column)}, 0))"
 
 
 def _cent_sum(column: str) -> str:
@@ -113,12 +129,19 @@ def _cent_sum(column: str) -> str:
 
 
 def _fraction_sum(column: str) -> str:
-    is_rest = f"NOT {_is_whole(column)} AND abs({column}) < {_HUGE}"
+    is_rest = f"NOT {_is_whole(column)} AND abs({column}) < {_BIG}"
     return f"sum(CASE WHEN {is_rest} THEN CAST({column} AS decimal(38,16)) END)"
 
 
+def _big_sum(column: str) -> str:
+    is_big = f"abs({column}) >= {_BIG} AND abs({column}) < {_HUGE}"
+    return f"sum(CASE WHEN {is_big} THEN CAST({column} AS decimal(38,2)) END)"
+
+
 def _huge_sum(column: str) -> str:
-    return f"sum(CASE WHEN abs({column}) >= {_HUGE} THEN {column} END)"
+    """What `_exact_sum` leaves out, as a double that is never null."""
+    big = f"if(abs({_big_sum(column)}) >= {_BIG_SUM}, double({_big_sum(column)}), 0)"
+    return f"({big} + coalesce(sum(CASE WHEN abs({column}) >= {_HUGE} THEN {column} END), 0))"
 
 
 def _settled(exact_sum: str, huge_sum: str, count: str) -> str:

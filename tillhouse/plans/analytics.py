@@ -1,21 +1,24 @@
 """Build the analytics schema from its declaration, and test what was built."""
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.functions.columns import quoted
 from tillhouse.plans import ingest, marts, staging
 from tillhouse.plans.landing import order_table
 from tillhouse.quality.checks import Expectation, run_checks
 from tillhouse.session import concurrently
-from tillhouse.sources.datasets import read_tables
-from tillhouse.storage import files
-from tillhouse.storage.lakehouse import ANALYTICS, Lakehouse
-from tillhouse.storage.table import replace_table
+from tillhouse.sources.datasets import read_tables, table_path
+from tillhouse.sources.schemas import empty_frame
+from tillhouse.storage import catalog, files
+from tillhouse.storage.commits import committing
+from tillhouse.storage.lakehouse import ANALYTICS, RAW, Lakehouse
+from tillhouse.storage.table import Table, replace_table
 
 VIEW = "view"
 TABLE = "table"
@@ -86,7 +89,7 @@ def build_models(
 ) -> dict[str, DataFrame]:
     """Create or replace `targets` and the models they need, and return all assets by name.
 
-    Models whose inputs are ready are built side by side. Views belong to the session.
+    Models whose inputs are ready are built side by side. Views are only applied here.
     """
     assets = dict(sources)
 
@@ -94,7 +97,6 @@ def build_models(
         rows = MODELS[name].rows(assets)
         if MODELS[name].materialization == TABLE:
             return replace_table(rows, lakehouse.table_path(ANALYTICS, name))
-        rows.createOrReplaceTempView(name)
         return rows
 
     waiting = [name for name in lineage(targets) if name not in assets]
@@ -109,9 +111,18 @@ def build_models(
     return assets
 
 
-def rebuild_analytics(lakehouse: Lakehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Build and test all models, and report on each. Failed tests only warn."""
-    assets = build_models(lakehouse, sources)
+def rebuild_analytics(lakehouse: Lakehouse, paths: Mapping[str, str] | None = None) -> DataFrame:
+    """Build and test all models, and report on each. Failed tests only warn.
+
+    The sources are the warehouse's own tables, or the Parquet tables in `paths`. The staging views
+    are stored in the analytics schema, and show those sources as they are when a view is read.
+    """
+    tables = _source_tables(lakehouse, paths or {})
+    assets = build_models(lakehouse, _existing(tables))
+    for name, model in MODELS.items():
+        if model.materialization == VIEW:
+            query = model.compute.query(*_relation(lakehouse, tables[model.depends_on[0]]))
+            catalog.store_view(lakehouse, ANALYTICS, name, query)
     results = run_checks(assets, MODEL_TESTS, lakehouse.table_path(ANALYTICS, "test_results"))
     failures = results.groupBy(F.col("asset").alias("model")).agg(
         F.sum("failures").alias("test_failures")
@@ -138,24 +149,40 @@ def check_quality(
     return run_checks(assets, ALL_CHECKS, results_path, fail_on_error)
 
 
-def create_views(lakehouse: Lakehouse) -> None:
-    """Give a new session the staging views of the tables that are stored, and write nothing."""
-    sources = stored_sources(lakehouse)
-    for name, model in MODELS.items():
-        if model.materialization == VIEW and model.is_ready(sources):
-            model.rows(sources).createOrReplaceTempView(name)
-
-
 def stored_sources(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     """Those of the warehouse tables that the models start from which exist."""
-    tables = {
-        "raw_orders": order_table(lakehouse),
-        "customers": ingest.customer_table(lakehouse),
-        "products": ingest.product_table(lakehouse),
-    }
+    return _existing(_source_tables(lakehouse, {}))
+
+
+def _source_tables(lakehouse: Lakehouse, paths: Mapping[str, str]) -> dict[str, Table]:
+    locators = (order_table, ingest.customer_table, ingest.product_table)
+    tables = (locate(lakehouse) for locate in locators)
+    return {table.name: replace(table, path=paths.get(table.name, table.path)) for table in tables}
+
+
+def _existing(tables: Mapping[str, Table]) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
+def _relation(lakehouse: Lakehouse, table: Table) -> tuple[str, list[str]]:
+    """A table's files as SQL reads them, and their columns.
+
+    SQL takes the columns from a file, so a warehouse table without rows is given an empty one.
+    """
+    spark = table.spark
+    if table.path.startswith(f"{lakehouse.root}/") and not table.read().inputFiles():
+        folder = "/".join(f"{name}=unknown" for name in table.partitioning.columns)
+        with committing(spark, table.path) as commit:
+            empty_frame(spark, table.schema).write.parquet(f"{commit.staging}/{folder}")
+            commit.add(commit.staging, table.path)
+    relation = f"parquet.{quoted(files.qualified(spark, table.path))}"
+    columns = spark.sql(f"FROM {relation} SELECT *").columns
+    if table.defaults.keys() - set(columns):
+        relation += " WITH (mergeSchema = true)"
+        columns = spark.sql(f"FROM {relation} SELECT *").columns
+    return relation, columns
+
+
 def folder_sources(
     spark: SparkSession, data_dir: str, targets: Iterable[str] = MODELS
 ) -> dict[str, DataFrame]:
@@ -176,18 +203,24 @@ def _checked_assets() -> list[str]:
 
 def _built(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     sources = folder_sources(spark, data_dir, [name])
-    return build_models(Lakehouse.scratch(spark, data_dir), sources, [name])[name]
+    rows = build_models(Lakehouse.scratch(spark), sources, [name])[name]
+    if MODELS[name].materialization == VIEW:
+        rows.createOrReplaceTempView(name)
+    return rows
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test all models from a data folder, and report on each."""
-    return rebuild_analytics(Lakehouse.scratch(spark, data_dir), folder_sources(spark, data_dir))
+    sources, lakehouse = folder_sources(spark, data_dir), Lakehouse.scratch(spark)
+    merged = {name: lakehouse.table_path(RAW, name) for name in ("customers", "products")}
+    concurrently(spark, *(partial(replace_table, sources[name], merged[name]) for name in merged))
+    return rebuild_analytics(lakehouse, {"raw_orders": table_path(data_dir, "raw_orders")})
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all declared checks on a data folder's orders and the marts built from them."""
     sources = folder_sources(spark, data_dir, _checked_assets())
-    return check_quality(Lakehouse.scratch(spark, data_dir), sources)
+    return check_quality(Lakehouse.scratch(spark), sources)
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:

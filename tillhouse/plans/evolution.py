@@ -20,8 +20,9 @@ from tillhouse.storage.table import replace_table
 
 PATH_SEPARATOR = "__"
 
-# A sender that uses ids as keys would add columns without end; the job then fails and says so.
-MAX_ADDED_COLUMNS = 10_000
+# A sender that uses ids as keys would add columns without end. The rarer fields then share a map.
+TYPED_COLUMNS = 10_000
+OTHER_FIELDS = "other_fields"
 
 _OBJECT = "map<string, variant>"
 _KINDS_HELD = {"boolean": ["boolean"], "bigint": ["integer"], "double": ["integer", "number"]}
@@ -69,14 +70,18 @@ def infer_columns(leaves: DataFrame, customers: DataFrame) -> DataFrame:
             F.min("load_id").alias("first_load_id"),
             F.count_distinct("seq").alias("records"),
             F.count_distinct(F.when(F.col("is_current"), F.col("seq"))).alias("current_customers"),
+            F.expr("bool_or(try_cast(value AS bigint) IS NULL)").alias("exceeds_bigint"),
         )
     )
 
 
-def widen(customers: DataFrame, leaves: DataFrame, added: Mapping[str, str]) -> DataFrame:
+def widen(
+    customers: DataFrame, leaves: DataFrame, added: Mapping[str, str], has_more: bool = False
+) -> DataFrame:
     """Customers with the `added` columns, which are null for those whose record lacks them.
 
-    Spark ignores case in column names. A name that is taken gets underscores appended.
+    Spark ignores case in column names. A name that is taken gets underscores appended. If the
+    leaves have more fields than those, their values are kept as text in the map `OTHER_FIELDS`.
     """
     values = (
         leaves.groupBy("seq", "column_name")
@@ -87,6 +92,10 @@ def widen(customers: DataFrame, leaves: DataFrame, added: Mapping[str, str]) ->
     kept = [name for name in customers.columns if name != "extra_json"]
     taken = {name.lower() for name in kept}
     columns = []
+    if has_more:
+        taken.add(OTHER_FIELDS)
+        others = F.map_filter("added", lambda field, _: ~field.isin(*added))
+        columns.append(others.alias(OTHER_FIELDS))
     for field, data_type in sorted(added.items()):
         name = field or "_"
         while name.lower() in taken:
@@ -96,20 +105,27 @@ def widen(customers: DataFrame, leaves: DataFrame, added: Mapping[str, str]) ->
     return customers.join(values, "seq", "left").select(*kept, *columns)
 
 
-def evolve_customers(lakehouse: Lakehouse, records: DataFrame) -> DataFrame:
-    """Write the merged customers with all added columns as `customers_wide`, and list those."""
+def evolve_customers(
+    lakehouse: Lakehouse, records: DataFrame, typed_columns: int = TYPED_COLUMNS
+) -> DataFrame:
+    """Write the merged customers with all added fields as `customers_wide`, and list all those.
+
+    The `typed_columns` most used fields get a column each. Whole numbers that are too long for a
+    bigint are stored as decimals, which keeps their digits.
+    """
     leaves, customers = leaf_values(records), current_customers(records)
     columns = replace_table(
         infer_columns(leaves, customers), lakehouse.table_path(RAW, "customer_added_columns")
     )
-    added = dict(columns.select("column_name", "data_type").take(MAX_ADDED_COLUMNS + 1))
-    if len(added) > MAX_ADDED_COLUMNS:
-        raise ValueError(f"the customer API sends more than {MAX_ADDED_COLUMNS} added fields")
-    replace_table(widen(customers, leaves, added), lakehouse.table_path(RAW, "customers_wide"))
-    return columns
+    stored_type = "if(data_type = 'bigint' AND exceeds_bigint, 'decimal(38,0)', data_type)"
+    by_use = columns.orderBy(F.desc("records"), "column_name")
+    fields = by_use.selectExpr("column_name", stored_type).take(typed_columns + 1)
+    wide = widen(customers, leaves, dict(fields[:typed_columns]), len(fields) > typed_columns)
+    replace_table(wide, lakehouse.table_path(RAW, "customers_wide"))
+    return columns.drop("exceeds_bigint")
 
 
 def customers_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen a data folder's customers in a new lakehouse and list the added columns."""
     records = read_table(spark, data_dir, "api_customers")
-    return evolve_customers(Lakehouse.scratch(spark, data_dir), records)
+    return evolve_customers(Lakehouse.scratch(spark), records)

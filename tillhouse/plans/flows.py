@@ -16,10 +16,10 @@ from tillhouse.plans import analytics, fraud, gold, ingest, landing
 from tillhouse.session import concurrently
 from tillhouse.sources.buffer import BufferFolder, restore_buffer
 from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.storage.compaction import TARGET_FILE_BYTES, compact
 from tillhouse.storage.lakehouse import ANALYTICS, MAIN, RAW, Lakehouse
+from tillhouse.streaming.buffer import consume_buffer
 from tillhouse.streaming.clicks import click_lake
-from tillhouse.streaming.orders import buffer_landing
-from tillhouse.streaming.runner import drain
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def land_and_detect(lakehouse: Lakehouse, buffer: BufferFolder) -> DataFrame:
 
     Returns all alerts. `is_stale` marks those that this detection no longer raised.
     """
-    drain(buffer_landing(lakehouse, buffer))
+    consume_buffer(lakehouse, buffer)
     run_time = times.utc_now()
     alerts = fraud.run_detection(lakehouse, landing.stored_orders(lakehouse), run_time)
     return alerts.withColumn("is_stale", F.col("detected_at") != times.time_literal(run_time))
@@ -45,11 +45,9 @@ def run_all(
     stages = {
         "API ingest": lambda: ingest.ingest(lakehouse, api_records),
         "backfill": lambda: landing.backfill(lakehouse, backlog),
-        "buffer landing": lambda: drain(buffer_landing(lakehouse, buffer)),
+        "buffer landing": lambda: consume_buffer(lakehouse, buffer),
         "gold batch": lambda: gold.rebuild_gold(lakehouse, landing.stored_orders(lakehouse)),
-        "marts": lambda: analytics.rebuild_analytics(
-            lakehouse, analytics.stored_sources(lakehouse)
-        ),
+        "marts": lambda: analytics.rebuild_analytics(lakehouse),
         "fraud detection": lambda: fraud.run_detection(lakehouse, landing.stored_orders(lakehouse)),
     }
     started = time.monotonic()
@@ -59,11 +57,11 @@ def run_all(
     return control_totals(lakehouse)
 
 
-def compact_landed_tables(lakehouse: Lakehouse) -> None:
+def compact_landed_tables(lakehouse: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge the small files in the tables that landing adds to with every micro-batch."""
     for locate in (landing.order_lake, landing.order_table, click_lake):
         table = locate(lakehouse)
-        logger.info("%s: %d folders compacted", table.path, len(table.compact()))
+        logger.info("%s: %d folders compacted", table.path, len(compact(table, target_bytes)))
 
 
 def control_totals(lakehouse: Lakehouse) -> DataFrame:
@@ -96,7 +94,7 @@ def control_totals(lakehouse: Lakehouse) -> DataFrame:
 def consume_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect fraud on a data folder's orders, then run the recurring flow on its buffer."""
     orders, lines = read_tables(spark, data_dir, "raw_orders", "stream_buffer")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     buffer, *_ = concurrently(
         spark,
         lambda: restore_buffer(lines, lakehouse.buffer_path),
@@ -111,7 +109,7 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, lines = read_tables(spark, data_dir, "raw_orders", "stream_buffer")
     api_records = ingest.read_api_records(spark, data_dir)
     backlog = read_table(spark, data_dir, "order_events")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     buffer, _ = concurrently(
         spark,
         lambda: restore_buffer(lines, lakehouse.buffer_path),

@@ -7,6 +7,7 @@ that is corrected later keeps its alert, with the time of the last run that rais
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillhouse.functions import times
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.lakehouse import MAIN, Lakehouse
+from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -30,6 +32,9 @@ ALERT = {
     "detected_at": "timestamp_ntz",
 }
 
+# The topic message after which an alert was first raised; null if a run over the table raised it.
+FIRST_MESSAGE = {"first_seq": "bigint", "first_raised_at": "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class AlertKind:
@@ -64,7 +69,7 @@ def alert_table(lakehouse: Lakehouse) -> Table:
     return Table(
         lakehouse.spark,
         lakehouse.table_path(MAIN, "fraud_alerts"),
-        {**ALERT, "created_at": "timestamp_ntz"},
+        {**ALERT, "created_at": "timestamp_ntz", **FIRST_MESSAGE},
         key=("alert_id",),
         partitioning=lakehouse.layout.hashed("alert_id"),
     )
@@ -86,7 +91,22 @@ def raise_alerts(orders: DataFrame, run_time: datetime | None = None) -> DataFra
     """The alerts of both rules, stamped with the run's time."""
     alerts = high_value_alerts(orders).unionByName(velocity_alerts(orders))
     detected_at = times.time_literal(run_time or times.utc_now())
-    return alerts.withColumn("detected_at", detected_at).select(*ALERT, "created_at")
+    no_message = (F.lit(None).cast(kind).alias(name) for name, kind in FIRST_MESSAGE.items())
+    return alerts.withColumn("detected_at", detected_at).select(*ALERT, "created_at", *no_message)
+
+
+def store_alerts(lakehouse: Lakehouse, alerts: DataFrame) -> None:
+    """Upsert alerts by id. One that was raised before keeps its `FIRST_MESSAGE`."""
+    table = alert_table(lakehouse)
+    if table.has_folders():
+        alerts = checkpoint(alerts)
+        known = table.find(alerts.select("alert_id"))
+        firsts = known.select("alert_id", F.struct(*FIRST_MESSAGE).alias("first"))
+        first = F.coalesce("first", F.struct(*FIRST_MESSAGE))
+        alerts = alerts.join(firsts, "alert_id", "left").withColumns(
+            {name: first[name] for name in FIRST_MESSAGE}
+        )
+    table.upsert(alerts)
 
 
 def count_alerts(alerts: DataFrame) -> DataFrame:
@@ -106,7 +126,7 @@ def run_detection(
     With `rebuild`, the table starts afresh and alerts that no longer hold are gone.
     """
     table = alert_table(lakehouse)
-    write = table.replace if rebuild else table.upsert
+    write = table.replace if rebuild else partial(store_alerts, lakehouse)
     write(raise_alerts(orders, run_time))
     alerts = table.read().select(*ALERT)
     counts = count_alerts(alerts).first()
@@ -117,7 +137,7 @@ def run_detection(
 def detect_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after one detection on a data folder's orders."""
     orders = read_table(spark, data_dir, "raw_orders")
-    return run_detection(Lakehouse.scratch(spark, data_dir), orders)
+    return run_detection(Lakehouse.scratch(spark), orders)
 
 
 def fraud_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:

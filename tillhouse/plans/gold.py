@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
 from tillhouse.plans import rfm
-from tillhouse.plans.lake import import_lake
+from tillhouse.plans.lake import import_lake, rebuild_silver
 from tillhouse.plans.landing import order_lake
-from tillhouse.plans.migration import CATEGORY, with_default_category
+from tillhouse.plans.migration import with_default_category
 from tillhouse.session import concurrently
-from tillhouse.sources.datasets import read_table
-from tillhouse.storage import files
+from tillhouse.sources.datasets import has_column, read_lake_orders, read_table
+from tillhouse.sources.schemas import CATEGORY
+from tillhouse.storage.inventory import take_stock
 from tillhouse.storage.lakehouse import MAIN, Lakehouse
-from tillhouse.storage.table import Table, replace_table
+from tillhouse.storage.table import replace_table
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ class GoldTable:
     def rebuild(self, lakehouse: Lakehouse, orders: DataFrame) -> DataFrame:
         """Replace the warehouse table and its export in the lake, and return the table."""
         table = replace_table(self.compute(orders), lakehouse.table_path(MAIN, self.name))
-        table.write.mode("overwrite").parquet(lakehouse.lake_path("gold", self.name))
+        replace_table(table, lakehouse.lake_path("gold", self.name))
         return table
 
     def measure(self, lakehouse: Lakehouse, table: DataFrame) -> DataFrame:
@@ -111,9 +112,10 @@ def rebuild_gold_from_lake(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     orders = lake.require().withColumn("created_at", times.parse_iso("created_at"))
     buyers = rfm.segment_buyers(orders, rfm.LAKE_SEGMENTS, "total_amount")
     daily = daily_sales(orders).withColumnRenamed("fraud_count", "fraud_suspect_count")
+    has_category = not lake.has_folders() or has_column(lakehouse.spark, lake.path, CATEGORY)
     tables = {
         "fct_daily_sales": daily,
-        "fct_category_sales": sales_by(orders, CATEGORY if _has_category(lake) else "country"),
+        "fct_category_sales": sales_by(orders, CATEGORY if has_category else "country"),
         "fct_customer_rfm": buyers.withColumnRenamed("monetary_value", "monetary"),
     }
     writes = (
@@ -123,15 +125,14 @@ def rebuild_gold_from_lake(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     return dict(zip(tables, concurrently(lakehouse.spark, *writes)))
 
 
-def _has_category(lake: Table) -> bool:
-    """Whether any file has the column. All footers are read only if the first one lacks it."""
-    if not files.children(lake.spark, lake.path, limit=1):
-        return True
-    return any(
-        CATEGORY in lake.spark.read.option("mergeSchema", merge).parquet(lake.path).columns
-        for merge in (False, True)
-    )
-
+# The tables of the lake's three layers.
+LAKE_TABLES = (
+    "raw/orders",
+    "silver/orders",
+    "gold/fct_daily_sales",
+    "gold/fct_category_sales",
+    "gold/fct_customer_rfm",
+)
 
 # The shared names under which the lake batch's tables are listed together.
 _LISTED_AS = {
@@ -144,8 +145,8 @@ _LISTED_AS = {
 
 def build_gold_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the lake batch on a data folder's lake rows and list its three tables together."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
-    import_lake(lakehouse, read_table(spark, data_dir, "lake_orders"))
+    lakehouse = Lakehouse.scratch(spark)
+    import_lake(lakehouse, read_lake_orders(spark, data_dir))
     listings = (
         table.withColumnsRenamed(_LISTED_AS).select(F.lit(name).alias("gold_table"), "*")
         for name, table in rebuild_gold_from_lake(lakehouse).items()
@@ -153,10 +154,22 @@ def build_gold_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listings)
 
 
+def lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the raw, silver and gold layers from a data folder's lake rows, and take stock."""
+    lakehouse = Lakehouse.scratch(spark)
+    raw = import_lake(lakehouse, read_lake_orders(spark, data_dir))
+    concurrently(
+        spark,
+        lambda: rebuild_silver(lakehouse, raw.read()),
+        lambda: rebuild_gold_from_lake(lakehouse),
+    )
+    return take_stock(spark, lakehouse.lake_root, LAKE_TABLES)
+
+
 def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly batch on a data folder's orders and report its control totals."""
     orders = read_table(spark, data_dir, "raw_orders")
-    return rebuild_gold(Lakehouse.scratch(spark, data_dir), orders)
+    return rebuild_gold(Lakehouse.scratch(spark), orders)
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,4 +190,4 @@ def gold_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rebuilt(table: GoldTable, spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "raw_orders")
-    return table.rebuild(Lakehouse.scratch(spark, data_dir), orders)
+    return table.rebuild(Lakehouse.scratch(spark), orders)

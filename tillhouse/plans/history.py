@@ -136,7 +136,7 @@ def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history table of a data folder's customers."""
     records = read_table(spark, data_dir, "api_customers")
-    return rebuild_customer_history(Lakehouse.scratch(spark, data_dir), records)
+    return rebuild_customer_history(Lakehouse.scratch(spark), records)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from tillhouse.plans.landing import TOPIC, flatten_orders, import_orders, order_
 from tillhouse.sources.datasets import read_tables
 from tillhouse.sources.messages import accepted_orders, decode_topic
 from tillhouse.storage.lakehouse import LIVE, Lakehouse
-from tillhouse.storage.partitioning import by_period
 from tillhouse.storage.summaries import Summary
 from tillhouse.storage.table import Table
 
@@ -21,13 +20,13 @@ DAILY_SALES = {
 
 
 def daily_sales_summary(lakehouse: Lakehouse) -> Summary:
-    """Orders and revenue per date and country, in one folder per date."""
+    """Orders and revenue per date and country, filed like the orders."""
     table = Table(
         lakehouse.spark,
         lakehouse.table_path(LIVE, "daily_sales"),
         DAILY_SALES,
         key=("order_date", "country"),
-        partitioning=by_period("order_date", "day"),
+        partitioning=lakehouse.layout.dated("order_date"),
         has_small_folders=True,
     )
     return Summary(order_table(lakehouse), table, gold.daily_sales)
@@ -36,12 +35,12 @@ def daily_sales_summary(lakehouse: Lakehouse) -> Summary:
 def apply_messages(lakehouse: Lakehouse, messages: DataFrame, rebuild: bool = False) -> DataFrame:
     """Apply topic messages to the order table and to daily sales, and return the daily sales.
 
-    The first call builds the daily table from the stored orders before it applies anything. Ask
-    for that again with `rebuild` after another job has changed the order table.
+    The first call builds the daily table from the stored orders before it applies anything, as
+    does `rebuild`. Later calls also catch up on what other jobs have done to the order table.
     """
     summary = daily_sales_summary(lakehouse)
     if rebuild or not summary.table.exists():
-        summary.rebuild()
+        summary.refresh(rebuild=True)
     orders = flatten_orders(accepted_orders(decode_topic(messages)), TOPIC)
     summary.apply(latest(orders, "order_id"))
     return summary.table.read()
@@ -50,6 +49,6 @@ def apply_messages(lakehouse: Lakehouse, messages: DataFrame, rebuild: bool = Fa
 def incremental_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales of a data folder's orders after its topic messages were applied."""
     orders, messages = read_tables(spark, data_dir, "raw_orders", "order_topic")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     import_orders(lakehouse, orders)
     return apply_messages(lakehouse, messages)

@@ -116,9 +116,13 @@ class Resource:
     write: Callable[[Table, DataFrame], None]
 
     def load(self, lakehouse: Lakehouse, records: DataFrame) -> DataFrame:
-        """Store `records`, quarantine those without a key, and return the table."""
-        table = self.table(lakehouse)
-        writes = [partial(self.write, table, records)]
+        """Store `records`, quarantine broken and keyless ones, and return the table."""
+        table, writes = self.table(lakehouse), []
+        if "broken" in records.columns:
+            broken = records.where("broken IS NOT NULL").select("broken.*")
+            writes.append(partial(self.broken_lines(lakehouse).insert_new, broken))
+            records = records.where("broken IS NULL").drop("broken")
+        writes.append(partial(self.write, table, records))
         if self.key:
             keyless = records.where(F.isnull(self.key)).withColumn("reason", F.lit("no_key"))
             quarantine = lakehouse.quarantine(self.name, self.schema, time="loaded_at")
@@ -127,9 +131,16 @@ class Resource:
         concurrently(lakehouse.spark, *writes)
         return table.read()
 
+    def broken_lines(self, lakehouse: Lakehouse) -> Table:
+        """The quarantined lines of dumps that were no JSON object, with their text."""
+        line = {**schemas.LOAD, "raw_line": "string"}
+        return lakehouse.quarantine(f"{self.name}_lines", line, time="loaded_at")
+
     def describe_load(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         """One row on what was read, rejected and stored."""
         is_rejected = F.isnull(self.key) if self.key else F.lit(False)
+        if "broken" in records.columns:
+            is_rejected |= F.isnotnull("broken")
         read = records.agg(
             F.count_distinct("load_id").alias("loads"),
             F.max("load_id").alias("last_load_id"),
@@ -175,22 +186,22 @@ def read_api_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def ingest_api_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a data folder's API records into a new lakehouse and report on each table."""
-    return ingest(Lakehouse.scratch(spark, data_dir), read_api_records(spark, data_dir))
+    return ingest(Lakehouse.scratch(spark), read_api_records(spark, data_dir))
 
 
 def customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after all of a data folder's loads."""
     records = read_table(spark, data_dir, "api_customers")
-    return CUSTOMERS.load(Lakehouse.scratch(spark, data_dir), records).select(*CUSTOMER)
+    return CUSTOMERS.load(Lakehouse.scratch(spark), records).select(*CUSTOMER)
 
 
 def products_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after all of a data folder's loads."""
     records = read_table(spark, data_dir, "api_products")
-    return PRODUCTS.load(Lakehouse.scratch(spark, data_dir), records)
+    return PRODUCTS.load(Lakehouse.scratch(spark), records)
 
 
 def exchange_rates_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange rate table after all of a data folder's loads."""
     quotes = read_table(spark, data_dir, "api_exchange_rates")
-    return EXCHANGE_RATES.load(Lakehouse.scratch(spark, data_dir), quotes).drop("updated_at_text")
+    return EXCHANGE_RATES.load(Lakehouse.scratch(spark), quotes).drop("updated_at_text")

@@ -1,5 +1,7 @@
 """Work from the raw lake: take its census, compact it into silver, and repair the warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillhouse.plans.landing import feed_precedence, import_orders, order_lake,
 from tillhouse.plans.migration import with_default_category
 from tillhouse.session import concurrently
 from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.sources.schemas import LAKE_ORDER, MISSING_TEXT, ORDER
+from tillhouse.sources.schemas import LAKE_ORDER, MISSING_TEXT, ORDER, pick
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.partitioning import by_period
 from tillhouse.storage.scratch import checkpoint
@@ -24,9 +26,13 @@ SILVER_ORDER = {
 
 
 def import_lake(lakehouse: Lakehouse, lake_orders: DataFrame) -> Table:
-    """File the rows of an existing lake by their day of arrival. Rows already filed stay."""
-    lake = order_lake(lakehouse)
-    lake.insert_new(lake_orders.withColumn("feed", F.lit(None).cast("string")))
+    """File the rows of an existing lake by their day of arrival. Rows already filed stay.
+
+    A column that the rows lack stays absent from their files, so that a migration can tell.
+    """
+    lake, rows = order_lake(lakehouse), lake_orders.withColumn("feed", F.lit(None).cast("string"))
+    present = pick(lake.schema, *(name for name in lake.schema if name in rows.columns))
+    replace(lake, schema=present).insert_new(rows)
     return lake
 
 
@@ -116,18 +122,18 @@ def _is_keyless() -> Column:
 def lake_partition_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """File a data folder's lake rows in a new lakehouse and take the census of the files."""
     lake_orders = read_table(spark, data_dir, "lake_orders")
-    return folder_census(import_lake(Lakehouse.scratch(spark, data_dir), lake_orders))
+    return folder_census(import_lake(Lakehouse.scratch(spark), lake_orders))
 
 
 def build_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table built from a data folder's lake rows."""
     lake_orders = read_table(spark, data_dir, "lake_orders")
-    return rebuild_silver(Lakehouse.scratch(spark, data_dir), lake_orders)
+    return rebuild_silver(Lakehouse.scratch(spark), lake_orders)
 
 
 def restore_lost_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of a data folder's orders from its lake rows, and list the restored orders."""
     orders, lake_orders = read_tables(spark, data_dir, "raw_orders", "lake_orders")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     import_orders(lakehouse, orders)
     return repair_warehouse(lakehouse, lake_orders)

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.operators.versions import latest
-from tillhouse.plans.migration import CATEGORY, DEFAULT_CATEGORY
 from tillhouse.session import concurrently
 from tillhouse.sources.datasets import read_tables
-from tillhouse.sources.schemas import AMOUNTS, DELIVERY, LAKE_ORDER, ORDER, ORDER_EVENT
+from tillhouse.sources.schemas import (
+    AMOUNTS,
+    CATEGORY,
+    DEFAULT_CATEGORY,
+    DELIVERY,
+    LAKE_ORDER,
+    ORDER,
+    ORDER_EVENT,
+)
 from tillhouse.storage.lakehouse import MAIN, Lakehouse
-from tillhouse.storage.partitioning import by_calendar
 from tillhouse.storage.table import Precedence, Table
 
 # What an order is taken to say where a field is missing, null or unreadable.
@@ -38,7 +44,7 @@ BUFFER = "buffer"
 # live, and of two live feeds the later arrival wins. Any delivery replaces an imported row.
 _NEWEST_DELIVERY = Precedence(
     f"""CASE
-        WHEN old.feed = new.feed THEN old.seq > new.seq
+        WHEN old.feed = new.feed THEN old.seq >= new.seq
         WHEN old.feed IS NULL OR old.feed = '{BACKLOG}' THEN false
         ELSE new.feed = '{BACKLOG}' OR old.arrived_at > new.arrived_at
     END"""
@@ -74,7 +80,7 @@ def order_lake(lakehouse: Lakehouse) -> Table:
         lakehouse.lake_path("raw", "orders"),
         {**LAKE_ORDER, "feed": "string"},
         key=("feed", *DELIVERY),
-        partitioning=by_calendar("arrived_at"),
+        partitioning=lakehouse.layout.by_arrival(),
     )
 
 
@@ -132,7 +138,7 @@ def backfill(lakehouse: Lakehouse, backlog: DataFrame) -> None:
 def backfill_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a copy of a data folder's orders; `action` tells what happened to each."""
     orders, backlog = read_tables(spark, data_dir, "raw_orders", "order_events")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     import_orders(lakehouse, orders)
     backfill(lakehouse, backlog)
 

@@ -2,15 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import quoted
-from tillhouse.sources.schemas import read_schema
-from tillhouse.storage import files
-from tillhouse.storage.scratch import scratch_path
-from tillhouse.storage.table import replace_table
-
-CATEGORY = "primary_category"
-DEFAULT_CATEGORY = "General"
+from tillhouse.sources.schemas import CATEGORY, DEFAULT_CATEGORY, read_schema
+from tillhouse.storage import commits, files
 
 _ABSENT = "<this file predates the column>"
 
@@ -22,50 +17,51 @@ def with_default_category(orders: DataFrame) -> DataFrame:
     return orders.fillna({CATEGORY: DEFAULT_CATEGORY})
 
 
-def read_both_schemas(spark: SparkSession, path: str) -> DataFrame:
-    """Old and new order files as one table, with columns matched by name.
+def migrate_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the order files under `path` to one schema; return the rows with `was_migrated`.
 
-    Rows from files without the category get the default and `was_migrated`. Rows from newer files
-    keep their value, even a null.
+    Columns are matched by name. Rows from files without the category get the default; rows from
+    newer files keep their value, even a null. Only the old files are rewritten, once, and they stay
+    in place until their successors are complete. A migrated table is left as it is.
     """
+    commits.finish(spark, path)
     files.require(spark, path)
+    levels = _folder_columns(spark, path)
+    schema = _both_schemas(spark, path, levels)
+    is_old, file_path = F.col(CATEGORY).eqNullSafe(_ABSENT), "_metadata.file_path"
+
+    def read(*paths: str) -> DataFrame:
+        return spark.read.schema(schema).option("basePath", path).parquet(*paths)
+
+    old_files = read(path).where(is_old).select(file_path).distinct().collect()
+    names = [files.last_names(uri, len(levels) + 1) for (uri,) in old_files]
+    with commits.committing(spark, path) as commit:
+        if names:
+            old_rows = read(*(f"{path}/{files.literal(name)}" for name in names))
+            migrated = old_rows.withColumn(CATEGORY, F.lit(DEFAULT_CATEGORY))
+            commit.supersede(names)
+            commit.write(migrated.write.partitionBy(*levels))
+    written = {target.rpartition("/")[2] for _, target in commit.coming}
+    orders = read(path).withColumn("was_migrated", F.col("_metadata.file_name").isin(*written))
+    return orders.withMetadata(CATEGORY, {"default": DEFAULT_CATEGORY})
+
+
+def _both_schemas(spark: SparkSession, path: str, levels: list[str]) -> StructType:
+    """The columns of all files. Where a file lacks the category, its rows show a marker."""
     merged = spark.read.option("mergeSchema", True).parquet(path).schema
     if CATEGORY not in merged.names:
         merged.add(CATEGORY, "string")
     marker = read_schema({CATEGORY: "string"}, {CATEGORY: _ABSENT})
     merged[CATEGORY].metadata = marker[CATEGORY].metadata
-    for name in _folder_columns(spark, path):
+    for name in levels:
         # Inference would turn month=01 into the number 1, and so rename the folder.
         merged[name].dataType = marker[CATEGORY].dataType
-    is_old = F.col(CATEGORY).eqNullSafe(_ABSENT)
-    category = F.when(is_old, DEFAULT_CATEGORY).otherwise(F.col(CATEGORY))
-    orders = spark.read.schema(merged).parquet(path)
-    return orders.withColumns({CATEGORY: category, "was_migrated": is_old})
-
-
-def migrate_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Rewrite the order files under `path` to one schema; return the rows with `was_migrated`.
-
-    Only folders that hold old files are rewritten, so a migrated table is left as it is. Their
-    rows are saved in the shared working folder first, and are never in flight only.
-    """
-    orders = read_both_schemas(spark, path)
-    if orders.where("was_migrated").isEmpty():
-        return orders
-    levels = _folder_columns(spark, path)
-    folder = F.concat_ws("/", *map(quoted, levels))
-    old_folders = orders.where("was_migrated").select(folder).distinct().collect()
-    in_old_folder = folder.isin([name for (name,) in old_folders])
-
-    saved = replace_table(orders.where(in_old_folder), scratch_path(spark, "migration"))
-    writer = saved.drop("was_migrated").write.mode("overwrite").partitionBy(*levels)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-    return saved.unionByName(read_both_schemas(spark, path).where(~in_old_folder))
+    return merged
 
 
 def _folder_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns by which a table is split into name=value folders."""
-    first = files.children(spark, path, limit=1)
-    if not first or "=" not in first[0]:
+    names = files.children(spark, path)
+    if not names or "=" not in names[0]:
         return []
-    return [first[0].partition("=")[0], *_folder_columns(spark, f"{path}/{first[0]}")]
+    return [names[0].partition("=")[0], *_folder_columns(spark, f"{path}/{names[0]}")]

@@ -75,7 +75,7 @@ def price_orders(deliveries: DataFrame) -> DataFrame:
 
     tax = money.product("subtotal", F.lit(TAX_RATE))
     shipping = F.when(F.col("subtotal") > FREE_SHIPPING_ABOVE, 0.0).otherwise(SHIPPING_FEE)
-    charged = money.to_cents(F.col("subtotal") + F.col("tax") + F.col("shipping"))
+    charged = "round(subtotal + tax + shipping, 2)"
     priced_total = F.greatest(money.difference(charged, "discount"), F.lit(MINIMUM_TOTAL))
     agrees = F.col("stated_total").eqNullSafe(F.col("priced_total"))
     return (
@@ -97,7 +97,7 @@ def price_orders(deliveries: DataFrame) -> DataFrame:
 def fct_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table of a data folder's order lines."""
     deliveries = read_table(spark, data_dir, "order_events")
-    return rebuild_order_lines(Lakehouse.scratch(spark, data_dir), deliveries)
+    return rebuild_order_lines(Lakehouse.scratch(spark), deliveries)
 
 
 def reprice_orders(spark: SparkSession, data_dir: str) -> DataFrame:

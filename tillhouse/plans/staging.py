@@ -1,52 +1,92 @@
-"""The staging views: raw tables under the names, types and rounding that the marts expect."""
+"""The staging views: raw tables under the names, types and rounding that the marts expect.
+
+Their columns are written in SQL, so that a view can be stored as well as applied to a DataFrame.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.functions import money, times
-from tillhouse.plans.migration import with_default_category
-from tillhouse.sources.schemas import AMOUNTS, ORDER
-
-
-def stage_orders(orders: DataFrame) -> DataFrame:
-    """Orders with each amount in whole cents, one spelling per payment method, and a date."""
-    cleaned = {name: money.in_cents(name) for name in AMOUNTS}
-    cleaned["payment_method"] = F.lower("payment_method")
-    cleaned["order_date"] = times.date_of("created_at")
-    return (
-        with_default_category(orders.where("order_id IS NOT NULL"))
-        .selectExpr(*ORDER)
-        .withColumns(cleaned)
-        .withColumnsRenamed({name: f"{name}_usd" for name in AMOUNTS})
-    )
-
-
-def stage_customers(customers: DataFrame) -> DataFrame:
-    """Merged customers with a full name, in which a missing part counts as empty."""
-    name_parts = (F.coalesce(part, F.lit("")) for part in ("first_name", "last_name"))
-    return customers.where("customer_id IS NOT NULL").select(
+
+from tillhouse.functions import money
+from tillhouse.functions.columns import text_literal
+from tillhouse.sources.schemas import AMOUNTS, CATEGORY, DEFAULT_CATEGORY, ORDER
+
+
+@dataclass(frozen=True)
+class StagingView:
+    """The rows of a source that have a `key`.
+
+    Each of `columns` is copied, unless it is `derived`. `defaults` stand in for null text, and for
+    a column that the source lacks.
+    """
+
+    key: str
+    columns: Sequence[str]
+    derived: Mapping[str, str]
+    defaults: Mapping[str, str] = field(default_factory=dict)
+
+    def __call__(self, source: DataFrame) -> DataFrame:
+        return source.where(f"{self.key} IS NOT NULL").selectExpr(*self._selected(source.columns))
+
+    def query(self, source: str, source_columns: Sequence[str]) -> str:
+        """The view as a query on the SQL relation `source`."""
+        selected = ",\n       ".join(self._selected(source_columns))
+        return f"SELECT {selected}\nFROM {source}\nWHERE {self.key} IS NOT NULL\n"
+
+    def _selected(self, present: Sequence[str]) -> list[str]:
+        values = dict(self.derived)
+        for name, default in self.defaults.items():
+            values[name] = f"nvl({name if name in present else 'NULL'}, {text_literal(default)})"
+        return [f"{values[name]} AS {name}" if name in values else name for name in self.columns]
+
+
+# Orders with each amount in whole cents, one spelling per payment method, and a date.
+stage_orders = StagingView(
+    "order_id",
+    [*(f"{name}_usd" if name in AMOUNTS else name for name in ORDER), "order_date"],
+    {
+        **{f"{name}_usd": money.in_cents_sql(name) for name in AMOUNTS},
+        "payment_method": "lower(payment_method)",
+        "order_date": "date(created_at)",
+    },
+    {CATEGORY: DEFAULT_CATEGORY},
+)
+
+# Merged customers with a full name, in which a missing part counts as empty.
+stage_customers = StagingView(
+    "customer_id",
+    [
         "customer_id",
         "first_name",
         "last_name",
-        F.concat_ws(" ", *name_parts).alias("full_name"),
+        "full_name",
         "email",
         "country",
         "tier",
         "loyalty_points",
         "registered_at",
-    )
-
+    ],
+    {"full_name": "nvl(first_name, '') || ' ' || nvl(last_name, '')"},
+)
 
-def stage_products(products: DataFrame) -> DataFrame:
-    """The catalog with each product's margin in dollars and percent."""
-    return products.where("product_id IS NOT NULL").select(
+# The catalog with each product's margin in dollars and percent.
+stage_products = StagingView(
+    "product_id",
+    [
         "product_id",
-        F.col("name").alias("product_name"),
+        "product_name",
         "category",
         "cost_price",
         "retail_price",
-        money.difference("retail_price", "cost_price").alias("gross_margin_usd"),
-        money.margin_percent("retail_price", "cost_price").alias("margin_percentage"),
+        "gross_margin_usd",
+        "margin_percentage",
         "stock_quantity",
         "supplier",
-    )
+    ],
+    {
+        "product_name": "name",
+        "gross_margin_usd": money.difference_sql("retail_price", "cost_price"),
+        "margin_percentage": money.margin_percent_sql("retail_price", "cost_price"),
+    },
+)

@@ -91,7 +91,7 @@ def feed_gaps(topic: DataFrame, lines: DataFrame) -> DataFrame:
 def quarantine_buffer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unusable lines of a data folder's buffer, and list them with the reason."""
     decoded = messages.decode_buffer(read_table(spark, data_dir, "stream_buffer"))
-    quarantine = quarantine_lines(Lakehouse.scratch(spark, data_dir), decoded)
+    quarantine = quarantine_lines(Lakehouse.scratch(spark), decoded)
     return quarantine.read().drop("arrived_at")
 
 

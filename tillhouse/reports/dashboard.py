@@ -7,10 +7,11 @@ from tillhouse.functions import money, times
 from tillhouse.operators.ranking import top
 from tillhouse.plans import fraud, gold, ingest
 from tillhouse.plans.landing import order_lake, order_table
-from tillhouse.plans.migration import CATEGORY, with_default_category
+from tillhouse.plans.migration import with_default_category
 from tillhouse.sources.datasets import read_table, read_tables
-from tillhouse.storage import files
-from tillhouse.storage.catalog import lake_files
+from tillhouse.sources.schemas import CATEGORY
+from tillhouse.storage import commits, files
+from tillhouse.storage.inventory import files_by_table
 from tillhouse.storage.lakehouse import MAIN, Lakehouse
 
 TOP_COUNTRIES = 8
@@ -58,7 +59,7 @@ def category_revenues(categories: DataFrame) -> DataFrame:
 def newest_alerts(alerts: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     """The alerts detected last; within one run, those of the newest orders."""
     order = F.desc("detected_at"), F.desc("created_at"), F.asc("alert_id")
-    return top(alerts, count, *order).drop("risk_score", "created_at")
+    return top(alerts, count, *order).select("rank_number", *fraud.ALERT).drop("risk_score")
 
 
 def newest_orders(orders: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
@@ -143,10 +144,11 @@ def panels(lakehouse: Lakehouse) -> dict[str, DataFrame]:
     }
     for title, (table, panel) in from_gold.items():
         path = lakehouse.table_path(MAIN, table.name)
+        commits.finish(spark, path)
         if files.exists(spark, path):
             shown[title] = panel(spark.read.parquet(path))
     if order_lake(lakehouse).exists():
-        shown["Lake files"] = lake_files(lakehouse)
+        shown["Lake files"] = files_by_table(spark, lakehouse.lake_root)
     return shown
 
 

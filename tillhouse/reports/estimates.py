@@ -107,7 +107,7 @@ def trending_products(clicks: DataFrame, share: float = TRENDING_SHARE) -> DataF
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of a data folder's clicks and estimate its visitors from them."""
     clicks = read_table(spark, data_dir, "click_events")
-    return visitors_by_period(record_visitors(Lakehouse.scratch(spark, data_dir), clicks))
+    return visitors_by_period(record_visitors(Lakehouse.scratch(spark), clicks))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.ingest import current_catalog
-from tillhouse.plans.migration import DEFAULT_CATEGORY
 from tillhouse.plans.order_lines import current_baskets, current_orders, lines_with, order_lines
 from tillhouse.sources.datasets import read_table, read_tables
+from tillhouse.sources.schemas import DEFAULT_CATEGORY
 from tillhouse.storage.scratch import checkpoint
 
 BEST_SELLERS = 5

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Creating files takes longer than filling them, so even a small write is spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A year of day folders is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,6 +44,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process, and so see its machine's folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block. Lost blocks are recomputed from lineage."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.functions.documents import read_as, with_document
 from tillhouse.sources.lines import BLOCK_COLUMNS, number_lines
-from tillhouse.sources.schemas import Schema
+from tillhouse.sources.schemas import LOAD, Schema
 from tillhouse.storage import files
 
 _RECORDS_PER_LOAD = 1 << 31
@@ -19,7 +19,7 @@ def read_dump(spark: SparkSession, path: str, schema: Schema, fetched_at: dateti
 
     The load is named after the time it was fetched, so reading a dump again gives the same load.
     Fields outside the schema are kept in `extra_json` if it has that column. A line that is no
-    JSON object gives a record of nulls, which ingestion quarantines for lack of a key.
+    JSON object gives a record of nulls with its text in `broken`, which ingestion quarantines.
     """
     files.require(spark, path)
     load_id = int(fetched_at.replace(tzinfo=fetched_at.tzinfo or timezone.utc).timestamp())
@@ -44,4 +44,7 @@ def read_dump(spark: SparkSession, path: str, schema: Schema, fetched_at: dateti
             return field.try_cast(data_type)
         return read_as(field.cast("string"), data_type)
 
-    return records.select(*(column(*each).alias(each[0]) for each in schema.items()))
+    origin = (derived[name].alias(name) for name in LOAD)
+    line = F.struct(*origin, F.col("value").alias("raw_line"), F.lit("malformed").alias("reason"))
+    broken = F.when(F.isnull("document"), line).alias("broken")
+    return records.select(*(column(*each).alias(each[0]) for each in schema.items()), broken)

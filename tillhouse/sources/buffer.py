@@ -1,68 +1,70 @@
 """The buffer: a folder of JSONL files, which the shop fills alongside its topics.
 
-Plain files hold one envelope per line. Captured files hold one JSON record per original line,
-with the position, arrival time and file name that it had, so that a replay lands exactly as the
-original did. A file must be complete when it appears in the folder.
+Plain files hold one envelope per line, and count in the order of their names. Captured files hold
+one JSON record per original line, with the position, arrival time and file name that it had, so
+a replay lands exactly as the original did. A file must be complete when it appears in the folder.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
-from tillhouse.sources.datasets import FILES_OF_ANY_AGE
 from tillhouse.sources.lines import BLOCK_COLUMNS, number_lines
-from tillhouse.sources.schemas import BUFFER_LINE, ddl
+from tillhouse.sources.schemas import BUFFER_LINE, ddl, empty_frame
 from tillhouse.storage import files
 
 FILES_PER_PASS = 10
 
+_ENDINGS = (".jsonl", ".json")
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_LINES_PER_PASS = 1 << 38
 
 
 @dataclass(frozen=True)
 class BufferFolder:
-    """A buffer to consume. With `archive_dir`, Spark moves files there once they are consumed."""
+    """A buffer to consume. Consumed files are kept in `archive_dir`, on the same file system."""
 
     path: str
     captured: bool = False
     files_per_pass: int = FILES_PER_PASS
     archive_dir: str | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The files as a stream, oldest first. Pass each micro-batch through `lines_of`."""
+    def __post_init__(self) -> None:
+        if self.files_per_pass < 1 or f"{self.archive}/".startswith(f"{self.path}/"):
+            raise ValueError("need at least one file per pass, and an archive outside the buffer")
+
+    @property
+    def archive(self) -> str:
+        """Where consumed files go; by default beside the buffer."""
+        return self.archive_dir or f"{self.path}_archive"
+
+    def waiting(self, spark: SparkSession) -> list[str]:
+        """The files in the buffer, relative to it, in the order in which they count."""
         files.require(spark, self.path)
-        reader = spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_pass,
-            recursiveFileLookup=True,
-            pathGlobFilter="*.{jsonl,json}",
-            **FILES_OF_ANY_AGE,
-        )
-        if self.archive_dir:
-            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive_dir)
+        return files.data_files(spark, self.path, _ENDINGS)
+
+    def read(self, spark: SparkSession, names: Sequence[str], first_seq: int = 0) -> DataFrame:
+        """The lines of some files, with their `file_path`. Plain ones count up from `first_seq`."""
+        paths = [f"{self.path}/{files.literal(name)}" for name in names]
+        if not paths:
+            return empty_frame(spark, {**BUFFER_LINE, "file_path": "string"})
         if self.captured:
-            lines = reader.schema(ddl(BUFFER_LINE)).options(mode="FAILFAST", **_TIME_FORMAT)
-            return lines.json(self.path).select("*", "_metadata.file_path")
-        return reader.text(self.path).select(
+            reader = spark.read.schema(ddl(BUFFER_LINE)).options(mode="FAILFAST", **_TIME_FORMAT)
+            return reader.json(paths).select("*", "_metadata.file_path")
+        lines = spark.read.text(paths, recursiveFileLookup=True).select(
             times.from_instant("_metadata.file_modification_time").alias("arrived_at"),
             "_metadata.file_name",
             F.col("value").alias("raw_line"),
             *BLOCK_COLUMNS,
         )
+        return number_lines(lines, first_seq)
 
-    def lines_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One pass as buffer lines with their `file_path`."""
-        return batch if self.captured else number_lines(batch, first=batch_id * _LINES_PER_PASS)
-
-
-def restore_buffer(lines: DataFrame, path: str) -> BufferFolder:
-    """Write a table of captured lines back to a new folder of JSONL files, for replay.
 
-    Each task writes one file, so on a large cluster a pass takes a file for every core. Consumed
-    files are archived beside the folder.
-    """
+def restore_buffer(
+    lines: DataFrame, path: str, files_per_pass: int = FILES_PER_PASS
+) -> BufferFolder:
+    """Write a table of captured lines back to a new folder of JSONL files, for replay."""
     lines.select(*BUFFER_LINE).write.options(**_TIME_FORMAT).json(path)
-    per_pass = max(FILES_PER_PASS, lines.sparkSession.sparkContext.defaultParallelism)
-    return BufferFolder(path, captured=True, files_per_pass=per_pass, archive_dir=f"{path}_archive")
+    return BufferFolder(path, captured=True, files_per_pass=files_per_pass)

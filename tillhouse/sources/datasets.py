@@ -13,6 +13,7 @@ TABLES = {
     "lake_orders": schemas.LAKE_ORDER,
     "order_events": schemas.ORDER_EVENT,
     "order_topic": schemas.TOPIC_MESSAGE,
+    "event_topic": schemas.TOPIC_MESSAGE,
     "stream_buffer": schemas.BUFFER_LINE,
     "click_events": schemas.CLICK,
     "api_customers": schemas.API_CUSTOMER,
@@ -28,15 +29,31 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, under its declared schema."""
-    path = _path(data_dir, name)
+    """One table, under its declared schema. Orders that predate the category show the default."""
+    path = table_path(data_dir, name)
     files.require(spark, path)
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(path)
+    defaults = {schemas.CATEGORY: schemas.DEFAULT_CATEGORY} if name == "raw_orders" else {}
+    return schemas.read_with_defaults(spark, TABLES[name], defaults, path)
+
+
+def read_lake_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's rows as they are stored: without the category if no file has it."""
+    rows = read_table(spark, data_dir, "lake_orders")
+    is_there = has_column(spark, table_path(data_dir, "lake_orders"), schemas.CATEGORY)
+    return rows if is_there else rows.drop(schemas.CATEGORY)
+
+
+def has_column(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether any Parquet file has a column. All footers are read only if the first lacks it."""
+    return any(
+        column in spark.read.option("mergeSchema", merge).parquet(path).columns
+        for merge in (False, True)
+    )
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables. If any are missing, the error names them all."""
-    files.require(spark, *(_path(data_dir, name) for name in names))
+    files.require(spark, *(table_path(data_dir, name) for name in names))
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -47,7 +64,7 @@ def stream_table(
 
     Without `bytes_per_batch`, a batch takes all files that are waiting.
     """
-    files.require(spark, _path(data_dir, name))
+    files.require(spark, table_path(data_dir, name))
     reader = spark.readStream.schema(schemas.ddl(TABLES[name])).options(**FILES_OF_ANY_AGE)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
@@ -55,5 +72,6 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of a table."""
     return f"{data_dir}/{name}.parquet"

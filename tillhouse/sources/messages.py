@@ -6,7 +6,7 @@ keeps its text, and gets the `reason` why it cannot be landed.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 ORDER_TYPE = "order"
 EVENT_TYPE = "event"
+RECORD_TYPES = (ORDER_TYPE, EVENT_TYPE)
 
 # Columns that go by another name in a message.
 WIRE_NAMES = {"line_items": "items", "event_time": "timestamp"}
@@ -38,14 +39,20 @@ def decode_topic(messages: DataFrame, record_type: str = ORDER_TYPE) -> DataFram
     decoded = with_record(messages, "message", struct_of(_PAYLOADS[record_type]))
     key = F.col("document")[_KEYS[record_type]]
     faults = {"malformed": F.isnull("document"), "no_key": key.isNull()}
-    return _judged(decoded, "message", faults).withColumnRenamed("document", "payload")
+    return _judged(decoded, "message", first_match(faults)).withColumnRenamed("document", "payload")
 
 
-def decode_buffer(lines: DataFrame, wanted_type: str | None = None) -> DataFrame:
-    """Add `record_type` and `reason` to buffer lines, and `payload` to those of the wanted type."""
-    fields = {**dict.fromkeys(_KEYS.values(), "string"), **_PAYLOADS.get(wanted_type, {})}
+def decode_buffer(lines: DataFrame, *wanted_types: str, keep_blank: bool = False) -> DataFrame:
+    """Add `record_type` and `reason` to buffer lines, and `payload` to those of the wanted types.
+
+    Blank lines are dropped, or with `keep_blank` get neither a type nor a reason.
+    """
+    fields = dict.fromkeys(_KEYS.values(), "string")
+    for wanted in wanted_types:
+        fields.update(_PAYLOADS[wanted])
     envelope = struct_of({"type": "string", "payload": struct_of(fields)})
-    decoded = with_record(lines.where(F.col("raw_line").rlike(r"[^ \t]")), "raw_line", envelope)
+    is_written = F.col("raw_line").rlike(r"[^ \t]")
+    decoded = with_record(lines if keep_blank else lines.where(is_written), "raw_line", envelope)
     record_type, payload = F.col("document.type"), F.col("document.payload")
     key = F.coalesce(*(F.when(record_type == kind, payload[name]) for kind, name in _KEYS.items()))
     faults = {
@@ -54,12 +61,14 @@ def decode_buffer(lines: DataFrame, wanted_type: str | None = None) -> DataFrame
         "no_payload": payload.isNull(),
         "no_key": key.isNull(),
     }
-    opened = {"record_type": record_type, "payload": F.when(record_type == wanted_type, payload)}
-    return _judged(decoded, "raw_line", faults).withColumns(opened).drop("document")
+    judged = _judged(decoded, "raw_line", F.when(is_written, first_match(faults)))
+    wanted_payload = F.when(record_type.isin(*wanted_types), payload)
+    opened = {"record_type": record_type, "payload": wanted_payload}
+    return judged.withColumns(opened).drop("document")
 
 
-def _judged(decoded: DataFrame, text: str, faults: Mapping[str, Column]) -> DataFrame:
-    judged = decoded.withColumn("reason", first_match(faults))
+def _judged(decoded: DataFrame, text: str, reason: Column) -> DataFrame:
+    judged = decoded.withColumn("reason", reason)
     return judged.withColumn(text, F.when(F.isnotnull("reason"), F.col(text)))
 
 
@@ -86,9 +95,9 @@ def accepted_orders(decoded: DataFrame) -> DataFrame:
     return _accepted(decoded).select(*DELIVERY, *_typed(ORDER), lines)
 
 
-def accepted_clicks(decoded: DataFrame) -> DataFrame:
-    """Good click records as typed deliveries. Missing and unreadable fields are null."""
-    return _accepted(decoded).select(*DELIVERY, *_typed(CLICK))
+def accepted_clicks(decoded: DataFrame, *kept: str) -> DataFrame:
+    """Good click records as typed deliveries, with the `kept` columns. Bad fields are null."""
+    return _accepted(decoded).select(*DELIVERY, *_typed(CLICK), *kept)
 
 
 def _accepted(decoded: DataFrame) -> DataFrame:

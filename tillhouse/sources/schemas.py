@@ -38,6 +38,16 @@ def read_schema(schema: Schema, defaults: Mapping[str, str]) -> StructType:
     return struct
 
 
+def read_with_defaults(
+    spark: SparkSession, schema: Schema, defaults: Mapping[str, str], *paths: str
+) -> DataFrame:
+    """Parquet files under `read_schema`. Tables that are made from them inherit no default."""
+    rows = spark.read.schema(read_schema(schema, defaults)).parquet(*paths)
+    for name, value in defaults.items():
+        rows = rows.withMetadata(name, {"default": value})
+    return rows
+
+
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())
@@ -51,6 +61,10 @@ MISSING_TEXT = ("", "None")
 DELIVERY = {"seq": "bigint", "arrived_at": "timestamp_ntz"}
 LOAD = {"seq": "bigint", "load_id": "bigint", "loaded_at": "timestamp_ntz"}
 
+# The column that old order files lack, and the value that stands in for it.
+CATEGORY = "primary_category"
+DEFAULT_CATEGORY = "General"
+
 AMOUNTS = ("subtotal", "discount", "tax", "shipping", "total_amount")
 
 ORDER = {

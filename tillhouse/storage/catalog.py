@@ -1,44 +1,61 @@
-"""Make a lakehouse known to Spark SQL, and take stock of its files."""
+"""Make a lakehouse's tables and views known to Spark SQL."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 from tillhouse.functions.columns import quoted, text_literal
-from tillhouse.storage import files
+from tillhouse.storage import commits, files
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import scratch_path
 
 
-def register_tables(lakehouse: Lakehouse, prefix: str = "") -> list[str]:
-    """Give each warehouse table the SQL names `prefix`SCHEMA.TABLE and TABLE; list the former.
+def store_view(lakehouse: Lakehouse, schema: str, name: str, query: str) -> None:
+    """Create or replace a view. Its query is kept in the warehouse, where a table's files would be.
 
-    They are views of the table's folder, so they follow its updates and cannot alter it. The short
-    names belong to the session; the long ones last as long as its catalog.
+    It thus outlives the application even where Spark's catalog does not.
     """
+    spark, path = lakehouse.spark, lakehouse.table_path(schema, name)
+    if _stored_query(lakehouse, path) != query:
+        with commits.committing(spark, path) as commit:
+            commit.supersede(files.children(spark, path))
+            files.write_text(spark, f"{commit.staging}/query", query)
+            commit.coming.append((f"{commit.staging}/query", f"{path}/{commit.name}.sql"))
+    register(lakehouse, schema, [name])
+
+
+def register_tables(lakehouse: Lakehouse) -> list[str]:
+    """Give everything in the warehouse the SQL names SCHEMA.NAME and NAME, and list the former."""
     spark, warehouse = lakehouse.spark, f"{lakehouse.root}/warehouse"
+    return [
+        full_name
+        for schema in files.children(spark, warehouse)
+        for full_name in register(lakehouse, schema, files.children(spark, f"{warehouse}/{schema}"))
+    ]
+
+
+def register(lakehouse: Lakehouse, schema: str, names: Iterable[str]) -> list[str]:
+    """Name those of a schema's tables and views that are stored, and list their full names.
+
+    A table is named by a view of its folder, which follows its updates and cannot alter it. Short
+    names belong to the session; full ones are shared by all sessions of its catalog.
+    """
+    spark, database = lakehouse.spark, lakehouse.catalog_prefix + schema
+    # Dropping a schema deletes its location, which must therefore hold no tables.
+    location = text_literal(scratch_path(spark, "schema"))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(database)} LOCATION {location}")
     registered = []
-    for schema in files.children(spark, warehouse):
-        database, folder = quoted(prefix + schema), f"{warehouse}/{schema}"
-        # Dropping a schema deletes its location, which must therefore hold no tables.
-        location = text_literal(f"{folder}/_catalog")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} LOCATION {location}")
-        for name in files.children(spark, folder):
-            if not files.children(spark, f"{folder}/{name}", limit=1):
-                continue
-            view, source = f"{database}.{quoted(name)}", quoted(f"{folder}/{name}")
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{source}")
+    for name in (name for name in names if not name.endswith(commits.UPKEEP)):
+        path = lakehouse.table_path(schema, name)
+        query = _stored_query(lakehouse, path)
+        if query or files.data_files(spark, path):
+            view = f"{quoted(database)}.{quoted(name)}"
+            query = query or f"SELECT * FROM parquet.{quoted(files.qualified(spark, path))}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
             spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quoted(name)} AS TABLE {view}")
-            registered.append(f"{prefix}{schema}.{name}")
+            registered.append(f"{database}.{name}")
     return registered
 
 
-def lake_files(lakehouse: Lakehouse) -> DataFrame:
-    """The number and size of the Parquet files of each lake table. No file is opened."""
-    lake = f"{lakehouse.root}/lake"
-    files.require(lakehouse.spark, lake)
-    listing = lakehouse.spark.read.format("binaryFile").load(
-        lake, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
-    folders = F.split(F.substring_index("path", "/lake/", -1), "/")
-    return listing.groupBy(folders[0].alias("layer"), folders[1].alias("table_name")).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes")
-    )
+def _stored_query(lakehouse: Lakehouse, path: str) -> str | None:
+    commits.finish(lakehouse.spark, path)
+    stored = files.matching(lakehouse.spark, path, "*.sql")
+    return files.read_text(lakehouse.spark, f"{path}/{stored[0]}") if stored else None

@@ -1,7 +1,16 @@
-"""Questions about paths, on whichever file system Spark is configured for."""
+"""Paths, on whichever file system Spark is configured for."""
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 8
+
 
 class MissingTableError(FileNotFoundError):
     """A job's input table does not exist. Jobs raise this before they write anything."""
@@ -26,18 +35,100 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under `path`, 0 if it does not exist."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as listings give it."""
     system, target = _locate(spark, path)
-    return system.getContentSummary(target).getLength() if system.exists(target) else 0
+    return system.makeQualified(target).toString()
+
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in `folder` that fit a glob pattern, relative to it and sorted."""
+    system, target = _locate(spark, f"{folder}/{pattern}")
+    found = system.globStatus(target)
+    if not found:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    # One string crosses to Python much faster than one object per file.
+    text = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in text.split("\0"))
 
-def children(spark: SparkSession, path: str, limit: int | None = None) -> list[str]:
+
+def children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, without those that Spark hides; none if the folder does not exist."""
+    return matching(spark, path, "[^_.]*")
+
+
+def data_files(
+    spark: SparkSession, folder: str, endings: tuple[str, ...] = (".parquet",)
+) -> list[str]:
+    """The data files at any depth of `folder` that Spark does not hide, relative to it."""
+    found = []
+    for depth in count(1):
+        level = matching(spark, folder, "/".join(["[^_.]*"] * depth))
+        found += [name for name in level if name.endswith(endings)]
+        if all(name.endswith(endings) for name in level):
+            return sorted(found)
+
+
+def last_names(uri: str, depth: int) -> str:
+    """The last `depth` names of a file's URI, as they are on the file system."""
+    return unquote("/".join(uri.split("/")[-depth:]))
+
+
+def literal(name: str) -> str:
+    """A name that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it does not exist."""
+    system, target = _locate(spark, path)
+    try:
+        stream = system.open(target)
+    except Py4JJavaError:
+        if system.exists(target):
+            raise
+        return None
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    system, target = _locate(spark, f"{path}.part")
+    stream = system.create(target)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, [(f"{path}.part", path)])
+
+
+def move(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Rename each source to its target, on one file system. Moves already made are passed over."""
+    if not moves:
+        return
+    system, _ = _locate(spark, moves[0][0])
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def rename(source: str, target: str) -> None:
+        old, new = as_path(source), as_path(target)
+        if system.exists(old):
+            system.mkdirs(new.getParent())
+            if not system.rename(old, new) and system.exists(old):
+                raise OSError(f"cannot move {source} to {target}")
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(rename, *zip(*moves)))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller has just made under a name of its own."""
     system, target = _locate(spark, path)
-    matches = system.globStatus(target.suffix("/[^_.]*")) or []
-    count = len(matches) if limit is None else min(limit, len(matches))
-    return [matches[index].getPath().getName() for index in range(count)]
+    system.delete(target, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -28,17 +28,26 @@ LIVE = "live"
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """A lake and a warehouse under one root, on a file system that all executors share."""
+    """A lake and a warehouse under one root, on a file system that all executors share.
+
+    In Spark's catalog, the names of its schemas start with `catalog_prefix`.
+    """
 
     spark: SparkSession
     root: str
     layout: Layout = Layout()
+    catalog_prefix: str = ""
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> "Lakehouse":
-        """An empty lakehouse in the shared working folder, sized for the tables in `data_dir`."""
-        layout = Layout.for_volume(files.size_in_bytes(spark, data_dir))
-        return cls(spark, scratch_path(spark, "lakehouse"), layout)
+    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+        """An empty lakehouse in the shared working folder, with SQL names of its own."""
+        root = scratch_path(spark, "lakehouse")
+        return cls(spark, root, catalog_prefix=f"scratch_{root[-12:]}_")
+
+    @property
+    def lake_root(self) -> str:
+        """The folder that holds the lake's layers."""
+        return f"{self.root}/lake"
 
     @property
     def buffer_path(self) -> str:
@@ -47,7 +56,7 @@ class Lakehouse:
 
     def lake_path(self, layer: str, name: str) -> str:
         """The folder of a lake table."""
-        return f"{self.root}/lake/{layer}/{name}"
+        return f"{self.lake_root}/{layer}/{name}"
 
     def table_path(self, schema: str, name: str) -> str:
         """The folder of a warehouse table."""

@@ -1,23 +1,25 @@
 """Rules that file rows in folders."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERIODS = ("day", "week", "month")
-
-_PERIOD_FROM_BYTES = {"day": 16 << 30, "week": 256 << 20, "month": 0}
-_BYTES_PER_BUCKET = 4 << 30
+BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Folder columns, each computed as non-null text from the row's `source` column."""
+    """Folder columns, each computed as non-null text from the row's `source` column.
+
+    `key_buckets` is how finely the table's key index is split, if it needs one.
+    """
 
     source: str
     columns: Mapping[str, str]
+    key_buckets: int = BUCKETS
 
     def with_columns(self, rows: DataFrame) -> DataFrame:
         """Add the folder columns."""
@@ -58,21 +60,19 @@ class Layout:
     """How finely the warehouse's changing tables are split. An update rewrites whole folders."""
 
     period: str = "day"
-    buckets: int = 64
+    buckets: int = BUCKETS
 
     def __post_init__(self) -> None:
         if self.period not in PERIODS or self.buckets < 1:
             raise ValueError(f"need a period out of {PERIODS} and at least one bucket: {self}")
 
-    @classmethod
-    def for_volume(cls, size_in_bytes: int) -> "Layout":
-        """A layout whose folders are neither tiny nor huge for this much input."""
-        period = next(name for name, least in _PERIOD_FROM_BYTES.items() if size_in_bytes >= least)
-        return cls(period, min(max(size_in_bytes // _BYTES_PER_BUCKET, 8), 4096))
-
     def dated(self, column: str) -> Partitioning:
         """Folders by the period of a time column."""
-        return by_period(column, self.period)
+        return replace(by_period(column, self.period), key_buckets=self.buckets)
+
+    def by_arrival(self) -> Partitioning:
+        """The raw lake's folders, which are days whatever the period."""
+        return replace(by_calendar("arrived_at"), key_buckets=self.buckets)
 
     def hashed(self, column: str) -> Partitioning:
         """Folders by the hash of a key."""

@@ -5,15 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.storage.table import Change, Table
+from tillhouse.storage.commits import catching_up
+from tillhouse.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Summary:
-    """`table` holds `summarise(facts)`.
+    """`table` holds `summarise(facts)`. A table of facts can have one summary.
 
-    Both tables are filed by the same time, and each folder of the summary lies within one folder
-    of the facts. Only the folders that a fact enters or leaves are computed again, from the facts
+    Both tables are filed by the same periods. The commits of the facts say which of them a fact has
+    entered or left, whichever job made them. Only those are computed again, from the facts
     themselves, so a correction is taken back from its old group and a retry counts nothing twice.
     """
 
@@ -21,20 +22,18 @@ class Summary:
     table: Table
     summarise: Callable[[DataFrame], DataFrame]
 
-    def rebuild(self) -> None:
-        """Compute the whole summary from the stored facts."""
-        self.table.replace(self.summarise(self.facts.read()))
+    def refresh(self, rebuild: bool = False) -> None:
+        """Catch up with the facts. The first time, or with `rebuild`, all periods are computed."""
+        with catching_up(self.facts.spark, self.facts.path) as changed:
+            if rebuild or not self.table.has_folders():
+                self.table.replace(self.summarise(self.facts.read()))
+            elif changed:
+                (column,) = self.table.partitioning.columns
+                periods = [f"{column}={folder.partition('=')[2]}" for folder in changed]
+                groups = self.summarise(self.facts.read_folders(changed))
+                self.table.replace_folders(groups, periods)
 
     def apply(self, rows: DataFrame) -> None:
         """Upsert `rows` into the facts and bring the summary up to date."""
-        if self.facts.has_folders():
-            self.facts.upsert(rows, before_write=self._refresh)
-        else:
-            self.facts.upsert(rows)
-            self.rebuild()
-
-    def _refresh(self, change: Change) -> None:
-        partitioning = self.table.partitioning
-        folders = partitioning.folders_of(change.positions.toDF(partitioning.source))
-        groups = self.summarise(change.result).where(partitioning.folder().isin(folders))
-        self.table.replace_folders(groups, folders)
+        self.facts.upsert(rows)
+        self.refresh()

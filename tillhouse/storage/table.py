@@ -1,63 +1,51 @@
 """Plain Parquet folders with keyed, repeatable writes.
 
-Parquet has no MERGE, so an upsert is two joins and Spark's dynamic partition overwrite: find the
-stored versions of the incoming keys, rewrite the folders that lose one, and append to the others.
-Old files stay in place until the job commits, so tasks can be retried at any time. A table takes
-one writer at a time.
+Parquet has no MERGE, so an upsert is two joins: find the stored versions of the incoming keys, then
+rewrite the folders that lose one and append to the others. Every write is one commit, which takes
+effect whole or not at all. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import sizes
-from tillhouse.operators.sieve import sift
-from tillhouse.session import cached
-from tillhouse.sources.schemas import Schema, empty_frame, read_schema
-from tillhouse.storage import files
+from tillhouse.session import cached, concurrently
+from tillhouse.sources.schemas import Schema, empty_frame, pick, read_with_defaults
+from tillhouse.storage import commits, files
+from tillhouse.storage.commits import Commit, committing
+from tillhouse.storage.key_index import KeyIndex
 from tillhouse.storage.partitioning import Partitioning
 from tillhouse.storage.scratch import checkpoint
 
-SMALL_FILE_BYTES = 16 << 20
-
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table that is always rebuilt as a whole, and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    with committing(spark, path) as commit:
+        commit.supersede(files.data_files(spark, path))
+        commit.write(rows.write)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class Precedence:
-    """When a stored row outranks an incoming one: a condition on `old` and `new`, in SQL.
-
-    Where a summary is kept of the table it must be false for equal versions, so that a retry
-    brings that summary up to date again.
-    """
+    """When a stored row outranks an incoming one: a condition on `old` and `new`, in SQL."""
 
     keeps_old: str
 
-
-LAST_WRITE = Precedence("false")
-GREATEST_SEQ = Precedence("old.seq > new.seq")
-LEAST_SEQ = Precedence("old.seq < new.seq")
-
-
-@dataclass(frozen=True)
-class Change:
-    """What an upsert is about to do.
-
-    `positions` holds the partitioning's source column of every row that comes or goes. `result`
-    holds all rows of the folders concerned, as they will be afterwards.
-    """
-
-    positions: DataFrame
-    result: DataFrame
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the stored row that decide."""
+        return re.findall(r"\bold\.(\w+)", self.keeps_old)
 
 
-Listener = Callable[[Change], None]
+FIRST_WRITE = Precedence("true")
+LAST_WRITE = Precedence("false")
+GREATEST_SEQ = Precedence("old.seq >= new.seq")
 
 # The folders that some rows fall into, each with the size of those rows' keys.
 KeyBytes = Mapping[str, int]
@@ -68,9 +56,9 @@ class Table:
     """A partitioned Parquet table with a declared schema and a key, in which null equals null.
 
     If the key includes the column that the table is partitioned by, a row cannot change folders,
-    and writes read only the folders of the incoming rows. Otherwise they also scan the key column
-    of the whole table. `defaults` are the values of text columns in files that predate them.
-    `has_small_folders` is for aggregates with a few rows in each of many folders.
+    and writes read only the folders of the incoming rows. Otherwise they ask a `KeyIndex`, which is
+    built when it is first needed. `defaults` are the values of text columns in files that predate
+    them. `has_small_folders` is for aggregates with a few rows in each of many folders.
     """
 
     spark: SparkSession
@@ -87,22 +75,32 @@ class Table:
         """The name of the table's folder."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def index(self) -> KeyIndex | None:
+        """The position and precedence of each key, unless the key tells its folder by itself."""
+        if self.partitioning.source in self.key:
+            return None
+        details = pick(self.schema, self.partitioning.source, *self.precedence.columns)
+        path = f"{self.path}{commits.UPKEEP}/keys"
+        return KeyIndex(self.spark, path, self.key, details, self.partitioning.key_buckets)
+
     def exists(self) -> bool:
         """Whether the table was ever written to, even with no rows."""
+        commits.finish(self.spark, self.path)
         return files.exists(self.spark, self.path)
 
     def has_folders(self) -> bool:
         """Whether anything is stored. Raises if it is under another layout, which hides keys."""
-        names = files.children(self.spark, self.path, limit=1)
+        names = files.children(self.spark, self.path) if self.exists() else []
         expected = next(iter(self.partitioning.columns))
-        if names and not names[0].startswith(f"{expected}="):
+        if names and not any(name.startswith(f"{expected}=") for name in names):
             raise ValueError(f"{self.path} holds {names[0]}, but the layout asks for {expected}")
         return bool(names)
 
     def scan(self) -> DataFrame:
         """All rows with their folder columns, on which filters prune. A missing table is empty."""
         schema = {**self.schema, **dict.fromkeys(self.partitioning.columns, "string")}
-        return self._read(schema, [self.path])
+        return self._read(schema, [self.path] if self.exists() else [])
 
     def read(self) -> DataFrame:
         """All rows. A missing table is empty."""
@@ -110,157 +108,141 @@ class Table:
 
     def require(self) -> DataFrame:
         """All rows. Raises `MissingTableError` if the table was never written to."""
+        rows = self.read()
         files.require(self.spark, self.path)
-        return self.read()
+        return rows
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some folders, without listing the others."""
-        return self._read(self.schema, [f"{self.path}/{folder}" for folder in folders])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that are not read from it."""
-        self._write(self._gathered(rows), "overwrite")
-
-    def replace_folders(self, rows: DataFrame, folders: Sequence[str]) -> None:
-        """Make `rows` the whole content of `folders`, and leave all other folders alone."""
-        self._overwrite_folders(self._gathered(rows), folders)
+        """The rows of some folders, without looking into the others."""
+        return self.read_paths(self._present(folders))
+
+    def read_paths(self, names: Iterable[str]) -> DataFrame:
+        """The rows of files or folders that are known to be in the table."""
+        return self._read(self.schema, [f"{self.path}/{name}" for name in names])
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with one of the distinct `keys`, from only the folders that hold them."""
+        gains = self._key_bytes(keys) if self.has_folders() else {}
+        folders = gains
+        if gains and self.index:
+            folders = self.partitioning.folders_of(self._clashes(keys, gains, LAST_WRITE))
+        found = _join(self.read_folders(folders), self._sized(keys, gains), self.key, "left_semi")
+        return found.alias(self.name)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of the cached `rows` whose key is not stored yet."""
         if not self.has_folders():
             return rows
-        return _join(rows, self._clashes(rows, self._key_bytes(rows)), self.key, "left_anti")
+        clashes = self._clashes(rows, self._key_bytes(rows), FIRST_WRITE)
+        return _join(rows, clashes, self.key, "left_anti")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table. The old rows stay readable until the new ones are complete."""
+        with committing(self.spark, self.path) as commit:
+            self._rewrite(commit, rows, files.data_files(self.spark, self.path))
+
+    def replace_folders(self, rows: DataFrame, folders: Iterable[str]) -> None:
+        """Make `rows` the whole content of `folders`, and leave all other folders alone."""
+        with committing(self.spark, self.path) as commit:
+            self._rewrite(commit, rows, self._file_names(self.read_folders(folders)))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. `rows` must hold no key twice."""
-        if not self.has_folders():
-            self._append(rows)
-            return
-        with cached(rows.selectExpr(*self.schema)) as batch:
-            self._append(self.unseen(batch))
+        self._apply(rows, FIRST_WRITE)
 
-    def upsert(self, rows: DataFrame, before_write: Listener | None = None) -> None:
-        """Add or replace rows by key and precedence. `rows` must hold no key twice.
+    def upsert(self, rows: DataFrame) -> None:
+        """Add or replace rows by key and precedence. `rows` must hold no key twice."""
+        self._apply(rows, self.precedence)
 
-        A table derived from this one is brought up to date in `before_write`: once the old
-        versions are overwritten, a retry could no longer tell which groups they had left.
-        """
-        if not (self.has_folders() or before_write):
-            self._append(rows)
+    def _apply(self, rows: DataFrame, precedence: Precedence) -> None:
+        if not self.has_folders():
+            self.replace(rows)
             return
         with cached(rows.selectExpr(*self.schema)) as batch:
             if gains := self._key_bytes(batch):
-                self._merge(batch, gains, before_write)
-
-    def compact(self) -> list[str]:
-        """Rewrite the folders in which micro-batches have left several small files; list them."""
-        if not self.has_folders():
-            return []
-        small_files = (
-            self.scan()
-            .where(F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-            .select(self.partitioning.folder().alias("folder"), "_metadata.file_name")
-        )
-        crowded = small_files.distinct().groupBy("folder").count().where("count > 1")
-        folders = sorted(folder for folder, _ in crowded.collect())
-        if folders:
-            self.replace_folders(self.read_folders(folders), folders)
-        return folders
-
-    def _merge(self, batch: DataFrame, gains: KeyBytes, before_write: Listener | None) -> None:
-        """New versions are added before old ones go, so a stop in between loses no key."""
-        clashes = checkpoint(self._clashes(batch, gains))
-        replaced, staying = clashes.where("NOT keeps_old"), clashes.where("keeps_old")
-        losses = self._key_bytes(replaced)
-        if not staying.isEmpty():
-            batch = _join(batch, staying, self.key, "left_anti")
-            gains = self._key_bytes(batch)
-
-        if before_write and (gains or losses):
-            source = self.partitioning.source
-            in_place, shuffled = self._kept({*gains, *losses}, replaced, losses)
-            positions = batch.select(source).union(replaced.select(source))
-            before_write(Change(positions, in_place.union(shuffled).union(batch)))
-
-        is_rewritten = self.partitioning.folder().isin(list(losses))
-        if gains.keys() - losses.keys():
-            self._append(batch.where(~is_rewritten))
-        if losses:
-            in_place, shuffled = self._kept(losses, replaced, losses)
-            gathered = self._gathered(shuffled.union(batch.where(is_rewritten)))
-            self._overwrite_folders(self._filed(in_place).union(gathered), losses)
-
-    def _clashes(self, batch: DataFrame, gains: KeyBytes) -> DataFrame:
-        """Key and position of the stored rows with a key of the batch, and whether they stay.
-
-        A small batch is broadcast. A larger one sifts the stored keys before they are shuffled.
-        """
-        stored = self.read_folders(gains) if self.partitioning.source in self.key else self.read()
-        if sizes.fits_broadcast(self.spark, sum(gains.values())):
-            batch = F.broadcast(batch)
-        else:
-            stored, _ = sift(stored, batch, self.key)
-        return _join(batch, stored, self.key, "inner").selectExpr(
-            *(f"old.{name} AS {name}" for name in self._key_and_position),
-            f"({self.precedence.keeps_old}) IS TRUE AS keeps_old",
-        )
-
-    def _kept(
-        self, folders: Iterable[str], replaced: DataFrame, losses: KeyBytes
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows of `folders` that stay: those straight from their files, and the few others."""
-        stored, columns = self.read_folders(folders), self._key_and_position
-        if sizes.fits_broadcast(self.spark, sum(losses.values())):
-            return _join(stored, F.broadcast(replaced), columns, "left_anti"), stored.limit(0)
-        doubtful, untouched = sift(stored, replaced, self.key)
-        return untouched, _join(doubtful, replaced, columns, "left_anti")
+                self._merge(batch, checkpoint(self._clashes(batch, gains, precedence)))
+
+    def _merge(self, batch: DataFrame, clashes: DataFrame) -> None:
+        """Each folder that loses a row is read once, and no other folder is opened."""
+        by_outcome = clashes.groupBy("keeps_old", self.partitioning.folder())
+        sized = by_outcome.agg(sizes.total_bytes(*self.key)).collect()
+        losses = {folder: size for keeps_old, folder, size in sized if not keeps_old}
+        if staying := {folder: size for keeps_old, folder, size in sized if keeps_old}:
+            outranking = self._sized(clashes.where("keeps_old"), staying)
+            batch = _join(batch, outranking, self.key, "left_anti")
+
+        stored = self.read_folders(losses)
+        replaced = self._sized(clashes.where("NOT keeps_old"), losses)
+        kept = _join(stored, replaced, self.key, "left_anti")
+        # After a broadcast join, the kept rows go straight from their old files to new ones.
+        parts = (batch, kept) if self._is_small(losses) else (batch.unionByName(kept), None)
+        with committing(self.spark, self.path) as commit:
+            commit.supersede(self._file_names(stored))
+            writes = [lambda: self._write(commit, *parts)]
+            if self.index:
+                writes.append(lambda: self.index.add(commit, batch))
+            concurrently(self.spark, *writes)
+
+    def _clashes(self, batch: DataFrame, gains: KeyBytes, precedence: Precedence) -> DataFrame:
+        """Key and position of the stored rows with a key of the batch, and whether they stay."""
+        source, index = self.partitioning.source, self.index
+        columns = [
+            *(f"new.{name} AS {name}" for name in self.key if name != source),
+            f"old.{source} AS {source}",
+            f"({precedence.keeps_old}) IS TRUE AS keeps_old",
+        ]
+        if not index:
+            pairs = _join(self._sized(batch, gains), self.read_folders(gains), self.key, "inner")
+            return pairs.selectExpr(*columns)
+        if not index.file_names():
+            with committing(self.spark, self.path) as commit:
+                index.add(commit, self.read())
+        return index.matches(batch, sum(gains.values()), *columns)
 
     def _key_bytes(self, rows: DataFrame) -> KeyBytes:
-        by_folder = rows.groupBy(self.partitioning.folder()).agg(sizes.total_bytes(*self.key))
-        return dict(by_folder.collect())
+        """With an index, incoming rows need not say their folder, and all count as one."""
+        folder = F.lit("") if self.index else self.partitioning.folder()
+        return dict(rows.groupBy(folder).agg(sizes.total_bytes(*self.key)).collect())
 
-    @property
-    def _key_and_position(self) -> list[str]:
-        return list(dict.fromkeys([*self.key, self.partitioning.source]))
+    def _sized(self, rows: DataFrame, key_bytes: KeyBytes) -> DataFrame:
+        return F.broadcast(rows) if self._is_small(key_bytes) else rows
+
+    def _is_small(self, key_bytes: KeyBytes) -> bool:
+        return sizes.fits_broadcast(self.spark, sum(key_bytes.values()))
+
+    def _present(self, folders: Iterable[str]) -> list[str]:
+        if not (folders and self.exists()):
+            return []
+        pattern = "/".join(f"{name}=*" for name in self.partitioning.columns)
+        return sorted(set(folders).intersection(files.matching(self.spark, self.path, pattern)))
+
+    def _file_names(self, stored: DataFrame) -> list[str]:
+        depth = len(self.partitioning.columns) + 1
+        return [files.last_names(uri, depth) for uri in stored.inputFiles()]
 
     def _read(self, schema: Schema, paths: Sequence[str]) -> DataFrame:
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
+        if not paths:
             return empty_frame(self.spark, schema)
-        stored = self.spark.read.schema(read_schema(schema, self.defaults)).parquet(*present)
-        for name in self.defaults:
-            stored = stored.withMetadata(name, {"default": self.defaults[name]})
-        return stored
+        return read_with_defaults(self.spark, schema, self.defaults, *paths)
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return self.partitioning.with_columns(rows.selectExpr(*self.schema))
+    def _rewrite(self, commit: Commit, rows: DataFrame, old_files: Sequence[str]) -> None:
+        commit.supersede(old_files)
+        if self.index:
+            self.index.discard(commit)
+        self._write(commit, rows)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _write(self, commit: Commit, rows: DataFrame, in_place: DataFrame | None = None) -> None:
         """Rebalancing gives small folders one file each and splits large ones over many tasks."""
-        names = self.partitioning.columns
+        names = list(self.partitioning.columns)
+        filed = self.partitioning.with_columns(rows.selectExpr(*self.schema))
         if self.has_small_folders:
             # Rebalancing goes by bytes, and would leave one task to create all the files.
-            return self._filed(rows).repartition(self.spark.sparkContext.defaultParallelism, *names)
-        return self._filed(rows).hint("rebalance", *names)
-
-    def _append(self, rows: DataFrame) -> None:
-        self._write(self._gathered(rows), "append")
-
-    def _overwrite_folders(self, filed: DataFrame, folders: Iterable[str]) -> None:
-        old_files = {
-            folder: f"{self.path}/{folder}/{name}"
-            for folder in folders
-            for name in files.children(self.spark, f"{self.path}/{folder}", limit=1)
-        }
-        self._write(filed, "overwrite", scope="dynamic")
-        for folder, old_file in old_files.items():
-            # Spark passes over a folder that gets no rows, which would keep its former ones.
-            if files.exists(self.spark, old_file):
-                replace_table(empty_frame(self.spark, self.schema), f"{self.path}/{folder}")
-
-    def _write(self, filed: DataFrame, mode: str, scope: str = "static") -> None:
-        writer = filed.write.partitionBy(*self.partitioning.columns).mode(mode)
-        writer.option("partitionOverwriteMode", scope).parquet(self.path)
+            filed = filed.repartition(self.spark.sparkContext.defaultParallelism, *names)
+        else:
+            filed = filed.hint("rebalance", *names)
+        if in_place is not None:
+            filed = filed.unionByName(self.partitioning.with_columns(in_place))
+        commit.write(filed.write.partitionBy(*names))
 
 
 def _join(new: DataFrame, old: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

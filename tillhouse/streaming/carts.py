@@ -101,6 +101,6 @@ def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every cart addition in a data folder's streams."""
     clicks = stream_table(spark, data_dir, "click_events")
     deliveries = stream_table(spark, data_dir, "order_events")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(conversion_tracking(lakehouse, clicks, deliveries))
     return outcome_table(lakehouse).read().select(*OUTCOME)

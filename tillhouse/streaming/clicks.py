@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.operators.filters import having_values
 from tillhouse.operators.versions import earliest
+from tillhouse.plans.landing import BUFFER, TOPIC
 from tillhouse.session import concurrently
 from tillhouse.sources import messages
-from tillhouse.sources.buffer import BufferFolder
 from tillhouse.sources.datasets import stream_table
 from tillhouse.sources.schemas import (
     ADD_TO_CART,
@@ -22,8 +22,7 @@ from tillhouse.sources.schemas import (
     TOPIC_MESSAGE,
 )
 from tillhouse.storage.lakehouse import LIVE, Lakehouse
-from tillhouse.storage.partitioning import by_calendar
-from tillhouse.storage.table import LEAST_SEQ, Table
+from tillhouse.storage.table import Precedence, Table
 from tillhouse.streaming.ledger import accumulating
 from tillhouse.streaming.runner import StreamJob, drain, for_each_batch, upserting
 from tillhouse.streaming.windows import HourlyWindows, greatest
@@ -39,53 +38,56 @@ SESSION = {
     **dict.fromkeys(_SESSION_SUMS, "bigint"),
 }
 
+# `seq` orders the deliveries of one feed only. Between feeds, what is stored stays.
+_FIRST_DELIVERY = Precedence("old.feed IS DISTINCT FROM new.feed OR old.seq <= new.seq")
+
 
 def click_lake(lakehouse: Lakehouse) -> Table:
-    """The first delivery of every click, filed by its day of arrival."""
+    """The first delivery of every click, with its feed and buffer file, by its day of arrival."""
     return Table(
         lakehouse.spark,
         lakehouse.lake_path("raw", "clicks"),
-        {**CLICK, **DELIVERY},
+        {**CLICK, **DELIVERY, "feed": "string", "file_name": "string"},
         key=("event_id",),
-        partitioning=by_calendar("arrived_at"),
-        precedence=LEAST_SEQ,
+        partitioning=lakehouse.layout.by_arrival(),
+        precedence=_FIRST_DELIVERY,
     )
 
 
-def click_landing(lakehouse: Lakehouse, source: DataFrame | BufferFolder) -> StreamJob:
-    """Land the clicks of a buffer folder or a stream of its lines; quarantine unusable ones."""
-    is_folder = isinstance(source, BufferFolder)
-    quarantine = lakehouse.quarantine("click_lines", BUFFER_LINE)
+def land_clicks(lakehouse: Lakehouse, decoded: DataFrame, feed: str) -> None:
+    """Add the new clicks among a feed's decoded records, which have a `file_name`, to the lake."""
+    clicks = messages.accepted_clicks(decoded, "file_name").withColumn("feed", F.lit(feed))
+    click_lake(lakehouse).upsert(earliest(clicks, "event_id"))
 
-    def land_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = source.lines_of(batch, batch_id) if is_folder else batch
-        decoded = messages.decode_buffer(numbered, messages.EVENT_TYPE)
-        events = decoded.where(F.col("record_type") == messages.EVENT_TYPE)
-        _land_clicks(lakehouse, events, quarantine)
 
-    lines = source.stream(lakehouse.spark) if is_folder else source
-    return for_each_batch(lakehouse, "clicks", lines, land_batch)
+def click_landing(lakehouse: Lakehouse, lines: DataFrame) -> StreamJob:
+    """Land the clicks of a stream of buffer lines, and quarantine unusable ones."""
+    decoded = messages.decode_buffer(lines, messages.EVENT_TYPE)
+    events = decoded.where(F.col("record_type") == messages.EVENT_TYPE)
+    return _landing(lakehouse, events, BUFFER, lakehouse.quarantine("click_lines", BUFFER_LINE))
 
 
-def topic_click_landing(lakehouse: Lakehouse, source: DataFrame) -> StreamJob:
-    """Land a stream of the event topic's messages, and quarantine unusable ones."""
-    quarantine = lakehouse.quarantine("click_messages", TOPIC_MESSAGE)
-    return for_each_batch(
-        lakehouse,
-        "topic_clicks",
-        messages.decode_topic(source, messages.EVENT_TYPE),
-        lambda batch, _: _land_clicks(lakehouse, batch, quarantine),
-    )
+def topic_click_landing(lakehouse: Lakehouse, source: DataFrame, feed: str = TOPIC) -> StreamJob:
+    """Land a stream of the event topic's messages, and quarantine unusable ones.
+
+    Sources that number their messages independently each need a `feed` name of their own.
+    """
+    decoded = messages.decode_topic(source, messages.EVENT_TYPE)
+    events = decoded.withColumn("file_name", F.lit(None).cast("string"))
+    quarantine = lakehouse.quarantine(f"{feed}_click_messages", TOPIC_MESSAGE)
+    return _landing(lakehouse, events, feed, quarantine)
+
 
+def _landing(lakehouse: Lakehouse, events: DataFrame, feed: str, quarantine: Table) -> StreamJob:
+    def land_batch(batch: DataFrame, _: int) -> None:
+        with messages.decoded_once(batch, feed) as decoded:
+            concurrently(
+                lakehouse.spark,
+                lambda: quarantine.insert_new(messages.rejected(decoded)),
+                lambda: land_clicks(lakehouse, decoded, feed),
+            )
 
-def _land_clicks(lakehouse: Lakehouse, batch: DataFrame, quarantine: Table) -> None:
-    with messages.decoded_once(batch, quarantine.name) as decoded:
-        first_deliveries = earliest(messages.accepted_clicks(decoded), "event_id")
-        concurrently(
-            lakehouse.spark,
-            lambda: quarantine.insert_new(messages.rejected(decoded)),
-            lambda: click_lake(lakehouse).upsert(first_deliveries),
-        )
+    return for_each_batch(lakehouse, f"{feed}_clicks", events, land_batch)
 
 
 def hourly_click_table(lakehouse: Lakehouse) -> Table:
@@ -172,23 +174,35 @@ def session_tracking(
     return upserting(lakehouse, f"{table.name}_watermarked", merge_sessions(distinct), table)
 
 
+def _landed_clicks(lakehouse: Lakehouse) -> DataFrame:
+    arrival_date = times.date_of("arrived_at").alias("arrival_date")
+    return click_lake(lakehouse).read().select(*CLICK, arrival_date, "feed")
+
+
 def land_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks landed from a data folder's buffer, with their date of arrival."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(click_landing(lakehouse, stream_table(spark, data_dir, "stream_buffer")))
-    arrival_date = times.date_of("arrived_at").alias("arrival_date")
-    return click_lake(lakehouse).read().select(*CLICK, arrival_date)
+    return _landed_clicks(lakehouse).drop("feed")
+
+
+def land_topic_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click lake after a data folder's buffer and then its event topic were landed."""
+    lakehouse, topic = Lakehouse.scratch(spark), stream_table(spark, data_dir, "event_topic")
+    drain(click_landing(lakehouse, stream_table(spark, data_dir, "stream_buffer")))
+    drain(topic_click_landing(lakehouse, topic))
+    return _landed_clicks(lakehouse)
 
 
 def stream_clicks_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts of a data folder's clickstream."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(click_counting(lakehouse, stream_table(spark, data_dir, "click_events")))
     return hourly_click_table(lakehouse).read()
 
 
 def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of a data folder's clickstream."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(session_tracking(lakehouse, stream_table(spark, data_dir, "click_events")))
     return session_table(lakehouse).read().select(*SESSION)

@@ -132,20 +132,20 @@ def _timely(deliveries: DataFrame) -> DataFrame:
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that a data folder's order stream raises."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(high_value_alerting(lakehouse, stream_table(spark, data_dir, "order_events")))
     return live_alert_table(lakehouse).read().select(*ALERT)
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in a data folder's order stream."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(burst_detection(lakehouse, stream_table(spark, data_dir, "order_events")))
     return burst_table(lakehouse).read()
 
 
 def stream_cross_border(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hops across borders in a data folder's order stream."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(cross_border_detection(lakehouse, stream_table(spark, data_dir, "order_events")))
     return cross_border_table(lakehouse).read()

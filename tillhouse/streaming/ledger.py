@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.sieve import sift
 from tillhouse.operators.sizes import broadcast_if_small
 from tillhouse.session import cached, concurrently
 from tillhouse.storage import files
@@ -68,8 +67,7 @@ def accumulating(
         saved_mark = f"{changes_path}/_batch_{batch_id}"
         with cached(batch.distinct()) as distinct:
             if not files.exists(spark, saved_mark):
-                keys = distinct.select(key).distinct()
-                touched = sift(results.read(), keys, key)[0].join(keys, key, "left_semi")
+                touched = results.find(distinct.select(key).distinct())
                 merged = merge(ledger.unseen(distinct).unionByName(touched))
                 merged.write.mode("overwrite").parquet(changes_path)
                 files.create_folder(spark, saved_mark)

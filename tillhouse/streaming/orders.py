@@ -1,4 +1,4 @@
-"""Streams that store orders: from the buffer, from the topic, without repeats, and enriched."""
+"""Streams that store orders: from the topic, without repeats, and enriched."""
 
 from collections.abc import Callable
 
@@ -9,15 +9,13 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.versions import earliest
 from tillhouse.plans import landing
 from tillhouse.plans.ingest import current_customers
-from tillhouse.quality.feeds import quarantine_lines
 from tillhouse.session import concurrently
 from tillhouse.sources import messages
-from tillhouse.sources.buffer import BufferFolder, restore_buffer
-from tillhouse.sources.datasets import read_table, read_tables, stream_table
+from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.schemas import ORDER, ORDER_EVENT, TOPIC_MESSAGE, pick
-from tillhouse.storage.lakehouse import LIVE, Lakehouse
-from tillhouse.storage.table import Table
-from tillhouse.streaming.runner import StreamJob, drain, for_each_batch
+from tillhouse.storage.lakehouse import LIVE, RAW, Lakehouse
+from tillhouse.storage.table import Table, replace_table
+from tillhouse.streaming.runner import ROWS_PER_STEP, StreamJob, drain, for_each_batch, steps_by_seq
 
 FIRST_DELIVERY = pick(
     ORDER_EVENT,
@@ -39,41 +37,12 @@ ENRICHED_ORDER = {
 }
 
 
-def retired_files(lakehouse: Lakehouse) -> Table:
-    """The buffer files whose orders are safely stored, and which are never read again."""
-    return Table(
-        lakehouse.spark,
-        lakehouse.table_path(LIVE, "retired_buffer_files"),
-        {"file_path": "string", "arrived_at": "timestamp_ntz", "lines": "bigint"},
-        key=("file_path", "arrived_at"),
-        partitioning=lakehouse.layout.dated("arrived_at"),
-    )
-
-
-def buffer_landing(lakehouse: Lakehouse, buffer: BufferFolder) -> StreamJob:
-    """Land the orders of the buffer files, and quarantine the lines that no consumer can use.
-
-    A pass retires its files only after the lake and the order table are written.
-    """
-
-    def land_pass(batch: DataFrame, batch_id: int) -> None:
-        lines = messages.decode_buffer(buffer.lines_of(batch, batch_id), messages.ORDER_TYPE)
-        with messages.decoded_once(lines, landing.BUFFER) as decoded:
-            deliveries = messages.accepted_orders(decoded)
-            concurrently(
-                lakehouse.spark,
-                lambda: quarantine_lines(lakehouse, decoded),
-                lambda: landing.land_orders(lakehouse, deliveries, landing.BUFFER),
-            )
-            consumed = decoded.groupBy("file_path").agg(
-                F.max("arrived_at").alias("arrived_at"), F.count("*").alias("lines")
-            )
-            retired_files(lakehouse).insert_new(consumed)
-
-    return for_each_batch(lakehouse, "buffer_orders", buffer.stream(lakehouse.spark), land_pass)
-
-
-def topic_landing(lakehouse: Lakehouse, source: DataFrame, feed: str = landing.TOPIC) -> StreamJob:
+def topic_landing(
+    lakehouse: Lakehouse,
+    source: DataFrame,
+    feed: str = landing.TOPIC,
+    land: Callable[[Lakehouse, DataFrame, str], None] = landing.land_orders,
+) -> StreamJob:
     """Land a stream of topic messages, such as `kafka.stream_topic`, and quarantine bad ones.
 
     Sources that number their messages independently each need a `feed` name of their own.
@@ -86,7 +55,7 @@ def topic_landing(lakehouse: Lakehouse, source: DataFrame, feed: str = landing.T
             concurrently(
                 lakehouse.spark,
                 lambda: quarantine.insert_new(messages.rejected(decoded)),
-                lambda: landing.land_orders(lakehouse, deliveries, feed),
+                lambda: land(lakehouse, deliveries, feed),
             )
 
     return for_each_batch(lakehouse, f"{feed}_orders", messages.decode_topic(source), land_batch)
@@ -103,19 +72,22 @@ def first_delivery_table(lakehouse: Lakehouse) -> Table:
     )
 
 
-def deduplication(lakehouse: Lakehouse, deliveries: DataFrame) -> StreamJob:
-    """Pass each order on once, dropping all later deliveries however late they come.
+def deduplication(
+    lakehouse: Lakehouse, data_dir: str, rows_per_step: int = ROWS_PER_STEP
+) -> StreamJob:
+    """Pass each order of a data folder's stream on once, however late its other deliveries come.
 
-    The sink's own key column is the memory of what was passed on. Unlike `dropDuplicates`, which
-    keeps whichever row a task meets first, this picks the first delivery within a batch too.
+    The sink's key index is the memory of what was passed on. What is appended cannot be taken back,
+    so the waiting deliveries are handled in `seq` order, whichever files they are in.
     """
     sink = first_delivery_table(lakehouse)
-    return for_each_batch(
-        lakehouse,
-        "first_deliveries",
-        deliveries.select(*FIRST_DELIVERY),
-        lambda batch, _: sink.insert_new(earliest(batch, "order_id")),
-    )
+
+    def pass_on(batch: DataFrame, _: int) -> None:
+        for step in steps_by_seq(batch, rows_per_step):
+            sink.insert_new(earliest(step, "order_id"))
+
+    waiting = stream_table(lakehouse.spark, data_dir, "order_events", bytes_per_batch=None)
+    return for_each_batch(lakehouse, "first_deliveries", waiting.select(*FIRST_DELIVERY), pass_on)
 
 
 def enriched_order_table(lakehouse: Lakehouse) -> Table:
@@ -154,23 +126,10 @@ def enrichment(
     return for_each_batch(lakehouse, "enriched_orders", orders, enrich)
 
 
-def land_buffer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of a data folder's orders after its buffer was consumed."""
-    orders, lines = read_tables(spark, data_dir, "raw_orders", "stream_buffer")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
-    buffer, _ = concurrently(
-        spark,
-        lambda: restore_buffer(lines, lakehouse.buffer_path),
-        lambda: landing.import_orders(lakehouse, orders),
-    )
-    drain(buffer_landing(lakehouse, buffer))
-    return landing.stored_orders(lakehouse)
-
-
 def land_topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a data folder's topic on a copy of its orders, and return the written lake."""
     source = stream_table(spark, data_dir, "order_topic")
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     landing.import_orders(lakehouse, read_table(spark, data_dir, "raw_orders"))
     drain(topic_landing(lakehouse, source))
     lake = landing.order_lake(lakehouse)
@@ -180,16 +139,15 @@ def land_topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each order in a data folder's order stream."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
-    # The files of a table need not be in `seq` order, so all that are waiting form one batch.
-    deliveries = stream_table(spark, data_dir, "order_events", bytes_per_batch=None)
-    drain(deduplication(lakehouse, deliveries))
+    lakehouse = Lakehouse.scratch(spark)
+    drain(deduplication(lakehouse, data_dir))
     return first_delivery_table(lakehouse).read()
 
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's order stream with its customers' profiles."""
-    customers = current_customers(read_table(spark, data_dir, "api_customers"))
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    """A data folder's order stream with its customers' profiles, which are merged once."""
+    merged = current_customers(read_table(spark, data_dir, "api_customers"))
+    lakehouse = Lakehouse.scratch(spark)
+    customers = replace_table(merged, lakehouse.table_path(RAW, "customers"))
     drain(enrichment(lakehouse, stream_table(spark, data_dir, "order_events"), lambda: customers))
     return enriched_order_table(lakehouse).read().select(*ENRICHED_ORDER)

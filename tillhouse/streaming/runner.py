@@ -4,9 +4,11 @@ A stream's position and state live in its checkpoint folder, and a batch is comm
 after its writes. A batch that was cut short is therefore run again, which every sink tolerates.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.storage.lakehouse import Lakehouse
@@ -15,6 +17,8 @@ from tillhouse.storage.table import Table
 # A stream with its sink and checkpoint, which lacks only a trigger.
 StreamJob = DataStreamWriter
 
+ROWS_PER_STEP = 200_000_000
+
 
 def for_each_batch(
     lakehouse: Lakehouse,
@@ -46,6 +50,22 @@ def upserting(lakehouse: Lakehouse, name: str, groups: DataFrame, table: Table)
     return for_each_batch(lakehouse, name, groups, write, "update")
 
 
+def steps_by_seq(batch: DataFrame, rows_per_step: int = ROWS_PER_STEP) -> Iterator[DataFrame]:
+    """A batch in ascending ranges of `seq`, for jobs that must see their rows in that order.
+
+    Spark takes files by age, not by what they hold. Such a job therefore takes all waiting files as
+    one batch, and works through it in these bounded steps.
+    """
+    steps = -(-batch.count() // rows_per_step)
+    bounds = []
+    if steps > 1:
+        shares = [step / steps for step in range(1, steps)]
+        bounds = batch.agg(F.percentile_approx("seq", shares, 100 * steps)).first()[0]
+    for after, last in pairwise([None, *sorted(set(bounds)), None]):
+        step = batch if after is None else batch.where(F.col("seq") > after)
+        yield step if last is None else step.where(F.col("seq") <= last)
+
+
 def start(job: StreamJob, interval: str | None = None) -> StreamingQuery:
     """Start a job: a batch every `interval`, or without one until the source is drained."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

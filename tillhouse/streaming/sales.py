@@ -75,6 +75,6 @@ def sales_tracking(lakehouse: Lakehouse, deliveries: DataFrame) -> StreamJob:
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly sales of a data folder's order stream."""
-    lakehouse = Lakehouse.scratch(spark, data_dir)
+    lakehouse = Lakehouse.scratch(spark)
     drain(sales_tracking(lakehouse, stream_table(spark, data_dir, "order_events")))
     return hourly_sales_summary(lakehouse).table.read()

@@ -1,22 +1,5 @@
--- uses: buffer_records
-SELECT payload ->> 'event_id' AS event_id,
-       payload ->> 'session_id' AS session_id,
-       payload ->> 'customer_id' AS customer_id,
-       payload ->> 'event_type' AS event_type,
-       payload ->> 'product_id' AS product_id,
-       payload ->> 'category' AS category,
-       payload ->> 'page_url' AS page_url,
-       try_cast(trunc(try_cast(payload ->> 'duration_seconds' AS DOUBLE)) AS INTEGER)
-           AS duration_seconds,
-       payload ->> 'device' AS device,
-       payload ->> 'country' AS country,
-       if(
-           regexp_full_match(payload ->> 'timestamp',
-               '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?'),
-           try_cast(regexp_replace(payload ->> 'timestamp', '(:\d\d:[\d.]+)$', '\1Z')
-               AS TIMESTAMPTZ) AT TIME ZONE 'UTC',
-           NULL) AS event_time,
-       arrived_at::DATE AS arrival_date
-FROM buffer_records
-WHERE record_type = 'event' AND reason IS NULL
-QUALIFY seq = min(seq) OVER (PARTITION BY payload ->> 'event_id')
+-- uses: land_topic_clicks
+SELECT event_id, session_id, customer_id, event_type, product_id, category, page_url,
+       duration_seconds, device, country, event_time, arrival_date
+FROM land_topic_clicks
+WHERE feed = 'buffer'
