@@ -44,8 +44,8 @@ def test_verdicts_agree_with_unseen_labels(spark, large_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_rows(large_dir, "labels")}
     rows = quality_verdicts(spark, large_dir).where("NOT base_failed").collect()
     outcomes = Counter((labels[row.doc_id], row.kept) for row in rows if row.doc_id in labels)
-    assert outcomes[1, False] < 0.005 * outcomes[1, True], outcomes
-    assert outcomes[0, True] < 0.05 * outcomes[0, False], outcomes
+    assert outcomes[1, False] < 0.001 * outcomes[1, True], outcomes
+    assert outcomes[0, True] < 0.01 * outcomes[0, False], outcomes
 
 
 def test_accuracies_are_recovered_from_agreement_alone(spark):
@@ -63,7 +63,7 @@ def test_accuracies_are_recovered_from_agreement_alone(spark):
 def test_one_objection_is_outvoted_and_whole_rows_stay(spark):
     priced = prose(0, 100) + " $5" * 6 + " or" + " $7" * 6
     shouted = " ".join(f"{word}!!" for word in prose(1).upper().split())
-    good = [(None, prose(2)), (None, prose(2)), (1, priced)]
+    good = [(None, prose(2)), (None, prose(2)), (1, priced), (4, prose(4, letters="абвгдеклмн"))]
     docs = with_clashing_columns(documents(spark, [*good, (2, shouted), (3, None)]))
     verdict = judge_quality(docs).where("doc_id = 1").first()
     assert verdict.kept and verdict.votes.count(-1) == 1

@@ -34,7 +34,8 @@ SIGNALS = {
     "n_stutters": "words that equal the word before",
     "n_upper": "letters A-Z",
     "n_lower": "letters a-z",
-    "n_marks": "ASCII digits and punctuation",
+    "n_digits": "digits 0-9",
+    "n_marks": "ASCII punctuation",
     "n_exclamations": "exclamation marks",
 }
 
@@ -51,20 +52,26 @@ class Rule:
         return F.when(F.expr(self.bad), -1).when(F.expr(self.good), 1).otherwise(0)
 
 
+# Shares of words say nothing in favour of a text that has only a few different ones.
+_VARIED = "n_distinct_words >= 2 * sqrt(n_words)"
+_LATIN = "2 * (n_upper + n_lower + n_marks) > word_chars"
+
 RULES = {
     "symbols": Rule(bad="n_symbols > 0.1 * n_words"),
-    "marks": Rule(bad="n_marks > 0.7 * n_words", good="n_marks < 0.4 * n_words"),
-    "capitals": Rule(bad="n_upper > n_lower"),
+    "marks": Rule(bad="n_marks > 0.8 * n_words", good=f"n_marks < 0.4 * n_words AND {_VARIED}"),
+    "digits": Rule(bad="n_digits > 0.5 * word_chars"),
+    "capitals": Rule(bad="n_upper > 0.4 * word_chars"),
     "exclamations": Rule(bad="n_exclamations > 0.2 * n_words"),
     "function_words": Rule(
-        bad="n_small_words < 0.08 * n_words", good="n_small_words > 0.15 * n_words"
+        bad=f"n_small_words < 0.08 * n_words AND {_LATIN}",
+        good=f"n_small_words > 0.15 * n_words AND {_VARIED}",
     ),
     "word_length": Rule(bad="word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words"),
     "sentences": Rule(
         bad="n_sentence_lines < 0.2 * n_lines AND n_lines > 2",
-        good="n_sentence_lines > 0.7 * n_lines",
+        good=f"n_sentence_lines > 0.7 * n_lines AND {_VARIED}",
     ),
-    "vocabulary": Rule(bad="n_distinct_words < 2 * sqrt(n_words)"),
+    "vocabulary": Rule(bad=f"NOT {_VARIED}"),
     "stutter": Rule(bad="n_stutters > 0.2 * n_words"),
     "repeated_passages": Rule(bad="n_repeat_words > 0.2 * n_words"),
     "repeated_lines": Rule(bad="n_dup_lines > 0.3 * n_lines"),
@@ -80,7 +87,8 @@ _BYTES_OF = {
         "n_symbols": "#*$%&|<>",
         "n_upper": ascii_uppercase,
         "n_lower": ascii_lowercase,
-        "n_marks": digits + punctuation,
+        "n_digits": digits,
+        "n_marks": punctuation,
         "n_exclamations": "!",
     }.items()
 }
