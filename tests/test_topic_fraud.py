@@ -66,7 +66,7 @@ def test_one_batch_equals_the_replay(spark, history, tmp_path, empty_dir):
 def test_steps_unsorted_files_and_stops_change_nothing(spark, lakehouse, history, tmp_path):
     def watch():
         source = stream_table(spark, str(tmp_path), "order_topic", bytes_per_batch=None)
-        drain(topic_detection(lakehouse, source, rows_per_step=250))
+        drain(topic_detection(lakehouse, source, rows_per_step=170))
 
     stored, sent = history
     landing.import_orders(lakehouse, frame(spark, ORDER, stored))

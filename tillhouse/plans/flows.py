@@ -19,10 +19,25 @@ from tillhouse.sources.datasets import read_table, read_tables
 from tillhouse.storage.compaction import TARGET_FILE_BYTES, compact
 from tillhouse.storage.lakehouse import ANALYTICS, MAIN, RAW, Lakehouse
 from tillhouse.streaming.buffer import consume_buffer
-from tillhouse.streaming.clicks import click_lake
+from tillhouse.streaming.clicks import click_lake, session_table
+from tillhouse.streaming.fraud import live_alert_table
+from tillhouse.streaming.orders import enriched_order_table, first_delivery_table
+from tillhouse.streaming.sales import hourly_sales_summary
 
 logger = logging.getLogger(__name__)
 
+_FED_BY_STREAMS = (
+    landing.order_lake,
+    landing.order_table,
+    fraud.alert_table,
+    click_lake,
+    session_table,
+    first_delivery_table,
+    enriched_order_table,
+    live_alert_table,
+    lambda lakehouse: hourly_sales_summary(lakehouse).facts,
+)
+
 
 def land_and_detect(lakehouse: Lakehouse, buffer: BufferFolder) -> DataFrame:
     """The recurring flow: land the buffer's new orders, then detect fraud on all orders.
@@ -58,8 +73,8 @@ def run_all(
 
 
 def compact_landed_tables(lakehouse: Lakehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge the small files in the tables that landing adds to with every micro-batch."""
-    for locate in (landing.order_lake, landing.order_table, click_lake):
+    """Merge the small files in the tables that streams add to with every micro-batch."""
+    for locate in _FED_BY_STREAMS:
         table = locate(lakehouse)
         logger.info("%s: %d folders compacted", table.path, len(compact(table, target_bytes)))
 

@@ -7,7 +7,6 @@ that is corrected later keeps its alert, with the time of the last run that rais
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tillhouse.functions import times
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.datasets import read_table
 from tillhouse.storage.lakehouse import MAIN, Lakehouse
-from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -95,18 +93,12 @@ def raise_alerts(orders: DataFrame, run_time: datetime | None = None) -> DataFra
     return alerts.withColumn("detected_at", detected_at).select(*ALERT, "created_at", *no_message)
 
 
-def store_alerts(lakehouse: Lakehouse, alerts: DataFrame) -> None:
-    """Upsert alerts by id. One that was raised before keeps its `FIRST_MESSAGE`."""
-    table = alert_table(lakehouse)
-    if table.has_folders():
-        alerts = checkpoint(alerts)
-        known = table.find(alerts.select("alert_id"))
-        firsts = known.select("alert_id", F.struct(*FIRST_MESSAGE).alias("first"))
-        first = F.coalesce("first", F.struct(*FIRST_MESSAGE))
-        alerts = alerts.join(firsts, "alert_id", "left").withColumns(
-            {name: first[name] for name in FIRST_MESSAGE}
-        )
-    table.upsert(alerts)
+def raised_again(alerts: DataFrame, stored: DataFrame) -> DataFrame:
+    """`alerts`, of which those that are among the `stored` ones keep their `FIRST_MESSAGE`."""
+    firsts = stored.select("alert_id", F.struct(*FIRST_MESSAGE).alias("first"))
+    first = F.coalesce("first", F.struct(*FIRST_MESSAGE))
+    joined = alerts.join(firsts, "alert_id", "left")
+    return joined.withColumns({name: first[name] for name in FIRST_MESSAGE}).drop("first")
 
 
 def count_alerts(alerts: DataFrame) -> DataFrame:
@@ -126,8 +118,9 @@ def run_detection(
     With `rebuild`, the table starts afresh and alerts that no longer hold are gone.
     """
     table = alert_table(lakehouse)
-    write = table.replace if rebuild else partial(store_alerts, lakehouse)
-    write(raise_alerts(orders, run_time))
+    write = table.replace if rebuild else table.upsert
+    from_topic = table.read().where("first_seq IS NOT NULL")
+    write(raised_again(raise_alerts(orders, run_time), from_topic))
     alerts = table.read().select(*ALERT)
     counts = count_alerts(alerts).first()
     logger.info("%d fraud alerts, %d of high severity", counts[0], counts[1])

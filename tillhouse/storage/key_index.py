@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import text_literal
 from tillhouse.operators import sizes
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.sources.schemas import Schema, ddl
+from tillhouse.sources.schemas import Schema, ddl, empty_frame
 from tillhouse.storage import files
 from tillhouse.storage.commits import Commit
 
@@ -49,9 +49,15 @@ class KeyIndex:
         pairs = entries.alias("old").join(batch.alias("new"), "key_text")
         return _current(pairs.selectExpr("key_text", "old.version", *columns)).drop("key_text")
 
-    def add(self, commit: Commit, rows: DataFrame) -> None:
-        """Stage entries for `rows`. The number of files so far makes them outrank older ones."""
-        self._stage(commit, rows.select(self._key_text(), *self.details), len(self.file_names()))
+    def add(self, commit: Commit, rows: DataFrame, afresh: bool = False) -> None:
+        """Stage entries for `rows`, in place of all others if `afresh`.
+
+        The number of files so far is their version, which makes them outrank older entries.
+        """
+        if afresh:
+            self.discard(commit)
+        version = 0 if afresh else len(self.file_names())
+        self._stage(commit, rows.select(self._key_text(), *self.details), version)
 
     def discard(self, commit: Commit) -> None:
         """Let `commit` take all present entries out."""
@@ -71,10 +77,13 @@ class KeyIndex:
         return int(next(iter(files.children(self.spark, self.path)), self.buckets))
 
     def _entries(self) -> DataFrame:
+        schema = {"key_text": "string", **self.details, "version": "int"}
+        if not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, schema)
         count = self._bucket_count()
         with self._table_name() as name:
             self.spark.sql(
-                f"""CREATE TABLE {name} (key_text string, {ddl(self.details)}, version int)
+                f"""CREATE TABLE {name} ({ddl(schema)})
                 USING parquet CLUSTERED BY (key_text) SORTED BY (key_text) INTO {count} BUCKETS
                 LOCATION {text_literal(files.qualified(self.spark, f"{self.path}/{count}"))}"""
             )

@@ -4,23 +4,28 @@ The alerts are those of running the rules after every single message, but a batc
 Each version of an order holds from its message until the order's next one. It adds one to its
 customer's orders for that time, so a running sum tells when each customer has enough of them.
 
+A batch does not scan the order table. An index, made anew from that table after each start or
+failure, has each customer's number of orders and the suspects that wait for more.
+
 Alerts are stored before their messages are applied. So a repeated batch either finds the same
 alerts again, or finds its messages applied and has nothing to do.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import with_earlier
-from tillhouse.operators.sizes import broadcast_if_small
+from tillhouse.operators.sizes import total_bytes
 from tillhouse.operators.slices import Slices
 from tillhouse.operators.versions import latest_with
 from tillhouse.plans import fraud, landing
+from tillhouse.session import concurrently
 from tillhouse.sources.datasets import read_table, stream_table
+from tillhouse.sources.schemas import ORDER, pick, struct_of
+from tillhouse.storage.commits import committing
+from tillhouse.storage.key_index import KeyIndex
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import checkpoint
 from tillhouse.storage.table import Table
@@ -28,6 +33,7 @@ from tillhouse.streaming.orders import topic_landing
 from tillhouse.streaming.runner import ROWS_PER_STEP, StreamJob, drain, steps_by_seq
 
 _JUDGED = ("order_id", "customer_id", "total_amount", "is_fraud_suspect", "created_at")
+_BUYER = {"orders": "bigint", "waiting": f"array<{struct_of(pick(ORDER, *_JUDGED))}>"}
 
 # Stored versions hold from before any message.
 _ALWAYS = -(2**63) + 1
@@ -40,29 +46,74 @@ def topic_detection(
     rows_per_step: int = ROWS_PER_STEP,
 ) -> StreamJob:
     """Judge the stored orders now, and return a job that lands a topic and judges each message."""
-    alerts = fraud.raise_alerts(landing.order_table(lakehouse).read())
-    fraud.store_alerts(lakehouse, alerts)
-    return topic_landing(lakehouse, source, feed, partial(_judge_and_land, rows_per_step))
-
-
-def _judge_and_land(
-    rows_per_step: int, lakehouse: Lakehouse, deliveries: DataFrame, feed: str
-) -> None:
-    orders = landing.order_table(lakehouse)
-    for step in steps_by_seq(deliveries, rows_per_step):
-        versions = checkpoint(_versions(orders, landing.flatten_orders(step, feed)))
-        sent = versions.where("since IS NOT NULL").withColumn("raised", F.col("since"))
-        bursts = fraud.VELOCITY.raise_for(_in_bursts(orders.read(), versions))
-        raising = fraud.high_value_alerts(sent).unionByName(bursts)
-        alerts = latest_with(raising, ["alert_id"], raised=F.min("raised")).withColumns(
-            {
-                "first_seq": F.col("raised.seq"),
-                "first_raised_at": F.col("raised.arrived_at"),
-                "detected_at": times.time_literal(times.utc_now()),
-            }
-        )
-        fraud.store_alerts(lakehouse, checkpoint(alerts))
-        landing.land_orders(lakehouse, step, feed)
+    fraud.run_detection(lakehouse, landing.order_table(lakehouse).read())
+    buyers_are_current = False
+
+    def land(_: Lakehouse, deliveries: DataFrame, feed: str) -> None:
+        nonlocal buyers_are_current
+        if not buyers_are_current:
+            _remember(lakehouse, _buyers(landing.order_table(lakehouse).read()), afresh=True)
+        buyers_are_current = False
+        for step in steps_by_seq(deliveries, rows_per_step):
+            _judge(lakehouse, landing.flatten_orders(step, feed))
+            landing.land_orders(lakehouse, step, feed)
+        buyers_are_current = True
+
+    return topic_landing(lakehouse, source, feed, land)
+
+
+def _buyer_index(lakehouse: Lakehouse) -> KeyIndex:
+    path = lakehouse.checkpoint_path("buyers")
+    return KeyIndex(lakehouse.spark, path, ["customer_id"], _BUYER, lakehouse.layout.buckets)
+
+
+def _remember(lakehouse: Lakehouse, buyers: DataFrame, afresh: bool = False) -> None:
+    index = _buyer_index(lakehouse)
+    with committing(lakehouse.spark, index.path) as commit:
+        index.add(commit, buyers, afresh)
+
+
+def _buyers(orders: DataFrame) -> DataFrame:
+    counts = orders.groupBy("customer_id").agg(F.count("*").alias("orders"))
+    return _with_waiting(counts.where("customer_id IS NOT NULL"), orders.where("is_fraud_suspect"))
+
+
+def _with_waiting(counts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """List the `waiting` suspects of customers with too few orders, who have no more than those."""
+    few = counts.where(F.col("orders") < fraud.BURST_ORDERS)
+    listed = lookup(suspects, few, "customer_id", how="left_semi").groupBy("customer_id")
+    waiting = listed.agg(F.collect_list(F.struct(*_JUDGED)).alias("waiting"))
+    return counts.join(waiting, "customer_id", "left")
+
+
+def _judge(lakehouse: Lakehouse, sent: DataFrame) -> None:
+    """Store the alerts that some messages raise, and what they make of their customers."""
+    versions = checkpoint(_versions(landing.order_table(lakehouse), sent))
+    owned = versions.where("customer_id IS NOT NULL")
+    changes = checkpoint(_changes(owned))
+    gains = changes.groupBy("customer_id").agg(F.sum("change").alias("gain"))
+    key_bytes = gains.agg(total_bytes("customer_id")).first()[0]
+    known = _buyer_index(lakehouse).matches(gains, key_bytes, "customer_id", *_BUYER)
+    buyers = checkpoint(gains.join(known, "customer_id", "left").fillna({"orders": 0}))
+
+    suspects = checkpoint(_suspects(owned, buyers, _busy_moments(changes, buyers)))
+    arrived = versions.where("since IS NOT NULL").withColumn("raised", F.col("since"))
+    bursts = suspects.where("coalesce(raised < until, raised IS NOT NULL)")
+    raising = fraud.high_value_alerts(arrived).unionByName(fraud.VELOCITY.raise_for(bursts))
+    alerts = latest_with(raising, ["alert_id"], raised=F.min("raised")).withColumns(
+        {
+            "first_seq": F.col("raised.seq"),
+            "first_raised_at": F.col("raised.arrived_at"),
+            "detected_at": times.time_literal(times.utc_now()),
+        }
+    )
+    alerts, table = checkpoint(alerts), fraud.alert_table(lakehouse)
+    counts = buyers.selectExpr("customer_id", "orders + gain AS orders")
+    concurrently(
+        lakehouse.spark,
+        lambda: table.upsert(fraud.raised_again(alerts, table.find(alerts.select("alert_id")))),
+        lambda: _remember(lakehouse, _with_waiting(counts, suspects.where("until IS NULL"))),
+    )
 
 
 def _versions(orders: Table, sent: DataFrame) -> DataFrame:
@@ -83,47 +134,41 @@ def _versions(orders: Table, sent: DataFrame) -> DataFrame:
     return _with_next(versions.unionByName(before, True), "order_id", "since", "until")
 
 
-def _in_bursts(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """The suspect versions that meet the velocity rule, first after the message `raised`."""
-    owned = versions.where("customer_id IS NOT NULL")
-    buyers = broadcast_if_small(owned.select("customer_id").distinct())
-    history = lookup(orders.select(*_JUDGED), buyers, "customer_id", how="left_semi")
-    counts = checkpoint(history.groupBy("customer_id").agg(F.count("*").alias("stored_orders")))
-
-    # The stored suspects of customers who already had enough orders were raised before.
-    newcomers = counts.where(F.col("stored_orders") < fraud.BURST_ORDERS).select("customer_id")
-    replaced = owned.where("since IS NULL").select("order_id", "until")
-    flagged = orders.where("is_fraud_suspect")
-    waiting = (
-        lookup(flagged, broadcast_if_small(newcomers), "customer_id", how="left_semi")
-        .select(*_JUDGED, F.lit(_ALWAYS).alias("seq"))
-        .join(replaced, "order_id", "left")
-    )
-    suspects = owned.where("is_fraud_suspect AND since IS NOT NULL").unionByName(waiting, True)
-    timeline = checkpoint(suspects.unionByName(_busy_moments(owned, counts), True))
-    timed = _with_next(timeline, "customer_id", "moment", "raised").drop("moment")
-    return timed.where("order_id IS NOT NULL AND coalesce(raised < until, raised IS NOT NULL)")
-
-
-def _busy_moments(versions: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each `moment`, a message on one of a customer's orders, after which they have enough."""
+def _changes(versions: DataFrame) -> DataFrame:
+    """By how much each `moment`, a message, changes the number of a customer's orders."""
     ends = F.array(
         F.struct(F.col("since").alias("moment"), F.lit(1).alias("change")),
         F.struct(F.col("until").alias("moment"), F.lit(-1).alias("change")),
     )
-    changes = checkpoint(
+    return (
         versions.select("customer_id", F.inline(ends))
         .where("moment IS NOT NULL")
         .groupBy("customer_id", "moment", F.col("moment.seq").alias("seq"))
         .agg(F.sum("change").alias("change"))
     )
+
+
+def _busy_moments(changes: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The moments after which a customer has enough orders."""
     sliced = Slices.plan(changes, ["customer_id"], F.col("seq")).assign(changes)
     summed = with_earlier(sliced, ["customer_id"], ["seq"], earlier=(F.sum, "change"))
-    total = F.zeroifnull("stored_orders") + F.zeroifnull("earlier") + F.col("change")
-    busy = lookup(summed, counts, "customer_id").where(total >= fraud.BURST_ORDERS)
+    total = F.col("orders") + F.zeroifnull("earlier") + F.col("change")
+    busy = lookup(summed, buyers, "customer_id").where(total >= fraud.BURST_ORDERS)
     return busy.select("customer_id", "seq", "moment")
 
 
+def _suspects(versions: DataFrame, buyers: DataFrame, busy_moments: DataFrame) -> DataFrame:
+    """The waiting and the new suspect versions, with the next busy moment as `raised`."""
+    replaced = versions.where("since IS NULL").select("order_id", "until")
+    waiting = buyers.select(F.inline("waiting"), F.lit(_ALWAYS).alias("seq"))
+    suspects = versions.where("is_fraud_suspect AND since IS NOT NULL").unionByName(
+        waiting.join(replaced, "order_id", "left"), allowMissingColumns=True
+    )
+    timeline = checkpoint(suspects.unionByName(busy_moments, allowMissingColumns=True))
+    timed = _with_next(timeline, "customer_id", "moment", "raised")
+    return timed.where("order_id IS NOT NULL").drop("moment")
+
+
 def _with_next(rows: DataFrame, key: str, column: str, name: str) -> DataFrame:
     """Add `name`: the first message in `column` of the key's other rows from this `seq` on."""
     sliced = Slices.plan(rows, [key], -F.col("seq")).assign(rows)
