@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import language
 from tillhouse.llm.exact_dedup import exact_copy_groups, sha256
+from tillhouse.llm.frames import stored
 from tillhouse.llm.line_dedup import drop_boilerplate_lines
 from tillhouse.llm.markup import visible_text
 from tillhouse.llm.mixing import Recipe, plan_mix
@@ -97,7 +98,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_pages(spark, data_dir).select(
         "page_id", url_host("url").alias("host"), visible_text("html").alias("text")
     )
-    return drop_boilerplate_lines(texts)
+    return drop_boilerplate_lines(stored(texts, "page-texts"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
