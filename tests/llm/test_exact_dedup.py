@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_matches_sql, documents, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, configured, final_plan
 from tillhouse.llm.exact_dedup import drop_exact_copies, exact_copy_groups, sha256
 from tillhouse.llm.queries import exact_copies
 
@@ -36,3 +36,9 @@ def test_one_whole_row_of_each_text_stays(spark):
     assert bag(exact_copy_groups(docs).where("doc_id IS NULL"), "keep_id", "group_size") == Counter(
         [(2, 4), (None, 2), (None, 2)]
     )
+
+
+def test_dropping_copies_shuffles_the_whole_rows_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_exact_copies(documents(spark, [(1, "a"), (2, "A")])))
+    assert plan.count("Exchange") == 2 and "Python" not in plan

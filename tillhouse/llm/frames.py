@@ -29,9 +29,11 @@ def take_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
     `key` is a struct, so nulls in it equal each other. Rows that share a key are reduced to one in
     each task before the only shuffle, which the join then reuses.
     """
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    # Keys that differ in which fields may be null would be cast, and so shuffled, for the join.
+    key_type = chosen.schema["key"].dataType.simpleString()
+    keyed = docs.select(key.cast(key_type).alias("key"), F.struct("*").alias("doc"))
     place = F.expr("row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(doc)))")
     single = keyed.withColumn("place", place).where("place = 1")
-    wanted = chosen.select("key", F.col("copies").cast("int"))
+    wanted = chosen.select(F.col("key").cast(key_type), F.col("copies").cast("int"))
     repeats = F.explode(F.array_repeat(F.lit(0), "copies"))
     return single.join(wanted, "key").select("doc", repeats).select("doc.*")
