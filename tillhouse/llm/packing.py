@@ -19,10 +19,9 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.bin_slack import Run, plan_runs
 from tillhouse.llm.frames import numbered
 from tillhouse.llm.ordering import total_before
-from tillhouse.llm.texts import utf8
+from tillhouse.llm.texts import small_batches, utf8
 from tillhouse.llm.tokenizing import ID_BYTES, encoder, id_bytes
 
-_TEXTS_AT_ONCE = 512
 _PIECE = pa.schema(
     {"start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 )
@@ -50,8 +49,9 @@ def pack_documents(
     """
     pieces = _tokenised_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col)
     lot = F.xxhash64(F.lit(seed), "id", "start", "ids")
-    placed = _placed(numbered(pieces.withColumn("lot", lot), "pieces"), capacity, max_slack)
-    return _cut_at_window_ends(placed, capacity).select(
+    with small_batches(docs.sparkSession):
+        pieces = numbered(pieces.withColumn("lot", lot), "pieces")
+    return _cut_at_window_ends(_placed(pieces, capacity, max_slack), capacity).select(
         F.col("id").alias(id_col),
         *("start", "length", "ids", "doc_tokens"),
         F.expr(f"position div {capacity}").alias("sequence_id"),
@@ -93,17 +93,15 @@ def _cut_batches(
     encode = None
     for batch in batches:
         encode = encode or encoder(definition.value)
-        for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-            doc_ids, texts = batch.slice(first, _TEXTS_AT_ONCE).columns
-            pieces = []
-            for owner, text in enumerate(texts.to_pylist()):
-                ids = encode(text) + ending
-                tokens = len(ids) // ID_BYTES
-                for start in range(0, tokens, capacity):
-                    piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    pieces.append((owner, start, len(piece) // ID_BYTES, piece, tokens))
-            owners, *columns = map(list, zip(*pieces))
-            yield pa.record_batch(columns, schema=_PIECE).add_column(0, "id", doc_ids.take(owners))
+        pieces = []
+        for owner, text in enumerate(batch[1].to_pylist()):
+            ids = encode(text) + ending
+            tokens = len(ids) // ID_BYTES
+            for start in range(0, tokens, capacity):
+                piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+                pieces.append((owner, start, len(piece) // ID_BYTES, piece, tokens))
+        owners, *columns = map(list, zip(*pieces))
+        yield pa.record_batch(columns, schema=_PIECE).add_column(0, "id", batch[0].take(owners))
 
 
 def _cut_at_window_ends(pieces: DataFrame, capacity: int) -> DataFrame:

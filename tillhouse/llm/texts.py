@@ -1,16 +1,19 @@
 """What the operators mean by a text and a word, and how texts reach Python."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # The same words that `bytes.split()` gives.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty text for null."""
@@ -41,3 +44,14 @@ def per_text(
         return pa.array([function(value.as_py()) for value in batch], result)
 
     return F.arrow_udf(apply, from_arrow_type(result))(utf8(text))
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, texts reach Python a little at a time, for tasks that need their memory."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _SMALL_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
