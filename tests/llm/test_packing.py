@@ -7,6 +7,7 @@ from itertools import product
 from pathlib import Path
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,15 +53,16 @@ def test_every_id_lies_in_exactly_one_piece(spark, corpus_dir, no_corpus_dir):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(name):
+def test_words_encoded_once_give_the_ids_of_the_whole_text(name):
     draw = random.Random(3)
     parts = [*map(chr, range(256)), *"   aeT.,'İΣ́ ﬁ😀", "'s", "<|endoftext|>", "the "]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 8))) for _ in range(20_000)]
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encode = encoder(Path(tokenizer_path(name)).read_text(encoding="utf-8"))
-    for text in [*texts, *ODD_TEXTS[1:]]:
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encode(text.encode()) == id_bytes(expected), text
+    for pool in ([texts[:7], [""], texts[7:], ODD_TEXTS[1:]], [[""]]):
+        for batch, encoded in zip(pool, encode(map(pa.array, pool)), strict=True):
+            for text, ids in zip(batch, encoded.to_pylist(), strict=True):
+                assert ids == id_bytes(tokenizer.encode(text, add_special_tokens=False).ids), text
 
 
 def test_closest_fill_equals_trying_every_multiset():

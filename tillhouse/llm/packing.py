@@ -5,8 +5,10 @@ length, `bin_slack` plans the windows from those counts, and each piece finds it
 by its rank among the pieces of its length. The counts have at most `capacity` rows at any scale.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,9 +21,10 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.bin_slack import Run, plan_runs
 from tillhouse.llm.frames import numbered
 from tillhouse.llm.ordering import total_before
-from tillhouse.llm.texts import small_batches, utf8
+from tillhouse.llm.texts import or_empty, small_batches
 from tillhouse.llm.tokenizing import ID_BYTES, encoder, id_bytes
 
+_POOL_BYTES = 32 << 20
 _PIECE = pa.schema(
     {"start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 )
@@ -82,7 +85,7 @@ def _tokenised_pieces(
     """Each document's full windows and remainder. The executors need not have the tokenizer."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    texts = docs.select(F.col(id_col).alias("id"), utf8(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(or_empty(text_col)))
     schema = StructType([texts.schema["id"], *from_arrow_schema(_PIECE)])
     return texts.mapInArrow(partial(_cut_batches, shared, id_bytes([end_id]), capacity), schema)
 
@@ -90,18 +93,33 @@ def _tokenised_pieces(
 def _cut_batches(
     definition: Broadcast, ending: bytes, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = None
-    for batch in batches:
+    """Batches are encoded in pools of a bounded size, whose texts share the work on their words."""
+
+    def pool(first: pa.RecordBatch) -> Iterator[pa.Array]:
+        size = 0
+        for batch in chain([first], batches):
+            waiting_ids.append(batch[0])
+            yield batch[1]
+            if (size := size + batch.nbytes) >= _POOL_BYTES:
+                return
+
+    encode, waiting_ids = None, deque()
+    for first in batches:
         encode = encode or encoder(definition.value)
-        pieces = []
-        for owner, text in enumerate(batch[1].to_pylist()):
-            ids = encode(text) + ending
-            tokens = len(ids) // ID_BYTES
-            for start in range(0, tokens, capacity):
-                piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                pieces.append((owner, start, len(piece) // ID_BYTES, piece, tokens))
-        owners, *columns = map(list, zip(*pieces))
-        yield pa.record_batch(columns, schema=_PIECE).add_column(0, "id", batch[0].take(owners))
+        for encoded in encode(pool(first)):
+            yield _cut(waiting_ids.popleft(), encoded, ending, capacity)
+
+
+def _cut(doc_ids: pa.Array, encoded: pa.Array, ending: bytes, capacity: int) -> pa.RecordBatch:
+    pieces = []
+    for owner, value in enumerate(encoded):
+        ids = value.as_py() + ending
+        tokens = len(ids) // ID_BYTES
+        for start in range(0, tokens, capacity):
+            piece = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+            pieces.append((owner, start, len(piece) // ID_BYTES, piece, tokens))
+    owners, *columns = map(list, zip(*pieces))
+    return pa.record_batch(columns, schema=_PIECE).add_column(0, "id", doc_ids.take(owners))
 
 
 def _cut_at_window_ends(pieces: DataFrame, capacity: int) -> DataFrame:

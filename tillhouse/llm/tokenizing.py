@@ -3,8 +3,11 @@
 import json
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -39,9 +42,10 @@ _WORD_LEVEL = {
 }
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([!#$%&*,.:;?]*)")
-_REMEMBERED_WORDS = 1 << 20
-_LONGEST_REMEMBERED = 64
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_MARKS}]*$"
+
+Encoder = Callable[[Iterable[pa.Array]], Iterator[pa.Array]]
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -49,19 +53,19 @@ def id_bytes(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to the `id_bytes` of all of it, without added special tokens.
+def encoder(definition: str) -> Encoder:
+    """A function from batches of texts to batches of their `id_bytes`, without special tokens.
 
     `definition` is the content of the tokenizer's file. The ids are always those that the library
-    gives for the whole text; with a word-level tokenizer they are found several times faster.
+    gives for the whole text. A word-level tokenizer is asked only once for each word of all the
+    batches, which is several times faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_word_level(json.loads(definition)):
-        return lambda text: _encoded(tokenizer, text.decode(errors="replace"))
-    known = _WordIds(tokenizer)
-    return lambda text: b"".join(map(known.__getitem__, text.split()))
+    if _is_word_level(json.loads(definition)):
+        return partial(_by_word, tokenizer)
+    return lambda batches: (_once_each(partial(_encoded, tokenizer), texts) for texts in batches)
 
 
 def _is_word_level(settings: dict) -> bool:
@@ -76,31 +80,40 @@ def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
     return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-class _WordIds(dict):
-    """The ids of the words seen lately.
+def _by_word(tokenizer: Tokenizer, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    split = pa.chunked_array([pc.ascii_split_whitespace(texts) for texts in batches])
+    bounds = [texts.offsets for texts in split.chunks]
+    words = pc.list_flatten(split).dictionary_encode().combine_chunks()
+    del split
+    word_ids, done = _word_ids(tokenizer, words.dictionary), 0
+    for offsets in bounds:
+        count = offsets[-1].as_py()
+        ids = word_ids.take(words.indices.slice(done, count))
+        yield pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
+        done += count
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Most of the tokenizer's time goes into tracking offsets through normalisation.
 
-    Most of the tokenizer's time goes into tracking offsets through normalisation. A run of Latin-1
-    letters is normalised letter by letter and never split, so it goes straight to the model.
+    A run of Latin-1 letters is normalised letter by letter and never split, so it goes straight to
+    the model. Only the marks behind it, and all other words, take the long way.
     """
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): split(normalise(letter))[0][0] for letter in _LATIN_LETTERS}
+    tokenize = tokenizer.model.tokenize
+
+    def by_model(letters: str) -> bytes:
+        return id_bytes([token.id for token in tokenize(letters.translate(spelling))])
+
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    letters = pc.utf8_lower(pc.if_else(is_plain, pc.ascii_rtrim(words, _MARKS), ""))
+    rest = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
+    parts = _once_each(by_model, letters), _once_each(partial(_encoded, tokenizer), rest)
+    return pc.binary_join_element_wise(*parts, b"")
+
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        normalise = tokenizer.normalizer.normalize_str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.spelling = {ord(letter): split(normalise(letter))[0][0] for letter in _LATIN_LETTERS}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = _encoded(self.tokenizer, text)
-        elif (stem := plain[1].lower()) != text:
-            ids = self[stem.encode()] + self[plain[2].encode()]
-        else:
-            tokens = self.model.tokenize(text.translate(self.spelling))
-            ids = id_bytes([token.id for token in tokens])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+def _once_each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(map(encode, distinct), pa.binary(), size=len(distinct)).take(coded.indices)
