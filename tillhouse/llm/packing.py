@@ -24,7 +24,7 @@ from tillhouse.llm.ordering import total_before
 from tillhouse.llm.texts import or_empty, small_batches
 from tillhouse.llm.tokenizing import ID_BYTES, encoder, id_bytes
 
-_POOL_BYTES = 32 << 20
+_POOL_BYTES = 8 << 20
 _PIECE = pa.schema(
     {"start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()}
 )

@@ -45,6 +45,9 @@ _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = "!#$%&*,.:;?"
 _PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_MARKS}]*$"
 
+# So many texts at most are Python objects at one time.
+_AT_ONCE = 1 << 13
+
 Encoder = Callable[[Iterable[pa.Array]], Iterator[pa.Array]]
 
 
@@ -60,10 +63,11 @@ def encoder(definition: str) -> Encoder:
     gives for the whole text. A word-level tokenizer is asked only once for each word of all the
     batches, which is several times faster.
     """
+    is_word_level = _is_word_level(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _is_word_level(json.loads(definition)):
+    if is_word_level:
         return partial(_by_word, tokenizer)
     return lambda batches: (_once_each(partial(_encoded, tokenizer), texts) for texts in batches)
 
@@ -81,16 +85,23 @@ def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
 
 
 def _by_word(tokenizer: Tokenizer, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    split = pa.chunked_array([pc.ascii_split_whitespace(texts) for texts in batches])
-    bounds = [texts.offsets for texts in split.chunks]
-    words = pc.list_flatten(split).dictionary_encode().combine_chunks()
-    del split
-    word_ids, done = _word_ids(tokenizer, words.dictionary), 0
-    for offsets in bounds:
-        count = offsets[-1].as_py()
-        ids = word_ids.take(words.indices.slice(done, count))
+    """A batch waits for the others as numbers into its own distinct words, not as text."""
+    bounds, numbers, vocabularies = zip(*map(_numbered_words, batches))
+    pooled = pa.chunked_array(vocabularies).dictionary_encode().chunks
+    del vocabularies
+    pa.default_memory_pool().release_unused()
+    word_ids = _word_ids(tokenizer, pooled[0].dictionary)
+    pa.default_memory_pool().release_unused()
+    for offsets, words, vocabulary in zip(bounds, numbers, pooled, strict=True):
+        ids = word_ids.take(vocabulary.indices).take(words)
         yield pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
-        done += count
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Where each text's words start, their numbers, and the distinct words that these stand for."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    return split.offsets, words.indices, words.dictionary
 
 
 def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
@@ -115,5 +126,9 @@ def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
 
 def _once_each(encode: Callable[[str], bytes], texts: pa.Array) -> pa.Array:
     coded = texts.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    return pa.array(map(encode, distinct), pa.binary(), size=len(distinct)).take(coded.indices)
+    distinct = coded.dictionary
+    encoded = [
+        pa.array(map(encode, distinct.slice(start, _AT_ONCE).to_numpy(False)), pa.binary())
+        for start in range(0, len(distinct), _AT_ONCE)
+    ]
+    return pa.chunked_array(encoded, pa.binary()).combine_chunks().take(coded.indices)
