@@ -5,7 +5,7 @@ from bisect import bisect_right
 from pyspark.sql import functions as F
 
 from tests.support import bag, tuples
-from tillhouse.llm.ordering import count_at_most, total_before
+from tillhouse.llm.ordering import Ranges, count_at_most, total_before
 
 
 def test_binary_search_counts_like_bisect(spark):
@@ -24,3 +24,17 @@ def test_totals_equal_a_plain_window_and_split_the_hot_group(spark):
     assert bag(summed) == bag(rows.withColumn("before", F.expr(plain)))
     per_task = summed.groupBy(F.spark_partition_id()).agg(F.count("before"))
     assert max(count for _, count in tuples(per_task)) < 1500
+
+
+def test_ranges_spread_both_rows_and_bytes_if_all_wide_rows_sort_last(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 18000, 0, 16384) AS payload")
+    ranges = Ranges.of(rows, F.struct("id"), F.col("payload"))
+    per_range = rows.groupBy(ranges.number(F.struct("id"))).agg(F.count("*"), F.sum("payload"))
+    for _, count, size in tuples(per_range):
+        assert count < 20_000 / 3 and size < 2000 * 16384 / 3
+
+
+def test_ranges_multiply_with_the_bytes_whatever_the_session_says(spark):
+    terabyte = Ranges.of(spark.range(1 << 20), F.struct("id"), payload=1 << 20)
+    assert 8000 < terabyte.count < 8400
+    assert Ranges.of(spark.range(0), F.struct("id")).count == 1

@@ -1,7 +1,8 @@
 """Global sorts whose ranges stay put, so that each task can go on where the one before ends.
 
 Spark's own range partitioning draws new bounds for every job. Here they are drawn once and become
-part of the plan. They only spread the work: any bounds give the same results.
+part of the plan. They only spread the work: any bounds give the same results. A range holds up to
+about twice its share of the rows or of the bytes, and there are more ranges as the data grows.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,10 @@ from tillhouse.llm.frames import shuffle_width
 
 _DRAWS_PER_RANGE = 64
 _MAX_RANGES = 1 << 16
+_RANGE_BYTES = 128 << 20
+
+# About what a row of a few keys and numbers takes in a sort.
+_NARROW_ROW_BYTES = 128
 
 
 def count_at_most(ascending: Column, value: Column) -> Column:
@@ -36,17 +41,24 @@ class Ranges:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, position: Column) -> "Ranges":
-        """Cut the order of the struct `position`, from a draw whose size the session fixes."""
-        wanted = _DRAWS_PER_RANGE * min(shuffle_width(rows), _MAX_RANGES)
-        positions = rows.select(position.alias("position"))
-        draws = positions.sample(wanted / max(rows.count(), wanted), seed=0)
+    def of(cls, rows: DataFrame, position: Column, payload: Column | int = 0) -> "Ranges":
+        """Cut the order of the struct `position`, from a draw of a bounded size.
+
+        `payload` is the bytes of a row's wide columns. Half the draws go by rows, half by bytes.
+        """
+        size = F.lit(payload).cast("long") + _NARROW_ROW_BYTES
+        all_rows, all_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+        wanted = min(max(shuffle_width(rows), all_bytes // _RANGE_BYTES), _MAX_RANGES)
+        share = (1 / max(all_rows, 1) + size / max(all_bytes, 1)) / 2
+        draws = rows.select(position.alias("position"), share.alias("share")).where(
+            F.rand(0) < F.col("share") * wanted * _DRAWS_PER_RANGE
+        )
         bounds = F.filter(
             F.sort_array(F.collect_list("position")),
             lambda _, index: (index > 0) & (index % _DRAWS_PER_RANGE == 0),
         )
         text, count = draws.agg(F.to_json(bounds), F.size(bounds)).first()
-        constant = F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType))
+        constant = F.from_json(F.lit(text), ArrayType(draws.schema["position"].dataType))
         return cls(F.sort_array(constant), count + 1)
 
     def number(self, position: Column) -> Column:
@@ -55,16 +67,22 @@ class Ranges:
 
 
 def total_before(
-    rows: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    payload: Column | int = 0,
 ) -> DataFrame:
     """Add `name`: the sum of `amount` over the earlier rows of the same `by` group.
 
     A large group spans many ranges, each sorted by its own task. Only the group that crosses into
     a range carries a sum into it, so the broadcast has at most one row per range. `rows` are read
-    more than once and must be the same each time. Nulls come first.
+    more than once and must be the same each time. Nulls come first. If rows are wide, `payload`
+    should give their bytes.
     """
     position = F.struct(*by, *order)
-    ranges = Ranges.of(rows, position)
+    ranges = Ranges.of(rows, position, payload)
     ranged = rows.withColumn("range", ranges.number(position))
     part = F.struct("range", *by).alias("part")
 

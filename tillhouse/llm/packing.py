@@ -147,8 +147,9 @@ def _placed(pieces: DataFrame, capacity: int, max_slack: int) -> DataFrame:
     plan = pa.Table.from_pylist([run._asdict() for run in runs], schema)
     in_run = "(rank - first_rank)"
     shift = F.expr(f"{in_run} % windows * {capacity} + {in_run} div windows * length")
+    size = F.col("length") * ID_BYTES
     return (
-        total_before(pieces, "rank", F.lit(1), ["lot", "serial"], by=["length"])
+        total_before(pieces, "rank", F.lit(1), ["lot", "serial"], by=["length"], payload=size)
         .join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .withColumn("position", F.col("position") + shift)
