@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, read_rows, with_clashing_columns
 from tests.support import tuples
@@ -69,3 +70,10 @@ def test_named_weights_repeat_whole_rows_up_to_the_budget(spark):
     mixed = mix_sources(docs, Recipe({None: 1, "web": 2}, budget=120))
     assert mixed.columns == docs.columns
     assert dict(tuples(mixed.groupBy("source").count())) == {None: 20, "web": 40}
+
+
+def test_copies_of_one_very_frequent_row_are_made_by_many_tasks(spark):
+    rows = [(1, "same", None, "hot")] * 10_000 + [(2, "w " * 50_000, None, "web")]
+    mixed = mix_sources(documents(spark, rows), Recipe({"hot": 3, "web": 5}, budget=80_000))
+    assert dict(tuples(mixed.groupBy("doc_id").count())) == {1: 30_000, 2: 1}
+    assert max(count for _, count in tuples(mixed.groupBy(F.spark_partition_id()).count())) < 10_000

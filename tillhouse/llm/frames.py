@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import scratch_path
 
+_COPIES_AT_ONCE = 1 << 10
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder that outlives any executor."""
@@ -23,17 +25,24 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def take_rows(docs: DataFrame, key: Column, chosen: DataFrame) -> DataFrame:
+def take_rows(docs: DataFrame, key: Column, chosen: DataFrame, most_copies: int = 1) -> DataFrame:
     """For each `key` and `copies` in `chosen`, that many copies of one row of `docs` with the key.
 
     `key` is a struct, so nulls in it equal each other. Rows that share a key are reduced to one in
-    each task before the only shuffle, which the join then reuses.
+    each task before the only shuffle, which the join then reuses. If `most_copies` of a row are too
+    many for one task to make, a second shuffle deals them out in portions.
     """
     # Keys that differ in which fields may be null would be cast, and so shuffled, for the join.
     key_type = chosen.schema["key"].dataType.simpleString()
     keyed = docs.select(key.cast(key_type).alias("key"), F.struct("*").alias("doc"))
     place = F.expr("row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(doc)))")
     single = keyed.withColumn("place", place).where("place = 1")
-    wanted = chosen.select(F.col("key").cast(key_type), F.col("copies").cast("int"))
-    repeats = F.explode(F.array_repeat(F.lit(0), "copies"))
-    return single.join(wanted, "key").select("doc", repeats).select("doc.*")
+    taken = single.join(chosen.select(F.col("key").cast(key_type), "copies"), "key")
+    if most_copies > _COPIES_AT_ONCE:
+        taken = (
+            taken.withColumn("made", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}))"))
+            .withColumn("copies", F.expr(f"least(copies - made, {_COPIES_AT_ONCE})"))
+            .repartition(shuffle_width(docs), "key", "made")
+        )
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return taken.select("doc", repeats).select("doc.*")

@@ -71,7 +71,8 @@ def mix_sources(
     """The rows of `docs`, with all their columns, each as many times as `plan_mix` takes it."""
     key = _key(id_col, text_col, source_col)
     copies = _plan(docs, recipe, key, text_col).groupBy("key").agg(F.sum("copies").alias("copies"))
-    return take_rows(docs, key, copies.where("copies > 0"))
+    chosen = stored(copies.where("copies > 0"), "mix-copies")
+    return take_rows(docs, key, chosen, chosen.agg(F.max("copies")).first()[0] or 0)
 
 
 def _key(id_col: str, text_col: str, source_col: str) -> Column:
