@@ -95,10 +95,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's visible text without the lines that its host repeats, and their number."""
-    texts = read_pages(spark, data_dir).select(
-        "page_id", url_host("url").alias("host"), visible_text("html").alias("text")
-    )
-    return drop_boilerplate_lines(stored(texts, "page-texts"))
+    return drop_boilerplate_lines(page_texts(read_pages(spark, data_dir)))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +136,12 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Each page's id, `host` and visible `text`, stored so that the markup is parsed only once."""
+    host, text = url_host("url").alias("host"), visible_text("html").alias("text")
+    return stored(pages.select("page_id", host, text), "page-texts")
+
+
 def language_model(docs: DataFrame) -> language.LanguageModel:
     """A model of the documents' languages, with a quarter of them held out for measuring it."""
     return language.train_language_model(docs.where(~_is_held_out()))
