@@ -5,14 +5,20 @@ last return the columns of the documents. Their results are written to the share
 again, so a lost executor never costs more than part of one stage.
 """
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.cli.options import location
 from tillhouse.llm import queries
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.frames import stored
 from tillhouse.llm.language import keep_languages
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.simhash import drop_near_duplicates
+from tillhouse.session import build_session
+from tillhouse.storage import files
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +61,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work_dir: str) -> str:
+    """As `run`, but keep every stage's result under `work_dir`, and return the last one's folder.
+
+    After a stopped job, the same call goes on at the first stage that did not finish. Each attempt
+    has a folder of its own, which counts only once Spark has marked it with `_SUCCESS`. Other
+    documents or settings need a new `work_dir`.
+    """
+    docs = queries.read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if marks := files.matching(spark, work_dir, f"{name}/*/_SUCCESS"):
+            folder = f"{work_dir}/{min(marks).removesuffix('/_SUCCESS')}"
+        else:
+            folder = f"{work_dir}/{name}/{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(folder)
+        docs = spark.read.parquet(folder)
+    return folder
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print the folder that holds the packed pieces."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", type=location, help="the folder of documents.parquet")
+    parser.add_argument("work_dir", type=location, help="a folder that all executors share")
+    args = parser.parse_args()
+    print(run_resumable(build_session("corpus-pipeline"), args.data_dir, args.work_dir))
+
+
+if __name__ == "__main__":
+    main()

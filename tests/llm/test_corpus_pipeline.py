@@ -2,8 +2,12 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns, write_corpus
+from tests.support import bag
 from tillhouse.llm.frames import stored
 
 
@@ -30,3 +34,21 @@ def test_each_stage_removes_only_what_it_is_for(spark):
 def test_run_on_an_empty_corpus(spark, no_corpus_dir):
     pieces = corpus_pipeline.run(spark, no_corpus_dir)
     assert pieces.isEmpty() and {"doc_id", "ids", "sequence_id"} <= set(pieces.columns)
+
+
+def test_a_failed_run_resumes_at_its_stage_and_gives_the_same_pieces(spark, tmp_path, monkeypatch):
+    docs = [(n, prose(n % 30, 200), "en", f"source {n % 3}") for n in range(40)]
+    data_dir, work = write_corpus(tmp_path, docs), tmp_path / "work"
+
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("made-up failure").cast("string"))
+
+    stages = corpus_pipeline.STAGES
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="made-up failure"):
+        broken.setattr(corpus_pipeline, "STAGES", [*stages[:2], ("near_dedup", failing)])
+        corpus_pipeline.run_resumable(spark, data_dir, str(work))
+
+    pieces = corpus_pipeline.run_resumable(spark, data_dir, str(work))
+    assert corpus_pipeline.run_resumable(spark, data_dir, str(work)) == pieces
+    assert [len(list((work / name).iterdir())) for name, _ in stages] == [1, 1, 2, 1, 1]
+    assert bag(spark.read.parquet(pieces)) == bag(corpus_pipeline.run(spark, data_dir))
