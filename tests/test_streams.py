@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import (
     configured,
     data_files,
     deliver,
+    final_plan,
     run_sql,
     stopped_at,
     tuples,
@@ -134,6 +136,16 @@ def test_enrichment_in_parts_equals_its_statement(spark, run_in_parts, edge_dir)
     assert_final(run_in_parts(stream, lambda: customers), edge_dir, "stream_enrich_orders")
 
 
+def test_enrichment_of_a_data_folder_reads_customers_that_are_merged_already(spark, edge_dir):
+    with patch.object(orders, "enrichment", wraps=orders.enrichment) as enrichment:
+        orders.stream_enrich_orders(spark, edge_dir)
+    *_, read_customers = enrichment.call_args.args
+    first_batch, second_batch = read_customers(), read_customers()
+    assert first_batch.inputFiles() == second_batch.inputFiles()
+    assert not any("api_customers" in name for name in first_batch.inputFiles())
+    assert "Exchange" not in final_plan(first_batch)
+
+
 def test_click_landing_in_parts_equals_its_statement(run_in_parts, edge_dir):
     landed = run_in_parts(Stream(("stream_buffer",), clicks.click_landing, clicks.click_lake))
     dated = landed.selectExpr("*", "date(arrived_at) AS arrival_date")
