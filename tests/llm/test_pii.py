@@ -1,4 +1,4 @@
-"""The parsers find what the defining patterns find, and more only after a cue.
+"""The parsers find what the defining patterns find, and more only at a cue or inside a match.
 
 Every address, number and credential here is made up for the tests.
 """
@@ -31,6 +31,17 @@ PATTERNS = {
 }
 
 
+def assert_is_founded(text, kind, start, end):
+    """An added span follows its cue, or is valid by itself and lies within a longer match."""
+    if kind == "secret":
+        assert text[:start].lower().rstrip("\"'").endswith("token = "), text
+        return
+    pattern, is_valid = PATTERNS[kind.removeprefix("embedded_")]
+    assert re.fullmatch(pattern, text[start:end]) and is_valid(text[start:end]), text
+    around = [m.span() for m in re.finditer(pattern, text) if m.start() <= start < end <= m.end()]
+    assert around and around != [(start, end)], text
+
+
 def assert_equals_patterns(spark, data_dir):
     found = {row.doc_id: row for row in personal_data(spark, data_dir).collect()}
     docs = read_rows(data_dir)
@@ -46,7 +57,9 @@ def assert_equals_patterns(spark, data_dir):
         assert row.spans.startswith(listed), doc
         assert row.base_sha256 == sha256(listed.encode()).hexdigest(), doc
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PATTERNS)
-        assert row.spans == listed or "token = " in doc["text"].lower()
+        for added in filter(None, row.spans.removeprefix(listed).split(",")):
+            kind, start, end = added.split(":")
+            assert_is_founded(doc["text"], kind, int(start), int(end))
 
 
 def test_plain_kinds_equal_their_patterns(spark, corpus_dir, no_corpus_dir):
@@ -84,3 +97,20 @@ def test_cues_add_kinds_and_redaction_leaves_the_rest(spark):
     again = find_personal_data(find_personal_data(docs))
     assert again.columns == [*docs.columns, "spans"]
     assert again.first().spans == [("email", 2, 17), ("ip", 19, 27)]
+
+
+def test_neighbouring_numbers_and_missing_cues_hide_nothing(spark):
+    key_lines = "MadeUp+/" * 8 + "\n" + "MadeUp=="
+    cases = {
+        "4111 1111 1111 1111 12/29": "[EMBEDDED_CARD] 12/29",
+        "7 3782-822463-10005, thanks": "7 [EMBEDDED_CARD], thanks",
+        "10.0.0.1 4111111111111111 5500000000000004": "[IP] [EMBEDDED_CARD] [EMBEDDED_CARD]",
+        "+1 (202) 555-0100 192.168.10.1": "[EMBEDDED_PHONE] [IP]",
+        "use ghp_" + "madeUp0" * 5 + " here": "use [ACCESS_KEY] here",
+        f"EC PRIVATE KEY-----\n{key_lines}\n-----": "EC PRIVATE KEY-----\n[PRIVATE_KEY]\n-----",
+    }
+    years = " ".join(map(str, range(1900, 2100)))
+    clean = [years, "4111 1111 1111 1112 13/29", "SLOVAKIA" + "A" * 20, "+1 2", "1 " * 50_000]
+    cases.update(zip(clean, clean))
+    redacted = redact_personal_data(documents(spark, enumerate(cases)))
+    assert [text for (text,) in tuples(redacted, "text")] == [*cases.values()]

@@ -23,8 +23,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """`docs` with `spans`: the `kind`, `start` and `end` of each find, in code points.
 
     Ends are exclusive. Spans are listed by kind, in the order of `KINDS`, then by start. Those of
-    one kind never overlap, and a candidate that fails validation is not searched again. A null or
-    empty text has no spans. Every row is returned; a column already named `spans` is replaced.
+    one kind never overlap, and no kind searches a candidate again that failed its validation. A
+    card or phone number that fails only for the numbers beside it is of an `embedded` kind. A null
+    or empty text has no spans. Every row is returned; a column already named `spans` is replaced.
     """
     return docs.withColumn("spans", per_text(partial(_spans, _automaton()), _SPANS, text_col))
 

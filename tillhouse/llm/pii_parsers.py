@@ -32,6 +32,13 @@ class Kind(NamedTuple):
 _ALNUM = ascii_letters + digits
 _AFTER_CUE = " \t:=#.\"'"
 
+# The groups in which card numbers are printed, and the first digits of the large card networks.
+_CARD_GROUPS = ([4, 4, 4, 4], [4, 6, 5])
+_CARD_NETWORKS = "3456"
+
+# How the keys of widely used web services begin.
+_KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "github_pat_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
+
 
 def _right(text: str, at: int, allowed: str) -> int:
     while at < len(text) and text[at] in allowed:
@@ -83,18 +90,51 @@ def _ip(text: str, anchor: Anchor) -> Candidate | None:
     return Candidate(start, ends[-1], all(len(p) < 4 and int(p or 0) <= 255 for p in parts))
 
 
+def _is_card(text: str) -> bool:
+    number = _digits_in(text)
+    luhn = sum(number[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
+    return 13 <= len(number) <= 19 and luhn % 10 == 0
+
+
 def _card(text: str, anchor: Anchor) -> Candidate:
     end = _group_ends(text, anchor.start, digits, " -")[-1]
-    number = _digits_in(text[anchor.start : end])
-    luhn = sum(number[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in number[-2::-2])
-    return Candidate(anchor.start, end, 13 <= len(number) <= 19 and luhn % 10 == 0)
+    return Candidate(anchor.start, end, _is_card(text[anchor.start : end]))
+
+
+def _embedded_card(text: str, anchor: Anchor) -> Candidate:
+    """A card number that runs into other numbers, such as its expiry date, and fails with them."""
+    start = anchor.start
+    ends = _group_ends(text, start, digits, " -", most=5)
+    sizes = [end - before - 1 for before, end in zip([start - 1, *ends], ends)]
+    follows_number = start > 1 and text[start - 1] in " -" and text[start - 2] in digits
+    for groups, end in enumerate(ends if follows_number else ends[:-1], start=1):
+        is_printed = sizes[:groups] in _CARD_GROUPS and text[start] in _CARD_NETWORKS
+        if (groups == 1 or is_printed) and _is_card(text[start:end]):
+            return Candidate(start, end, True)
+    return Candidate(start, ends[0], False)
+
+
+def _is_phone(text: str) -> bool:
+    return 9 <= len(_digits_in(text)) <= 15
 
 
 def _phone(text: str, anchor: Anchor) -> Candidate | None:
     end = _left(text, _right(text, anchor.end, digits + " ().-"), " ().-", anchor.end)
     if end < anchor.end + 2:
         return None
-    return Candidate(anchor.start, end, 9 <= len(_digits_in(text[anchor.start : end])) <= 15)
+    return Candidate(anchor.start, end, _is_phone(text[anchor.start : end]))
+
+
+def _embedded_phone(text: str, anchor: Anchor) -> Candidate | None:
+    """Of a phone number that runs into other numbers, the longest valid part before a blank."""
+    whole = _phone(text, anchor)
+    if not whole or whole.is_valid:
+        return None
+    number = text[anchor.start : min(whole.end, anchor.start + 40)]
+    while number := number.rpartition(" ")[0].rstrip(" ().-"):
+        if _is_phone(number):
+            return Candidate(anchor.start, anchor.start + len(number), True)
+    return None
 
 
 def _cued_number(fewest: int, most: int) -> Callable[[str, Anchor], Candidate | None]:
@@ -170,7 +210,22 @@ def _secret(text: str, anchor: Anchor) -> Candidate | None:
     return Candidate(start, end, end - start >= 8 and bool(_digits_in(text[start:end])))
 
 
-# These four need no cue word.
+def _access_key(text: str, anchor: Anchor) -> Candidate | None:
+    """A key that its issuer's prefix gives away, whatever stands before it."""
+    if not (text.startswith(_KEY_PREFIXES, anchor.start) and _starts_word(text, anchor.start)):
+        return None
+    end = _right(text, anchor.end, _ALNUM + "-_")
+    return Candidate(anchor.start, end, end - anchor.end >= 16)
+
+
+def _private_key(text: str, anchor: Anchor) -> Candidate | None:
+    """The Base64 lines behind the header of a PEM private key, even if its footer is cut off."""
+    start = _right(text, anchor.end, " \r\n")
+    end = _left(text, _right(text, start, _ALNUM + "+/=\r\n"), "\r\n", start)
+    return Candidate(start, end, True) if end - start >= 64 else None
+
+
+# These four are defined by their form alone.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 
 KINDS = {
@@ -178,6 +233,8 @@ KINDS = {
     "ip": Kind([f"{digit}." for digit in digits], _ip),
     "card": Kind(list(digits), _card),
     "phone": Kind([f"+{digit}" for digit in digits], _phone),
+    "embedded_card": Kind(list(digits), _embedded_card),
+    "embedded_phone": Kind([f"+{digit}" for digit in digits], _embedded_phone),
     "local_phone": Kind(["tel:", "phone", "phone number", "telephone", "fax"], _cued_number(7, 15)),
     "account": Kind(["account", "account no", "account number", "acct"], _cued_number(6, 17)),
     "ssn": Kind(["ssn", "social security number"], _cued_number(9, 9)),
@@ -186,4 +243,6 @@ KINDS = {
     "street": Kind([" street", " avenue", " road", " boulevard", " lane"], _street),
     "login": Kind(["://"], _login),
     "secret": Kind(["token", "secret", "password", "passwd", "api_key", "apikey"], _secret),
+    "access_key": Kind([prefix.lower() for prefix in _KEY_PREFIXES], _access_key),
+    "private_key": Kind(["private key-----"], _private_key),
 }
