@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
 from tests.support import bag, tuples
 from tillhouse.llm.language import identify_languages, keep_languages, train_language_model
-from tillhouse.llm.queries import language_model, language_predictions
+from tillhouse.llm.queries import language_model, language_predictions, read_documents
 
 LATIN, GREEK = "aeinorst", "αεινορστ"
 
@@ -59,3 +59,19 @@ def test_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
     untrained = train_language_model(docs)
     assert bag(keep_languages(docs, untrained)) == bag(docs.where("doc_id < 2"))
     assert set(tuples(identify_languages(docs, untrained), "lang_pred", "score")) == {("und", 0)}
+
+
+def test_languages_that_were_not_learned_are_rejected(spark, model):
+    quoting = f"{prose(5, 50, LATIN)} {prose(5, 5, 'абвгдежз')}"
+    foreign = [prose(6, 30, "абвгдежз"), prose(7, 30, "日本語文字山川"), prose(8, 30, "bcdfghjk")]
+    docs = documents(spark, enumerate([quoting, *foreign]))
+    known, *unknown = tuples(identify_languages(docs, model), "lang_pred", "score")
+    assert known == ("la", pytest.approx(1))
+    assert all(name in model.languages and score < 0.01 for name, score in unknown)
+    assert tuples(keep_languages(docs, model), "doc_id") == [(0,)]
+
+
+def test_no_document_labelled_good_is_rejected(spark, large_dir):
+    docs = read_documents(spark, large_dir)
+    kept = {doc_id for (doc_id,) in tuples(keep_languages(docs, language_model(docs)), "doc_id")}
+    assert {row["doc_id"] for row in read_rows(large_dir, "labels") if row["quality"]} <= kept

@@ -3,6 +3,9 @@
 Tasks count the n-grams of their labelled texts, and Spark sums those counts into one matrix of a
 fixed size. Its logarithms are broadcast, and a batch of texts is scored as a sparse product with
 it. Whole texts count, however long; they are only worked through in blocks.
+
+A crawl holds languages that the examples lack. They compete as one more class, under which all
+buckets are equally likely, so such a text scores near 0 even for the language that suits it best.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +23,7 @@ UNDETERMINED = "und"
 
 _LONGEST_NGRAM = 4
 _SMOOTHING = 0.1
+_UNKNOWN_PRIOR = 0.01
 _BLOCK_CHARS = 1 << 15
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -53,10 +57,11 @@ def train_language_model(
     counts = np.zeros((len(languages), 1 << bits))
     counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
 
-    # A bucket that no language has seen says nothing, and keeps the weight 0 in all of them.
+    # A bucket that no language has seen speaks against all of them alike.
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + _SMOOTHING
-    log_likelihoods = np.zeros(counts.shape, np.float32)
+    unseen = _SMOOTHING / (counts.sum() + _SMOOTHING * len(seen))
+    log_likelihoods = np.full(counts.shape, np.log(unseen), np.float32)
     log_likelihoods[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     shares = np.array(list(texts_in.values())) / max(sum(texts_in.values()), 1)
     return LanguageModel(languages, np.log(shares), log_likelihoods)
@@ -66,8 +71,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """`docs` with the likeliest language as `lang_pred`, and its probability as `score`.
 
     Only the text decides. It is `und` with score 0 for a text that is null or has no letter, and
-    for all texts if the model knows no language. Of equally likely languages, the first by name
-    wins. Every row is returned, and columns of these two names are replaced.
+    for all texts if the model knows no language. A text unlike all examples, such as one in another
+    script, gets the nearest language with a score near 0. Of equally likely languages, the first by
+    name wins. Every row is returned, and columns of these two names are replaced.
     """
     guess = _guess(docs.sparkSession, model, text_col)
     return docs.withColumns({"lang_pred": guess["language"], "score": guess["score"]})
@@ -102,16 +108,18 @@ def _guess(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         bits = matrix.value.shape[1].bit_length() - 1
         totals = np.zeros((len(texts), len(names)))
-        has_letter = np.zeros(len(texts), bool)
+        positions = np.zeros(len(texts), np.int64)
         for owners, buckets in _ngram_blocks(texts, bits):
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            has_letter[owners[starts]] = True
+            positions[owners[starts]] += np.diff(starts, append=len(owners))
             for language, weights in enumerate(matrix.value):
                 evidence = weights.take(buckets).sum(axis=0)
                 totals[owners[starts], language] += np.add.reduceat(evidence, starts, dtype=float)
         # Each character is seen in n-grams of every length, which overstates the evidence.
         totals = totals / _LONGEST_NGRAM + log_priors
-        best = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+        unknown = np.log(_UNKNOWN_PRIOR) - positions * bits * np.log(2)
+        best = np.exp(totals.max(axis=1) - np.logaddexp.reduce([*totals.T, unknown]))
+        has_letter = positions > 0
         guesses = np.where(has_letter, names[totals.argmax(axis=1)], UNDETERMINED)
         columns = [pa.array(guesses, pa.string()), pa.array(best * has_letter)]
         return pa.StructArray.from_arrays(columns, ["language", "score"])
