@@ -8,7 +8,7 @@ import pyarrow as pa
 from tests.llm.corpus import PAGES, assert_matches_sql, table, with_clashing_columns
 from tests.support import bag, final_plan
 from tillhouse.llm.queries import url_verdicts
-from tillhouse.llm.url_filter import allowed_pages, judge_urls
+from tillhouse.llm.url_filter import allowed_pages, judge_urls, rule_table
 
 RULES = pa.schema(dict.fromkeys(["host", "path", "verdict"], pa.string()))
 
@@ -55,3 +55,9 @@ def test_filter_keeps_whole_rows_and_ignores_incomplete_rules(spark):
     pages = with_clashing_columns(spark.createDataFrame(table(PAGES, rows)))
     kept = allowed_pages(pages, spark.createDataFrame(table(RULES, rules)))
     assert (kept.columns, bag(kept)) == (pages.columns, bag(pages.where("page_id > 1")))
+
+
+def test_without_rules_the_default_decides(spark):
+    pages = spark.createDataFrame(table(PAGES, [(1, "http://a.test/"), (2, None)]))
+    judged = judge_urls(pages, rule_table(spark, []), default="block")
+    assert bag(judged, "rule", "verdict") == Counter({(None, "block"): 2})

@@ -5,7 +5,6 @@
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +21,13 @@ from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.texts import utf8
-from tillhouse.llm.url_filter import ALLOW, BLOCK, judge_urls, url_host
+from tillhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table, url_host
 
 URL_RULES = [
-    {"host": "net", "path": "/", "verdict": BLOCK},
-    {"host": "example.net", "path": "/en/", "verdict": ALLOW},
-    {"host": "example.com", "path": "/de/", "verdict": BLOCK},
-    {"host": "org", "path": "/fr/", "verdict": ALLOW},
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
 ]
 MIX = Recipe(weights=(1, 2, 3), max_epochs=3)
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -49,8 +48,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of `URL_RULES` that fits, and its verdict."""
-    rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
-    return judge_urls(read_pages(spark, data_dir), rules)
+    return judge_urls(read_pages(spark, data_dir), rule_table(spark, URL_RULES))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,11 @@ rule hosts, and a second the longest rule path under each. Rules are never colle
 the list may be as large as the crawl, and one host may own most rules or most URLs.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import numbered, stored
@@ -21,6 +25,21 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _AFTER_ALL_TEXT = b"\xff"
 
 
+class Rule(NamedTuple):
+    """The `verdict` on a `host` and its subdomains, for the paths that start with `path`."""
+
+    host: str
+    path: str
+    verdict: str
+
+
+def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """A few rules as a constant of the plan. Long lists are better read from a table."""
+    listed = F.lit(json.dumps([rule._asdict() for rule in rules]))
+    shape = "array<struct<host string, path string, verdict string>>"
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(listed, shape)))
+
+
 def url_host(url: Column | str) -> Column:
     """From the first `://` up to `/`, `?` or `#`, with A-Z in lower case; else empty."""
     return lower_ascii(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
