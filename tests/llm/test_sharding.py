@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, read_rows, with_clashing_columns
 from tests.support import bag, tuples
+from tillhouse.llm import ordering
 from tillhouse.llm.queries import shard_assignment
 from tillhouse.llm.sharding import assign_shards, communication_matrix, write_shards
 
@@ -58,3 +59,12 @@ def test_written_files_are_in_slot_order(spark, tmp_path):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for path in files for slot in pq.read_table(path)["slot"].to_pylist()]
         assert slots == list(range(1000)) and len(files) > 1
+
+
+@pytest.mark.parametrize("wide", ["text", "binary(text)", "array(struct(text))"])
+def test_wide_rows_of_one_shard_are_ordered_in_tasks_of_bounded_bytes(spark, monkeypatch, wide):
+    monkeypatch.setattr(ordering, "_RANGE_BYTES", 1_000_000)
+    texts = spark.range(4000).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    placed = assign_shards(texts.selectExpr(f"{wide} AS wide"), 1)
+    per_task = placed.groupBy(F.spark_partition_id()).agg(F.size(F.collect_list("slot")))
+    assert max(rows for _, rows in tuples(per_task)) * 10_000 < 2_000_000

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from tillhouse.llm.frames import numbered
 from tillhouse.llm.ordering import count_at_most, total_before
@@ -29,9 +30,10 @@ _URN_LIMIT = 10**9
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row, with its `shard` from 0 and its gapless `slot` there, from 0.
 
-    The shards' counts are at most one apart. No value is looked at, so nulls, ties and repeated
+    The shards' counts are at most one apart. No value decides a place, so nulls, ties and repeated
     rows are shuffled like all others; columns named `shard` or `slot` are replaced. The same seed
-    on the same partitions gives the same result. A shard is ordered by many tasks, not by one.
+    on the same partitions gives the same result. A shard is ordered by as many tasks as its bytes
+    call for, not by one.
     """
     if not 1 <= shards <= _MAX_CELLS:
         raise ValueError(f"need 1 to {_MAX_CELLS} shards, not {shards}")
@@ -41,17 +43,21 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         .withColumn("lot", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
         .sortWithinPartitions("lot")
     )
-    senders = numbered(permuted.drop("lot"), "permuted-rows").withColumns(
+    weighed = permuted.select("row", _payload(F.col("row"), rows.schema).alias("payload"))
+    senders = numbered(weighed, "permuted-rows").withColumns(
         {
             "sender": F.shiftright("serial", _PLACE_BITS),
             "place": F.col("serial") % (1 << _PLACE_BITS),
             "lot": F.xxhash64(F.lit(seed), F.lit("arrival"), "serial"),
         }
     )
+    shard = count_at_most(F.col("ends"), F.col("place")).alias("shard")
     dealt = senders.join(F.broadcast(_shard_ends(senders, shards, seed)), "sender").select(
-        "row", "lot", "serial", count_at_most(F.col("ends"), F.col("place")).alias("shard")
+        "row", "payload", "lot", "serial", shard
+    )
+    slotted = total_before(
+        dealt, "slot", F.lit(1), ["lot", "serial"], by=["shard"], payload=F.col("payload")
     )
-    slotted = total_before(dealt, "slot", F.lit(1), ["lot", "serial"], by=["shard"])
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return slotted.select(placed.alias("row")).select("row.*")
 
@@ -91,6 +97,16 @@ def _draw(random: np.random.Generator, urn: np.ndarray, count: int) -> np.ndarra
     return first + _draw(random, urn - first, count - first.sum())
 
 
+def _payload(row: Column, schema: StructType) -> Column:
+    """About the bytes of a row: its binary fields as they are, and the others as text."""
+    size = F.lit(0).cast("long")
+    for field in schema:
+        value = row[field.name]
+        flat = value if isinstance(field.dataType, BinaryType) else value.cast("string")
+        size += F.zeroifnull(F.octet_length(flat))
+    return size
+
+
 def _shard_ends(senders: DataFrame, shards: int, seed: int) -> DataFrame:
     """For each `sender`, the places at which its rows for each shard end."""
     sent = dict(sorted(senders.groupBy("sender").count().collect()))
