@@ -43,6 +43,16 @@ def test_pages_become_shards_of_sequences(spark, tmp_path):
     assert run("shard", "--shards", 2, column="ids") == sequences
 
 
+def test_the_files_of_a_mix_in_order_take_the_sources_in_turn(spark, tmp_path):
+    write_corpus(tmp_path, [(n, f"text {n}", None, "ab"[n < 300]) for n in range(1000)])
+    tables = [str(tmp_path / name) for name in ("documents.parquet", "mixed")]
+    main(["mix", *tables, "--weights", "a=1", "b=1", "--in-order"], spark)
+    files = sorted((tmp_path / "mixed").glob("*.parquet"))
+    sources = [source for path in files for source in pq.read_table(path)["source"].to_pylist()]
+    assert len(files) > 1 and len(sources) == 1000
+    assert all(first != second for first, second in zip(sources[::2], sources[1::2]))
+
+
 def test_an_existing_output_is_refused_before_any_work(spark, tmp_path):
     with pytest.raises(SystemExit, match="exists"):
         main(["redact", str(tmp_path / "absent"), str(tmp_path)], spark)

@@ -1,13 +1,14 @@
 """Targets equal plain water filling, and every stretch of the mix follows them."""
 
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, read_rows, with_clashing_columns
-from tests.support import tuples
-from tillhouse.llm.mixing import Recipe, mix_sources, plan_mix
+from tests.support import bag, tuples
+from tillhouse.llm.mixing import Recipe, mix_sources, mixed_stream, plan_mix
 from tillhouse.llm.queries import source_mix
 
 
@@ -77,3 +78,22 @@ def test_copies_of_one_very_frequent_row_are_made_by_many_tasks(spark):
     mixed = mix_sources(documents(spark, rows), Recipe({"hot": 3, "web": 5}, budget=80_000))
     assert dict(tuples(mixed.groupBy("doc_id").count())) == {1: 30_000, 2: 1}
     assert max(count for _, count in tuples(mixed.groupBy(F.spark_partition_id()).count())) < 10_000
+
+
+@pytest.mark.parametrize("identical_rows", [5, 1500])
+def test_the_stream_holds_the_mix_with_every_prefix_in_proportion(spark, identical_rows):
+    rows = [(n, "w " * (1 + n % 5), None, "web" if n % 3 else None) for n in range(3000)]
+    rows += [(None, "same", None, None)] * identical_rows + [(-1, None, None, "web")]
+    docs, recipe = with_clashing_columns(documents(spark, rows)), Recipe({None: 1, "web": 1})
+    stream = mixed_stream(docs, recipe)
+    assert bag(stream.drop("offset")) == bag(mix_sources(docs, recipe).drop("offset"))
+
+    texts, sources, offsets = zip(*tuples(stream, "text", "source", "offset"))
+    sizes = [len(text.split()) for text in texts]
+    assert list(offsets) == list(accumulate(sizes[:-1], initial=0))
+    leads = accumulate(size if source else -size for size, source in zip(sizes, sources))
+    assert max(map(abs, leads)) <= max(sizes)
+
+
+def test_the_stream_of_no_documents_is_empty(spark):
+    assert mixed_stream(documents(spark, []), Recipe({"web": 1})).isEmpty()

@@ -9,7 +9,7 @@ from tillhouse.cli.options import assignment, location
 from tillhouse.llm.exact_dedup import drop_exact_copies
 from tillhouse.llm.language import keep_languages, train_language_model
 from tillhouse.llm.line_dedup import drop_boilerplate_lines
-from tillhouse.llm.mixing import Recipe, mix_sources
+from tillhouse.llm.mixing import Recipe, mix_sources, mixed_stream
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.pii import redact_personal_data
 from tillhouse.llm.quality import keep_good_texts
@@ -74,6 +74,7 @@ def _parser() -> ArgumentParser:
     option("--weights", type=assignment, nargs="+", required=True, metavar="SOURCE=WEIGHT")
     option("--budget", type=int, help="words to take; default: as many as there are")
     option("--max-epochs", type=int, help="the most times that a document is taken")
+    option("--in-order", action="store_true", help="keep every prefix of the output in proportion")
     option("--seed", type=int)
 
     option = command("pack", _pack, "tokenise documents and pack them into padded sequences")
@@ -104,8 +105,11 @@ def _keep_languages(docs: DataFrame, examples: str | None = None, **options) ->
     return keep_languages(docs, train_language_model(labelled), **options)
 
 
-def _mix(docs: DataFrame, weights: Sequence[tuple[str, str]], **options) -> DataFrame:
-    return mix_sources(docs, Recipe({name: float(weight) for name, weight in weights}, **options))
+def _mix(
+    docs: DataFrame, weights: Sequence[tuple[str, str]], in_order: bool = False, **options
+) -> DataFrame:
+    recipe = Recipe({name: float(weight) for name, weight in weights}, **options)
+    return mixed_stream(docs, recipe) if in_order else mix_sources(docs, recipe)
 
 
 def _pack(docs: DataFrame, pad_id: int, capacity: int, **options) -> DataFrame:

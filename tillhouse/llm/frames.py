@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import lookup
 from tillhouse.storage.scratch import scratch_path
 
 _COPIES_AT_ONCE = 1 << 10
@@ -32,12 +33,8 @@ def take_rows(docs: DataFrame, key: Column, chosen: DataFrame, most_copies: int
     each task before the only shuffle, which the join then reuses. If `most_copies` of a row are too
     many for one task to make, a second shuffle deals them out in portions.
     """
-    # Keys that differ in which fields may be null would be cast, and so shuffled, for the join.
-    key_type = chosen.schema["key"].dataType.simpleString()
-    keyed = docs.select(key.cast(key_type).alias("key"), F.struct("*").alias("doc"))
-    place = F.expr("row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(doc)))")
-    single = keyed.withColumn("place", place).where("place = 1")
-    taken = single.join(chosen.select(F.col("key").cast(key_type), "copies"), "key")
+    single, chosen = _keyed_alike(docs, key, chosen.select("key", "copies"))
+    taken = single.join(chosen, "key")
     if most_copies > _COPIES_AT_ONCE:
         taken = (
             taken.withColumn("made", F.expr(f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}))"))
@@ -46,3 +43,25 @@ def take_rows(docs: DataFrame, key: Column, chosen: DataFrame, most_copies: int
         )
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return taken.select("doc", repeats).select("doc.*")
+
+
+def attach_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The stored rows `wanted`, each with one row of `docs` that has its `key`, as `doc`.
+
+    As in `take_rows`, one shuffle is enough unless some key is wanted too often for one task.
+    """
+    is_even = wanted.groupBy("key").count().where(F.col("count") > _COPIES_AT_ONCE).isEmpty()
+    single, wanted = _keyed_alike(docs, key, wanted)
+    return wanted.join(single, "key") if is_even else lookup(wanted, single, "key", how="inner")
+
+
+def _keyed_alike(docs: DataFrame, key: Column, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One `doc` for each `key`, and `other` with a key of just the same type.
+
+    Keys that differ in which fields may be null would be cast, and so shuffled, for a join.
+    """
+    key_type = other.schema["key"].dataType.simpleString()
+    keyed = docs.select(key.cast(key_type).alias("key"), F.struct("*").alias("doc"))
+    place = F.expr("row_number() OVER (PARTITION BY key ORDER BY xxhash64(string(doc)))")
+    single = keyed.withColumn("place", place).where("place = 1").drop("place")
+    return single, other.withColumn("key", F.col("key").cast(key_type))

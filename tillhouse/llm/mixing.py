@@ -13,11 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import numbered, stored, take_rows
-from tillhouse.llm.ordering import total_before
+from tillhouse.llm.frames import attach_rows, numbered, stored, take_rows
+from tillhouse.llm.ordering import Ranges, total_before
 from tillhouse.llm.texts import word_count
 from tillhouse.operators.lookup import lookup
 
+# About what a word takes with the blank behind it.
+_WORD_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -75,6 +78,33 @@ def mix_sources(
     return take_rows(docs, key, chosen, chosen.agg(F.max("copies")).first()[0] or 0)
 
 
+def mixed_stream(
+    docs: DataFrame,
+    recipe: Recipe,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The rows of `mix_sources` in the order in which the queues are served.
+
+    Training may stop anywhere in this stream and has still seen the sources in proportion. Each row
+    gets its `offset` in words, which replaces a column of that name. Written out, the files give
+    the stream in the order of their names.
+    """
+    key = _key(id_col, text_col, source_col)
+    offset = F.explode("offsets").alias("offset")
+    served = stored(_plan(docs, recipe, key, text_col).select("key", "size", offset), "mix-offsets")
+    ranges = Ranges.of(served, F.struct("offset"), F.col("size") * _WORD_BYTES)
+    return (
+        attach_rows(docs, key, served)
+        .select("doc", "offset", ranges.number(F.struct("offset")).alias("range"))
+        .repartitionById(ranges.count, "range")
+        .sortWithinPartitions("offset")
+        .select(F.col("doc").withField("offset", F.col("offset")).alias("doc"))
+        .select("doc.*")
+    )
+
+
 def _key(id_col: str, text_col: str, source_col: str) -> Column:
     return F.struct(
         F.col(id_col).alias("id"),
