@@ -5,12 +5,13 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
-from tests.support import bag, tuples
+from tests.support import bag, final_plan, tuples
 from tillhouse.llm.queries import near_duplicates
 from tillhouse.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 
@@ -75,3 +76,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter(
         [(3, first.upper()), (3, second), (None, third), (8, None)]
     )
+
+
+def test_a_large_crowd_is_searched_without_broadcasting_its_balls(spark):
+    crowd = spark.range(50_000).selectExpr("xxhash64(id) & 4294967295 AS fingerprint").distinct()
+    values = np.array(tuples(crowd)).ravel()
+    masks = {1 << first | 1 << second for first in range(32) for second in range(32)}
+    links = sum(np.isin(values ^ mask, values, assume_unique=True).sum() for mask in masks)
+    pairs = close_pairs(crowd, 2)
+    assert "SortMergeJoin [midpoint" in final_plan(pairs).replace("(skew=true)", "")
+    assert 2 * len(pairs.collect()) == links > 0

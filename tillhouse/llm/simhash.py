@@ -7,7 +7,6 @@ later work is on distinct fingerprints, so a million copies cost the search as m
 
 from functools import partial
 from itertools import combinations, islice, repeat
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,9 @@ _SHINGLES_AT_ONCE = 1 << 15
 _SEGMENT_BITS = 32
 _SEGMENTS = _BITS // _SEGMENT_BITS
 
+# Verifying this many matches in each entry costs about as much as shuffling two balls of radius 1.
+_CROWD = 126
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A text's 64 bits, as a long: those set in over half of its shingles' XXH64 hashes.
@@ -81,26 +83,18 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowd: int | None =
     Hamming ball around each of its segments, and the matches are verified on all bits.
 
     Comparing everything in a table entry of more than `crowd` fingerprints would be quadratic.
-    Those fingerprints leave the table and look up their whole ball among all fingerprints instead,
-    which finds the same pairs at a fixed cost. By default `crowd` is where both costs are alike.
+    Those fingerprints leave the table and are matched by balls around all their bits instead, which
+    finds the same pairs and makes no false match.
     """
-    if crowd is None:
-        crowd = max(comb(_BITS, max_distance) // 16, 1)
-    segments = [
-        F.struct(F.lit(index).alias("segment"), _segment(index).alias("value"))
-        for index in range(_SEGMENTS)
-    ]
-    entries = F.inline(F.array(*segments))
+    crowd = _CROWD if crowd is None else crowd
     everyone = fingerprints.select("fingerprint")
-    index = everyone.select("fingerprint", entries)
-    full = index.groupBy("segment", "value").count().where(F.col("count") > crowd)
-    in_crowd = lookup(index, full, "segment", "value", how="left_semi").select("fingerprint")
-    crowded = stored(in_crowd.distinct(), "crowded-fingerprints")
+    full = _index(everyone).groupBy("segment", "value").count().where(F.col("count") > crowd)
+    crowded = stored(_filed_under(full, everyone), "crowded-fingerprints")
     if crowded.isEmpty():
-        return _segment_matches(index, max_distance)
-    sparse = everyone.join(crowded, "fingerprint", "left_anti").select("fingerprint", entries)
+        return _segment_matches(everyone, max_distance)
+    sparse = everyone.join(crowded, "fingerprint", "left_anti")
     return _segment_matches(sparse, max_distance).union(
-        _whole_matches(crowded, everyone, max_distance)
+        _crowd_matches(crowded, everyone, max_distance)
     )
 
 
@@ -145,27 +139,60 @@ def _leaders(marks: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _segment_matches(index: DataFrame, max_distance: int) -> DataFrame:
-    """Radii that sum to more than `max_distance - segments` leave no close pair unseen."""
+def _index(fingerprints: DataFrame) -> DataFrame:
+    """The table: each `fingerprint` under every `segment` and its `value` there."""
+    segments = [
+        F.struct(F.lit(number).alias("segment"), _segment(number).alias("value"))
+        for number in range(_SEGMENTS)
+    ]
+    return fingerprints.select("fingerprint", F.inline(F.array(*segments)))
+
+
+def _filed_under(entries: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    filed = lookup(_index(fingerprints), entries, "segment", "value", how="left_semi")
+    return filed.select("fingerprint").distinct()
+
+
+def _with_nearby(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Each entry with every `nearby` value in the ball around its own.
+
+    Radii that sum to more than `max_distance - segments` leave no close pair unseen.
+    """
     radii = [(max_distance - number) // _SEGMENTS for number in range(_SEGMENTS)]
     balls = F.array(*(_ball(_SEGMENT_BITS, radius) for radius in radii))
-    nearby = F.col("value").bitwiseXOR(F.col("flips"))
+    flipped = entries.withColumn("flips", F.explode(balls[F.col("segment")]))
+    return flipped.withColumn("nearby", F.expr("value ^ flips"))
+
+
+def _segment_matches(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Spark takes exploded rows to be no larger than their source, and would broadcast them."""
+    index = _index(fingerprints)
     probes = (
-        index.withColumn("flips", F.explode(balls[F.col("segment")]))
-        .where(nearby <= F.col("value"))
-        .select(F.col("fingerprint").alias("other"), "segment", nearby.alias("value"))
+        _with_nearby(index, max_distance)
+        .where("nearby <= value")
+        .selectExpr("fingerprint AS other", "segment", "nearby AS value")
     )
-    matches = probes.join(index, ["segment", "value"])
+    matches = probes.join(index.hint("merge"), ["segment", "value"])
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
     return _as_pairs(matches.where(distance.between(1, max_distance)))
 
 
-def _whole_matches(crowded: DataFrame, everyone: DataFrame, max_distance: int) -> DataFrame:
-    flipped = crowded.select(
-        F.col("fingerprint").alias("other"), F.explode(_ball(_BITS, max_distance)).alias("flips")
-    )
-    probes = flipped.where("flips != 0").selectExpr("other", "other ^ flips AS fingerprint")
-    return _as_pairs(probes.join(everyone, "fingerprint"))
+def _crowd_matches(crowded: DataFrame, everyone: DataFrame, max_distance: int) -> DataFrame:
+    """Two fingerprints are close exactly if their balls of half the distance have a `midpoint`.
+
+    Only those take part whose entries the crowd would have looked up. No ball is broadcast.
+    """
+
+    def ball_points(centres: DataFrame, name: str, radius: int) -> DataFrame:
+        flipped = centres.withColumn("flips", F.explode(_ball(_BITS, radius)))
+        return flipped.selectExpr(f"fingerprint AS {name}", "fingerprint ^ flips AS midpoint")
+
+    entries = _index(crowded).drop("fingerprint").distinct()
+    reached = _with_nearby(entries, max_distance).selectExpr("segment", "nearby AS value")
+    around = _filed_under(reached.hint("merge"), everyone)
+    outward = ball_points(crowded, "other", max_distance - max_distance // 2)
+    inward = ball_points(around, "fingerprint", max_distance // 2)
+    return _as_pairs(outward.join(inward.hint("merge"), "midpoint").where("other != fingerprint"))
 
 
 def _as_pairs(matches: DataFrame) -> DataFrame:
