@@ -12,13 +12,17 @@ from tests.llm.corpus import documents, read_rows, with_clashing_columns
 from tests.support import bag, tuples
 from tillhouse.llm import ordering
 from tillhouse.llm.queries import shard_assignment
-from tillhouse.llm.sharding import assign_shards, communication_matrix, write_shards
+from tillhouse.llm.sharding import assign_shards, matrix_row, write_shards
 
 
 def all_places(rows, shards):
     return Counter((number % shards, number // shards) for number in range(rows))
 
 
+def communication_matrix(sent, shards, seed):
+    return [matrix_row(sent, sender, shards, seed) for sender in range(len(sent))]
+
+
 def test_every_document_gets_one_place(spark, corpus_dir, no_corpus_dir):
     texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in read_rows(corpus_dir)}
     placed = shard_assignment(spark, corpus_dir)
@@ -53,6 +57,17 @@ def test_matrix_has_exact_margins_and_hypergeometric_spread(scale):
     assert draws[:, 2, 1].var() == pytest.approx(50 * scale * 0.25 * 0.75 * 0.5, rel=0.12)
 
 
+def test_a_row_is_drawn_without_the_ten_billion_cells_around_it():
+    row = matrix_row(np.full(1_000_000, 30_000), 654_321, shards=10_000, seed=0)
+    assert row.sum() == 30_000 and row.var() == pytest.approx(3, rel=0.1)
+
+
+def test_empty_partitions_and_more_shards_than_rows(spark):
+    rows = spark.range(0, 900, numPartitions=9).where("id div 100 IN (1, 4, 6)")
+    for shards in (7, 1000):
+        assert bag(assign_shards(rows, shards), "shard", "slot") == all_places(300, shards)
+
+
 def test_written_files_are_in_slot_order(spark, tmp_path):
     write_shards(spark.range(3000), str(tmp_path / "shards"), 3)
     for shard in range(3):

@@ -2,8 +2,9 @@
 
 After Gustedt, "Efficient sampling of random permutations" (2008). Under a uniform permutation, the
 numbers of rows that the partitions send to the shards follow a multivariate hypergeometric law. So
-that communication matrix is drawn first; each partition permutes its rows and deals them out by its
-row of the matrix; and after one exchange each shard permutes what it got.
+each partition permutes its rows, draws its own row of that communication matrix, and deals them out
+by it; and after one exchange each shard permutes what it got. The tasks share only the seed and one
+count per partition, so the matrix may be larger than any machine.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from tillhouse.llm.frames import numbered
-from tillhouse.llm.ordering import count_at_most, total_before
-
-# Partitions are merged, without a shuffle, so that the broadcast matrix stays within 32 MB.
-_MAX_CELLS = 1 << 22
+from tillhouse.llm.ordering import total_before
 
 # A serial is the number of a partition, followed by this many bits for the place in it.
 _PLACE_BITS = 33
@@ -35,26 +33,21 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     on the same partitions gives the same result. A shard is ordered by as many tasks as its bytes
     call for, not by one.
     """
-    if not 1 <= shards <= _MAX_CELLS:
-        raise ValueError(f"need 1 to {_MAX_CELLS} shards, not {shards}")
+    if shards < 1:
+        raise ValueError(f"need at least one shard, not {shards}")
     permuted = (
         rows.select(F.struct("*").alias("row"))
-        .coalesce(_MAX_CELLS // shards)
         .withColumn("lot", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
         .sortWithinPartitions("lot")
+        .select("row", _payload(F.col("row"), rows.schema).alias("payload"))
     )
-    weighed = permuted.select("row", _payload(F.col("row"), rows.schema).alias("payload"))
-    senders = numbered(weighed, "permuted-rows").withColumns(
+    senders = numbered(permuted, "permuted-rows")
+    dealt = senders.withColumns(
         {
-            "sender": F.shiftright("serial", _PLACE_BITS),
-            "place": F.col("serial") % (1 << _PLACE_BITS),
+            "shard": _dealt_shard(senders, shards, seed),
             "lot": F.xxhash64(F.lit(seed), F.lit("arrival"), "serial"),
         }
     )
-    shard = count_at_most(F.col("ends"), F.col("place")).alias("shard")
-    dealt = senders.join(F.broadcast(_shard_ends(senders, shards, seed)), "sender").select(
-        "row", "payload", "lot", "serial", shard
-    )
     slotted = total_before(
         dealt, "slot", F.lit(1), ["lot", "serial"], by=["shard"], payload=F.col("payload")
     )
@@ -71,16 +64,22 @@ def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def communication_matrix(sent: Sequence[int], shards: int, seed: int) -> np.ndarray:
-    """How many of its `sent` rows each partition gives to each shard."""
-    random = np.random.default_rng(seed)
-    each, extra = divmod(sum(sent), shards)
-    free = each + (np.arange(shards) < extra)
-    matrix = np.zeros((len(sent), shards), np.int64)
-    for sender, count in enumerate(sent):
-        matrix[sender] = _draw(random, free, count)
-        free -= matrix[sender]
-    return matrix
+def matrix_row(sent: Sequence[int], sender: int, shards: int, seed: int) -> np.ndarray:
+    """How many rows partition `sender` gives to each shard, if the partitions have `sent` rows.
+
+    The shards' places are split between two halves of the partitions, and again within the sender's
+    half. Each split has a seed of its own, so all senders draw from the same matrix.
+    """
+    each, extra = divmod(int(np.sum(sent)), shards)
+    places, first, end = each + (np.arange(shards) < extra), 0, len(sent)
+    while end - first > 1:
+        middle = (first + end) // 2
+        lower = _draw(np.random.default_rng([seed, first, end]), places, np.sum(sent[first:middle]))
+        if sender < middle:
+            places, end = lower, middle
+        else:
+            places, first = places - lower, middle
+    return places
 
 
 def _draw(random: np.random.Generator, urn: np.ndarray, count: int) -> np.ndarray:
@@ -107,9 +106,18 @@ def _payload(row: Column, schema: StructType) -> Column:
     return size
 
 
-def _shard_ends(senders: DataFrame, shards: int, seed: int) -> DataFrame:
-    """For each `sender`, the places at which its rows for each shard end."""
-    sent = dict(sorted(senders.groupBy("sender").count().collect()))
-    ends = communication_matrix(list(sent.values()), shards, seed).cumsum(axis=1)
-    schema = pa.schema({"sender": pa.int64(), "ends": pa.list_(pa.int64())})
-    return senders.sparkSession.createDataFrame(pa.table([list(sent), list(ends)], schema=schema))
+def _dealt_shard(senders: DataFrame, shards: int, seed: int) -> Column:
+    """The shard of each `serial`: a partition serves the shards in turn, by its matrix row."""
+    counts = dict(senders.groupBy(F.shiftright("serial", _PLACE_BITS)).count().collect())
+    by_partition = [counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)]
+    sent = senders.sparkSession.sparkContext.broadcast(np.array(by_partition, np.int64))
+
+    def deal(serials: pa.Array) -> pa.Array:
+        origins, places = np.divmod(serials.to_numpy(), 1 << _PLACE_BITS)
+        dealt = np.empty(len(serials), np.int32)
+        for sender in np.unique(origins):
+            ends, own = matrix_row(sent.value, sender, shards, seed).cumsum(), origins == sender
+            dealt[own] = ends.searchsorted(places[own], "right")
+        return pa.array(dealt)
+
+    return F.arrow_udf(deal, "int")("serial")
