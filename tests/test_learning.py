@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from tillhouse.learning import clusters, fraud_scores, recommendations, repeat_p
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.schemas import ORDER
 from tillhouse.statements import statement
+from tillhouse.storage.scratch import checkpoint
 
 # The newest of the edge orders are of day 68, so this starts their last four weeks.
 EDGE_HOLD_OUT = f"TIMESTAMP_NTZ '{at(days=41)}'"
@@ -186,30 +188,63 @@ def test_buyers_of_nearly_everything_get_what_is_left(spark, edge_dir):
     assert checked_recommendations(spark, edge_dir, purchases(edge_dir)[0])
 
 
-def test_reading_votes_strongest_first_gives_the_scores_of_counting_them_all(spark):
-    draw = random.Random(3)
-    weights = [1 / rank for rank in range(1, 301)]
-    rows = [
-        (draw.randrange(150), list(dict.fromkeys(draw.choices(range(300), weights, k=size))))
-        for size in [draw.randint(1, 9) for _ in range(500)] + [400]
-    ]
-    owned, near, in_baskets = defaultdict(Counter), defaultdict(Counter), Counter()
+def recommended_from(spark, rows, **options):
+    baskets = spark.createDataFrame(pa.table(list(zip(*rows)), ["customer_id", "items"]))
+    return sorted(tuples(recommendations.recommend(baskets, **options)))
+
+
+def assert_counts_every_vote(recommended, rows):
+    """The scores are those of a brute force over all pairs of every basket."""
+    owned, shared, in_baskets = defaultdict(Counter), defaultdict(Counter), Counter()
     for customer, items in rows:
         owned[customer].update(items)
         in_baskets.update(items)
-        for place, product in enumerate(items):
-            near[product].update(items[max(place - 5, 0) : place + 6])
+        for product in items:
+            shared[product].update(items)
     buyers = Counter(product for products in owned.values() for product in products)
 
     def score(customer, other):
-        votes = (n * near[p][other] / (in_baskets[p] + 10) for p, n in owned[customer].items())
+        votes = (n * shared[p][other] / (in_baskets[p] + 10) for p, n in owned[customer].items())
         return sum(votes) + 0.3 * buyers[other] / len(owned)
 
-    baskets = spark.createDataFrame(pa.table(list(zip(*rows)), ["customer_id", "items"]))
     found = defaultdict(list)
-    for customer, _, product, given in sorted(tuples(recommendations.recommend(baskets))):
+    for customer, _, product, given in recommended:
         assert given == pytest.approx(score(customer, product))
         found[customer].append(given)
     for customer, products in owned.items():
         scores = [score(customer, other) for other in buyers.keys() - products]
         assert found[customer] == pytest.approx(sorted(scores, reverse=True)[:5])
+
+
+@pytest.mark.parametrize("options", [{}, {"small": 4}])
+def test_reading_votes_strongest_first_gives_the_scores_of_counting_them_all(spark, options):
+    draw = random.Random(3)
+    weights = [1 / rank for rank in range(1, 301)]
+    rows = [
+        (draw.randrange(150), list(dict.fromkeys(draw.choices(range(300), weights, k=size))))
+        for size in [draw.randint(1, 9) for _ in range(500)] + [400]
+    ]
+    recommended = recommended_from(spark, rows, **options)
+    assert_counts_every_vote(recommended, rows)
+
+    shuffled = [(customer, draw.sample(items, len(items))) for customer, items in rows]
+    assert recommended_from(spark, shuffled, **options) == recommended
+
+
+def test_huge_baskets_vote_for_all_their_products_without_listing_pairs(spark):
+    # The baskets share only 0 and their five worst sellers, which are read last and still win.
+    left, right, both = range(1, 1201), range(1201, 2401), range(2401, 2406)
+    rows = [(0, [0, *left, *both]), (0, [0, *right, *both]), (1, [*left, *right])]
+    rows += [(2, [0])] * 30
+    sizes = []
+
+    def measured(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    with patch.object(recommendations, "checkpoint", measured):
+        recommended = recommended_from(spark, rows)
+    assert [product for customer, _, product, _ in recommended if customer == 2] == list(both)
+    assert_counts_every_vote(recommended, rows)
+    assert max(sizes) <= sum(len(items) for _, items in rows)

@@ -1,16 +1,19 @@
 """Recommend products that a buyer does not have yet, from what others bought together.
 
-Every product that a buyer has taken votes for all its companions, the products listed near it in
-any basket. Best sellers get a smaller vote from everyone, which also fills up short lists.
+Every product that a buyer has taken votes for all its companions, the products that share any
+basket with it. Best sellers get a smaller vote from everyone, which also fills up short lists.
 
 A best seller has the whole catalog for companions, so votes are read strongest first, and only
 until the unread ones cannot change a buyer's list (Fagin, Lotem and Naor, "Optimal aggregation
 algorithms for middleware", 2001). The lists are those that counting every vote would give.
+
+Small baskets list their pairs. A large one has too many, so it gathers the votes of a buyer's
+products in it, and passes their sum on to each of its products. The votes are the same either way.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
@@ -24,9 +27,8 @@ from tillhouse.storage.scratch import checkpoint
 RECOMMENDATIONS = 5
 HELD_OUT_DAYS = 14
 
-# The model: how many lines on either side are a product's context, how many imagined baskets damp
-# the votes of rare products, and how much being a best seller counts.
-CONTEXT_LINES = 5
+# The model: how many imagined baskets damp the votes of rare products, and how much being a best
+# seller counts.
 PRIOR_BASKETS = 10
 POPULARITY_WEIGHT = 0.3
 
@@ -34,6 +36,9 @@ POPULARITY_WEIGHT = 0.3
 _UNIT = 2.0**-36
 _DEEPER_BY = 32
 
+# A basket that gathers votes costs a row per buyer of its products, so modest ones list pairs.
+_SMALL_BASKET = 256
+
 _TIE_SLICES = 64
 _PLACES_PER_BLOCK = 4096
 
@@ -41,8 +46,13 @@ _OFFER = ["customer_id", "product_id"]
 _LINK = ["product_id", "companion"]
 
 
-def recommend(baskets: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For each buyer of `baskets`, the `count` best products that they lack, or all if fewer."""
+def recommend(
+    baskets: DataFrame, count: int = RECOMMENDATIONS, small: int = _SMALL_BASKET
+) -> DataFrame:
+    """For each buyer of `baskets`, the `count` best products that they lack, or all if fewer.
+
+    All of a basket's distinct `items` count, in any order. Up to `small` of them list their pairs.
+    """
     owned = checkpoint(
         baskets.select("customer_id", F.explode("items").alias("product_id"))
         .groupBy("customer_id", "product_id")
@@ -53,16 +63,25 @@ def recommend(baskets: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
             F.count("*").alias("buyers"), F.sum("times").alias("in_baskets")
         )
     )
-    companions = checkpoint(_companions(baskets, products))
+    is_small = F.size("items") <= small
+    companions = checkpoint(_companions(baskets.where(is_small), products))
     chart = checkpoint(_chart(products, owned.select("customer_id").distinct().count()))
+    large = _large_contents(baskets.where(~is_small), products, chart)
 
     settled, undecided, depth = [], owned, _DEEPER_BY
     while not settled or not undecided.isEmpty():
-        leaders = checkpoint(_leaders(undecided, companions, chart, count, depth))
+        votes, unread = _listed_votes(undecided, companions, depth)
+        if large is not None and settled:
+            gathered, left_over = _gathered_votes(undecided, large, depth)
+            votes, unread = votes.unionByName(gathered), unread.unionByName(left_over)
+        elif large is not None:
+            # Large baskets are opened only for the buyers whose list they can still change.
+            unread = unread.unionByName(_unopened_votes(undecided, large))
+        leaders = checkpoint(_leaders(undecided, votes, unread, chart, count))
         settled.append(leaders.where("is_settled"))
         undecided = owned.join(leaders.where("NOT is_settled"), "customer_id", "left_semi")
         depth *= _DEEPER_BY
-    scored = _with_all_votes(reduce(DataFrame.union, settled), owned, companions)
+    scored = _with_all_votes(reduce(DataFrame.union, settled), owned, companions, large)
     return _best(scored, count).select(
         "customer_id", "rank_number", "product_id", (F.col("score") * _UNIT).alias("score")
     )
@@ -70,22 +89,42 @@ def recommend(baskets: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
 def _companions(baskets: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's companions by `depth`; `strength` is their damped share of its baskets."""
-    first = F.greatest(F.col("pos") - CONTEXT_LINES, F.lit(0))
-    context = F.slice("items", first + 1, F.col("pos") + CONTEXT_LINES + 1 - first)
     shared = (
-        baskets.select("items", F.posexplode("items").alias("pos", "product_id"))
-        .select("product_id", F.explode(context).alias("companion"))
+        baskets.select("items", F.explode("items").alias("product_id"))
+        .select("product_id", F.explode("items").alias("companion"))
         .where("companion != product_id")
         .groupBy("product_id", "companion")
         .count()
     )
-    strength = F.col("count") / (F.col("in_baskets") + PRIOR_BASKETS) / _UNIT
     depth = F.expr("row_number() OVER (PARTITION BY product_id ORDER BY count DESC, companion)")
     return shared.join(products, "product_id").select(
-        "product_id", "companion", strength.cast("bigint").alias("strength"), depth.alias("depth")
+        "product_id", "companion", _strength(F.col("count")), depth.alias("depth")
     )
 
 
+def _large_contents(baskets: DataFrame, products: DataFrame, chart: DataFrame) -> DataFrame | None:
+    """Each `basket`'s products by `depth`, best sellers first, or None without baskets.
+
+    A product votes with its `strength` for each of the others, of which there are `size` - 1.
+    """
+    numbered = checkpoint(baskets.select(F.monotonically_increasing_id().alias("basket"), "items"))
+    if numbered.isEmpty():
+        return None
+    contents = numbered.selectExpr("basket", "size(items) AS size", "items").select(
+        "basket", "size", F.explode("items").alias("product_id")
+    )
+    depth = F.expr("row_number() OVER (PARTITION BY basket ORDER BY place)")
+    charted = lookup(contents, products.join(chart, "product_id"), "product_id")
+    return checkpoint(
+        charted.select("basket", "size", "product_id", _strength(F.lit(1)), depth.alias("depth"))
+    )
+
+
+def _strength(shared_baskets: Column) -> Column:
+    share = shared_baskets / (F.col("in_baskets") + PRIOR_BASKETS)
+    return (share / _UNIT).cast("bigint").alias("strength")
+
+
 def _chart(products: DataFrame, buyers: int) -> DataFrame:
     """Each product's `place` among the best sellers, from 0, and its vote for `popularity`."""
     # Most products have the same few buyers. Their order is open, so a hash spreads them out.
@@ -97,14 +136,10 @@ def _chart(products: DataFrame, buyers: int) -> DataFrame:
     return chart.select("product_id", "place", popularity.cast("bigint").alias("popularity"))
 
 
-def _leaders(
-    owned: DataFrame, companions: DataFrame, chart: DataFrame, count: int, depth: int
-) -> DataFrame:
-    """Each buyer's best products by the votes down to `depth`, and whether that `is_settled`.
-
-    No unread vote of a product is stronger than its first unread one. A candidate can gain that
-    much from each of the buyer's products that has not voted for it yet, and no more.
-    """
+def _listed_votes(
+    owned: DataFrame, companions: DataFrame, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The small baskets' votes down to `depth`, and each owned product's first `unread` one."""
     first_unread = companions.where(F.col("depth") == depth + 1).select("product_id", "strength")
     voters = lookup(owned, first_unread, "product_id").select(
         *owned.columns, (F.col("times") * F.zeroifnull("strength")).alias("unread")
@@ -113,6 +148,39 @@ def _leaders(
     votes = lookup(voters, read, "product_id", how="inner").selectExpr(
         "customer_id", "companion AS product_id", "times * strength AS votes", "unread AS spent"
     )
+    return votes, voters.select("customer_id", "unread")
+
+
+def _unopened_votes(owned: DataFrame, large: DataFrame) -> DataFrame:
+    """As `unread`, what each owned product gives a candidate that is in all its large baskets."""
+    totals = large.groupBy("product_id").agg(F.sum("strength").alias("strength"))
+    voters = lookup(owned, totals, "product_id", how="inner")
+    return voters.selectExpr("customer_id", "times * strength AS unread")
+
+
+def _gathered_votes(owned: DataFrame, large: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The large baskets' votes down to `depth`, and each basket's first `unread` one by buyer."""
+    voters = (
+        lookup(owned, large, "product_id", how="inner")
+        .groupBy("customer_id", "basket", "size")
+        .agg(F.expr("sum(times * strength)").alias("votes"))
+        .withColumn("unread", F.when(F.col("size") > depth, F.col("votes")).otherwise(0))
+    )
+    read = large.where(F.col("depth") <= depth).select("basket", "product_id")
+    votes = lookup(voters, read, "basket", how="inner").selectExpr(
+        *_OFFER, "votes", "unread AS spent"
+    )
+    return votes, voters.select("customer_id", "unread")
+
+
+def _leaders(
+    owned: DataFrame, votes: DataFrame, unread: DataFrame, chart: DataFrame, count: int
+) -> DataFrame:
+    """Each buyer's best products by the `votes` read so far, and whether that `is_settled`.
+
+    No unread vote of a product or large basket is stronger than its first unread one. A candidate
+    can gain that much from each of the buyer's voters that has not voted for it yet, and no more.
+    """
     tallies = (
         votes.unionByName(_best_sellers(owned, chart, count + 1), allowMissingColumns=True)
         .groupBy(*_OFFER)
@@ -127,7 +195,7 @@ def _leaders(
     bounds = [
         best.selectExpr("customer_id", "score AS leader"),
         rivals.selectExpr("customer_id", "score - spent AS rival"),
-        voters.select("customer_id", "unread"),
+        unread,
     ]
     verdicts = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), bounds)
@@ -150,15 +218,38 @@ def _best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     return lookup(offers, chart, "place", how="inner").select(*_OFFER)
 
 
-def _with_all_votes(chosen: DataFrame, owned: DataFrame, companions: DataFrame) -> DataFrame:
+def _with_all_votes(
+    chosen: DataFrame, owned: DataFrame, companions: DataFrame, large: DataFrame | None
+) -> DataFrame:
     """The full `score` of the few chosen products, by asking each of the buyer's products."""
-    asked = chosen.withColumnRenamed("product_id", "companion")
-    answers = lookup(lookup(owned, asked, "customer_id", how="inner"), companions, *_LINK)
+    offered = chosen.withColumnRenamed("product_id", "companion")
+    asked = lookup(owned, offered, "customer_id", how="inner")
+    strengths = companions.drop("depth")
+    if large is not None:
+        strengths = strengths.unionByName(_large_strengths(asked.select(*_LINK).distinct(), large))
+    answers = lookup(asked, strengths, *_LINK)
     return answers.groupBy("customer_id", F.col("companion").alias("product_id")).agg(
         F.expr("max(popularity) + coalesce(sum(times * strength), 0)").alias("score")
     )
 
 
+def _large_strengths(links: DataFrame, large: DataFrame) -> DataFrame:
+    """The `strength` of `links` in large baskets: those of the rarer end that hold the other."""
+    held = large.groupBy("product_id", "strength").agg(F.count("*").alias("own"))
+    theirs = held.selectExpr("product_id AS companion", "own AS theirs")
+    ends = lookup(lookup(links, held, "product_id", how="inner"), theirs, "companion", how="inner")
+    ends = ends.selectExpr(
+        *_LINK,
+        "strength",
+        "if(own <= theirs, product_id, companion) AS rarer",
+        "if(own <= theirs, companion, product_id) AS other",
+    )
+    asked = lookup(ends, large.selectExpr("product_id AS rarer", "basket"), "rarer", how="inner")
+    others = large.selectExpr("basket", "product_id AS other")
+    found = asked.join(others, ["basket", "other"], "left_semi")
+    return found.groupBy(*_LINK).agg(F.sum("strength").alias("strength"))
+
+
 def _best(scored: DataFrame, count: int) -> DataFrame:
     return top_per_group(scored, "customer_id", count, F.desc("score"), F.asc("product_id"))
 
