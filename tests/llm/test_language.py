@@ -71,6 +71,22 @@ def test_languages_that_were_not_learned_are_rejected(spark, model):
     assert tuples(keep_languages(docs, model), "doc_id") == [(0,)]
 
 
+def test_many_rare_labels_leave_the_scores_of_a_language_as_they_are(spark):
+    # The stray labels are made up. Their texts are the same under one label as under 1,100.
+    def guesses(labels):
+        rows = [(0, prose(0, 500, LATIN), "la"), (0, prose(0, 500, GREEK), "el")] * 20
+        rows += [(0, "ж" * 400, f"junk-{number % labels}") for number in range(1100)]
+        model = train_language_model(documents(spark, rows))
+        texts = [prose(9, 3, LATIN), prose(9, 3, GREEK), prose(9, 30, "bcdfghjk"), "ж" * 40]
+        docs = documents(spark, enumerate(texts))
+        return tuples(identify_languages(docs, model), "lang_pred", "score")
+
+    few, many = guesses(1), guesses(1100)
+    assert many[:2] == [("la", pytest.approx(few[0][1])), ("el", pytest.approx(few[1][1]))]
+    assert few[2][1] < 0.01 and many[2][1] <= few[2][1] * 1.001
+    assert many[3] == ("junk-0", pytest.approx(few[3][1] / 1100))
+
+
 def test_no_document_labelled_good_is_rejected(spark, large_dir):
     docs = read_documents(spark, large_dir)
     kept = {doc_id for (doc_id,) in tuples(keep_languages(docs, language_model(docs)), "doc_id")}

@@ -1,14 +1,16 @@
 """Identify languages by multinomial naive Bayes over hashed character n-grams.
 
-Tasks count the n-grams of their labelled texts, and Spark sums those counts into one matrix of a
-fixed size. Its logarithms are broadcast, and a batch of texts is scored as a sparse product with
-it. Whole texts count, however long; they are only worked through in blocks.
+Tasks count the n-grams of their labelled texts, and Spark sums those counts into a matrix with the
+same buckets for any number of languages. Only its filled cells are kept and broadcast, in blocks of
+a few languages, so a rare label costs no more than its n-grams. A batch of texts is scored against
+one block at a time. Whole texts count, however long; they too are only worked through in blocks.
 
 A crawl holds languages that the examples lack. They compete as one more class, under which all
 buckets are equally likely, so such a text scores near 0 even for the language that suits it best.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,17 +30,24 @@ _BLOCK_CHARS = 1 << 15
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# With many languages there are fewer buckets, so that the broadcast matrix stays within 32 MB.
-_BUCKET_BITS, _MATRIX_BITS = 18, 23
+_BUCKET_BITS = 18
+_BUCKETS = 1 << _BUCKET_BITS
+
+# A task counts or scores so many languages at a time, which takes at most 32 MB.
+_BLOCK_LANGUAGES = 16
+_BLOCK_CELLS = _BLOCK_LANGUAGES * _BUCKETS
+
+# The filled cells of a block's language-by-bucket matrix, in ascending order, and their counts.
+Block = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of `languages`, its log prior and a row of log probabilities by bucket."""
+    """For each of `languages`, its log prior and, in `blocks`, its n-gram counts by bucket."""
 
     languages: Sequence[str]
     log_priors: np.ndarray
-    log_likelihoods: np.ndarray
+    blocks: Sequence[Block]
 
 
 def train_language_model(
@@ -50,21 +59,21 @@ def train_language_model(
     )
     texts_in = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages = list(texts_in)
-    bits = max(min(_BUCKET_BITS, _MATRIX_BITS - len(languages).bit_length()), 1)
-
-    partial_counts = labelled.mapInArrow(partial(_count, languages, bits), "cell long, n long")
-    summed = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), 1 << bits))
-    counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
 
-    # A bucket that no language has seen speaks against all of them alike.
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + _SMOOTHING
-    unseen = _SMOOTHING / (counts.sum() + _SMOOTHING * len(seen))
-    log_likelihoods = np.full(counts.shape, np.log(unseen), np.float32)
-    log_likelihoods[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    packed = (
+        labelled.mapInArrow(partial(_count, languages), "cell long, n long")
+        .groupBy("cell")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("block", F.expr(f"cell DIV {_BLOCK_CELLS}"))
+        .groupBy("block")
+        .applyInArrow(_pack, "block long, cells binary, counts binary, count_type string")
+    )
+    nothing = np.zeros(0, np.uint32)
+    blocks = [(nothing, nothing) for _ in languages[::_BLOCK_LANGUAGES]]
+    for number, cells, counts, count_type in packed.toLocalIterator():
+        blocks[number] = np.frombuffer(cells, np.uint32), np.frombuffer(counts, count_type)
     shares = np.array(list(texts_in.values())) / max(sum(texts_in.values()), 1)
-    return LanguageModel(languages, np.log(shares), log_likelihoods)
+    return LanguageModel(languages, np.log(shares), blocks)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -102,45 +111,100 @@ def keep_languages(
 def _guess(spark: SparkSession, model: LanguageModel, text_col: str) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    matrix = spark.sparkContext.broadcast(model.log_likelihoods)
+    blocks = [spark.sparkContext.broadcast(block) for block in model.blocks]
     names, log_priors = np.array(model.languages, object), model.log_priors
+    seen, ngrams = np.zeros(_BUCKETS, bool), 0
+    for cells, counts in model.blocks:
+        seen[cells % _BUCKETS] = True
+        ngrams += int(counts.sum())
 
     def score(texts: pa.Array) -> pa.Array:
-        bits = matrix.value.shape[1].bit_length() - 1
-        totals = np.zeros((len(texts), len(names)))
-        positions = np.zeros(len(texts), np.int64)
-        for owners, buckets in _ngram_blocks(texts, bits):
-            starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            positions[owners[starts]] += np.diff(starts, append=len(owners))
-            for language, weights in enumerate(matrix.value):
-                evidence = weights.take(buckets).sum(axis=0)
-                totals[owners[starts], language] += np.add.reduceat(evidence, starts, dtype=float)
-        # Each character is seen in n-grams of every length, which overstates the evidence.
-        totals = totals / _LONGEST_NGRAM + log_priors
-        unknown = np.log(_UNKNOWN_PRIOR) - positions * bits * np.log(2)
-        best = np.exp(totals.max(axis=1) - np.logaddexp.reduce([*totals.T, unknown]))
+        winners = np.zeros(len(texts), np.intp)
+        leading, summed = np.full((2, len(texts)), -np.inf)
+        for first, block in zip(range(0, len(names), _BLOCK_LANGUAGES), blocks):
+            priors = log_priors[first : first + _BLOCK_LANGUAGES]
+            matrix = _log_likelihoods(block.value, len(priors), seen, ngrams)
+            totals, positions = _evidence(texts, matrix)
+            # Each character is seen in n-grams of every length, which overstates the evidence.
+            totals = totals / _LONGEST_NGRAM + priors
+            winners = np.where(totals.max(axis=1) > leading, first + totals.argmax(axis=1), winners)
+            leading = np.maximum(leading, totals.max(axis=1))
+            summed = np.logaddexp.reduce([summed, *totals.T])
+        unknown = np.log(_UNKNOWN_PRIOR) - positions * _BUCKET_BITS * np.log(2)
+        best = np.exp(leading - np.logaddexp(summed, unknown))
         has_letter = positions > 0
-        guesses = np.where(has_letter, names[totals.argmax(axis=1)], UNDETERMINED)
+        guesses = np.where(has_letter, names[winners], UNDETERMINED)
         columns = [pa.array(guesses, pa.string()), pa.array(best * has_letter)]
         return pa.StructArray.from_arrays(columns, ["language", "score"])
 
     return F.arrow_udf(score, "language string, score double")(utf8(text_col))
 
 
-def _count(
-    languages: Sequence[str], bits: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    first_cell = {language: number << bits for number, language in enumerate(languages)}
-    counts = np.zeros(len(languages) << bits, np.int64)
-    for batch in batches:
-        first_cells = np.array([first_cell[language] for language in batch["lang"].to_pylist()])
-        for owners, buckets in _ngram_blocks(batch["text"], bits):
-            np.add.at(counts, (first_cells[owners] + buckets).ravel(), 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
+def _log_likelihoods(block: Block, languages: int, seen: np.ndarray, ngrams: int) -> np.ndarray:
+    """A row of log probabilities by bucket for each language of a block."""
+    cells, counts = block
+    # A bucket that no language has seen speaks against all of them alike.
+    unseen = _SMOOTHING / (ngrams + _SMOOTHING * _BUCKETS)
+    matrix = np.full((languages, _BUCKETS), np.log(unseen), np.float32)
+    bounds = np.searchsorted(cells, np.arange(1, languages) * _BUCKETS)
+    for weights, filled, own in zip(matrix, np.split(cells, bounds), np.split(counts, bounds)):
+        total = own.sum() + _SMOOTHING * np.count_nonzero(seen)
+        weights[seen] = np.log(_SMOOTHING / (total or 1))
+        weights[filled % _BUCKETS] = np.log((own.astype(float) + _SMOOTHING) / total)
+    return matrix
+
+
+def _evidence(texts: pa.Array, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's summed weights by row of `matrix`, and the number of its positions."""
+    totals = np.zeros((len(texts), len(matrix)))
+    positions = np.zeros(len(texts), np.int64)
+    for owners, buckets in _ngram_blocks(texts):
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        positions[owners[starts]] += np.diff(starts, append=len(owners))
+        for language, weights in enumerate(matrix):
+            evidence = weights.take(buckets).sum(axis=0)
+            totals[owners[starts], language] += np.add.reduceat(evidence, starts, dtype=float)
+    return totals, positions
+
+
+def _count(languages: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts by cell. When too many languages are open, one hands its counts on early."""
+    first_cell = {language: number * _BUCKETS for number, language in enumerate(languages)}
+    counters = defaultdict(partial(np.zeros, _BUCKETS, np.int64))
+
+    def close_one() -> pa.RecordBatch:
+        language, counts = counters.popitem()
+        filled = np.flatnonzero(counts)
+        return pa.record_batch({"cell": first_cell[language] + filled, "n": counts[filled]})
 
-def _ngram_blocks(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        texts_in = defaultdict(list)
+        for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            texts_in[language].append(text)
+        for language, texts in texts_in.items():
+            if language not in counters and len(counters) == _BLOCK_LANGUAGES:
+                yield close_one()
+            for _, buckets in _ngram_blocks(texts):
+                np.add.at(counters[language], buckets.ravel(), 1)
+    while counters:
+        yield close_one()
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    """A block's summed counts as one row, in the narrowest type that holds them."""
+    block = block.sort_by("cell")
+    cells, counts = block["cell"].to_numpy() % _BLOCK_CELLS, block["n"].to_numpy()
+    count_type = np.min_scalar_type(counts.max())
+    row = {
+        "block": block["block"][0].as_py(),
+        "cells": cells.astype(np.uint32).tobytes(),
+        "counts": counts.astype(count_type).tobytes(),
+        "count_type": count_type.name,
+    }
+    return pa.Table.from_pylist([row])
+
+
+def _ngram_blocks(texts: Iterable[pa.Scalar]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The sparse text-by-bucket matrix of a batch, in blocks of bounded size.
 
     For each position at or just before a letter, a block has the number of its text, and a column
@@ -155,13 +219,13 @@ def _ngram_blocks(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.n
             stretches.append(text[start : start + _BLOCK_CHARS + ahead])
             size += len(stretches[-1])
             if size >= _BLOCK_CHARS:
-                yield _hashed(owners, stretches, bits)
+                yield _hashed(owners, stretches)
                 owners, stretches, size = [], [], 0
     if stretches:
-        yield _hashed(owners, stretches, bits)
+        yield _hashed(owners, stretches)
 
 
-def _hashed(owners: list[int], stretches: list[str], bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(owners: list[int], stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The last characters of each stretch only complete the n-grams that start before them."""
     ahead = _LONGEST_NGRAM - 1
     codes = np.frombuffer("".join(stretches).encode("utf-32-le"), "<u4")
@@ -176,5 +240,5 @@ def _hashed(owners: list[int], stretches: list[str], bits: int) -> tuple[np.ndar
     buckets = np.empty((_LONGEST_NGRAM, len(positions)), np.intp)
     for extra in range(_LONGEST_NGRAM):
         hashes = (hashes ^ codes[extra:].take(positions)) * _MULTIPLIER
-        buckets[extra] = hashes >> (32 - bits)
+        buckets[extra] = hashes >> (32 - _BUCKET_BITS)
     return np.repeat(owners, lengths).take(positions), buckets
