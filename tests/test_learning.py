@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import timedelta
 from itertools import islice
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -12,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, run_sql, tuples
+from tests.support import at, configured, frame, run_sql, tuples
 from tillhouse.learning import clusters, fraud_scores, recommendations, repeat_purchases
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.schemas import ORDER
@@ -248,3 +250,59 @@ def test_huge_baskets_vote_for_all_their_products_without_listing_pairs(spark):
     assert [product for customer, _, product, _ in recommended if customer == 2] == list(both)
     assert_counts_every_vote(recommended, rows)
     assert max(sizes) <= sum(len(items) for _, items in rows)
+
+
+def test_close_contenders_do_not_store_a_best_sellers_votes_for_every_buyer(spark):
+    # Each set is bought with best seller 0, whose weak votes decide between the set's products.
+    sets = [range(first, first + 10) for first in range(1, 601, 10)]
+    rows = [(number, [0, *products]) for number, products in enumerate(sets)]
+    rows += [(number, [0, products[-1]]) for number, products in enumerate(sets)]
+    rows += [(-products[0], [product]) for products in sets for product in (0, products[0])]
+    sizes = []
+
+    def measured(rows):
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    with patch.object(recommendations, "checkpoint", measured):
+        recommended = recommended_from(spark, rows)
+    assert_counts_every_vote(recommended, rows)
+    assert max(sizes) <= sum(len(items) for _, items in rows)
+
+
+def test_votes_counted_in_several_passes_and_slices_give_the_same_scores(spark):
+    draw = random.Random(5)
+    weights = [1 / rank for rank in range(1, 301)]
+    rows = [
+        (buyer, list(set(draw.choices(range(300), weights, k=draw.randint(1, 9)))))
+        for buyer in [draw.randrange(150) for _ in range(400)] + [0] * 60
+    ]
+    with patch.multiple(recommendations, _SHORT_LIST=32, _VOTES_PER_TASK=512):
+        assert_counts_every_vote(recommended_from(spark, rows), rows)
+
+
+def test_learning_recommendations_leaves_no_shuffled_votes_on_disk(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for top in disk.localDirsString() for path in Path(top).glob("*/*.data")}
+
+    draw = random.Random(7)
+    rows = [(number % 500, draw.sample(range(1000), 4)) for number in range(2000)]
+    as_on_large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    baskets = spark.createDataFrame(pa.table(list(zip(*rows)), ["customer_id", "items"]))
+    earlier, in_use = shuffle_files(), []
+
+    def held(rows):
+        in_use.append(rows)
+        return checkpoint(rows)
+
+    # The plans stay referenced, so that a garbage collection cannot free their shuffles instead.
+    with configured(spark, as_on_large_tables), patch.object(recommendations, "checkpoint", held):
+        recommendations.recommend(baskets)
+    left = 0
+    for path in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            left += path.stat().st_size
+    assert left < 50_000

@@ -3,26 +3,33 @@
 Every product that a buyer has taken votes for all its companions, the products that share any
 basket with it. Best sellers get a smaller vote from everyone, which also fills up short lists.
 
-A best seller has the whole catalog for companions, so votes are read strongest first, and only
-until the unread ones cannot change a buyer's list (Fagin, Lotem and Naor, "Optimal aggregation
-algorithms for middleware", 2001). The lists are those that counting every vote would give.
+A best seller has the whole catalog for companions, so long lists of votes are read strongest first,
+and only until no unseen product can be among a buyer's best. The unread votes of the remaining
+contenders are then looked up (Fagin, Lotem and Naor, "Optimal aggregation algorithms for
+middleware", 2001). The lists are those that counting every vote would give.
 
 Small baskets list their pairs. A large one has too many, so it gathers the votes of a buyer's
 products in it, and passes their sum on to each of its products. The votes are the same either way.
+
+There are many more votes than purchases. They travel as pages of numbers, for a part of the buyers
+at a time, and the task that unpacks them writes only the contenders.
 """
 
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.running import with_earlier
+from tillhouse.operators.sizes import broadcast_if_small
 from tillhouse.plans.order_lines import current_baskets
 from tillhouse.plans.rfm import with_age
+from tillhouse.session import concurrently
 from tillhouse.sources.datasets import read_table
-from tillhouse.storage.scratch import checkpoint
+from tillhouse.storage.scratch import checkpoint, release_shuffles
 
 RECOMMENDATIONS = 5
 HELD_OUT_DAYS = 14
@@ -39,11 +46,23 @@ _DEEPER_BY = 32
 # A basket that gathers votes costs a row per buyer of its products, so modest ones list pairs.
 _SMALL_BASKET = 256
 
+# Up to this many companions are cheaper to read at once than to look up for every contender.
+_SHORT_LIST = 256
+
 _TIE_SLICES = 64
-_PLACES_PER_BLOCK = 4096
+_VOTES_PER_PAGE = 32
+_VOTES_PER_TASK = 1 << 18
+
+# A pass shuffles this many votes for each purchase, so that its files grow only with the input.
+_VOTES_PER_PURCHASE = 8
+
+_VOTE = ["product", "strength", "popularity"]
+_OFFER = ["buyer", "product"]
+_LINK = ["source", "product"]
+_SLICE = ["buyer", "slice"]
 
-_OFFER = ["customer_id", "product_id"]
-_LINK = ["product_id", "companion"]
+# In place of its popularity, this marks a product that the buyer has.
+_OWNED = -1
 
 
 def recommend(
@@ -53,71 +72,147 @@ def recommend(
 
     All of a basket's distinct `items` count, in any order. Up to `small` of them list their pairs.
     """
-    owned = checkpoint(
+    purchases = _keep(
         baskets.select("customer_id", F.explode("items").alias("product_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.count("*").alias("times"))
     )
-    products = checkpoint(
-        owned.groupBy("product_id").agg(
-            F.count("*").alias("buyers"), F.sum("times").alias("in_baskets")
-        )
-    )
+    # These two have one narrow row per key. Hashing them saves sorting the rows that look them up.
+    buyers = _keep(
+        purchases.groupBy("customer_id")
+        .agg(F.count("*").alias("products"))
+        .withColumn("buyer", F.monotonically_increasing_id())
+    ).hint("shuffle_hash")
+    chart = _keep(_chart(purchases, buyers.count())).hint("shuffle_hash")
     is_small = F.size("items") <= small
-    companions = checkpoint(_companions(baskets.where(is_small), products))
-    chart = checkpoint(_chart(products, owned.select("customer_id").distinct().count()))
-    large = _large_contents(baskets.where(~is_small), products, chart)
+    best_sellers, companions, large = concurrently(
+        baskets.sparkSession,
+        lambda: _keep(_paged(chart.withColumn("strength", F.lit(0)))),
+        lambda: _keep(_companions(baskets.where(is_small), chart)),
+        lambda: _large_contents(baskets.where(~is_small), chart),
+    )
+    owned = _keep(_owned(purchases, buyers, chart, companions, large))
+    pages = companions if large is None else companions.unionByName(_keep(_basket_pages(large)))
+    votes_per_pass = purchases.count() * _VOTES_PER_PURCHASE
 
-    settled, undecided, depth = [], owned, _DEEPER_BY
-    while not settled or not undecided.isEmpty():
-        votes, unread = _listed_votes(undecided, companions, depth)
+    settled, undecided, theirs, depth = [], buyers, owned, _VOTES_PER_PAGE
+    while True:
+        voters = theirs.selectExpr("buyer", "product AS source", "times AS weight")
         if large is not None and settled:
-            gathered, left_over = _gathered_votes(undecided, large, depth)
-            votes, unread = votes.unionByName(gathered), unread.unionByName(left_over)
-        elif large is not None:
-            # Large baskets are opened only for the buyers whose list they can still change.
-            unread = unread.unionByName(_unopened_votes(undecided, large))
-        leaders = checkpoint(_leaders(undecided, votes, unread, chart, count))
-        settled.append(leaders.where("is_settled"))
-        undecided = owned.join(leaders.where("NOT is_settled"), "customer_id", "left_semi")
+            voters = voters.unionByName(_gathered_voters(theirs, large))
+        offers = _offers(undecided, best_sellers, count + 1)
+        # Large baskets are opened only for the buyers whose list they can still change.
+        unopened = None if settled else large
+        bounds = _keep(_bounds(theirs, voters, offers, pages, depth, unopened))
+        read = pages.where(_is_read(depth))
+        contenders = _count_in_passes(theirs, voters, offers, read, bounds, count, votes_per_pass)
+        unsettled = broadcast_if_small(
+            _keep(contenders.where("NOT is_settled").select("buyer").distinct())
+        )
+        settled.append(contenders.join(unsettled, "buyer", "left_anti"))
+        if unsettled.isEmpty():
+            break
+        undecided = buyers.join(unsettled, "buyer", "left_semi")
+        theirs = _keep(theirs.join(unsettled, "buyer", "left_semi"))
         depth *= _DEEPER_BY
+
     scored = _with_all_votes(reduce(DataFrame.union, settled), owned, companions, large)
-    return _best(scored, count).select(
+    best = _keep(top_per_group(scored, "buyer", count, F.desc("score"), F.asc("product")))
+    return lookup(best.join(buyers, "buyer"), chart, "product").select(
         "customer_id", "rank_number", "product_id", (F.col("score") * _UNIT).alias("score")
     )
 
 
-def _companions(baskets: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's companions by `depth`; `strength` is their damped share of its baskets."""
+def _keep(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, after which the shuffles behind them are of no more use."""
+    kept = checkpoint(rows)
+    release_shuffles(rows)
+    return kept
+
+
+def _chart(purchases: DataFrame, buyers: int) -> DataFrame:
+    """Each product's `place` among the best sellers, from 0, and its vote for `popularity`.
+
+    `product` is a number that stands for the id, and sorts as the id does.
+    """
+    products = _keep(
+        purchases.groupBy("product_id")
+        .agg(F.count("*").alias("buyers"), F.sum("times").alias("in_baskets"))
+        .orderBy("product_id")
+        .withColumn("product", F.monotonically_increasing_id())
+    )
+    # Most products have the same few buyers. Their order is open, so a hash spreads them out.
+    place = F.struct(-F.col("buyers"), F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SLICES)))
+    chart = with_earlier(
+        products.withColumn("slice", place), [], ["product_id"], place=(F.sum, F.lit(1))
+    ).fillna({"place": 0})
+    popularity = F.col("buyers") / max(buyers, 1) * POPULARITY_WEIGHT / _UNIT
+    return chart.withColumn("popularity", popularity.cast("bigint")).drop("buyers")
+
+
+def _paged(votes: DataFrame, *keys: str) -> DataFrame:
+    """Pack the list of each value of `keys` into arrays, in order of `place` from `start` on."""
+    start = F.col("place") - F.col("place") % _VOTES_PER_PAGE
+    return (
+        votes.groupBy(*keys, start.alias("start"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", *_VOTE))).alias("page"))
+        .select(*keys, "start", *(f"page.{name}" for name in _VOTE))
+    )
+
+
+def _unpaged(pages: DataFrame) -> DataFrame:
+    others = (name for name in pages.columns if name not in _VOTE)
+    return pages.select(*others, F.inline(F.arrays_zip(*_VOTE)))
+
+
+def _is_read(depth: int) -> Column:
+    return ~F.col("is_long") | (F.col("start") < depth)
+
+
+def _companions(baskets: DataFrame, chart: DataFrame) -> DataFrame:
+    """Pages of each `source` product's companions by `strength`, their share of its baskets."""
     shared = (
-        baskets.select("items", F.explode("items").alias("product_id"))
-        .select("product_id", F.explode("items").alias("companion"))
-        .where("companion != product_id")
-        .groupBy("product_id", "companion")
+        baskets.select("items", F.explode("items").alias("source_id"))
+        .select("source_id", F.explode("items").alias("product_id"))
+        .where("product_id != source_id")
+        .groupBy("source_id", "product_id")
         .count()
     )
-    depth = F.expr("row_number() OVER (PARTITION BY product_id ORDER BY count DESC, companion)")
-    return shared.join(products, "product_id").select(
-        "product_id", "companion", _strength(F.col("count")), depth.alias("depth")
+    sources = chart.selectExpr("product_id AS source_id", "product AS source", "in_baskets")
+    by_strength = Window.partitionBy("source", "source_id").orderBy(F.desc("count"), "product")
+    whole_list = by_strength.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    votes = (
+        lookup(shared, chart.select("product_id", "product", "popularity"), "product_id")
+        .join(sources, "source_id")
+        .select(
+            "*",
+            _strength(F.col("count")),
+            (F.row_number().over(by_strength) - 1).alias("place"),
+            (F.count("*").over(whole_list) > _SHORT_LIST).alias("is_long"),
+        )
     )
+    return _paged(votes, "source", "source_id", "is_long").drop("source_id")
 
 
-def _large_contents(baskets: DataFrame, products: DataFrame, chart: DataFrame) -> DataFrame | None:
-    """Each `basket`'s products by `depth`, best sellers first, or None without baskets.
+def _large_contents(baskets: DataFrame, chart: DataFrame) -> DataFrame | None:
+    """Each `basket`'s products by `place`, best sellers first, or None without baskets.
 
-    A product votes with its `strength` for each of the others, of which there are `size` - 1.
+    A product votes with its `strength` for each of the others. Baskets get negative numbers, which
+    no product has.
     """
-    numbered = checkpoint(baskets.select(F.monotonically_increasing_id().alias("basket"), "items"))
+    numbered = _keep(baskets.selectExpr("-1 - monotonically_increasing_id() AS basket", "items"))
     if numbered.isEmpty():
         return None
-    contents = numbered.selectExpr("basket", "size(items) AS size", "items").select(
-        "basket", "size", F.explode("items").alias("product_id")
-    )
-    depth = F.expr("row_number() OVER (PARTITION BY basket ORDER BY place)")
-    charted = lookup(contents, products.join(chart, "product_id"), "product_id")
-    return checkpoint(
-        charted.select("basket", "size", "product_id", _strength(F.lit(1)), depth.alias("depth"))
-    )
+    contents = numbered.select("basket", F.explode("items").alias("product_id"))
+    place = F.expr("row_number() OVER (PARTITION BY basket ORDER BY place) - 1").alias("place")
+    charted = lookup(contents, chart, "product_id")
+    return _keep(charted.select("basket", "product", _strength(F.lit(1)), "popularity", place))
+
+
+def _basket_pages(large: DataFrame) -> DataFrame:
+    """Pages of each large basket as a `source`, which passes its whole weight to each product."""
+    columns = {"source": F.col("basket"), "strength": F.lit(1), "is_long": F.lit(True)}
+    return _paged(large.withColumns(columns), "source", "is_long")
 
 
 def _strength(shared_baskets: Column) -> Column:
@@ -125,137 +220,200 @@ def _strength(shared_baskets: Column) -> Column:
     return (share / _UNIT).cast("bigint").alias("strength")
 
 
-def _chart(products: DataFrame, buyers: int) -> DataFrame:
-    """Each product's `place` among the best sellers, from 0, and its vote for `popularity`."""
-    # Most products have the same few buyers. Their order is open, so a hash spreads them out.
-    place = F.struct(-F.col("buyers"), F.pmod(F.xxhash64("product_id"), F.lit(_TIE_SLICES)))
-    chart = with_earlier(
-        products.withColumn("slice", place), [], ["product_id"], place=(F.sum, F.lit(1))
-    ).fillna({"place": 0})
-    popularity = F.col("buyers") / max(buyers, 1) * POPULARITY_WEIGHT / _UNIT
-    return chart.select("product_id", "place", popularity.cast("bigint").alias("popularity"))
+def _owned(
+    purchases: DataFrame,
+    buyers: DataFrame,
+    chart: DataFrame,
+    companions: DataFrame,
+    large: DataFrame | None,
+) -> DataFrame:
+    """`purchases` by number. A product `is_asked` about contenders if it may have unread votes."""
+    asked = companions.where("is_long").selectExpr("source AS product")
+    if large is not None:
+        asked = asked.union(large.select("product"))
+    products = chart.join(asked.distinct().withColumn("is_asked", F.lit(True)), "product", "left")
+    numbered = lookup(lookup(purchases, products, "product_id"), buyers, "customer_id", how="inner")
+    return numbered.selectExpr(*_OFFER, "times", "is_asked IS TRUE AS is_asked")
+
+
+def _gathered_voters(owned: DataFrame, large: DataFrame) -> DataFrame:
+    """The `weight` of each large basket for a buyer: the votes of their products in it."""
+    return (
+        lookup(owned, large, "product", how="inner")
+        .groupBy("buyer", F.col("basket").alias("source"))
+        .agg(F.expr("sum(times * strength)").alias("weight"))
+    )
 
 
-def _listed_votes(
-    owned: DataFrame, companions: DataFrame, depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The small baskets' votes down to `depth`, and each owned product's first `unread` one."""
-    first_unread = companions.where(F.col("depth") == depth + 1).select("product_id", "strength")
-    voters = lookup(owned, first_unread, "product_id").select(
-        *owned.columns, (F.col("times") * F.zeroifnull("strength")).alias("unread")
-    )
-    read = companions.where(F.col("depth") <= depth)
-    votes = lookup(voters, read, "product_id", how="inner").selectExpr(
-        "customer_id", "companion AS product_id", "times * strength AS votes", "unread AS spent"
+def _offers(buyers: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
+    """Offer a buyer of n products the n + `count` best sellers, of which `count` must be new."""
+    starts = F.sequence(F.lit(0), F.col("wanted") - 1, F.lit(_VOTES_PER_PAGE))
+    wanted = buyers.withColumn("wanted", F.col("products") + count).select(
+        "buyer", "wanted", F.explode(starts).alias("start")
     )
-    return votes, voters.select("customer_id", "unread")
-
+    pages = lookup(wanted, best_sellers, "start", how="inner")
+    length = F.expr("int(wanted - start)")
+    return pages.select("buyer", *(F.slice(name, 1, length).alias(name) for name in _VOTE))
+
+
+def _bounds(
+    owned: DataFrame,
+    voters: DataFrame,
+    offers: DataFrame,
+    pages: DataFrame,
+    depth: int,
+    unopened: DataFrame | None,
+) -> DataFrame:
+    """Each buyer's `load` of votes down to `depth`, and the most that `unread` ones give a product.
 
-def _unopened_votes(owned: DataFrame, large: DataFrame) -> DataFrame:
-    """As `unread`, what each owned product gives a candidate that is in all its large baskets."""
-    totals = large.groupBy("product_id").agg(F.sum("strength").alias("strength"))
-    voters = lookup(owned, totals, "product_id", how="inner")
-    return voters.selectExpr("customer_id", "times * strength AS unread")
+    That is the first unread vote of each voter, and those of all `unopened` baskets. No product
+    beyond the `offers` is more popular than `least_offered`.
+    """
+    lists = pages.groupBy("source").agg(
+        F.sum(F.when(_is_read(depth), F.size("product"))).alias("load"),
+        F.max(F.when(~_is_read(depth), F.array_max("strength"))).alias("strength"),
+    )
+    parts = [
+        lookup(voters, lists, "source").selectExpr("buyer", "load", "weight * strength AS unread"),
+        offers.selectExpr("buyer", "size(product) AS load", "array_min(popularity) AS offered"),
+        owned.selectExpr("buyer", "1 AS load", "int(is_asked) AS asked"),
+    ]
+    if unopened is not None:
+        totals = unopened.groupBy("product").agg(F.sum("strength").alias("strength"))
+        held = lookup(owned, totals, "product", how="inner")
+        parts.append(held.selectExpr("buyer", "times * strength AS unread"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("load", "unread", "asked"))
+    return (
+        _stacked(*parts)
+        .groupBy("buyer")
+        .agg(*sums, F.min("offered").alias("least_offered"))
+        .withColumn("slices", F.ceil(F.col("load") / _VOTES_PER_TASK))
+    )
 
 
-def _gathered_votes(owned: DataFrame, large: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The large baskets' votes down to `depth`, and each basket's first `unread` one by buyer."""
-    voters = (
-        lookup(owned, large, "product_id", how="inner")
-        .groupBy("customer_id", "basket", "size")
-        .agg(F.expr("sum(times * strength)").alias("votes"))
-        .withColumn("unread", F.when(F.col("size") > depth, F.col("votes")).otherwise(0))
+def _count_in_passes(
+    owned: DataFrame,
+    voters: DataFrame,
+    offers: DataFrame,
+    pages: DataFrame,
+    bounds: DataFrame,
+    count: int,
+    votes_per_pass: int,
+) -> DataFrame:
+    """The contenders of all buyers. Each pass frees its votes before the next one begins."""
+    width = int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    load = bounds.agg(F.sum("load")).first()[0] or 1
+    passes = ceil(load / max(votes_per_pass, width * _VOTES_PER_TASK))
+    tasks = max(width, ceil(load / passes / _VOTES_PER_TASK))
+    heavy = broadcast_if_small(bounds.where("slices > 1").select("buyer", "slices"))
+    mark = {"product": F.col("product"), "strength": F.lit(0), "popularity": F.lit(_OWNED)}
+    marks = owned.select("buyer", *(F.array(mark[name]).alias(name) for name in _VOTE))
+
+    found = []
+    for number in range(passes):
+        is_due = F.pmod(F.xxhash64("buyer"), F.lit(passes)) == number
+        cast = lookup(voters.where(is_due), pages, "source", how="inner").drop("source", "start")
+        votes = _dealt(_stacked(cast, offers.where(is_due), marks.where(is_due)), heavy, tasks)
+        found.append(_keep(_contenders(votes, bounds.where(is_due), count)))
+    return reduce(DataFrame.union, found).coalesce(width)
+
+
+def _dealt(pages: DataFrame, heavy: DataFrame, tasks: int) -> DataFrame:
+    """Single votes, together by buyer and `slice`. Only `heavy` buyers have several, by product."""
+    # A page stays whole, as part 0, unless its buyer is heavy. Then each vote is a part.
+    parts = F.when(F.isnull("slices"), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(1), F.size("product"))
     )
-    read = large.where(F.col("depth") <= depth).select("basket", "product_id")
-    votes = lookup(voters, read, "basket", how="inner").selectExpr(
-        *_OFFER, "votes", "unread AS spent"
+    cut = {name: F.expr(f"if(part = 0, {name}, slice({name}, part, 1))") for name in _VOTE}
+    return _unpaged(
+        pages.join(heavy, "buyer", "left")
+        .withColumn("part", F.explode(parts))
+        .withColumns(cut)
+        .withColumn("slice", F.expr("if(part = 0, 0, pmod(xxhash64(product), slices))"))
+        .drop("part", "slices")
+        .repartition(tasks, *_SLICE)
+        .sortWithinPartitions(*_SLICE)
     )
-    return votes, voters.select("customer_id", "unread")
 
 
-def _leaders(
-    owned: DataFrame, votes: DataFrame, unread: DataFrame, chart: DataFrame, count: int
-) -> DataFrame:
-    """Each buyer's best products by the `votes` read so far, and whether that `is_settled`.
+def _contenders(votes: DataFrame, bounds: DataFrame, count: int) -> DataFrame:
+    """The products that may be among the best of a slice, with the score that is `known` for sure.
 
-    No unread vote of a product or large basket is stronger than its first unread one. A candidate
-    can gain that much from each of the buyer's voters that has not voted for it yet, and no more.
+    A row that is not `is_settled` has its buyer read deeper: an unseen product may still win, or
+    there are so many contenders that asking about them would cost more.
     """
+    strength = F.col("weight") * F.col("strength")
+    popularity = F.min("popularity")
     tallies = (
-        votes.unionByName(_best_sellers(owned, chart, count + 1), allowMissingColumns=True)
-        .groupBy(*_OFFER)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("votes", "spent")))
-        .join(owned, _OFFER, "left_anti")
+        votes.groupBy(*_SLICE, "product")
+        .agg(
+            popularity.alias("popularity"),
+            (popularity + F.zeroifnull(F.sum(strength))).alias("score"),
+            (popularity + F.zeroifnull(F.sum(F.when(~F.col("is_long"), strength)))).alias("known"),
+        )
+        .where(F.col("popularity") != _OWNED)
     )
-    candidates = lookup(tallies, chart, "product_id")
-    candidates = checkpoint(candidates.withColumn("score", F.expr("votes + popularity")))
-
-    best = _best(candidates, count)
-    rivals = candidates.join(best, _OFFER, "left_anti")
-    bounds = [
-        best.selectExpr("customer_id", "score AS leader"),
-        rivals.selectExpr("customer_id", "score - spent AS rival"),
-        unread,
-    ]
-    verdicts = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), bounds)
-        .groupBy("customer_id")
-        .agg(F.expr("(max(rival) + sum(unread) > min(leader)) IS NOT TRUE").alias("is_settled"))
+    by_score = Window.partitionBy(*_SLICE).orderBy(F.desc("score"), "product")
+    whole_slice = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = tallies.select(
+        "*",
+        F.row_number().over(by_score).alias("rank"),
+        F.nth_value("score", max(count, 1)).over(whole_slice).alias("to_beat"),
     )
-    return best.select(*_OFFER, "popularity").join(verdicts, "customer_id")
-
-
-def _best_sellers(owned: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """Offer a buyer of n products the n + `count` best sellers, of which `count` must be new."""
-    buyers = owned.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last_place"))
-    block_starts = F.sequence(F.lit(0), "last_place", F.lit(_PLACES_PER_BLOCK))
-    block_end = F.least(F.col("block_start") + _PLACES_PER_BLOCK - 1, "last_place")
-    offers = (
-        buyers.withColumn("block_start", F.explode(block_starts))
-        .repartition("customer_id", "block_start")
-        .select("customer_id", F.explode(F.sequence("block_start", block_end)).alias("place"))
+    is_exact = F.col("unread") == 0
+    is_closed = F.expr("(least_offered + unread < to_beat) IS TRUE")
+    is_affordable = F.expr(f"rank * slices * asked <= load * {_DEEPER_BY}")
+    may_catch_up = ~is_exact & is_closed & F.expr("score + unread >= to_beat")
+    sliced = bounds.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    return (
+        ranked.join(sliced, _SLICE)
+        .where((F.col("rank") <= count) | may_catch_up)
+        .select(*_OFFER, "known", (is_exact | (is_closed & is_affordable)).alias("is_settled"))
     )
-    return lookup(offers, chart, "place", how="inner").select(*_OFFER)
 
 
 def _with_all_votes(
     chosen: DataFrame, owned: DataFrame, companions: DataFrame, large: DataFrame | None
 ) -> DataFrame:
-    """The full `score` of the few chosen products, by asking each of the buyer's products."""
-    offered = chosen.withColumnRenamed("product_id", "companion")
-    asked = lookup(owned, offered, "customer_id", how="inner")
-    strengths = companions.drop("depth")
+    """The full `score` of the chosen products, with the votes of long lists and large baskets."""
+    voters = owned.where("is_asked").withColumnRenamed("product", "source")
+    asked = lookup(voters, chosen.select(*_OFFER), "buyer", how="inner")
+    strengths = _unpaged(companions.where("is_long")).select(*_LINK, "strength")
     if large is not None:
         strengths = strengths.unionByName(_large_strengths(asked.select(*_LINK).distinct(), large))
-    answers = lookup(asked, strengths, *_LINK)
-    return answers.groupBy("customer_id", F.col("companion").alias("product_id")).agg(
-        F.expr("max(popularity) + coalesce(sum(times * strength), 0)").alias("score")
+    answers = lookup(asked, strengths, *_LINK, how="inner")
+    return (
+        answers.selectExpr(*_OFFER, "times * strength AS known")
+        .unionByName(chosen.select(*_OFFER, "known"))
+        .groupBy(*_OFFER)
+        .agg(F.sum("known").alias("score"))
     )
 
 
 def _large_strengths(links: DataFrame, large: DataFrame) -> DataFrame:
     """The `strength` of `links` in large baskets: those of the rarer end that hold the other."""
-    held = large.groupBy("product_id", "strength").agg(F.count("*").alias("own"))
-    theirs = held.selectExpr("product_id AS companion", "own AS theirs")
-    ends = lookup(lookup(links, held, "product_id", how="inner"), theirs, "companion", how="inner")
+    sources = large.withColumnRenamed("product", "source")
+    held = sources.groupBy("source", "strength").agg(F.count("*").alias("own"))
+    theirs = held.selectExpr("source AS product", "own AS theirs")
+    ends = lookup(lookup(links, held, "source", how="inner"), theirs, "product", how="inner")
     ends = ends.selectExpr(
         *_LINK,
         "strength",
-        "if(own <= theirs, product_id, companion) AS rarer",
-        "if(own <= theirs, companion, product_id) AS other",
+        "if(own <= theirs, source, product) AS rarer",
+        "if(own <= theirs, product, source) AS other",
     )
-    asked = lookup(ends, large.selectExpr("product_id AS rarer", "basket"), "rarer", how="inner")
-    others = large.selectExpr("basket", "product_id AS other")
+    asked = lookup(ends, large.selectExpr("product AS rarer", "basket"), "rarer", how="inner")
+    others = large.selectExpr("basket", "product AS other")
     found = asked.join(others, ["basket", "other"], "left_semi")
     return found.groupBy(*_LINK).agg(F.sum("strength").alias("strength"))
 
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    return top_per_group(scored, "customer_id", count, F.desc("score"), F.asc("product_id"))
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations for a data folder's buyers, with its last two weeks held out to test them."""
     deliveries = read_table(spark, data_dir, "order_events")
-    baskets = checkpoint(current_baskets(deliveries, "customer_id", "created_at"))
+    baskets = _keep(current_baskets(deliveries, "customer_id", "created_at").drop("basket"))
     return recommend(with_age(baskets).where(F.col("age_days") >= HELD_OUT_DAYS))

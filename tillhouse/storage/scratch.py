@@ -33,3 +33,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def release_shuffles(rows: DataFrame) -> None:
+    """Have Spark free the shuffles that computed `rows`, which it would keep until a later GC.
+
+    Those that only fed a broadcast stay. If `rows` are read again, Spark computes them anew.
+    """
+    rows.rdd.cleanShuffleDependencies(blocking=True)
